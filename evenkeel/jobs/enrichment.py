@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.jobs.customers import feed_key_counts, with_segment
 from evenkeel.jobs.outputs import Outputs
-from evenkeel.jobs.profiling import feed_key_counts
 from evenkeel.operators.feeds import consolidate
 from evenkeel.operators.joins import join, salted_join
 from evenkeel.plans.shuffle import ShufflePlan
@@ -82,11 +82,6 @@ def segment_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def with_segment(per_customer: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add ``segment`` to one row per customer: 'UNKNOWN' where there is no profile or the profile has none."""
-    return per_customer.join(profiles.select("customer_id", "segment"), "customer_id", "left").fillna({"segment": "UNKNOWN"})
-
-
 def sales_feed_consolidation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the retail, key-account and wholesale sales as one table, with amounts widened to double."""
     # A declared schema would turn a missing column into nulls, so the feeds are read as they really are.

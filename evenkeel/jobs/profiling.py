@@ -7,10 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.jobs.customers import feed_key_counts
 from evenkeel.models.load_forecast import forecast_load
 from evenkeel.operators.balance import assign_balanced
 from evenkeel.operators.ordering import with_positions
-from evenkeel.operators.skew import hot_keys, join_sizes, key_counts, repeated_keys, skew_summary
+from evenkeel.operators.skew import hot_keys, join_sizes, repeated_keys, skew_summary
 from evenkeel.plans.shuffle import Workload, plan_workloads
 from evenkeel.plans.sizes import UPSERT_BROADCAST_LIMIT
 from evenkeel.sources.inputs import CUSTOMER_KEY, ID_COLUMNS, SALES_FEEDS, read_input, read_sales
@@ -24,12 +25,6 @@ def sales_preview(spark: SparkSession, input_dir: str, *, rows: int = 10) -> Dat
     return read_input(spark, input_dir, "sales_ledger").limit(rows)
 
 
-def feed_key_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rows per customer in the retail feed, in the key-account feed and in both."""
-    retail, key_account = (read_input(spark, input_dir, name) for name in SALES_FEEDS)
-    return key_counts({"retail_rows": retail, "key_account_rows": key_account}, "customer_id")
-
-
 def customer_key_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows per customer in each sales feed and in both, with each customer's ``position`` in key order."""
     return with_positions(feed_key_counts(spark, input_dir), CUSTOMER_KEY)

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.jobs.enrichment import with_segment
+from evenkeel.jobs.customers import with_segment
 from evenkeel.jobs.ledger import BATCH_PRECEDENCE, BATCH_RULE, BY_CUSTOMER, CHANGE_PRECEDENCE, land_ledger
 from evenkeel.jobs.outputs import Outputs
 from evenkeel.operators.dedup import keep_greatest
@@ -134,9 +134,9 @@ def partial_rewrite_upsert(
     """Store the ledger in customer ranges, upsert the batch into only those it touches, and report on each range."""
     ledger = Outputs(spark, output_dir).table("ledger")
     create_ranged(ledger, read_input(spark, input_dir, "sales_ledger"), "customer_id", ranges)
-    batch = with_stored_range(ledger, read_input(spark, input_dir, "sales_batch"))
-    merge_into(ledger, batch, replace(BATCH_RULE, keys=("customer_id", RANGE)))
-    updated = lookup(ledger, batch, CUSTOMER_KEY, version=0).groupBy(RANGE).count()
+    batch = read_input(spark, input_dir, "sales_batch")
+    merge_into(ledger, with_stored_range(ledger, batch), replace(BATCH_RULE, keys=("customer_id", RANGE)))
+    updated = join(ledger.read(0).select("customer_id", RANGE), batch, CUSTOMER_KEY, "left_semi").groupBy(RANGE).count()
     return (
         range_changes(ledger, 0, 1)
         .join(updated, RANGE, "left")

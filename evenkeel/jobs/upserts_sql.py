@@ -30,6 +30,9 @@ _KEPT = greatest_per_key("sales_batch", "customer_id", "transaction_id", "order_
 
 SALES_LEDGER_UPSERT = upserted(_KEPT, "customer_id")
 
+# Clustering changes no row.
+CLUSTERED_LEDGER_UPSERT = SALES_LEDGER_UPSERT
+
 COMPOSITE_KEY_UPSERT = upserted(
     greatest_per_key("sales_changes", "customer_id, transaction_id", "changed_at", "change_id"),
     "customer_id",

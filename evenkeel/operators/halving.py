@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.arrays import constant_array
-from evenkeel.operators.ranges import exact_cuts, sample_bounds, with_range
+from evenkeel.operators.ranges import exact_cuts, with_buckets
 from evenkeel.sources.workspace import materialize
 
 # The rows still in play are stored anew after this many levels, which keeps each level's plan short.
@@ -42,22 +42,19 @@ def plan_cells(rows: DataFrame, keys: Sequence[str], parts: int) -> list[Cell]:
     """
     total = rows.count()
     cells = [Cell("r", total)]
-    points = rows.select(*keys)
-    for axis, bounds in enumerate(sample_bounds(points, keys, total)):
-        points = with_range(points, keys[axis], bounds, f"_bucket_{axis}")
-    cached = points.withColumn("_cell", F.lit(0)).persist()
+    buckets = {key: f"_bucket_{axis}" for axis, key in enumerate(keys)}
+    cached = with_buckets(rows.select(*keys), buckets, total).withColumn("_cell", F.lit(0)).persist()
     try:
-        points, large = cached, [0] if total * parts > total else []
-        while large:
-            first_child = len(cells)
-            medians = _medians(points, keys)
-            for number in large:
+        points, newest = cached, range(1)
+        while large := {number for number in newest if cells[number].rows * parts > total}:
+            is_large = constant_array((number in large for number in range(len(cells))), "boolean")
+            in_play = _descend(points, keys, cells, _LEVELS_PER_CHECKPOINT).where(F.get(is_large, "_cell"))
+            if cells[-1].depth and cells[-1].depth % _LEVELS_PER_CHECKPOINT == 0:
+                points = in_play = materialize(in_play)
+            medians, first_child = _medians(in_play, keys, total), len(cells)
+            for number in sorted(large):
                 _split(cells, number, [medians.get((number, axis)) for axis in range(len(keys))])
-            large = [number for number in range(first_child, len(cells)) if cells[number].rows * parts > total]
-            if large:
-                points = _fence(_descend(points, keys, cells)).where(f"_cell IN ({', '.join(map(str, large))})")
-                if cells[-1].depth % _LEVELS_PER_CHECKPOINT == 0:
-                    points = materialize(points)
+            newest = range(first_child, len(cells))
     finally:
         cached.unpersist()
     return cells
@@ -65,18 +62,15 @@ def plan_cells(rows: DataFrame, keys: Sequence[str], parts: int) -> list[Cell]:
 
 def with_cell(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell], name: str = "path") -> DataFrame:
     """Add the path of the final cell that each row falls in."""
-    placed = rows.withColumn("_cell", F.lit(0))
-    for _ in range(cells[-1].depth):
-        placed = _descend(placed, keys, cells)
-    paths = constant_array((cell.path for cell in cells), "string")
-    return _fence(placed).withColumn(name, F.get(paths, "_cell")).drop("_cell")
+    placed = _descend(rows.withColumn("_cell", F.lit(0)), keys, cells, cells[-1].depth)
+    return placed.withColumn(name, F.get(constant_array((cell.path for cell in cells), "string"), "_cell")).drop("_cell")
 
 
-def _medians(points: DataFrame, keys: Sequence[str]) -> dict[tuple[int, int], tuple[int, int]]:
+def _medians(points: DataFrame, keys: Sequence[str], total: int) -> dict[tuple[int, int], tuple[int, int]]:
     """For each cell and axis that has values: their lower median, and the number of rows above it."""
     axes = ", ".join(f"{axis}, _bucket_{axis}, bigint(`{key}`)" for axis, key in enumerate(keys))
     values = points.selectExpr("_cell", f"stack({len(keys)}, {axes}) AS (axis, bucket, value)")
-    found = exact_cuts(values, ["_cell", "axis"], 2).select("_cell", "axis", "value", "rows_above").collect()
+    found = exact_cuts(values, ["_cell", "axis"], 2, total).select("_cell", "axis", "value", "rows_above").collect()
     return {(cell, axis): (median, above) for cell, axis, median, above in found}
 
 
@@ -91,17 +85,20 @@ def _split(cells: list[Cell], number: int, medians: list[tuple[int, int] | None]
             return
 
 
-def _descend(points: DataFrame, keys: Sequence[str], cells: Sequence[Cell]) -> DataFrame:
-    """Move every row one level down. Rows in a cell that is not split stay there."""
-    axis = F.get(constant_array((cell.axis for cell in cells), "int"), "_cell")
-    cut = F.get(constant_array((cell.cut for cell in cells), "bigint"), "_cell")
-    low = F.get(constant_array((cell.low_child or number for number, cell in enumerate(cells)), "int"), "_cell")
-    value = F.col(keys[0])
-    for other, key in enumerate(keys[1:], 1):
-        value = F.when(axis == other, F.col(key)).otherwise(value)
-    return points.withColumn("_cell", low + F.when(value > cut, 1).otherwise(0))
+def _descend(points: DataFrame, keys: Sequence[str], cells: Sequence[Cell], levels: int) -> DataFrame:
+    """Move every row down the tree by up to ``levels`` levels.
 
-
-def _fence(points: DataFrame) -> DataFrame:
-    """Keep filters on the cell from being pushed down through all levels, which would blow them up."""
-    return points.withColumn("_cell", F.expr("explode(array(_cell))"))
+    The tree enters as constant arrays, so the generated code is the same for any tree and is compiled only once.
+    """
+    tree = {
+        "_axes": constant_array((cell.axis for cell in cells), "int"),
+        "_cuts": constant_array((cell.cut for cell in cells), "bigint"),
+        "_lows": constant_array((cell.low_child or number for number, cell in enumerate(cells)), "int"),
+    }
+    value = " ".join(f"WHEN {axis} THEN `{key}`" for axis, key in enumerate(keys))
+    step = F.expr(f"_lows[_cell] + if(CASE _axes[_cell] {value} END > _cuts[_cell], 1, 0)")
+    points = points.withColumns(tree)
+    for _ in range(levels):
+        points = points.withColumn("_cell", step)
+    # A filter pushed into the steps would multiply in size with each. It cannot be pushed past a generator.
+    return points.withColumn("_cell", F.expr("explode(array(_cell))")).drop(*tree)

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from evenkeel.functions.rows import any_null, scatter
+from evenkeel.operators.feeds import union_labelled
 from evenkeel.plans.shuffle import shuffle_width
 from evenkeel.plans.sizes import JOIN_BROADCAST_LIMIT, Size, can_broadcast, measure
-from evenkeel.sources.literals import literal_frame
+from evenkeel.sources.literals import as_arrow, literal_frame
 
 JOIN_TYPES = ("inner", "left", "right", "full", "left_semi", "left_anti")
 _FILTERING = ("left_semi", "left_anti")
-_KEEPS_UNMATCHED = {"left": ("left", "full", "left_anti"), "right": ("right", "full")}
+_KEEP_UNMATCHED_LEFT = ("left", "full", "left_anti")
+_KEEP_UNMATCHED_RIGHT = ("right", "full")
 
 # Hot keys are looked for in this share of the rows. It steers where rows are sent, never which rows are joined.
 _SCOUTED_SHARE = 0.01
@@ -56,6 +58,13 @@ def join(
     return left.join(F.broadcast(right), keys).unionByName(unmatched, allowMissingColumns=True)
 
 
+def join_records(rows: DataFrame, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """Inner ``join`` to Python records, such as a plan with one entry per file, on the records' first column."""
+    table, fields = as_arrow(records, schema)
+    lookup = rows.sparkSession.createDataFrame(table, fields)
+    return join(rows, lookup, fields.names[:1], "inner", right_size=Size(table.num_rows, table.nbytes))
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -68,35 +77,38 @@ def salted_join(
     """Shuffle join of two large tables, with hot keys on either side or on both.
 
     A hot key is laid out on a grid. Each left row takes one grid row and is copied along it, each right row takes
-    one grid column, so every pair meets in exactly one cell, and the cells go to different tasks. Null keys match
-    nothing and are simply scattered.
+    one grid column, so every pair meets in exactly one cell, and the cells go to different tasks. If null is a hot
+    key, its rows go around the shuffle, since they match nothing.
 
     The keys are read once beforehand to find the hot ones, so each side must give the same rows every time.
     ``right_unique`` spares the right side that pass.
     """
     _check_type(how)
     keys = list(keys)
-    if how not in _KEEPS_UNMATCHED["left"]:
-        left = left.where(~any_null(keys))
-    if how not in _KEEPS_UNMATCHED["right"]:
-        right = right.where(~any_null(keys))
+    keyless = any_null(keys)
+    if how not in _KEEP_UNMATCHED_LEFT:
+        left = left.where(~keyless)
+    if how not in _KEEP_UNMATCHED_RIGHT:
+        right = right.where(~keyless)
     if how in _FILTERING:
         right, right_unique = right.select(*keys).distinct(), True
 
     pieces = _PIECES_PER_TASK * (partitions or shuffle_width(left.sparkSession))
-    grids = _hot_key_grids(left, right.limit(0) if right_unique else right, keys, pieces)
-    if grids is None:
-        return _merge_join(left, right, keys, how, partitions)
-
-    salted_left = _salt(left, grids, keys, "_left", "_right", pieces)
-    salted_right = _salt(right, grids, keys, "_right", "_left", pieces)
-    joined = _merge_join(salted_left, salted_right, [*keys, "_left_piece", "_right_piece"], how, partitions)
-    if how in ("left", "right", "full"):
-        # A row is copied only if its key was seen on the other side. So a copy that stays alone in its cell is no
-        # unmatched row: another copy has found the partners.
-        paired = "_left_copied IS NOT NULL AND _right_copied IS NOT NULL"
-        joined = joined.where(f"({paired}) OR NOT coalesce(_left_copied, _right_copied)")
-    return joined.drop("_left_piece", "_right_piece", "_left_copied", "_right_copied")
+    hot = _hot_key_grids(left, right.limit(0) if right_unique else right, keys, pieces)
+    grids = [grid for grid in hot if None not in grid]
+    set_aside = []
+    if len(grids) < len(hot):
+        set_aside = [left.where(keyless)] if how in _KEEP_UNMATCHED_LEFT else []
+        set_aside += [right.where(keyless)] if how in _KEEP_UNMATCHED_RIGHT else []
+        left, right = left.where(~keyless), right.where(~keyless)
+
+    if grids:
+        joined = _grid_join(left, right, keys, how, partitions, grids)
+    else:
+        joined = _merge_join(left, right, keys, how, partitions)
+    for rows in set_aside:
+        joined = joined.unionByName(rows, allowMissingColumns=True)
+    return joined
 
 
 def _check_type(how: str) -> None:
@@ -110,34 +122,30 @@ def _merge_join(left: DataFrame, right: DataFrame, on: list[str], how: str, part
     return left.join(right.hint("merge"), on, how)
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str], pieces: int) -> DataFrame | None:
-    """Grid shapes of the keys with more than 1 / ``pieces`` of the work, of which there are fewer than ``pieces``.
+def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str], pieces: int) -> list[tuple]:
+    """Key and grid shape for each key with more than 1 / ``pieces`` of the work, so for fewer than ``pieces`` keys.
 
-    The work of a key is its rows on both sides plus the pairs they form. Returns None if no key is hot.
+    The work of a key is its rows on both sides plus the pairs they form.
     """
-    sightings = [
-        side.select(*keys).sample(_SCOUTED_SHARE, seed).withColumn("_is_left", F.lit(seed == 0))
-        for seed, side in enumerate([left, right])
-    ]
-    seen = (
-        sightings[0]
-        .unionByName(sightings[1])
+    sightings = {side: rows.select(*keys).sample(_SCOUTED_SHARE, seed=side) for side, rows in enumerate([left, right])}
+    pairs = F.when(any_null(keys), 0.0).otherwise(F.expr(f"_left / {_SCOUTED_SHARE}D * _right"))
+    overall = Observation()
+    heaviest = (
+        union_labelled(sightings, "_side")
         .groupBy(*keys)
-        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+        .agg(F.expr("count_if(_side = 0) AS _left"), F.expr("count_if(_side = 1) AS _right"))
+        .withColumn("_work", F.expr("_left + _right") + pairs)
+        .observe(overall, F.expr("sum(_work) AS work"))
+        .where(f"_left + _right >= {_FEWEST_SIGHTINGS}")
+        .orderBy(F.desc("_work"))
+        .limit(pieces)
     )
-    pairs = F.when(any_null(keys), 0.0).otherwise(F.col("_left") / _SCOUTED_SHARE * F.col("_right"))
-    work = seen.withColumn("_work", F.expr("_left + _right") + pairs)
-    heaviest = work.where(f"_left + _right >= {_FEWEST_SIGHTINGS}").orderBy(F.desc("_work")).limit(pieces)
-    shares = heaviest.withColumn("_work", F.col("_work") / work.agg(F.sum("_work")).scalar())
-    hot = shares.where(F.col("_work") * pieces > 1).toArrow().to_pylist()
-    if not hot:
-        return None
-    grids = [
-        (*(key[name] for name in keys), *_grid_shape(math.ceil(key["_work"] * pieces), key["_left"], key["_right"]))
-        for key in hot
-    ]
-    shape = [StructField("_left_pieces", IntegerType()), StructField("_right_pieces", IntegerType())]
-    return literal_frame(left.sparkSession, grids, StructType([*seen.schema[: len(keys)], *shape]))
+    grids = []
+    for key in heaviest.toArrow().to_pylist():
+        cells = math.ceil(pieces * key["_work"] / overall.get["work"])
+        if cells > 1:
+            grids.append((*(key[name] for name in keys), *_grid_shape(cells, key["_left"], key["_right"])))
+    return grids
 
 
 def _grid_shape(cells: int, left_rows: int, right_rows: int) -> tuple[int, int]:
@@ -148,12 +156,27 @@ def _grid_shape(cells: int, left_rows: int, right_rows: int) -> tuple[int, int]:
     return left_pieces, math.ceil(cells / left_pieces)
 
 
-def _salt(side: DataFrame, grids: DataFrame, keys: list[str], own: str, other: str, null_pieces: int) -> DataFrame:
-    """Give each row one of its own side's pieces, and copy it to all pieces of the other side."""
-    own_pieces = F.when(any_null(keys), null_pieces).otherwise(F.col(f"{own}_pieces"))
-    return side.join(F.broadcast(grids), keys, "left").select(
-        *side.columns,
-        F.coalesce(F.pmod(scatter(side.schema), own_pieces).cast("int"), F.lit(0)).alias(f"{own}_piece"),
-        F.expr(f"explode(sequence(0, coalesce({other}_pieces, 1) - 1)) AS {other}_piece"),
-        F.expr(f"coalesce({other}_pieces, 1) > 1 AS {own}_copied"),
-    )
+def _grid_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, partitions: int | None, grids: list[tuple]
+) -> DataFrame:
+    common_keys = left.select(*keys).union(right.select(*keys))
+    schema = common_keys.selectExpr("*", "1 AS _left_pieces", "1 AS _right_pieces").schema
+    shapes = F.broadcast(literal_frame(left.sparkSession, grids, schema))
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Give each row one of its own side's pieces, and copy it to all pieces of the other side."""
+        return side.join(shapes, keys, "left").select(
+            *side.columns,
+            F.pmod(scatter(side.schema), F.expr(f"coalesce({own}_pieces, 1)")).cast("int").alias(f"{own}_piece"),
+            F.expr(f"explode(sequence(0, coalesce({other}_pieces, 1) - 1)) AS {other}_piece"),
+            F.expr(f"coalesce({other}_pieces, 1) > 1 AS {own}_copied"),
+        )
+
+    cell = [*keys, "_left_piece", "_right_piece"]
+    joined = _merge_join(salted(left, "_left", "_right"), salted(right, "_right", "_left"), cell, how, partitions)
+    if how in ("left", "right", "full"):
+        # A row is copied only if its key was seen on the other side. So a copy that stays alone in its cell is no
+        # unmatched row: another copy has found the partners.
+        paired = "_left_copied IS NOT NULL AND _right_copied IS NOT NULL"
+        joined = joined.where(f"({paired}) OR NOT coalesce(_left_copied, _right_copied)")
+    return joined.drop("_left_piece", "_right_piece", "_left_copied", "_right_copied")

@@ -9,15 +9,14 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from evenkeel.functions.arithmetic import interleave_bits
 from evenkeel.functions.rows import scatter
-from evenkeel.operators.joins import join
+from evenkeel.operators.joins import join_records
 from evenkeel.operators.ordering import sort_globally
 from evenkeel.operators.ranges import quantile_bounds, with_range
 from evenkeel.plans.sizes import MB
-from evenkeel.sources.literals import literal_frame
 
 TARGET_FILE_SIZE = 64 * MB
 # A file is sound between these multiples of the target size.
@@ -26,7 +25,7 @@ OVERSIZED = 2.0
 
 Z_VALUE = "z_value"
 
-_SMALLEST_AUTOMATIC_FILE = 16 * 2**10
+_SMALLEST_AUTOMATIC_FILE = 32 * 2**10
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,7 @@ class Layout:
     ``cluster_by``: files hold consecutive stretches of these columns, in turn or, with ``z_order``, interleaved.
     ``split_by``: no file mixes values of this column, which must have few of them, such as a day.
     ``skip_by``: further columns that the layout happens to keep close, so that their bounds are worth recording.
-    ``target_file_size``: bytes per file. Left open it is 64 MiB, or less where that would leave cores idle.
+    ``target_file_size``: bytes per file. Left open, it grows with the table up to 64 MiB.
     """
 
     cluster_by: tuple[str, ...] = ()
@@ -64,9 +63,10 @@ class Layout:
         """Whether the files follow one another in a single sort order."""
         return bool(self.cluster_by) and not self.z_order and not self.split_by
 
-    def file_size(self, table_bytes: float, cores: int) -> int:
-        automatic = min(TARGET_FILE_SIZE, max(_SMALLEST_AUTOMATIC_FILE, math.ceil(table_bytes / cores)))
-        return self.target_file_size or automatic
+    def file_size(self, table_bytes: float) -> int:
+        """Without a target, the size and the number of files both grow with the square root of the table."""
+        automatic = math.isqrt(int(table_bytes) * _SMALLEST_AUTOMATIC_FILE)
+        return self.target_file_size or min(TARGET_FILE_SIZE, max(_SMALLEST_AUTOMATIC_FILE, automatic))
 
 
 def files_needed(amount: float, per_file: float) -> int:
@@ -105,13 +105,10 @@ def split_by_value(rows: DataFrame, column: str, rows_per_file: int) -> DataFram
     tagged = rows.withColumn("_value", F.struct(column))
     counts = tagged.groupBy("_value").count().toArrow().to_pylist()
     files = [files_needed(value["count"], rows_per_file) for value in counts]
-    plan = literal_frame(
-        rows.sparkSession,
-        zip((value["_value"] for value in counts), accumulate(files, initial=0), files),
-        StructType([tagged.schema["_value"], StructField("_first", IntegerType()), StructField("_files", IntegerType())]),
-    )
+    plan = zip((value["_value"] for value in counts), accumulate(files, initial=0), files)
+    schema = StructType([tagged.schema["_value"]]).add("_first", "integer").add("_files", "integer")
     file_no = F.col("_first") + F.pmod(scatter(rows.schema), "_files").cast("int")
-    placed = join(tagged, plan, ["_value"], "inner").select(*rows.columns, file_no.alias("_file_no"))
+    placed = join_records(tagged, plan, schema).select(*rows.columns, file_no.alias("_file_no"))
     return placed.repartitionById(max(1, sum(files)), "_file_no").drop("_file_no")
 
 

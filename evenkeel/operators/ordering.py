@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.rows import scatter
-from evenkeel.operators.joins import join
-from evenkeel.plans.sizes import Size
-from evenkeel.sources.literals import literal_frame
+from evenkeel.operators.joins import join_records
 from evenkeel.sources.workspace import new_folder
 
 # Spark names a data file after the task that wrote it and the number of files that the task had written before.
@@ -31,12 +29,13 @@ def with_file_positions(scan: DataFrame, name: str = "position") -> DataFrame:
 
     Only the row count of each file is fetched; a row's place within its file comes from Parquet.
     """
+    if scan.isEmpty():
+        return scan.withColumn(name, F.lit(None).cast("bigint"))
     placed = scan.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    files = sorted(placed.groupBy("_file").count().collect(), key=lambda file: write_order(file["_file"]))
-    starts = accumulate((file["count"] for file in files), initial=1)
-    offsets = literal_frame(scan.sparkSession, zip((file["_file"] for file in files), starts), "_file string, _start bigint")
-    size = Size(len(files), sum(len(file["_file"]) + 8 for file in files))
-    numbered = join(placed, offsets, ["_file"], "inner", right_size=size)
+    row_counts = dict(placed.groupBy("_file").count().collect())
+    files = sorted(row_counts, key=_write_order)
+    starts = accumulate((row_counts[file] for file in files), initial=1)
+    numbered = join_records(placed, zip(files, starts), "_file string, _start bigint")
     return numbered.select(*scan.columns, F.expr("_start + _index").alias(name))
 
 
@@ -47,7 +46,7 @@ def with_positions(rows: DataFrame, order: Sequence[str], name: str = "position"
     return with_file_positions(rows.sparkSession.read.schema(rows.schema).parquet(folder), name)
 
 
-def write_order(file_name: str) -> tuple[int, int]:
+def _write_order(file_name: str) -> tuple[int, int]:
     """Sort key for the files of one write. Sorting the names as text fails beyond 99,999 tasks."""
     task, counter = _FILE_NAME.search(file_name).groups()
     return int(task), int(counter)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -15,6 +15,8 @@ from evenkeel.operators.joins import join
 
 # Bounds travel inside the query plan, so their number stays modest however large the table is.
 MOST_BOUNDS = 8191
+# So few rows are sorted sooner than they are bucketed.
+_SORTED_DIRECTLY = 250_000
 
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -46,13 +48,6 @@ def collect_bounds(*columns: DataFrame) -> list[Bounds]:
     return [Bounds(text, columns[place].schema[0].dataType, count) for place, text, count in fetched]
 
 
-def sample_bounds(rows: DataFrame, columns: Sequence[str], row_count: int) -> list[Bounds]:
-    """For each column, about ``sqrt(row_count)`` values that cut it into buckets of similar size."""
-    wanted = min(MOST_BOUNDS, math.isqrt(row_count))
-    drawn = rows.select(*columns).sample(wanted / max(row_count, 1), seed=0)
-    return collect_bounds(*(drawn.select(column) for column in columns))
-
-
 def with_range(rows: DataFrame, column: str, bounds: Bounds, name: str, *, inclusive: bool = False) -> DataFrame:
     """Add the number of bounds below the column's value, or with ``inclusive`` at or below it. Null gives 0.
 
@@ -68,37 +63,51 @@ def with_range(rows: DataFrame, column: str, bounds: Bounds, name: str, *, inclu
     return search.withColumn(name, F.expr("explode(array(_passed))")).drop("_bounds", "_passed")
 
 
-def exact_cuts(values: DataFrame, groups: Sequence[str], parts: int) -> DataFrame:
+def with_buckets(rows: DataFrame, names: Mapping[str, str], row_count: int) -> DataFrame:
+    """For each column in ``names``, add a bucket number that never falls as the value rises.
+
+    The bounds are about ``sqrt(row_count)`` values drawn at random, which gives buckets of similar size.
+    """
+    if row_count <= _SORTED_DIRECTLY:
+        return rows.withColumns({name: F.lit(0) for name in names.values()})
+    drawn = rows.select(*names).sample(min(MOST_BOUNDS, math.isqrt(row_count)) / row_count, seed=0)
+    for (column, name), bounds in zip(names.items(), collect_bounds(*map(drawn.select, names)), strict=True):
+        rows = with_range(rows, column, bounds, name)
+    return rows
+
+
+def exact_cuts(values: DataFrame, groups: Sequence[str], parts: int, row_count: int) -> DataFrame:
     """Exact quantiles per group: cut ``c`` of ``n`` values is the ``ceil(c * n / parts)``-th smallest.
 
-    ``values`` has the group columns, ``value``, and ``bucket``, a number that never falls as the value rises.
+    ``values`` has the group columns, ``value``, and ``bucket`` as made by ``with_buckets`` for ``row_count`` rows.
     A first pass counts the buckets; the second sorts only those that hold a cut, each in its own task. They are
     broadcast, one row per cut, so the groups must be few. Nulls are ignored.
 
     Returns the group columns, ``cut_no`` from 1 to ``parts - 1``, ``value``, and the ``rows_above`` it.
     """
-    values = values.where("value IS NOT NULL")
-    group = Window.partitionBy(*groups)
-    bucket = Window.partitionBy(*groups, "bucket")
     first_cut = f"before * {parts} div total + 1"
     last_cut = f"least((before + count) * {parts} div total, {parts - 1})"
-    wanted_buckets = (
-        values.groupBy(*groups, "bucket")
-        .count()
-        .withColumn("before", F.sum("count").over(group.orderBy("bucket")) - F.col("count"))
-        .withColumn("total", F.sum("count").over(group))
-        .where(f"{first_cut} <= {last_cut}")
-        .drop("count")
-    )
-    return (
-        values.join(F.broadcast(wanted_buckets), [*groups, "bucket"])
-        .groupBy(*groups, "bucket", "before", "total", "value")
-        .count()
-        .withColumn("before", F.expr("before - count") + F.sum("count").over(bucket.orderBy("value")))
-        .where(f"{first_cut} <= {last_cut}")
-        .withColumn("cut_no", F.expr(f"explode(sequence({first_cut}, {last_cut}))"))
-        .select(*groups, "cut_no", "value", F.expr("total - before - count AS rows_above"))
+    per_group = ", ".join(f"`{group}`" for group in groups)
+
+    def holding_cuts(counts: DataFrame, before: str, total: str) -> DataFrame:
+        return counts.selectExpr("*", f"{before} - count AS before", f"{total} AS total").where(f"{first_cut} <= {last_cut}")
+
+    values = values.where("value IS NOT NULL")
+    unit = "value" if row_count <= _SORTED_DIRECTLY else "bucket"
+    found = holding_cuts(
+        values.groupBy(*groups, unit).count(),
+        before=f"sum(count) OVER (PARTITION BY {per_group} ORDER BY {unit})",
+        total=f"sum(count) OVER (PARTITION BY {per_group})",
     )
+    if unit == "bucket":
+        buckets = found.select(*groups, "bucket", "before", "total").toDF(*groups, "bucket", "start", "size")
+        found = holding_cuts(
+            values.join(F.broadcast(buckets), [*groups, "bucket"]).groupBy(*buckets.columns, "value").count(),
+            before=f"start + sum(count) OVER (PARTITION BY {per_group}, bucket ORDER BY value)",
+            total="size",
+        )
+    cut_no = F.expr(f"explode(sequence({first_cut}, {last_cut})) AS cut_no")
+    return found.select(*groups, cut_no, "value", F.expr("total - before - count AS rows_above"))
 
 
 def quantile_bounds(rows: DataFrame, columns: Sequence[str], parts: int) -> list[Bounds]:
@@ -107,10 +116,12 @@ def quantile_bounds(rows: DataFrame, columns: Sequence[str], parts: int) -> list
     With them, ``with_range`` gives ``parts * (rows with a smaller value) div (rows with a value)``. Equal values
     share a range, so the ranges after a hot value stay empty.
     """
+    row_count = rows.count()
     cuts = []
-    for column, buckets in zip(columns, sample_bounds(rows, columns, rows.count()), strict=True):
+    for column in columns:
         values = rows.select(F.lit(column).alias("column"), F.col(column).alias("value"))
-        cuts.append(exact_cuts(with_range(values, "value", buckets, "bucket"), ["column"], parts).select("value"))
+        bucketed = with_buckets(values, {"value": "bucket"}, row_count)
+        cuts.append(exact_cuts(bucketed, ["column"], parts, row_count).select("value"))
     return collect_bounds(*cuts)
 
 

@@ -5,25 +5,32 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.arrays import constant_array
 from evenkeel.operators.feeds import union_labelled
 from evenkeel.plans.shuffle import shuffle_width
+from evenkeel.sources.literals import literal_frame
 
 # 2**15 HyperLogLog registers: a standard error of 0.6%.
 _HLL_LOG_REGISTERS = 15
 # The size parameter of the KLL quantile sketch: a rank error of about 0.04%.
 _KLL_SIZE = 8192
 # Counters in each copy of the count sketch, and the number of independent copies.
-_COUNTERS = 2**15
+_COUNTERS = 2**14
 _COPIES = 3
 
 
-def _in_batches(rows: DataFrame) -> GroupedData:
-    """Group whole input partitions, so that their summaries merge in two levels rather than all in one task."""
-    return rows.select("*", (F.spark_partition_id() % shuffle_width(rows.sparkSession)).alias("_batch")).groupBy("_batch")
+def _summarise(rows: DataFrame, summaries: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row of named summaries, each given as the SQL to build it and to merge it; no row for an empty input.
+
+    Summaries merge in two levels, or a single task would have to take in those of all others.
+    """
+    batch = F.spark_partition_id() % shuffle_width(rows.sparkSession)
+    built = rows.groupBy(batch.alias("_batch")).agg(*(F.expr(f"{build} AS {name}") for name, (build, _) in summaries.items()))
+    # Without a grouping key, a task that has no rows would hand on a blank summary, which cannot be merged.
+    return built.groupBy(F.lit(True)).agg(*(F.expr(f"{merge} AS {name}") for name, (_, merge) in summaries.items()))
 
 
 def distinct_counts(rows: DataFrame, group: str, columns: dict[str, str]) -> DataFrame:
@@ -50,16 +57,12 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     come. It is sized so that this is less than an eighth of ``share``. Null is a key too.
     """
     counters = math.ceil(32 / share)
-    merged = (
-        _in_batches(rows.select(key))
-        .agg(
-            F.expr(f"approx_top_k_accumulate(`{key}`, {counters}) AS sketch"),
-            F.expr("count(*) AS total_rows"),
-        )
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(total_rows) AS total_rows"))
-    )
+    summaries = {
+        "sketch": (f"approx_top_k_accumulate(`{key}`, {counters})", f"approx_top_k_combine(sketch, {counters})"),
+        "total_rows": ("count(*)", "sum(total_rows)"),
+    }
     return (
-        merged.where("total_rows > 0")
+        _summarise(rows.select(key), summaries)
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_rows")
         .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
         .selectExpr(f"item AS `{key}`", "count AS estimated_rows", "total_rows")
@@ -72,42 +75,55 @@ def range_cuts(rows: DataFrame, key: str, parts: int) -> DataFrame:
     The sketch keeps the keys as 64-bit integers; ``percentile_approx`` would blur ids beyond 2**53.
     """
     fractions = ", ".join(f"{cut / parts!r}D" for cut in range(1, parts))
+    sketch = (f"kll_sketch_agg_bigint(`{key}`, {_KLL_SIZE})", f"kll_merge_agg_bigint(sketch, {_KLL_SIZE})")
     return (
-        _in_batches(rows.select(key).dropna())
-        .agg(F.kll_sketch_agg_bigint(key, _KLL_SIZE).alias("sketch"))
-        .agg(F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"), F.expr("count(*) AS batches"))
-        .selectExpr(f"posexplode(if(batches > 0, kll_sketch_get_quantile_bigint(sketch, array({fractions})), NULL))")
+        _summarise(rows.select(key).dropna(), {"sketch": sketch})
+        .selectExpr(f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({fractions})))")
         .selectExpr("pos + 1 AS cut_no", "col AS bound")
     )
 
 
 def join_pair_estimates(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column, the estimated number of pairs that a join on it would give.
+    """For each whole-number column, the estimated number of pairs that a join on it would give.
 
     Each key adds +1 or -1 to one counter of a count sketch. The dot product of two sketches is an unbiased
     estimate of the join size (Cormode and Garofalakis, "Sketching Streams Through the Net", VLDB 2005), with a
     standard error below 1% of the geometric mean of the two self-join sizes. The median of several copies guards
     against two hot keys sharing a counter.
     """
-    stacked = F.posexplode(F.array(*columns)).alias("column_no", "key")
-    hashes = ", ".join(f"xxhash64({copy}, key)" for copy in range(_COPIES))
-    return (
-        union_labelled({True: left.select(stacked), False: right.select(stacked)}, "is_left")
-        .where("key IS NOT NULL")
-        .selectExpr("is_left", "column_no", f"posexplode(array({hashes})) AS (copy, hash)")
-        .groupBy("column_no", "copy", F.expr(f"int(hash & {_COUNTERS - 1}) AS counter"))
+    sketches = [
+        _count_sketch(side, columns).selectExpr("slot", f"rows AS {name}_rows", f"total AS {name}_total")
+        for name, side in (("left", left), ("right", right))
+    ]
+    per_copy = (
+        sketches[0]
+        .join(sketches[1], "slot", "full")
+        .groupBy(F.expr(f"slot div {_COUNTERS} AS copy"))
         .agg(
-            F.expr("count_if(is_left) AS left_rows"),
-            F.expr("count_if(NOT is_left) AS right_rows"),
-            F.expr("sum(if(is_left, signum(hash), 0)) * sum(if(is_left, 0, signum(hash))) AS pairs"),
+            F.expr("sum(left_rows) AS left_rows"),
+            F.expr("sum(right_rows) AS right_rows"),
+            F.expr("coalesce(sum(double(left_total) * right_total), 0) AS pairs"),
         )
-        .groupBy("column_no", "copy")
-        .agg(*(F.sum(total).alias(total) for total in ("left_rows", "right_rows", "pairs")))
-        .unionByName(left.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS column_no"), allowMissingColumns=True)
-        .groupBy(F.get(constant_array(columns, "string"), "column_no").alias("column_name"))
+        .withColumn("column_name", F.get(constant_array(columns, "string"), F.expr(f"int(copy div {_COPIES})")))
+    )
+    every_column = literal_frame(left.sparkSession, [(column,) for column in columns], "column_name string")
+    return (
+        every_column.unionByName(per_copy, allowMissingColumns=True)
+        .groupBy("column_name")
         .agg(
             F.expr("coalesce(max(left_rows), 0) AS left_rows"),
             F.expr("coalesce(max(right_rows), 0) AS right_rows"),
-            F.expr("greatest(median(pairs), 0) + 0 AS estimated_pairs"),
+            F.expr("greatest(0, median(pairs)) AS estimated_pairs"),
         )
     )
+
+
+def _count_sketch(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The counters in use, numbered through all copies for all columns, with their rows and their signed total."""
+    keys = union_labelled({place: rows.select(column).toDF("key").dropna() for place, column in enumerate(columns)}, "place")
+    hashes = ", ".join(f"xxhash64({copy}, bigint(key))" for copy in range(_COPIES))
+    return (
+        keys.selectExpr("place", f"posexplode(array({hashes})) AS (copy, hash)")
+        .groupBy(F.expr(f"(place * {_COPIES} + copy) * {_COUNTERS} + int(pmod(hash, {_COUNTERS})) AS slot"))
+        .agg(F.expr("count(*) AS rows"), F.expr("sum(if(hash < 0, -1, 1)) AS total"))
+    )

@@ -43,31 +43,23 @@ def skew_summary(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> Dat
     median comes from a short list, without sorting the keys. The columns must have a common type.
     """
     spark = next(iter(tables.values())).sparkSession
-    stacked = union_labelled(
-        {
-            place: rows.select(F.posexplode(F.array(*columns)).alias("column_no", "key"))
-            for place, rows in enumerate(tables.values())
-        },
-        "table_no",
-    )
+    subjects = [(name, column) for name in tables for column in columns]
+    keys = {place: tables[name].select(column).toDF("key") for place, (name, column) in enumerate(subjects)}
     by_weight = (
-        stacked.groupBy("table_no", "column_no", "key")
+        union_labelled(keys, "subject")
+        .groupBy("subject", "key")
         .count()
-        .groupBy("table_no", "column_no", F.expr("if(key IS NULL, NULL, count) AS weight"))
+        .groupBy("subject", F.expr("if(key IS NULL, NULL, count) AS weight"))
         .agg(F.expr("sum(count) AS rows"), F.expr("count(key) AS keys"), F.expr("min(key) AS least_key"))
     )
     # These rows weigh nothing. They give an empty table its lines in the report.
-    placeholders = literal_frame(
-        spark,
-        [(table_no, column_no, 0, 0) for table_no in range(len(tables)) for column_no in range(len(columns))],
-        "table_no int, column_no int, rows bigint, keys bigint",
-    )
-    column = Window.partitionBy("table_no", "column_no")
-    upper_half = 2 * F.sum("keys").over(column.orderBy("weight")) >= F.sum("keys").over(column)
+    placeholders = literal_frame(spark, [(place, 0, 0) for place in keys], "subject int, rows bigint, keys bigint")
+    subject = Window.partitionBy("subject")
+    upper_half = 2 * F.sum("keys").over(subject.orderBy("weight")) >= F.sum("keys").over(subject)
     return (
         by_weight.unionByName(placeholders, allowMissingColumns=True)
         .withColumn("upper_half", upper_half)
-        .groupBy("table_no", "column_no")
+        .groupBy("subject")
         .agg(
             F.expr("sum(rows) AS row_count"),
             F.expr("sum(rows) FILTER (WHERE weight IS NULL) AS null_rows"),
@@ -78,11 +70,11 @@ def skew_summary(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> Dat
             F.expr("try_divide(max(weight), sum(rows)) AS top_share"),
         )
         .select(
-            F.get(constant_array(tables, "string"), "table_no").alias("table_name"),
-            F.get(constant_array(columns, "string"), "column_no").alias("column_name"),
+            F.get(constant_array((name for name, _ in subjects), "string"), "subject").alias("table_name"),
+            F.get(constant_array((column for _, column in subjects), "string"), "subject").alias("column_name"),
             "*",
         )
-        .drop("table_no", "column_no")
+        .drop("subject")
     )
 
 

@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Rows as a local relation. Going through Arrow tells Spark their size and starts no Python worker."""
+    return spark.createDataFrame(*as_arrow(rows, schema))
+
+
+def as_arrow(rows: Iterable[Sequence], schema: str | StructType) -> tuple[pa.Table, StructType]:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields)), fields

@@ -42,7 +42,7 @@ def tidy(table: Table) -> Version:
 def compact(table: Table) -> Version:
     """Combine small files and cut oversized ones, keeping the table's layout. All other files stay as they are."""
     base = table.version()
-    target = table.file_size(base)
+    target = base.file_size
     if base.file_count <= 1 and sum(folder.bytes for folder in base.folders) <= OVERSIZED * target:
         return base
     if base.layout.is_sorted:

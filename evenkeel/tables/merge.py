@@ -17,7 +17,7 @@ from evenkeel.operators.dedup import keep_greatest
 from evenkeel.operators.joins import salted_join
 from evenkeel.operators.layout import TARGET_FILE_SIZE
 from evenkeel.operators.upsert import INSERTED, UPDATED, conflicts, new_rows, overlay
-from evenkeel.plans.sizes import UPSERT_BROADCAST_LIMIT, Size, Staged, can_broadcast, stage
+from evenkeel.plans.sizes import MB, UPSERT_BROADCAST_LIMIT, Size, Staged, can_broadcast, stage
 from evenkeel.plans.tuning import file_tasks, tuned
 from evenkeel.sources.workspace import materialize
 from evenkeel.tables.lookup import candidate_files
@@ -27,6 +27,8 @@ from evenkeel.tables.versions import Change, Delivery, Version
 # Broadcasting pays for a batch of few rows, or for one that is a small fraction of the table.
 _FEW_ROWS = 100_000
 _SMALL_FRACTION = 0.25
+# Consulting the file bounds takes a few jobs, which is more than searching all of a table this small does.
+SEARCHED_WHOLE_BYTES = 64 * MB
 
 
 class MergeConflictError(ValueError):
@@ -69,12 +71,13 @@ def write_merge(
     if rule.prefer is not None:
         batch = keep_greatest(batch, rule.keys, rule.prefer)
     # The batch is computed once, or the search and the rewrite might see different rows.
-    staged = stage(_keyed(conform(batch, base.schema), rule))
-    keys = ["_key"] if rule.nulls_match else list(rule.keys)
+    staged = stage(conform(batch, base.schema))
+    keys = list(rule.keys)
+    if rule.nulls_match:
+        staged, keys = Staged(_keyed(staged.rows, rule), Size(staged.size.rows, 2 * staged.size.bytes)), ["_key"]
 
-    # Looking at the bounds takes a few jobs of its own, more than searching one wave of files does.
     files = None
-    if base.file_count > table.spark.sparkContext.defaultParallelism:
+    if base.stored_bytes > SEARCHED_WHOLE_BYTES:
         files = candidate_files(table, base, staged.rows, rule.keys, nulls_match=rule.nulls_match)
     if rule.update and rule.prefer is None and base.total_rows:
         _refuse_conflicts(_keyed(table.read(base, files), rule), staged.rows, keys)

@@ -12,11 +12,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import join
+from evenkeel.operators.joins import join, join_records
 from evenkeel.operators.layout import OVERSIZED, SMALL, files_needed
 from evenkeel.operators.ordering import with_positions
 from evenkeel.operators.ranges import range_join
-from evenkeel.sources.literals import literal_frame
 from evenkeel.sources.workspace import materialize
 from evenkeel.tables.table import FILE_ID, Table
 from evenkeel.tables.versions import Change, Version
@@ -32,7 +31,7 @@ def file_health(table: Table, version: Version | int | None = None) -> DataFrame
     if not version.layout.is_sorted:
         raise ValueError(f"{table.path} is not stored in one sort order")
     key = version.layout.cluster_by[0]
-    target = table.file_size(version)
+    target = version.file_size
     # Wrapped in structs, bounds compare with null lowest, which is where a sort puts it.
     spans = table.files(version).selectExpr(
         "*",
@@ -83,7 +82,7 @@ def recluster(table: Table) -> Version:
     others = [file for repair in repairs for file in repair["files"]]
     stretches = health.selectExpr("file AS _file", "stretch AS _stretch")
     rows = join(_rows_by_file(table, base, others), stretches, ["_file"], "inner").unionByName(strays)
-    written = table.write(_sorted_by_stretch(rows.drop("_file"), sorted(repairs), base, table.file_size(base)), base)
+    written = table.write(_sorted_by_stretch(rows.drop("_file"), sorted(repairs), base), base)
     return table.publish(base.successor(Change("RECLUSTER"), written, [*small, *others]))
 
 
@@ -105,17 +104,14 @@ def _with_home(strays: DataFrame, health: DataFrame, base: Version) -> DataFrame
     return placed.where("_next IS NULL OR _key < _next").select(*strays.columns, "_stretch")
 
 
-def _sorted_by_stretch(rows: DataFrame, repairs: list[Row], base: Version, target: int) -> DataFrame:
+def _sorted_by_stretch(rows: DataFrame, repairs: list[Row], base: Version) -> DataFrame:
     """All repairs as one job. No new file takes rows from two stretches, or it would span the files between them."""
     order = base.layout.cluster_by
     sizes = [repair["rows"] for repair in repairs]
-    files = [min(repair["rows"], files_needed(repair["bytes"], target)) for repair in repairs]
-    plan = literal_frame(
-        rows.sparkSession,
-        zip((repair["stretch"] for repair in repairs), accumulate(files, initial=0), files, accumulate(sizes, initial=1), sizes),
-        "_stretch bigint, _file_no int, _files int, _first_row bigint, _rows bigint",
-    )
-    rows = join(rows, plan, ["_stretch"], "inner")
+    files = [min(repair["rows"], files_needed(repair["bytes"], base.file_size)) for repair in repairs]
+    stretches = [repair["stretch"] for repair in repairs]
+    plan = zip(stretches, accumulate(files, initial=0), files, accumulate(sizes, initial=1), sizes)
+    rows = join_records(rows, plan, "_stretch bigint, _file_no int, _files int, _first_row bigint, _rows bigint")
     if max(files) > 1:
         numbered = with_positions(rows, ["_stretch", *order], "_position")
         rows = numbered.withColumn("_file_no", F.expr("_file_no + int((_position - _first_row) * _files div _rows)"))

@@ -11,7 +11,8 @@ that no reader looks at, so it can simply be run again. A table has one writer a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -31,6 +32,9 @@ FILE_ID = "substring_index(_path, '/', -2)"
 # Stored size of rows relative to their values, assumed until the table has files to go by.
 _ASSUMED_COMPRESSION = 0.5
 
+# Beyond this many files, listing their folders is cheaper than looking up each path.
+_MOST_NAMED_FILES = 32
+
 _BEFORE_CREATION = Version(-1, StructType(), Layout(), Change("NONE"))
 
 _HISTORY_SCHEMA = """
@@ -79,14 +83,21 @@ class Table:
     def scan(self, version: Version | int | None = None, files: Sequence[str] | None = None) -> DataFrame:
         """As ``read``, with the column ``_path`` from which ``FILE_ID`` tells each row's file."""
         version = self.version(version)
-        names = [folder.name for folder in version.folders] if files is None else files
+        if files is None:
+            names = [folder.name for folder in version.folders]
+            retired = [name for folder in version.folders for name in folder.retired]
+            selection = f"NOT IN ({_quoted(retired)})" if retired else None
+        elif len(files) > _MOST_NAMED_FILES:
+            names = sorted({posixpath.dirname(file) for file in files})
+            selection = f"IN ({_quoted(map(posixpath.basename, files))})"
+        else:
+            names, selection = files, None
         if not names:
             return literal_frame(self.spark, [], StructType([*version.schema, StructField("_path", StringType())]))
         rows = self._parquet("data", names, version.schema)
-        retired = [name for folder in version.folders for name in folder.retired]
-        if retired and files is None:
-            # Spark applies a filter on the file name while it lists the folders, and never opens these files.
-            rows = rows.where(f"_metadata.file_name NOT IN ({_quoted(retired)})")
+        if selection:
+            # Spark applies a filter on the file name to its listing of the folders, and opens no other file.
+            rows = rows.where(f"_metadata.file_name {selection}")
         return rows.selectExpr("*", "_metadata.file_path AS _path")
 
     def files(self, version: Version | int | None = None) -> DataFrame:
@@ -160,18 +171,13 @@ class Table:
         copy.create(self.read(source), source.layout)
         return copy
 
-    def file_size(self, version: Version) -> int:
-        """The size in bytes that the files of a version should have."""
-        return version.layout.file_size(version.stored_bytes, self.spark.sparkContext.defaultParallelism)
-
     def arranged(self, rows: DataFrame, base: Version, size: Size | None = None) -> DataFrame:
         """``rows`` divided as the layout of ``base`` asks. Without a layout they are written as they come."""
         if not base.layout.columns:
             return rows
         size = size or measure(rows)
         bytes_per_row = base.bytes_per_row or max(1.0, _ASSUMED_COMPRESSION * size.bytes / max(size.rows, 1))
-        table_bytes = bytes_per_row * max(size.rows, base.total_rows)
-        file_size = base.layout.file_size(table_bytes, self.spark.sparkContext.defaultParallelism)
+        file_size = base.layout.file_size(bytes_per_row * max(size.rows, base.total_rows))
         return arrange(rows, base.layout, size.rows, math.ceil(file_size / bytes_per_row))
 
     def write(self, rows: DataFrame, base: Version) -> Folder:
@@ -208,8 +214,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def _describe_files(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     totals = [F.expr(total) for total in ("count(*) AS row_count", "max(_bytes) AS file_bytes", *key_bounds(columns))]
-    described = scan.selectExpr("*", "_metadata.file_size AS _bytes").groupBy("_path").agg(*totals)
-    return described.selectExpr(f"{FILE_ID} AS file", "* EXCEPT (_path)")
+    # Spark hashes a long string twice as fast inside a struct.
+    described = scan.selectExpr("*", "_metadata.file_size AS _bytes").groupBy(F.expr("struct(_path) AS _file")).agg(*totals)
+    return described.select("*", "_file._path").selectExpr(f"{FILE_ID} AS file", "* EXCEPT (_file, _path)")
 
 
 def _live(files: DataFrame, version: Version) -> DataFrame:
@@ -229,5 +236,5 @@ def _record_name(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
-def _quoted(file_names: Sequence[str]) -> str:
+def _quoted(file_names: Iterable[str]) -> str:
     return ", ".join(f"'{name}'" for name in file_names)

@@ -74,6 +74,11 @@ class Version:
         """Size of the live files, estimated from the average row."""
         return int(self.total_rows * (self.bytes_per_row or 0))
 
+    @property
+    def file_size(self) -> int:
+        """The size in bytes that the files should have."""
+        return self.layout.file_size(self.stored_bytes)
+
     def has_applied(self, delivery: Delivery | None) -> bool:
         return bool(delivery) and delivery.sender in self.applied and delivery.batch_no <= self.applied[delivery.sender]
 
