@@ -9,11 +9,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from evenkeel.jobs import comparisons, enrichment, estimates, generation, layout, profiling, streams, upserts, versioning
+from evenkeel.jobs import (
+    comparisons,
+    enrichment,
+    estimates,
+    generation,
+    layout,
+    profiling,
+    shuffled,
+    streams,
+    upserts,
+    versioning,
+)
 from evenkeel.jobs.outputs import Outputs
 from evenkeel.session import build_session
 
-_JOB_MODULES = (enrichment, profiling, estimates, upserts, versioning, layout, streams, generation, comparisons)
+_JOB_MODULES = (enrichment, shuffled, profiling, estimates, upserts, versioning, layout, streams, generation, comparisons)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -30,25 +41,27 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--input", required=True, help="folder with the input tables")
+        parameters = inspect.signature(job).parameters
+        if "input_dir" in parameters:
+            command.add_argument("--input", dest="input_dir", required=True, help="folder with the input tables")
         command.add_argument("--output", help="folder for the job's tables and its result; by default rows are shown")
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=type(parameter.default), default=parameter.default, help="default: %(default)s")
+                option, default = "--" + parameter.name.replace("_", "-"), parameter.default
+                command.add_argument(option, type=type(default), default=default, help=f"default: {default}")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job, input_dir, output_dir = JOBS[options.pop("job")], options.pop("input"), options.pop("output")
+    job, output_dir = JOBS[options.pop("job")], options.pop("output")
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("evenkeel").setLevel(logging.INFO)
 
     spark = build_session()
-    result = job(spark, input_dir, **options)
+    result = job(spark, **options)
     if output_dir:
         Outputs(spark, output_dir).store("result", result)
     else:

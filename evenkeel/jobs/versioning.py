@@ -47,6 +47,13 @@ def ledger_version_diff(spark: SparkSession, input_dir: str, output_dir: str | N
     return version_diff(_upserted_ledger(spark, input_dir, output_dir), 0, 1)
 
 
+def ledger_snapshot_copy(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert the batch, then copy the ledger as it was before into the independent table ``snapshot``."""
+    outputs = Outputs(spark, output_dir)
+    ledger = _upserted_ledger(spark, input_dir, outputs.folder)
+    return ledger.copy_to(outputs.table("snapshot").path, version=0).read()
+
+
 def ledger_rollback(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the batch, then undo it by publishing version 0 again. The upsert stays in the history."""
     ledger = _upserted_ledger(spark, input_dir, output_dir)

@@ -52,6 +52,10 @@ GROUP BY customer_id, transaction_id, order_id, amount
 HAVING rows_before != rows_after
 """
 
+LEDGER_SNAPSHOT_COPY = """
+SELECT customer_id, transaction_id, order_id, amount FROM sales_ledger
+"""
+
 LEDGER_ROLLBACK = """
 SELECT 2 AS version, customer_id, transaction_id, order_id, amount FROM sales_ledger
 """

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.arithmetic import ceil_div
 from evenkeel.functions.rows import row_bytes
-from evenkeel.plans.sizes import JOIN_BROADCAST_LIMIT, MB
+from evenkeel.plans.sizes import JOIN_BROADCAST_LIMIT, MB, measure
 
 TASK_BYTES = 128 * MB
 
+# Row overhead and compression can make a shuffle this much larger or smaller than the values in it.
+_MARGIN = 4
+
 
 @dataclass(frozen=True)
 class ShufflePlan:
@@ -32,6 +35,11 @@ class ShufflePlan:
     def partitions(self) -> int:
         return self.waves * self.cores
 
+    @property
+    def generous_partitions(self) -> int:
+        """A width to start from when Spark is to merge partitions afterwards, since it cannot add any."""
+        return _MARGIN * self.partitions
+
 
 @dataclass(frozen=True)
 class Workload:
@@ -45,7 +53,18 @@ class Workload:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that share the work of a shuffle in this session."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def plan_shuffle(*sides: DataFrame) -> ShufflePlan:
+    """The plan for shuffling all these DataFrames on the session's cores."""
+    return ShufflePlan(sum(measure(side).bytes for side in sides), sides[0].sparkSession.sparkContext.defaultParallelism)
+
+
+def balanced_task_bytes(rows: DataFrame) -> int:
+    """Shuffle bytes per task: the usual 128 MB, or less if that is needed to give every task some of the rows."""
+    return max(1, min(TASK_BYTES, measure(rows).bytes // (_MARGIN * shuffle_width(rows.sparkSession))))
 
 
 def plan_workloads(workloads: Sequence[Workload], growths: Sequence[int], cores: int) -> DataFrame:

@@ -3,13 +3,33 @@
 import pytest
 
 from evenkeel.cli import JOBS
-from evenkeel.jobs import enrichment_sql, generation_sql, layout_sql, profiling_sql, streams_sql, upserts_sql, versioning_sql
+from evenkeel.jobs import (
+    enrichment_sql,
+    generation_sql,
+    layout_sql,
+    profiling_sql,
+    shuffled_sql,
+    streams_sql,
+    upserts_sql,
+    versioning_sql,
+)
 from evenkeel.plans.tuning import tuned
 from tests.support import assert_matches_sql
 
+SQL_MODULES = [
+    enrichment_sql,
+    generation_sql,
+    layout_sql,
+    profiling_sql,
+    shuffled_sql,
+    streams_sql,
+    upserts_sql,
+    versioning_sql,
+]
+
 STATEMENTS = {
     name.lower(): sql
-    for module in (enrichment_sql, generation_sql, layout_sql, profiling_sql, streams_sql, upserts_sql, versioning_sql)
+    for module in SQL_MODULES
     for name, sql in vars(module).items()
     if name.isupper() and name.lower() in JOBS
 }

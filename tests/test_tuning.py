@@ -3,13 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.jobs.comparisons import shuffle_width_comparison, skew_tuning_comparison, upsert_tuning_comparison
+from evenkeel.jobs.comparisons import (
+    shuffle_width_comparison,
+    skew_tuning_comparison,
+    synthetic_skew_comparison,
+    synthetic_upsert_comparison,
+    synthetic_width_comparison,
+    upsert_tuning_comparison,
+)
 from evenkeel.plans.shuffle import ShufflePlan, Workload, plan_workloads
 from evenkeel.plans.sizes import MB, Size, measure, stage
-from evenkeel.plans.trials import Trial, fingerprint, run_trials
 from evenkeel.plans.tuning import automatic_width, fixed_width, skew_split, tuned, untuned
 from evenkeel.sources import synthetic
 from evenkeel.sources.sinks import drain
+from evenkeel.trials.runs import Trial, fingerprint, run_trials
 from tests.support import bag
 
 
@@ -109,3 +116,11 @@ def test_clustering_shrinks_what_an_upsert_rewrites(spark, data_dir):
 @pytest.mark.parametrize("comparison", [skew_tuning_comparison, upsert_tuning_comparison])
 def test_comparisons_run_on_empty_tables(spark, empty_dir, comparison):
     assert all(row["row_count"] == 0 for row in by_variant(comparison(spark, empty_dir)).values())
+
+
+@pytest.mark.parametrize(
+    ("comparison", "row_count"),
+    [(synthetic_skew_comparison, 22_000), (synthetic_width_comparison, 20_000), (synthetic_upsert_comparison, 20_000)],
+)
+def test_comparisons_run_on_generated_tables(spark, comparison, row_count):
+    assert all(row["row_count"] == row_count for row in by_variant(comparison(spark, rows=20_000)).values())
