@@ -12,24 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import join
-from evenkeel.plans.sizes import UPSERT_BROADCAST_LIMIT, Size, Staged, can_broadcast, stage
+from evenkeel.plans.sizes import UPSERT_BROADCAST_LIMIT, Size, Sized, can_broadcast, stage
 
 UPDATED = "_updated"
 INSERTED = "_inserted"
 
 
-def upsert(target: DataFrame, batch: Staged, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
     """The target after the batch, with the flags ``UPDATED`` and ``INSERTED``. The batch must be free of conflicts.
 
     A batch that can be broadcast leaves the target unshuffled. A larger one takes a single salted outer join.
     """
     if not can_broadcast(target.sparkSession, batch.size, UPSERT_BROADCAST_LIMIT):
         return overlay(target, batch, keys, "full")
-    matched_keys = _join_batch(target.select(*keys), batch.rows, batch.size, keys, "left_semi").distinct()
-    return overlay(target, batch, keys, "left").unionByName(new_rows(batch, matched_keys, keys))
+    # The matched keys are some of the batch's keys, and so no larger than it.
+    matched_keys = Sized(matching_rows(target, batch, keys).distinct(), batch.size)
+    return overlay(target, batch, keys, "left").unionByName(new_rows(batch.rows, matched_keys, keys))
 
 
-def overlay(target: DataFrame, batch: Staged, keys: Sequence[str], how: str) -> DataFrame:
+def matching_rows(target: DataFrame, batch: Sized, keys: Sequence[str], *columns: str) -> DataFrame:
+    """The keys and the given further columns of the target rows that the batch matches."""
+    return _join_batch(target.select(*keys, *columns), batch.rows, batch.size, keys, "left_semi")
+
+
+def overlay(target: DataFrame, batch: Sized, keys: Sequence[str], how: str) -> DataFrame:
     """Overwrite the matched rows. ``how`` is ``left`` to drop unmatched batch rows, or ``full`` to insert them."""
     values = {column: f"_new_{place}" for place, column in enumerate(target.columns) if column not in keys}
     changes = batch.rows.withColumnsRenamed(values).select(*keys, *values.values(), F.expr("true AS _in_batch"))
@@ -44,11 +50,10 @@ def overlay(target: DataFrame, batch: Staged, keys: Sequence[str], how: str) ->
     )
 
 
-def new_rows(batch: Staged, matched_keys: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The batch rows to insert. ``matched_keys`` are distinct keys of the batch, and so no larger than it."""
-    rows = batch.rows
-    if matched_keys is not None:
-        rows = _join_batch(rows, matched_keys, batch.size, keys, "left_anti").select(*rows.columns)
+def new_rows(rows: DataFrame, matched_keys: Sized | None, keys: Sequence[str]) -> DataFrame:
+    """The batch rows to insert: all but those with one of the ``matched_keys``."""
+    if matched_keys:
+        rows = _join_batch(rows, matched_keys.rows, matched_keys.size, keys, "left_anti").select(*rows.columns)
     return rows.selectExpr("*", f"false AS {UPDATED}", f"true AS {INSERTED}")
 
 
@@ -59,7 +64,7 @@ def conflicts(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return hits.groupBy(*keys, "batch_rows").agg(F.expr("count(*) AS target_rows"))
 
 
-def impact(target: DataFrame, batch: Staged, keys: Sequence[str]) -> DataFrame:
+def impact(target: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
     """For each row of a batch with unique keys: its ``action``, its ``matched_rows`` and its ``changed_rows``."""
     values = F.struct(*(column for column in target.columns if column not in keys))
     hits = _join_batch(

@@ -25,14 +25,18 @@ class Size:
     rows: int
     bytes: int
 
+    def of_rows(self, rows: int) -> Size:
+        """The expected size of some of the rows."""
+        return Size(rows, self.bytes * rows // max(self.rows, 1))
+
     def fits(self, limit: int) -> bool:
         """Whether the rows take at most ``limit`` bytes as a hash table."""
         return self.bytes + self.rows * _HASHED_ROW_OVERHEAD <= limit
 
 
 @dataclass(frozen=True)
-class Staged:
-    """Rows that were computed once into the shared folder, and their size."""
+class Sized:
+    """Rows, and a size that they are known not to exceed."""
 
     rows: DataFrame
     size: Size
@@ -47,11 +51,11 @@ def measure(rows: DataFrame) -> Size:
     return Size(*rows.agg(*_size_totals(rows)).first())
 
 
-def stage(rows: DataFrame) -> Staged:
+def stage(rows: DataFrame) -> Sized:
     """Materialize rows that are costly or unstable to compute, and measure them in the same pass."""
     seen = Observation()
     stored = materialize(rows.observe(seen, *_size_totals(rows)))
-    return Staged(stored, Size(**seen.get))
+    return Sized(stored, Size(**seen.get))
 
 
 def can_broadcast(spark: SparkSession, size: Size, limit: int = JOIN_BROADCAST_LIMIT) -> bool:

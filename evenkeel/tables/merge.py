@@ -1,8 +1,10 @@
 """Upsert a batch into a stored table, rewriting as little of it as possible.
 
-A small batch is broadcast. One pass over the key columns finds the files with a match; only those are rewritten,
-and none of their rows is shuffled. A batch that rivals the table in size takes one salted outer join instead.
-Either way, a table that is laid out by the key is first narrowed to the files whose bounds include a batch key.
+If the table is laid out by the key, it is first narrowed to the files whose bounds include a batch key. One pass
+over the key columns then finds the files with a match, and only those are rewritten. When the batch is small enough
+to broadcast, none of their rows is shuffled.
+
+A large batch reaches every file of a table without a layout anyway, so that case takes a single salted outer join.
 """
 
 from __future__ import annotations
@@ -14,12 +16,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from evenkeel.operators.dedup import keep_greatest
-from evenkeel.operators.joins import salted_join
-from evenkeel.operators.layout import TARGET_FILE_SIZE
-from evenkeel.operators.upsert import INSERTED, UPDATED, conflicts, new_rows, overlay
-from evenkeel.plans.sizes import MB, UPSERT_BROADCAST_LIMIT, Size, Staged, can_broadcast, stage
+from evenkeel.operators.layout import OVERSIZED, TARGET_FILE_SIZE
+from evenkeel.operators.upsert import INSERTED, UPDATED, conflicts, matching_rows, new_rows, overlay
+from evenkeel.plans.sizes import MB, UPSERT_BROADCAST_LIMIT, Size, Sized, can_broadcast, stage
 from evenkeel.plans.tuning import file_tasks, tuned
-from evenkeel.sources.workspace import materialize
 from evenkeel.tables.lookup import candidate_files
 from evenkeel.tables.table import FILE_ID, Table, conform
 from evenkeel.tables.versions import Change, Delivery, Version
@@ -72,85 +72,82 @@ def write_merge(
         batch = keep_greatest(batch, rule.keys, rule.prefer)
     # The batch is computed once, or the search and the rewrite might see different rows.
     staged = stage(conform(batch, base.schema))
-    keys = list(rule.keys)
-    if rule.nulls_match:
-        staged, keys = Staged(_keyed(staged.rows, rule), Size(staged.size.rows, 2 * staged.size.bytes)), ["_key"]
-
-    files = None
-    if base.stored_bytes > SEARCHED_WHOLE_BYTES:
-        files = candidate_files(table, base, staged.rows, rule.keys, nulls_match=rule.nulls_match)
-    if rule.update and rule.prefer is None and base.total_rows:
-        _refuse_conflicts(_keyed(table.read(base, files), rule), staged.rows, keys)
-
-    small = staged.size.rows <= max(_FEW_ROWS, _SMALL_FRACTION * base.total_rows)
-    if not base.total_rows or files == []:
-        rows, replaced = _inserts(table, base, staged, None, rule, keys), []
-    elif small and can_broadcast(table.spark, staged.size, UPSERT_BROADCAST_LIMIT):
-        rows, replaced = _merge_small(table, base, files, staged, rule, keys)
-    else:
-        rows, replaced = _merge_large(table, base, files, staged, rule, keys)
+    merge = _Merge(table, base, staged, rule)
+    if rule.update and rule.prefer is None:
+        merge.refuse_conflicts()
+    rows, replaced = merge.rewrite()
 
     seen = Observation()
-    counted = rows.observe(
-        seen, F.expr(f"count_if({UPDATED}) AS updated_rows"), F.expr(f"count_if({INSERTED}) AS inserted_rows")
-    )
+    counts = (f"count_if({UPDATED}) AS updated_rows", f"count_if({INSERTED}) AS inserted_rows")
+    counted = rows.observe(seen, *map(F.expr, counts)).select(*base.schema.names)
     # With one task per file, each file of a laid-out table is replaced by one with the same stretch of keys.
-    largest_file = 2 * max(base.layout.target_file_size or 0, TARGET_FILE_SIZE)
+    largest_file = int(OVERSIZED * max(base.file_size, TARGET_FILE_SIZE))
     with tuned(rows.sparkSession, file_tasks(largest_file, combine=False) if base.layout.columns else {}):
-        written = table.write(counted.select(*base.schema.names), base)
+        written = table.write(counted, base)
     return base.successor(Change("MERGE", source_rows=staged.size.rows, **seen.get), written, replaced, delivery)
 
 
-def _keyed(rows: DataFrame, rule: MergeRule) -> DataFrame:
-    """Structs are equal when their fields are equal or both null, so a struct of the keys joins null to null."""
-    return rows.withColumn("_key", F.struct(*rule.keys)) if rule.nulls_match else rows
-
-
-def _refuse_conflicts(target: DataFrame, batch: DataFrame, keys: list[str]) -> None:
-    found = stage(conflicts(target, batch, keys))
-    if found.size.rows:
-        raise MergeConflictError(found.rows, found.rows.first())
-
-
-def _merge_small(
-    table: Table, base: Version, files: list[str] | None, batch: Staged, rule: MergeRule, keys: list[str]
-) -> tuple[DataFrame, list[str]]:
-    """The rows to write and the files they replace, for a batch that is known to fit in a broadcast."""
-    hits = _keyed(table.scan(base, files), rule).join(F.broadcast(batch.rows.select(*keys)), keys, "left_semi")
-    # One pass gives both the matched keys and the touched files: a row for each, not for each combination.
-    found = hits.groupingSets([keys, ["_path"]], *keys, "_path").count()
-    seen = Observation()
-    matched_keys = materialize(found.observe(seen, F.expr(f"collect_set({FILE_ID}) AS files"))).where("_path IS NULL")
-
-    touched = sorted(seen.get["files"]) if rule.update else []
-    inserts = _inserts(table, base, batch, matched_keys, rule, keys)
-    if not touched:
-        return inserts, []
-    rewritten = overlay(_keyed(table.read(base, touched), rule), batch, keys, "left")
-    if base.layout.split_by and base.layout.split_by not in rule.keys:
-        rewritten = table.arranged(rewritten, base)
-    return rewritten.unionByName(inserts), touched
-
-
-def _inserts(
-    table: Table, base: Version, batch: Staged, matched_keys: DataFrame | None, rule: MergeRule, keys: list[str]
-) -> DataFrame:
-    rows = new_rows(batch, matched_keys, keys)
-    return table.arranged(rows, base, batch.size) if rule.insert else rows.limit(0)
-
-
-def _merge_large(
-    table: Table, base: Version, files: list[str] | None, batch: Staged, rule: MergeRule, keys: list[str]
-) -> tuple[DataFrame, list[str] | None]:
-    """The rows to write and the files they replace, for a batch that has to be shuffled."""
-    target = _keyed(table.read(base, files), rule)
-    if rule.update:
-        rows, replaced = overlay(target, batch, keys, "full" if rule.insert else "left"), files
-    else:
-        unmatched = Staged(salted_join(batch.rows, target, keys, "left_anti"), batch.size)
-        rows, replaced = new_rows(unmatched, None, keys).where(F.lit(rule.insert)), []
-    if not base.layout.columns:
-        return rows, replaced
-    # The join has mixed the rows, and laying them out again reads them more than once.
-    joined = stage(rows)
-    return table.arranged(joined.rows, base, joined.size), replaced
+class _Merge:
+    """One batch set against the files of one version that can hold its keys."""
+
+    def __init__(self, table: Table, base: Version, batch: Sized, rule: MergeRule):
+        self.table, self.base, self.rule = table, base, rule
+        self.batch, self.keys = batch, list(rule.keys)
+        if rule.nulls_match:
+            self.batch = Sized(self._keyed(batch.rows), Size(batch.size.rows, 2 * batch.size.bytes))
+            self.keys = ["_key"]
+        self.insert_size = batch.size
+        self.broadcast = can_broadcast(table.spark, self.batch.size, UPSERT_BROADCAST_LIMIT)
+
+        self.files = None if base.total_rows else []
+        if base.total_rows and (base.stored_bytes > SEARCHED_WHOLE_BYTES or not self.broadcast):
+            self.files = candidate_files(table, base, batch.rows, rule.keys, nulls_match=rule.nulls_match)
+
+    def refuse_conflicts(self) -> None:
+        if self.files != []:
+            found = stage(conflicts(self._read(self.files), self.batch.rows, self.keys))
+            if found.size.rows:
+                raise MergeConflictError(found.rows, found.rows.first())
+
+    def rewrite(self) -> tuple[DataFrame, list[str] | None]:
+        """The flagged rows to write, and the files that they replace, None meaning all."""
+        if self.files == []:
+            return self._inserts(None), []
+        modest = self.batch.size.rows <= max(_FEW_ROWS, _SMALL_FRACTION * self.base.total_rows)
+        if self.rule.update and not self.base.layout.columns and not (modest and self.broadcast):
+            return overlay(self._read(None), self.batch, self.keys, "full" if self.rule.insert else "left"), None
+        matched_keys, touched = self._search()
+        inserts = self._inserts(matched_keys)
+        if not (self.rule.update and touched):
+            return inserts, []
+        return self._updated(touched).unionByName(inserts), touched
+
+    def _search(self) -> tuple[Sized, list[str]]:
+        """The matched keys and the files with a match, from one pass that gives a row for each of either."""
+        hits = matching_rows(self._keyed(self.table.scan(self.base, self.files)), self.batch, self.keys, "_path")
+        seen = Observation()
+        found = hits.groupingSets([self.keys, ["_path"]], *self.keys, "_path").count()
+        observed = found.observe(seen, F.expr(f"collect_set({FILE_ID}) AS files"))
+        return stage(observed.where("_path IS NULL").select(*self.keys)), sorted(seen.get["files"])
+
+    def _updated(self, touched: list[str]) -> DataFrame:
+        rows = overlay(self._read(touched), self.batch, self.keys, "left")
+        if self.broadcast and self.base.layout.split_by in (None, *self.rule.keys):
+            return rows
+        # A shuffle has mixed the rows, or an update may move one. Laying them out again reads them more than once.
+        mixed = stage(rows)
+        return self.table.arranged(mixed.rows, self.base, mixed.size)
+
+    def _inserts(self, matched_keys: Sized | None) -> DataFrame:
+        rows = new_rows(self.batch.rows, matched_keys, self.keys)
+        if not self.rule.insert:
+            return rows.limit(0)
+        expected = self.insert_size.of_rows(self.insert_size.rows - (matched_keys.size.rows if matched_keys else 0))
+        return self.table.arranged(rows, self.base, expected)
+
+    def _read(self, files: list[str] | None) -> DataFrame:
+        return self._keyed(self.table.read(self.base, files))
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Structs are equal when their fields are equal or both null, so a struct of the keys joins null to null."""
+        return rows.withColumn("_key", F.struct(*self.rule.keys)) if self.rule.nulls_match else rows

@@ -47,6 +47,7 @@ JOINING_JOBS = [
     "upsert_impact_preview",
     "merge_conflict_check",
     "transaction_backfill_upsert",
+    "partial_rewrite_upsert",
     "stream_ledger_upsert",
 ]
 
