@@ -17,6 +17,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Successive upserts repeat the same few dozen plans, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
