@@ -22,9 +22,23 @@ from evenkeel.jobs import (
     versioning,
 )
 from evenkeel.jobs.outputs import Outputs
+from evenkeel.plans.shuffle import width_for_files
+from evenkeel.plans.tuning import starting_width, tuned
 from evenkeel.session import build_session
+from evenkeel.sources.inputs import input_bytes
 
-_JOB_MODULES = (enrichment, shuffled, profiling, estimates, upserts, versioning, layout, streams, generation, comparisons)
+_JOB_MODULES = (
+    enrichment,
+    shuffled,
+    profiling,
+    estimates,
+    upserts,
+    versioning,
+    layout,
+    streams,
+    generation,
+    comparisons,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -61,8 +75,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("evenkeel").setLevel(logging.INFO)
 
     spark = build_session()
-    result = job(spark, **options)
-    if output_dir:
-        Outputs(spark, output_dir).store("result", result)
-    else:
-        result.show(truncate=40)
+    # Comparisons have to start from the session as it is. Any other job gets shuffles wide enough for its input.
+    settings = {}
+    if job.__module__ != comparisons.__name__:
+        settings = starting_width(width_for_files(spark, input_bytes(spark, options["input_dir"])))
+    with tuned(spark, settings):
+        result = job(spark, **options)
+        if output_dir:
+            Outputs(spark, output_dir).store("result", result)
+        else:
+            result.show(truncate=40)

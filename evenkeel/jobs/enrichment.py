@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from evenkeel.jobs.customers import feed_key_counts, with_segment
 from evenkeel.jobs.outputs import Outputs
 from evenkeel.operators.feeds import consolidate
-from evenkeel.operators.joins import join, salted_join
+from evenkeel.operators.joins import join, skew_join
 from evenkeel.plans.shuffle import ShufflePlan
-from evenkeel.plans.sizes import measure, stage
+from evenkeel.plans.sizes import can_broadcast, measure, stage
 from evenkeel.sources.inputs import CUSTOMER_KEY, SALES_FEEDS, input_path, read_input, read_sales
 from evenkeel.sources.literals import literal_frame
 from evenkeel.sources.sinks import drain
+from evenkeel.sources.workspace import materialize
 
 _SALE = ("transaction_id", "customer_id", "order_id", "amount")
 
@@ -68,9 +69,8 @@ def segment_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Sales are totalled per customer before the join, which leaves no skew for it to meet.
     """
-    per_customer = (
-        read_sales(spark, input_dir).groupBy("customer_id").agg(F.expr("count(*) AS rows"), F.expr("sum(amount) AS amount"))
-    )
+    sales = read_sales(spark, input_dir)
+    per_customer = sales.groupBy("customer_id").agg(F.expr("count(*) AS rows"), F.expr("sum(amount) AS amount"))
     return (
         with_segment(per_customer, read_input(spark, input_dir, "customer_profiles"))
         .groupBy("segment")
@@ -98,13 +98,17 @@ def customers_with_sales(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def two_dimension_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Retail sales with attributes from the profiles and, independently, from each wholesale listing."""
+    """Retail sales with attributes from the profiles and, independently, from each wholesale listing.
+
+    The two customer tables are combined first, so that the sales go through one join instead of two.
+    """
     sales = read_input(spark, input_dir, "retail_sales").select(*_SALE)
     profiles = read_input(spark, input_dir, "customer_profiles").selectExpr(
         "customer_id", "segment", "c_0 AS profile_c_0", "c_1 AS profile_c_1"
     )
     wholesale = read_input(spark, input_dir, "bulk_customers").toDF("customer_id", "bulk_c_0", "bulk_c_1")
-    enriched = join(join(sales, profiles, CUSTOMER_KEY), wholesale, CUSTOMER_KEY)
+    customers = stage(skew_join(wholesale, profiles, CUSTOMER_KEY, "full", right_unique=True))
+    enriched = join(sales, customers.rows, CUSTOMER_KEY, right_size=customers.size)
     return enriched.select(*_SALE, *profiles.columns[1:], *wholesale.columns[1:])
 
 
@@ -126,7 +130,7 @@ def sales_ledger_reconciliation(spark: SparkSession, input_dir: str) -> DataFram
              WHEN customer_id <=> ledger_customer_id AND amount <=> ledger_amount THEN 'equal'
              ELSE 'different' END AS status
     """
-    return salted_join(sales, booked, ["transaction_id"]).selectExpr("* EXCEPT (booked)", status)
+    return skew_join(sales, booked, ["transaction_id"]).selectExpr("* EXCEPT (booked)", status)
 
 
 def order_total_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -140,7 +144,7 @@ def order_total_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.expr("count(*) AS booked_rows"), F.expr("sum(amount) AS booked_amount"))
     )
-    enriched = salted_join(sales, orders, ["order_id"], right_unique=True)
+    enriched = skew_join(sales, orders, ["order_id"], right_unique=True)
     return enriched.select(*sales.columns, F.expr("coalesce(booked_rows, 0) AS booked_rows"), "booked_amount")
 
 
@@ -160,13 +164,18 @@ def sales_with_customer_totals(spark: SparkSession, input_dir: str) -> DataFrame
 def orphan_sales_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Divide retail sales into the tables ``accepted`` and ``quarantine`` by whether their customer has a profile.
 
-    Returns the quarantined rows with the reason.
+    Returns the quarantined rows with the reason. The sales are joined to the unknown customers rather than to the
+    profiles, since those are usually few enough to broadcast even where the profiles are not.
     """
     outputs = Outputs(spark, output_dir)
     sales = read_input(spark, input_dir, "retail_sales")
-    known = read_input(spark, input_dir, "customer_profiles").select("customer_id")
-    size = measure(known)
-    outputs.store("accepted", join(sales, known, CUSTOMER_KEY, "left_semi", right_size=size).select(*sales.columns))
-    reason = F.expr("if(customer_id IS NULL, 'null_customer', 'unknown_customer') AS reason")
-    orphans = join(sales, known, CUSTOMER_KEY, "left_anti", right_size=size)
-    return outputs.store("quarantine", orphans.select(*sales.columns, reason))
+    profiles = read_input(spark, input_dir, "customer_profiles")
+    buyers = sales.selectExpr("customer_id", "'unknown_customer' AS reason").distinct()
+    unknown = stage(buyers.join(profiles, "customer_id", "left_anti"))
+    marked = join(sales, unknown.rows, CUSTOMER_KEY, right_size=unknown.size).select(
+        *sales.columns, F.expr("if(customer_id IS NULL, 'null_customer', reason) AS reason")
+    )
+    if not can_broadcast(spark, unknown.size):
+        marked = materialize(marked)
+    outputs.store("accepted", marked.where("reason IS NULL").drop("reason"))
+    return outputs.store("quarantine", marked.where("reason IS NOT NULL"))

@@ -38,4 +38,5 @@ def approx_batch_key_filter(spark: SparkSession, input_dir: str, output_dir: str
     built = build_key_filter(read_input(spark, input_dir, "sales_batch"), "customer_id")
     key_filter = Outputs(spark, output_dir).store("key_filter", built)
     customers = read_input(spark, input_dir, "sales_ledger").select("customer_id")
-    return apply_key_filter(customers, "customer_id", key_filter).groupBy("customer_id").agg(F.expr("count(*) AS ledger_rows"))
+    likely = apply_key_filter(customers, "customer_id", key_filter)
+    return likely.groupBy("customer_id").agg(F.expr("count(*) AS ledger_rows"))

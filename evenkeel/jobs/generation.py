@@ -40,7 +40,7 @@ def generate_bulk_sales(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def generate_upsert_inputs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store an upsert target as large as the ledger; return it together with a small batch, told apart by ``dataset``."""
+    """Store an upsert target as large as the ledger; return it and a small batch, told apart by ``dataset``."""
     size = read_input(spark, input_dir, "sales_ledger").count()
     target = Outputs(spark, output_dir).store("target", synthetic.ledger(spark, size))
     return union_labelled({"target": target, "batch": synthetic.batch(spark)}, "dataset")

@@ -8,16 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.jobs.outputs import Outputs
-from evenkeel.operators.joins import salted_join
+from evenkeel.operators.joins import skew_join
 from evenkeel.plans.shuffle import plan_shuffle
 from evenkeel.plans.tuning import automatic_width, fixed_width, tuned
 from evenkeel.sources.inputs import CUSTOMER_KEY, read_input, read_sales
 
 
-def salted_sales_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Attach profiles to both sales feeds without a broadcast, spreading each hot customer over many tasks."""
+def shuffled_sales_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Attach profiles to both sales feeds, broadcasting only the hot customers' profiles and shuffling the rest."""
     profiles = read_input(spark, input_dir, "customer_profiles")
-    enriched = salted_join(read_sales(spark, input_dir), profiles, CUSTOMER_KEY, right_unique=True)
+    enriched = skew_join(read_sales(spark, input_dir), profiles, CUSTOMER_KEY, right_unique=True)
     return Outputs(spark, output_dir).store("enriched_sales", enriched)
 
 
@@ -25,11 +25,11 @@ def sized_shuffle_enrichment(spark: SparkSession, input_dir: str, output_dir: st
     """Attach customers to the wholesale sales in whole waves of tasks, as many as the measured volume needs."""
     sales, customers = (read_input(spark, input_dir, name) for name in ("bulk_sales", "bulk_customers"))
     with tuned(spark, fixed_width(plan_shuffle(sales, customers).partitions)):
-        return Outputs(spark, output_dir).store("enriched_sales", salted_join(sales, customers, CUSTOMER_KEY))
+        return Outputs(spark, output_dir).store("enriched_sales", skew_join(sales, customers, CUSTOMER_KEY))
 
 
 def adaptive_shuffle_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach customers to the wholesale sales in a wide shuffle whose partitions Spark merges by their real size."""
     sales, customers = (read_input(spark, input_dir, name) for name in ("bulk_sales", "bulk_customers"))
     with tuned(spark, automatic_width(plan_shuffle(sales, customers).generous_partitions)):
-        return Outputs(spark, output_dir).store("enriched_sales", salted_join(sales, customers, CUSTOMER_KEY))
+        return Outputs(spark, output_dir).store("enriched_sales", skew_join(sales, customers, CUSTOMER_KEY))

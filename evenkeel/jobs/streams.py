@@ -45,7 +45,8 @@ def stream_customer_counts(spark: SparkSession, input_dir: str, output_dir: str
     table = Outputs(spark, output_dir).table("customer_counts")
     retail, key_account = (stream_input(spark, input_dir, name) for name in SALES_FEEDS)
     totals = ["count(*) AS row_count", "sum(amount) AS total_amount", "max(sold_at) AS last_sold_at"]
-    keep_totals(retail.unionByName(key_account), CUSTOMER_KEY, [F.expr(total) for total in totals], table).awaitTermination()
+    sales = retail.unionByName(key_account)
+    keep_totals(sales, CUSTOMER_KEY, [F.expr(total) for total in totals], table).awaitTermination()
     return table.read()
 
 

@@ -38,8 +38,8 @@ def ledger_version_read(
 
 def ledger_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all changes, then list the ledger's versions with the rows that each updated and inserted."""
-    history = _replayed_ledger(spark, input_dir, output_dir).history()
-    return history.select("version", "operation", "batch_no", "source_rows", "updated_rows", "inserted_rows", "total_rows")
+    counts = ("source_rows", "updated_rows", "inserted_rows", "total_rows")
+    return _replayed_ledger(spark, input_dir, output_dir).history().select("version", "operation", "batch_no", *counts)
 
 
 def ledger_version_diff(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

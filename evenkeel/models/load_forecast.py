@@ -26,43 +26,45 @@ _GROWTHS = (1.0, 1.05, 0.95, 1.1, 0.9, 1.2, 0.8)
 _FEWEST_KEYS_FOR_OWN_GROWTH = 200
 
 
-def forecast_load(history: DataFrame, segments: DataFrame, first_day: date, last_day: date, period_days: int) -> DataFrame:
+def forecast_load(
+    history: DataFrame, segments: DataFrame, first_day: date, last_day: date, period_days: int
+) -> DataFrame:
     """``history_rows`` and ``predicted_rows`` for the period after ``last_day``, for each key seen up to that day.
 
     ``history`` has two columns, a key and the day of each row, and was recorded from ``first_day`` on.
     ``segments`` has two columns, a unique key and its segment.
     """
-    key = history.columns[0]
     known_days = (last_day - first_day).days + 1
     # The part of each past period that the history covers, the latest period first.
     coverage = [min(1.0, max(0.0, known_days / period_days - age)) for age in range(_MEMORY + 1)]
+    counts = _period_counts(history, last_day, period_days).join(segments.toDF("key", "segment"), "key", "left")
+    # As a struct, the missing segment joins like any other.
+    features = materialize(counts.withColumn("segment", F.struct("segment")))
+
+    errors = stage(_backtest(features, coverage))
+    overall = errors.rows.groupBy("fade_no", "growth_no").agg(F.expr("sum(error) AS error"))
+    fade_no, growth_no, _ = overall.orderBy("error", "fade_no", "growth_no").first() or (0, 0, None)
+    own_growth = (
+        errors.rows.where(f"fade_no = {fade_no} AND keys >= {_FEWEST_KEYS_FOR_OWN_GROWTH}")
+        .groupBy("segment")
+        .agg(F.expr("min_by(growth, struct(error, growth_no)) AS growth"))
+    )
+    rate = _rate(_FADES[fade_no], 0, coverage) * F.coalesce("growth", F.lit(_GROWTHS[growth_no]))
+    return join(features, own_growth, ["segment"], right_size=errors.size).select(
+        F.col("key").alias(history.columns[0]), "history_rows", _likeliest_count(rate).alias("predicted_rows")
+    )
 
-    aged = history.toDF("key", "day").select("key", F.datediff(F.lit(last_day), "day").alias("age"))
-    counts = (
-        aged.where("key IS NOT NULL AND age >= 0")
+
+def _period_counts(history: DataFrame, last_day: date, period_days: int) -> DataFrame:
+    """Each key's rows in all and in ``period_0``, which ends with ``last_day``, in ``period_1`` and so on."""
+    periods = (F.expr(f"count_if(age div {period_days} = {age}) AS period_{age}") for age in range(_MEMORY + 1))
+    return (
+        history.toDF("key", "day")
+        .withColumn("age", F.datediff(F.lit(last_day), "day"))
+        .where("key IS NOT NULL AND age >= 0")
         .groupBy("key")
-        .agg(
-            F.expr("count(*) AS history_rows"),
-            *(F.expr(f"count_if(age div {period_days} = {age}) AS period_{age}") for age in range(_MEMORY + 1)),
-        )
+        .agg(F.expr("count(*) AS history_rows"), *periods)
     )
-    # As a struct, the missing segment joins like any other.
-    features = materialize(counts.join(segments.toDF("key", "segment"), "key", "left").withColumn("segment", F.struct("segment")))
-
-    fade, growth = _FADES[0], F.lit(_GROWTHS[0])
-    if coverage[1]:
-        errors = stage(_backtest(features, coverage))
-        best = errors.rows.groupBy("fade_no", "growth_no").sum("error").orderBy("sum(error)", "fade_no", "growth_no").first()
-        if best:
-            own = (
-                errors.rows.where(f"fade_no = {best['fade_no']} AND keys >= {_FEWEST_KEYS_FOR_OWN_GROWTH}")
-                .groupBy("segment")
-                .agg(F.expr("min_by(growth, struct(error, growth_no)) AS growth"))
-            )
-            features = join(features, own, ["segment"], right_size=errors.size)
-            fade, growth = _FADES[best["fade_no"]], F.coalesce("growth", F.lit(_GROWTHS[best["growth_no"]]))
-    predicted = _likeliest_count(_rate(fade, 0, coverage) * growth)
-    return features.select(F.col("key").alias(key), "history_rows", predicted.alias("predicted_rows"))
 
 
 def _backtest(features: DataFrame, coverage: list[float]) -> DataFrame:

@@ -59,8 +59,8 @@ def generate_lookalike(description: DataFrame, seed: int = 0) -> DataFrame:
     ]
     rows = generate(description.sparkSession, total, rules)
 
-    tier_ends = list(accumulate(tier["rows"] for tier in tiers))
-    tiered = with_range(rows, "customer_place", Bounds(json.dumps(tier_ends), LongType(), len(tiers)), "tier", inclusive=True)
+    tier_ends = Bounds(json.dumps(list(accumulate(tier["rows"] for tier in tiers))), LongType(), len(tiers))
+    tiered = with_range(rows, "customer_place", tier_ends, "tier", inclusive=True)
 
     def of_tier(values) -> Column:
         return F.get(constant_array(values, "bigint"), "tier")

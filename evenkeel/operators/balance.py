@@ -12,6 +12,8 @@ from evenkeel.plans.shuffle import shuffle_width
 
 # A key with at most this fraction of a group's fair load is never split.
 _WHOLE_BELOW_ONE_IN = 10
+# One total is fetched for each bucket.
+_MOST_BUCKETS = 16_384
 
 
 def assign_balanced(rows: DataFrame, key: str, groups: int) -> DataFrame:
@@ -21,7 +23,7 @@ def assign_balanced(rows: DataFrame, key: str, groups: int) -> DataFrame:
     one goes whole to the group in which it starts, so no group exceeds its fair load by more than a tenth plus a
     row. Keys are lined up bucket by bucket, which lets each bucket be summed in a task of its own.
     """
-    buckets = 4 * shuffle_width(rows.sparkSession)
+    buckets = min(4 * shuffle_width(rows.sparkSession), _MOST_BUCKETS)
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("_bucket")
     bucket_rows = dict(rows.groupBy(bucket).count().collect())
     starts = list(accumulate((bucket_rows.get(number, 0) for number in range(buckets)), initial=0))
@@ -35,13 +37,15 @@ def assign_balanced(rows: DataFrame, key: str, groups: int) -> DataFrame:
     def cut(group_no: str) -> str:
         return f"(({group_no}) * {total} + {groups - 1}) div {groups}"
 
+    reached_groups = f"sequence(_start * {groups} div {total}, {last_row} * {groups} div {total})"
     overlap = f"least(_start + key_rows, {cut('group_no + 1')}) - greatest(_start, {cut('group_no')})"
     return (
         rows.groupBy(key)
         .agg(F.expr("count(*) AS key_rows"))
         .select("*", bucket)
         .withColumn("_start", start)
-        .selectExpr("*", f"explode(sequence(_start * {groups} div {total}, {last_row} * {groups} div {total})) AS group_no")
-        .selectExpr(f"`{key}`", "int(group_no) AS group_no", f"if({light}, key_rows, {overlap}) AS row_count", "key_rows")
+        .withColumn("group_no", F.expr(f"explode({reached_groups})"))
+        .withColumn("row_count", F.expr(f"if({light}, key_rows, {overlap})"))
         .where("row_count > 0")
+        .select(key, F.col("group_no").cast("int"), "row_count", "key_rows")
     )

@@ -63,7 +63,8 @@ def plan_cells(rows: DataFrame, keys: Sequence[str], parts: int) -> list[Cell]:
 def with_cell(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell], name: str = "path") -> DataFrame:
     """Add the path of the final cell that each row falls in."""
     placed = _descend(rows.withColumn("_cell", F.lit(0)), keys, cells, cells[-1].depth)
-    return placed.withColumn(name, F.get(constant_array((cell.path for cell in cells), "string"), "_cell")).drop("_cell")
+    paths = constant_array((cell.path for cell in cells), "string")
+    return placed.withColumn(name, F.get(paths, "_cell")).drop("_cell")
 
 
 def _medians(points: DataFrame, keys: Sequence[str], total: int) -> dict[tuple[int, int], tuple[int, int]]:

@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.rows import any_null, scatter
-from evenkeel.operators.feeds import union_labelled
+from evenkeel.functions.rows import any_null
+from evenkeel.operators.salting import CELL, HotKey, find_hot_keys, hot_key_table, salt, unsalt
 from evenkeel.plans.shuffle import shuffle_width
-from evenkeel.plans.sizes import JOIN_BROADCAST_LIMIT, Size, can_broadcast, measure
-from evenkeel.sources.literals import as_arrow, literal_frame
+from evenkeel.plans.sizes import JOIN_BROADCAST_LIMIT, Size, broadcasts_allowed, can_broadcast, measure, stage
+from evenkeel.sources.literals import as_arrow
 
 JOIN_TYPES = ("inner", "left", "right", "full", "left_semi", "left_anti")
 _FILTERING = ("left_semi", "left_anti")
 _KEEP_UNMATCHED_LEFT = ("left", "full", "left_anti")
 _KEEP_UNMATCHED_RIGHT = ("right", "full")
 
-# Hot keys are looked for in this share of the rows. It steers where rows are sent, never which rows are joined.
-_SCOUTED_SHARE = 0.01
-# Fewer sightings than this say nothing about a key's weight.
-_FEWEST_SIGHTINGS = 5
-# Hot keys are cut finer than one task's share, so that pieces which hash to the same task do no harm.
-_PIECES_PER_TASK = 4
+# From this share of the work on, reading the hot keys' rows separately costs less than shuffling them.
+_WORTH_A_SECOND_SCAN = 0.2
 
 
 def join(
@@ -41,14 +36,14 @@ def join(
     """Join a large, possibly skewed ``left`` to ``right`` in the cheapest safe way.
 
     ``right`` is measured, unless ``right_size`` is known. If it fits in ``broadcast_limit`` it is broadcast and
-    ``left`` is not shuffled at all. Otherwise this is a ``salted_join`` into ``partitions`` tasks.
+    ``left`` is not shuffled at all. Otherwise this is a ``skew_join`` into ``partitions`` tasks.
     """
     _check_type(how)
     keys = list(keys)
     if how in _FILTERING:
         right = right.select(*keys)
     if how == "full" or not can_broadcast(left.sparkSession, right_size or measure(right), broadcast_limit):
-        return salted_join(left, right, keys, how, partitions=partitions)
+        return skew_join(left, right, keys, how, partitions=partitions, broadcast_limit=broadcast_limit)
     if how != "right":
         return left.join(F.broadcast(right), keys, how)
     # Spark cannot broadcast the side that an outer join preserves, so its unmatched rows are found separately.
@@ -65,23 +60,21 @@ def join_records(rows: DataFrame, records: Iterable[Sequence], schema: str | Str
     return join(rows, lookup, fields.names[:1], "inner", right_size=Size(table.num_rows, table.nbytes))
 
 
-def salted_join(
+def skew_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     *,
-    partitions: int | None = None,
     right_unique: bool = False,
+    broadcast_limit: int = JOIN_BROADCAST_LIMIT,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Shuffle join of two large tables, with hot keys on either side or on both.
 
-    A hot key is laid out on a grid. Each left row takes one grid row and is copied along it, each right row takes
-    one grid column, so every pair meets in exactly one cell, and the cells go to different tasks. If null is a hot
-    key, its rows go around the shuffle, since they match nothing.
-
-    The keys are read once beforehand to find the hot ones, so each side must give the same rows every time.
-    ``right_unique`` spares the right side that pass.
+    If the keys that are hot on the left have few partners, only those partners are broadcast and the hot rows are
+    not shuffled at all. Any other hot key is salted. The sides are read more than once, so they should be scans or
+    staged rows; ``right_unique`` spares the right side the search for hot keys.
     """
     _check_type(how)
     keys = list(keys)
@@ -92,91 +85,49 @@ def salted_join(
         right = right.where(~keyless)
     if how in _FILTERING:
         right, right_unique = right.select(*keys).distinct(), True
-
-    pieces = _PIECES_PER_TASK * (partitions or shuffle_width(left.sparkSession))
-    hot = _hot_key_grids(left, right.limit(0) if right_unique else right, keys, pieces)
-    grids = [grid for grid in hot if None not in grid]
-    set_aside = []
-    if len(grids) < len(hot):
-        set_aside = [left.where(keyless)] if how in _KEEP_UNMATCHED_LEFT else []
-        set_aside += [right.where(keyless)] if how in _KEEP_UNMATCHED_RIGHT else []
-        left, right = left.where(~keyless), right.where(~keyless)
-
-    if grids:
-        joined = _grid_join(left, right, keys, how, partitions, grids)
-    else:
-        joined = _merge_join(left, right, keys, how, partitions)
-    for rows in set_aside:
+    tasks = partitions or shuffle_width(left.sparkSession)
+    hot = find_hot_keys(left, right.limit(0) if right_unique else right, keys, tasks)
+
+    unshuffled = {}
+    if any(key.is_null for key in hot):
+        # Rows without a key would all go to one task, only to match nothing there.
+        if how in _KEEP_UNMATCHED_LEFT:
+            unshuffled["left"] = left.where(keyless)
+        if how in _KEEP_UNMATCHED_RIGHT:
+            unshuffled["right"], right = right.where(keyless), right.where(~keyless)
+        hot = [key for key in hot if not key.is_null]
+
+    lopsided = [key for key in hot if key.right_pieces == 1]
+    if sum(key.share for key in lopsided) >= _WORTH_A_SECOND_SCAN and broadcasts_allowed(left.sparkSession):
+        listed = hot_key_table(left, right, keys, lopsided).select(*keys, F.expr("true AS _listed"))
+        partners = stage(right.join(listed, keys, "left_semi"))
+        if partners.size.fits(broadcast_limit):
+            # The same scan takes the rows without a key along. All partners have a match, as their keys were seen.
+            taken = left.join(listed, keys, "left").where(F.col("_listed") | keyless).drop("_listed")
+            one_sided = {"right": "inner", "full": "left"}.get(how, how)
+            unshuffled["left"] = taken.join(F.broadcast(partners.rows), keys, one_sided)
+            left, right = (side.join(listed, keys, "left_anti") for side in (left, right))
+            hot = [key for key in hot if key.right_pieces > 1]
+
+    joined = _shuffle_join(left.where(~keyless) if "left" in unshuffled else left, right, keys, how, partitions, hot)
+    for rows in unshuffled.values():
         joined = joined.unionByName(rows, allowMissingColumns=True)
     return joined
 
 
-def _check_type(how: str) -> None:
-    if how not in JOIN_TYPES:
-        raise ValueError(f"join type {how!r} is none of {', '.join(JOIN_TYPES)}")
-
-
-def _merge_join(left: DataFrame, right: DataFrame, on: list[str], how: str, partitions: int | None) -> DataFrame:
+def _shuffle_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, partitions: int | None, hot: Sequence[HotKey]
+) -> DataFrame:
+    on = keys
+    if hot:
+        grids = hot_key_table(left, right, keys, hot)
+        left, right, on = salt(left, "left", keys, grids), salt(right, "right", keys, grids), [*keys, *CELL]
     if partitions:
         left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
-    return left.join(right.hint("merge"), on, how)
+    joined = left.join(right.hint("merge"), on, how)
+    return unsalt(joined, outer=how in ("left", "right", "full")) if hot else joined
 
 
-def _hot_key_grids(left: DataFrame, right: DataFrame, keys: list[str], pieces: int) -> list[tuple]:
-    """Key and grid shape for each key with more than 1 / ``pieces`` of the work, so for fewer than ``pieces`` keys.
-
-    The work of a key is its rows on both sides plus the pairs they form.
-    """
-    sightings = {side: rows.select(*keys).sample(_SCOUTED_SHARE, seed=side) for side, rows in enumerate([left, right])}
-    pairs = F.when(any_null(keys), 0.0).otherwise(F.expr(f"_left / {_SCOUTED_SHARE}D * _right"))
-    overall = Observation()
-    heaviest = (
-        union_labelled(sightings, "_side")
-        .groupBy(*keys)
-        .agg(F.expr("count_if(_side = 0) AS _left"), F.expr("count_if(_side = 1) AS _right"))
-        .withColumn("_work", F.expr("_left + _right") + pairs)
-        .observe(overall, F.expr("sum(_work) AS work"))
-        .where(f"_left + _right >= {_FEWEST_SIGHTINGS}")
-        .orderBy(F.desc("_work"))
-        .limit(pieces)
-    )
-    grids = []
-    for key in heaviest.toArrow().to_pylist():
-        cells = math.ceil(pieces * key["_work"] / overall.get["work"])
-        if cells > 1:
-            grids.append((*(key[name] for name in keys), *_grid_shape(cells, key["_left"], key["_right"])))
-    return grids
-
-
-def _grid_shape(cells: int, left_rows: int, right_rows: int) -> tuple[int, int]:
-    """Pieces per side, in the proportion that copies the fewest rows. A side without rows is never split."""
-    if not right_rows:
-        return cells, 1
-    left_pieces = min(cells, max(1, int(math.sqrt(cells * left_rows / right_rows))))
-    return left_pieces, math.ceil(cells / left_pieces)
-
-
-def _grid_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, partitions: int | None, grids: list[tuple]
-) -> DataFrame:
-    common_keys = left.select(*keys).union(right.select(*keys))
-    schema = common_keys.selectExpr("*", "1 AS _left_pieces", "1 AS _right_pieces").schema
-    shapes = F.broadcast(literal_frame(left.sparkSession, grids, schema))
-
-    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
-        """Give each row one of its own side's pieces, and copy it to all pieces of the other side."""
-        return side.join(shapes, keys, "left").select(
-            *side.columns,
-            F.pmod(scatter(side.schema), F.expr(f"coalesce({own}_pieces, 1)")).cast("int").alias(f"{own}_piece"),
-            F.expr(f"explode(sequence(0, coalesce({other}_pieces, 1) - 1)) AS {other}_piece"),
-            F.expr(f"coalesce({other}_pieces, 1) > 1 AS {own}_copied"),
-        )
-
-    cell = [*keys, "_left_piece", "_right_piece"]
-    joined = _merge_join(salted(left, "_left", "_right"), salted(right, "_right", "_left"), cell, how, partitions)
-    if how in ("left", "right", "full"):
-        # A row is copied only if its key was seen on the other side. So a copy that stays alone in its cell is no
-        # unmatched row: another copy has found the partners.
-        paired = "_left_copied IS NOT NULL AND _right_copied IS NOT NULL"
-        joined = joined.where(f"({paired}) OR NOT coalesce(_left_copied, _right_copied)")
-    return joined.drop("_left_piece", "_right_piece", "_left_copied", "_right_copied")
+def _check_type(how: str) -> None:
+    if how not in JOIN_TYPES:
+        raise ValueError(f"join type {how!r} is none of {', '.join(JOIN_TYPES)}")

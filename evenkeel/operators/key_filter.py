@@ -46,6 +46,6 @@ def _word_no(key: str, words: int) -> Column:
 
 
 def _mask(key: str) -> Column:
-    """A shift takes its distance modulo 64, so each term uses six bits of the hash."""
-    bits = (f"shiftleft(1L, int(shiftright(xxhash64('bits', `{key}`), {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
-    return F.expr(" | ".join(bits))
+    """The key's bits within its word, each chosen by another six bits of one hash."""
+    places = (f"int(shiftright(xxhash64('bits', `{key}`), {6 * bit}) & 63)" for bit in range(_BITS_PER_KEY))
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

@@ -23,6 +23,9 @@ TARGET_FILE_SIZE = 64 * MB
 SMALL = 0.5
 OVERSIZED = 2.0
 
+# A shuffle into more partitions than this is unwieldy, so for still more files each task writes several.
+MOST_WRITING_TASKS = 32_768
+
 Z_VALUE = "z_value"
 
 _SMALLEST_AUTOMATIC_FILE = 32 * 2**10
@@ -74,19 +77,43 @@ def files_needed(amount: float, per_file: float) -> int:
     return max(1, math.floor(amount / per_file + 0.5))
 
 
-def arrange(rows: DataFrame, layout: Layout, row_count: int, rows_per_file: int) -> DataFrame:
-    """Partition and sort about ``row_count`` rows so that each partition becomes one file of the layout."""
-    files = files_needed(row_count, rows_per_file)
+@dataclass(frozen=True)
+class FilePlan:
+    """How a number of rows is shared out among files and the tasks that write them."""
+
+    row_count: int
+    rows_per_file: int
+
+    @property
+    def files(self) -> int:
+        return files_needed(self.row_count, self.rows_per_file)
+
+    @property
+    def files_per_task(self) -> int:
+        return math.ceil(self.files / MOST_WRITING_TASKS)
+
+    @property
+    def tasks(self) -> int:
+        return math.ceil(self.files / self.files_per_task)
+
+    @property
+    def row_limit(self) -> int:
+        """Rows after which a task starts its next file; 0, for no limit, if each task writes only one."""
+        return self.rows_per_file if self.files_per_task > 1 else 0
+
+
+def arrange(rows: DataFrame, layout: Layout, plan: FilePlan) -> DataFrame:
+    """Partition and sort rows so that writing them with the plan's ``row_limit`` gives the files of the layout."""
     if layout.split_by:
-        split = split_by_value(rows, layout.split_by, rows_per_file)
+        split = split_by_value(rows, layout.split_by, plan.rows_per_file * plan.files_per_task)
         return split.sortWithinPartitions(*layout.cluster_by) if layout.cluster_by else split
     if layout.z_order and len(layout.cluster_by) > 1:
         cells = [f"_cell_{place}" for place in range(len(layout.cluster_by))]
         # Enough cells for a few dozen in each file, within what the cut points and a bigint can hold.
-        bits = min(12, 63 // len(cells), math.ceil((files.bit_length() + 5) / len(cells)))
+        bits = min(12, 63 // len(cells), math.ceil((plan.files.bit_length() + 5) / len(cells)))
         curve = with_z_order(rows, dict(zip(layout.cluster_by, cells, strict=True)), bits, "_z")
-        return sort_globally(curve, ["_z", *layout.cluster_by], files).drop(*cells, "_z")
-    return sort_globally(rows, layout.cluster_by, files) if layout.cluster_by else rows
+        return sort_globally(curve, ["_z", *layout.cluster_by], plan.tasks).drop(*cells, "_z")
+    return sort_globally(rows, layout.cluster_by, plan.tasks) if layout.cluster_by else rows
 
 
 def with_z_order(rows: DataFrame, cells: dict[str, str], bits: int = 8, name: str = Z_VALUE) -> DataFrame:

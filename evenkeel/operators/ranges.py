@@ -89,21 +89,22 @@ def exact_cuts(values: DataFrame, groups: Sequence[str], parts: int, row_count:
     last_cut = f"least((before + count) * {parts} div total, {parts - 1})"
     per_group = ", ".join(f"`{group}`" for group in groups)
 
-    def holding_cuts(counts: DataFrame, before: str, total: str) -> DataFrame:
-        return counts.selectExpr("*", f"{before} - count AS before", f"{total} AS total").where(f"{first_cut} <= {last_cut}")
+    def holding_cuts(counts: DataFrame, through: str, total: str) -> DataFrame:
+        ranked = counts.selectExpr("*", f"{through} - count AS before", f"{total} AS total")
+        return ranked.where(f"{first_cut} <= {last_cut}")
 
     values = values.where("value IS NOT NULL")
     unit = "value" if row_count <= _SORTED_DIRECTLY else "bucket"
     found = holding_cuts(
         values.groupBy(*groups, unit).count(),
-        before=f"sum(count) OVER (PARTITION BY {per_group} ORDER BY {unit})",
+        through=f"sum(count) OVER (PARTITION BY {per_group} ORDER BY {unit})",
         total=f"sum(count) OVER (PARTITION BY {per_group})",
     )
     if unit == "bucket":
         buckets = found.select(*groups, "bucket", "before", "total").toDF(*groups, "bucket", "start", "size")
         found = holding_cuts(
             values.join(F.broadcast(buckets), [*groups, "bucket"]).groupBy(*buckets.columns, "value").count(),
-            before=f"start + sum(count) OVER (PARTITION BY {per_group}, bucket ORDER BY value)",
+            through=f"start + sum(count) OVER (PARTITION BY {per_group}, bucket ORDER BY value)",
             total="size",
         )
     cut_no = F.expr(f"explode(sequence({first_cut}, {last_cut})) AS cut_no")

@@ -27,7 +27,7 @@ def sample_per_key(rows: DataFrame, key: str, one_in: int, seed: int = 0) -> Dat
     total = rows.count()
     slices = max(_FEWEST_SLICES, math.ceil(total / _MOST_ROWS_PER_SLICE))
     # Fewer than ``slices`` keys are hot and they have fewer than twice as many pieces, which bounds both broadcasts.
-    hot = F.broadcast(materialize(hot_keys(rows, key, slices, total).selectExpr(f"`{key}` AS _hot", "pieces AS _pieces")))
+    hot = F.broadcast(materialize(hot_keys(rows, key, slices, total).select(key, "pieces").toDF("_hot", "_pieces")))
     is_hot = F.col(key).eqNullSafe(F.col("_hot"))
     shuffled = seeded_hash(f"{seed}/order", *columns)
     slice_no = F.coalesce(F.pmod(shuffled, "_pieces"), F.lit(0))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.arrays import constant_array
 from evenkeel.operators.feeds import union_labelled
-from evenkeel.plans.shuffle import shuffle_width
 from evenkeel.sources.literals import literal_frame
 
 # 2**15 HyperLogLog registers: a standard error of 0.6%.
@@ -20,17 +19,20 @@ _KLL_SIZE = 8192
 # Counters in each copy of the count sketch, and the number of independent copies.
 _COUNTERS = 2**14
 _COPIES = 3
+# The summaries of all tasks are first merged in this many batches.
+_MERGE_BATCHES = 512
 
 
-def _summarise(rows: DataFrame, summaries: dict[str, tuple[str, str]]) -> DataFrame:
-    """One row of named summaries, each given as the SQL to build it and to merge it; no row for an empty input.
+def _summarise(rows: DataFrame, summaries: dict[str, tuple[str, str]], group: str | None = None) -> DataFrame:
+    """Named summaries, each given as the SQL to build it and to merge it, for every group or for all rows.
 
     Summaries merge in two levels, or a single task would have to take in those of all others.
     """
-    batch = F.spark_partition_id() % shuffle_width(rows.sparkSession)
-    built = rows.groupBy(batch.alias("_batch")).agg(*(F.expr(f"{build} AS {name}") for name, (build, _) in summaries.items()))
-    # Without a grouping key, a task that has no rows would hand on a blank summary, which cannot be merged.
-    return built.groupBy(F.lit(True)).agg(*(F.expr(f"{merge} AS {name}") for name, (_, merge) in summaries.items()))
+    build, merge = ([F.expr(sql[step]).alias(name) for name, sql in summaries.items()] for step in (0, 1))
+    # Without any grouping key, a task that has no rows would hand on a blank summary, which cannot be merged.
+    key = group or F.lit(True)
+    batch = (F.spark_partition_id() % _MERGE_BATCHES).alias("_batch")
+    return rows.groupBy(key, batch).agg(*build).groupBy(key).agg(*merge)
 
 
 def distinct_counts(rows: DataFrame, group: str, columns: dict[str, str]) -> DataFrame:
@@ -38,16 +40,14 @@ def distinct_counts(rows: DataFrame, group: str, columns: dict[str, str]) -> Dat
 
     ``columns`` maps each column to the name of its estimate. The overall row merges the groups' sketches.
     """
-    names = list(columns.values())
-    sketches = rows.groupBy(group).agg(
-        F.expr("count(*) AS row_count"),
-        *(F.hll_sketch_agg(column, _HLL_LOG_REGISTERS).alias(name) for column, name in columns.items()),
-    )
-    overall = sketches.agg(
-        F.expr("coalesce(sum(row_count), 0) AS row_count"), *(F.hll_union_agg(name, True).alias(name) for name in names)
-    )
+    summaries = {"row_count": ("count(*)", "coalesce(sum(row_count), 0)")} | {
+        name: (f"hll_sketch_agg(`{column}`, {_HLL_LOG_REGISTERS})", f"hll_union_agg(`{name}`, true)")
+        for column, name in columns.items()
+    }
+    sketches = _summarise(rows.select(group, *columns), summaries, group)
+    overall = sketches.agg(*(F.expr(merge).alias(name) for name, (_, merge) in summaries.items()))
     both = sketches.unionByName(overall, allowMissingColumns=True)
-    return both.withColumns({name: F.hll_sketch_estimate(name) for name in names})
+    return both.withColumns({name: F.hll_sketch_estimate(name) for name in columns.values()})
 
 
 def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
@@ -120,10 +120,11 @@ def join_pair_estimates(left: DataFrame, right: DataFrame, columns: Sequence[str
 
 def _count_sketch(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The counters in use, numbered through all copies for all columns, with their rows and their signed total."""
-    keys = union_labelled({place: rows.select(column).toDF("key").dropna() for place, column in enumerate(columns)}, "place")
+    keys = {place: rows.select(column).toDF("key").dropna() for place, column in enumerate(columns)}
     hashes = ", ".join(f"xxhash64({copy}, bigint(key))" for copy in range(_COPIES))
     return (
-        keys.selectExpr("place", f"posexplode(array({hashes})) AS (copy, hash)")
+        union_labelled(keys, "place")
+        .selectExpr("place", f"posexplode(array({hashes})) AS (copy, hash)")
         .groupBy(F.expr(f"(place * {_COPIES} + copy) * {_COUNTERS} + int(pmod(hash, {_COUNTERS})) AS slot"))
         .agg(F.expr("count(*) AS rows"), F.expr("sum(if(hash < 0, -1, 1)) AS total"))
     )

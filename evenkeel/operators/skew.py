@@ -84,9 +84,10 @@ def join_sizes(joins: Mapping[tuple[str, str], tuple[DataFrame, DataFrame]], key
     ``joins`` maps the names of two tables to their rows. Pairs are counted as decimals, since two hot keys can
     make more than a bigint holds.
     """
+    pairs = f"if(`{key}` IS NULL, 0, CAST(left_rows AS decimal(18)) * CAST(right_rows AS decimal(18)))"
     sizes = [
         key_counts({"left_rows": left, "right_rows": right}, key)
-        .selectExpr("*", f"if(`{key}` IS NULL, 0, CAST(left_rows AS decimal(18)) * CAST(right_rows AS decimal(18))) AS pairs")
+        .withColumn("pairs", F.expr(pairs))
         .agg(
             F.expr("coalesce(sum(left_rows), 0) AS left_rows"),
             F.expr("coalesce(sum(left_rows) FILTER (WHERE pairs = 0), 0) AS unmatched_rows"),
@@ -96,7 +97,8 @@ def join_sizes(joins: Mapping[tuple[str, str], tuple[DataFrame, DataFrame]], key
         .select(F.lit(left_name).alias("left_table"), F.lit(right_name).alias("right_table"), "*")
         for (left_name, right_name), (left, right) in joins.items()
     ]
-    return reduce(DataFrame.union, sizes).selectExpr("* EXCEPT (top)", "top.key AS top_key", "top.pairs AS top_key_rows")
+    report = reduce(DataFrame.union, sizes)
+    return report.selectExpr("* EXCEPT (top)", "top.key AS top_key", "top.pairs AS top_key_rows")
 
 
 def repeated_keys(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judge candidate layouts by how much of a table a batch would have to read, without writing any of them."""
+"""Compare candidate layouts by how much of a table a batch would have to read, without writing any of them."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from evenkeel.sources.workspace import materialize
 
 
 def blocks_to_read(rows: DataFrame, layouts: Sequence[str], blocks: int, batch: DataFrame, key: str) -> DataFrame:
-    """Cut the rows into equal blocks by each column of ``layouts``, and count the batch keys within each block's bounds.
+    """Cut the rows into equal blocks by each column of ``layouts``, and count the batch keys within their bounds.
 
     Returns ``layout``, ``block_no``, ``row_count``, the least and greatest key, ``batch_keys`` and ``must_read``.
     """

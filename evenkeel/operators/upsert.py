@@ -21,18 +21,18 @@ INSERTED = "_inserted"
 def upsert(target: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
     """The target after the batch, with the flags ``UPDATED`` and ``INSERTED``. The batch must be free of conflicts.
 
-    A batch that can be broadcast leaves the target unshuffled. A larger one takes a single salted outer join.
+    A batch that can be broadcast leaves the target unshuffled. A larger one takes a single outer join.
     """
     if not can_broadcast(target.sparkSession, batch.size, UPSERT_BROADCAST_LIMIT):
         return overlay(target, batch, keys, "full")
     # The matched keys are some of the batch's keys, and so no larger than it.
-    matched_keys = Sized(matching_rows(target, batch, keys).distinct(), batch.size)
+    matched_keys = Sized(matching_rows(target.select(*keys), batch, keys).distinct(), batch.size)
     return overlay(target, batch, keys, "left").unionByName(new_rows(batch.rows, matched_keys, keys))
 
 
-def matching_rows(target: DataFrame, batch: Sized, keys: Sequence[str], *columns: str) -> DataFrame:
-    """The keys and the given further columns of the target rows that the batch matches."""
-    return _join_batch(target.select(*keys, *columns), batch.rows, batch.size, keys, "left_semi")
+def matching_rows(target: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
+    """The target rows whose key is in the batch."""
+    return _join_batch(target, batch.rows, batch.size, keys, "left_semi")
 
 
 def overlay(target: DataFrame, batch: Sized, keys: Sequence[str], how: str) -> DataFrame:
@@ -67,9 +67,8 @@ def conflicts(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
 def impact(target: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
     """For each row of a batch with unique keys: its ``action``, its ``matched_rows`` and its ``changed_rows``."""
     values = F.struct(*(column for column in target.columns if column not in keys))
-    hits = _join_batch(
-        target.select(*keys, values.alias("_old")), batch.rows.select(*keys, values.alias("_new")), batch.size, keys, "inner"
-    )
+    old, new = target.select(*keys, values.alias("_old")), batch.rows.select(*keys, values.alias("_new"))
+    hits = _join_batch(old, new, batch.size, keys, "inner")
     return (
         hits.select(*keys, F.expr("NOT _old <=> _new AS _changed"))
         .unionByName(batch.rows.select(*keys), allowMissingColumns=True)

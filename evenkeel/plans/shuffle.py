@@ -17,6 +17,8 @@ TASK_BYTES = 128 * MB
 
 # Row overhead and compression can make a shuffle this much larger or smaller than the values in it.
 _MARGIN = 4
+# Beyond this width, keeping track of the partitions costs more than some spilling does.
+_WIDEST_START = 65_536
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,14 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def plan_shuffle(*sides: DataFrame) -> ShufflePlan:
     """The plan for shuffling all these DataFrames on the session's cores."""
-    return ShufflePlan(sum(measure(side).bytes for side in sides), sides[0].sparkSession.sparkContext.defaultParallelism)
+    cores = sides[0].sparkSession.sparkContext.defaultParallelism
+    return ShufflePlan(sum(measure(side).bytes for side in sides), cores)
+
+
+def width_for_files(spark: SparkSession, file_bytes: int) -> int:
+    """A width from which Spark can merge down for any shuffle of tables whose files take up ``file_bytes``."""
+    plan = ShufflePlan(_MARGIN * file_bytes, spark.sparkContext.defaultParallelism)
+    return max(shuffle_width(spark), min(plan.partitions, _WIDEST_START))
 
 
 def balanced_task_bytes(rows: DataFrame) -> int:

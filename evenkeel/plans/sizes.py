@@ -58,7 +58,10 @@ def stage(rows: DataFrame) -> Sized:
     return Sized(stored, Size(**seen.get))
 
 
+def broadcasts_allowed(spark: SparkSession) -> bool:
+    """False in a session that has switched broadcasts off."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def can_broadcast(spark: SparkSession, size: Size, limit: int = JOIN_BROADCAST_LIMIT) -> bool:
-    """Whether rows of this size may be broadcast. A session that switches broadcasts off is obeyed."""
-    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and size.fits(limit)
+    return size.fits(limit) and broadcasts_allowed(spark)

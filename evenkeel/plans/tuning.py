@@ -1,11 +1,11 @@
-"""Named sets of Spark settings for joins. They change how a join runs, never its rows.
+"""Named sets of Spark settings. They change how a job runs, never its rows.
 
 Spark reads settings when an action runs, so one DataFrame can be run under several of them::
 
     with tuned(spark, skew_split()):
         sales.join(customers, "customer_id", "left").write.parquet(path)
 
-Each set starts from ``untuned()`` and switches on one remedy, so that its effect can be seen alone.
+Each set for joins starts from ``untuned()`` and switches on one remedy, so that its effect can be seen alone.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def skew_split(task_bytes: int = TASK_BYTES) -> Settings:
     """Spark splits oversized shuffle partitions into tasks of about ``task_bytes``.
 
     It can only cut between the outputs of different map tasks, and never the optional side of an outer join.
-    ``operators.joins.salted_join`` has neither limit.
+    ``operators.joins.skew_join`` has neither limit.
     """
     return {
         **untuned(),
@@ -78,9 +78,9 @@ def automatic_width(most_partitions: int, task_bytes: int = TASK_BYTES) -> Setti
     """Spark shuffles into many partitions and merges them into tasks of at most ``task_bytes``, for all cores."""
     return {
         **untuned(),
+        **starting_width(most_partitions),
         "spark.sql.adaptive.coalescePartitions.enabled": True,
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": True,
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": most_partitions,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
     }
 
@@ -90,6 +90,11 @@ def fixed_width(partitions: int) -> Settings:
     return {**untuned(), "spark.sql.shuffle.partitions": partitions}
 
 
+def starting_width(partitions: int) -> Settings:
+    """Shuffles start with this many partitions, and Spark merges those that turn out small."""
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions}
+
+
 def file_tasks(task_bytes: int, *, combine: bool) -> Settings:
     """Scans take at most ``task_bytes`` per task: as many files as fit, or with ``combine`` off only one."""
     return {

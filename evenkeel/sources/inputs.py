@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.sources.storage import child
+from evenkeel.sources.storage import Storage, child
 
 _FEED = (
     "transaction_id bigint, customer_id bigint, order_id bigint, amount float, "
@@ -30,12 +30,20 @@ CUSTOMER_KEY = ("customer_id",)
 
 # A backlog is worked off in increments of this many input bytes for each core.
 _STREAM_BYTES_PER_CORE = 512 * 2**20
+# By default Spark ignores a file that arrives with a time stamp more than a week older than the newest.
+_ANY_AGE = "36500d"
 
 
 def input_path(input_dir: str, name: str) -> str:
     return child(input_dir, f"{name}.parquet")
 
 
+def input_bytes(spark: SparkSession, input_dir: str) -> int:
+    """The stored size of those input tables that the folder holds."""
+    storage = Storage(spark, str(input_dir))
+    return sum(storage.total_bytes(f"{name}.parquet") for name in SCHEMAS if storage.exists(f"{name}.parquet"))
+
+
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(input_dir, name))
 
@@ -50,4 +58,5 @@ def stream_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     increment = _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The file source refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
     pattern = child(input_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", increment).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=increment, maxFileAge=_ANY_AGE)
+    return reader.parquet(pattern)

@@ -23,8 +23,9 @@ def describe(table: Table, statistics: dict[str, str] | None = None) -> DataFram
         "z_order_by" if layout.z_order else "cluster_by": ",".join(layout.cluster_by),
         "split_by": layout.split_by,
     }
+    columns = enumerate(version.schema, 1)
     recorded = [
-        *(("column", field.name, place, field.dataType.simpleString()) for place, field in enumerate(version.schema, 1)),
+        *(("column", field.name, place, field.dataType.simpleString()) for place, field in columns),
         *(("property", name, None, str(value)) for name, value in properties.items() if value),
         ("statistic", "row_count", None, str(version.total_rows)),
     ]
@@ -68,7 +69,8 @@ def version_diff(table: Table, before: int, after: int) -> DataFrame:
     columns = new.schema.names
 
     def tally(files: set[str], in_before: int, in_after: int) -> DataFrame:
-        return table.read(new, sorted(files)).selectExpr("*", f"{in_before}L AS rows_before", f"{in_after}L AS rows_after")
+        rows = table.read(new, sorted(files))
+        return rows.selectExpr("*", f"{in_before}L AS rows_before", f"{in_after}L AS rows_after")
 
     def differing(tallies: DataFrame) -> DataFrame:
         totals = tallies.groupBy(*columns).agg(*(F.sum(side).alias(side) for side in ("rows_before", "rows_after")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from evenkeel.functions.rows import any_null
 from evenkeel.operators.joins import join
 from evenkeel.operators.ranges import range_join
 from evenkeel.plans.sizes import stage
@@ -25,7 +26,7 @@ def lookup(table: Table, wanted: DataFrame, keys: Sequence[str], version: int |
     which Parquet also skips row groups and pages inside the remaining files.
     """
     version = table.version(version)
-    distinct = stage(wanted.select(*keys).dropna().distinct())
+    distinct = stage(wanted.select(*keys).where(~any_null(keys)).distinct())
     rows = table.read(version, candidate_files(table, version, distinct.rows, keys))
     whole_number = len(keys) == 1 and isinstance(distinct.rows.schema[0].dataType, IntegralType)
     if whole_number and 0 < distinct.size.rows <= MOST_LISTED_KEYS:
@@ -46,7 +47,8 @@ def candidate_files(
         return None
     files = table.files(version)
     spans = files.selectExpr("file", f"`min_{column}` AS low", f"`max_{column}` AS high")
-    candidates = range_join(wanted.select(column).toDF("key"), "key", spans, "low", "high", version.file_count).select("file")
+    sought = wanted.select(column).toDF("key")
+    candidates = range_join(sought, "key", spans, "low", "high", version.file_count).select("file")
     if nulls_match:
         candidates = candidates.union(files.where(F.col(f"null_{column}") > 0).select("file"))
     return sorted(file for (file,) in candidates.distinct().collect())

@@ -5,10 +5,9 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.layout import OVERSIZED, SMALL, Layout, arrange
+from evenkeel.operators.layout import OVERSIZED, SMALL, FilePlan, Layout, files_needed
 from evenkeel.plans.sizes import Size
 from evenkeel.plans.tuning import file_tasks, tuned
 from evenkeel.tables.recluster import recluster
@@ -24,8 +23,9 @@ def cluster(table: Table, *columns: str) -> Version:
     base = table.version()
     layout = Layout(cluster_by=columns, z_order=len(columns) > 1, target_file_size=base.layout.target_file_size)
     laid_out = replace(base, layout=layout)
-    rows = table.arranged(table.read(base), laid_out, Size(base.total_rows, base.stored_bytes))
-    table.publish(laid_out.successor(Change("CLUSTER"), table.write(rows, laid_out), replaced=None))
+    plan = laid_out.file_plan(Size(base.total_rows, base.stored_bytes))
+    written = table.write_arranged(table.read(base), laid_out, plan)
+    table.publish(laid_out.successor(Change("CLUSTER"), written, replaced=None))
     return tidy(table)
 
 
@@ -42,43 +42,44 @@ def tidy(table: Table) -> Version:
 def compact(table: Table) -> Version:
     """Combine small files and cut oversized ones, keeping the table's layout. All other files stay as they are."""
     base = table.version()
-    target = base.file_size
-    if base.file_count <= 1 and sum(folder.bytes for folder in base.folders) <= OVERSIZED * target:
+    if base.file_count <= 1 and sum(folder.bytes for folder in base.folders) <= OVERSIZED * base.file_size:
         return base
     if base.layout.is_sorted:
         return recluster(table)
-    rows, replaced = (_rearranged_misfits if base.layout.columns else _packed_misfits)(table, base, target)
-    if not replaced:
-        return base
-    with tuned(table.spark, file_tasks(target, combine=True)):
-        written = table.write(rows, base)
-    return table.publish(base.successor(Change("COMPACT"), written, replaced))
+    return _rearrange_misfits(table, base) if base.layout.columns else _pack_misfits(table, base)
 
 
-def _packed_misfits(table: Table, base: Version, target: int) -> tuple[DataFrame, list[str]]:
+def _pack_misfits(table: Table, base: Version) -> Version:
     """Without a layout, small files need no shuffle: each task reads as many of them as fit in one new file."""
+    target = base.file_size
     wrong_size = f"file_bytes NOT BETWEEN {SMALL * target} AND {OVERSIZED * target}"
     misfits = table.file_sizes(base).where(wrong_size).collect()
     small = [file for file, size in misfits if size < target]
     oversized = {file: size for file, size in misfits if size > target}
     if len(small) == 1:
         small = []
+    if not small and not oversized:
+        return base
     rows = table.read(base, small)
     if oversized:
-        rows = rows.union(table.read(base, list(oversized)).repartition(math.ceil(sum(oversized.values()) / target)))
-    return rows, [*small, *oversized]
+        pieces = files_needed(sum(oversized.values()), target)
+        rows = rows.union(table.read(base, list(oversized)).repartition(pieces))
+    with tuned(table.spark, file_tasks(target, combine=True)):
+        written = table.write(rows, base)
+    return table.publish(base.successor(Change("COMPACT"), written, [*small, *oversized]))
 
 
-def _rearranged_misfits(table: Table, base: Version, target: int) -> tuple[DataFrame, list[str]]:
+def _rearrange_misfits(table: Table, base: Version) -> Version:
     """Lay out again the oversized files, and the small ones that have another to be combined with."""
+    target = base.file_size
     small = f"file_bytes < {SMALL * target}"
     peers = f"PARTITION BY `min_{base.layout.split_by}`" if base.layout.split_by else ""
     wrong_size = f"({small} AND count_if({small}) OVER ({peers}) > 1) OR file_bytes > {OVERSIZED * target}"
-    flagged = table.files(base).select("file", "row_count", "file_bytes", F.expr(wrong_size).alias("wrong_size"))
-    misfits = flagged.where("wrong_size").collect()
-    files = [misfit["file"] for misfit in misfits]
-    rows = table.read(base, files)
-    if files:
-        row_count, stored = (sum(misfit[total] for misfit in misfits) for total in ("row_count", "file_bytes"))
-        rows = arrange(rows, base.layout, row_count, math.ceil(row_count * target / stored))
-    return rows, files
+    flagged = table.files(base).withColumn("wrong_size", F.expr(wrong_size)).where("wrong_size")
+    misfits = flagged.select("file", "row_count", "file_bytes").collect()
+    if not misfits:
+        return base
+    files, row_counts, sizes = zip(*misfits, strict=True)
+    plan = FilePlan(sum(row_counts), math.ceil(sum(row_counts) * target / sum(sizes)))
+    written = table.write_arranged(table.read(base, files), base, plan)
+    return table.publish(base.successor(Change("COMPACT"), written, files))

@@ -4,7 +4,7 @@ If the table is laid out by the key, it is first narrowed to the files whose bou
 over the key columns then finds the files with a match, and only those are rewritten. When the batch is small enough
 to broadcast, none of their rows is shuffled.
 
-A large batch reaches every file of a table without a layout anyway, so that case takes a single salted outer join.
+A large batch reaches every file of a table without a layout anyway, so that case takes a single outer join.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from evenkeel.operators.dedup import keep_greatest
-from evenkeel.operators.layout import OVERSIZED, TARGET_FILE_SIZE
+from evenkeel.operators.layout import OVERSIZED, TARGET_FILE_SIZE, arrange
 from evenkeel.operators.upsert import INSERTED, UPDATED, conflicts, matching_rows, new_rows, overlay
 from evenkeel.plans.sizes import MB, UPSERT_BROADCAST_LIMIT, Size, Sized, can_broadcast, stage
 from evenkeel.plans.tuning import file_tasks, tuned
@@ -83,7 +83,7 @@ def write_merge(
     # With one task per file, each file of a laid-out table is replaced by one with the same stretch of keys.
     largest_file = int(OVERSIZED * max(base.file_size, TARGET_FILE_SIZE))
     with tuned(rows.sparkSession, file_tasks(largest_file, combine=False) if base.layout.columns else {}):
-        written = table.write(counted, base)
+        written = table.write(counted, base, merge.row_limit)
     return base.successor(Change("MERGE", source_rows=staged.size.rows, **seen.get), written, replaced, delivery)
 
 
@@ -96,7 +96,7 @@ class _Merge:
         if rule.nulls_match:
             self.batch = Sized(self._keyed(batch.rows), Size(batch.size.rows, 2 * batch.size.bytes))
             self.keys = ["_key"]
-        self.insert_size = batch.size
+        self.insert_size, self.row_limit = batch.size, 0
         self.broadcast = can_broadcast(table.spark, self.batch.size, UPSERT_BROADCAST_LIMIT)
 
         self.files = None if base.total_rows else []
@@ -124,7 +124,8 @@ class _Merge:
 
     def _search(self) -> tuple[Sized, list[str]]:
         """The matched keys and the files with a match, from one pass that gives a row for each of either."""
-        hits = matching_rows(self._keyed(self.table.scan(self.base, self.files)), self.batch, self.keys, "_path")
+        places = self._keyed(self.table.scan(self.base, self.files)).select(*self.keys, "_path")
+        hits = matching_rows(places if self.broadcast else places.distinct(), self.batch, self.keys)
         seen = Observation()
         found = hits.groupingSets([self.keys, ["_path"]], *self.keys, "_path").count()
         observed = found.observe(seen, F.expr(f"collect_set({FILE_ID}) AS files"))
@@ -136,14 +137,19 @@ class _Merge:
             return rows
         # A shuffle has mixed the rows, or an update may move one. Laying them out again reads them more than once.
         mixed = stage(rows)
-        return self.table.arranged(mixed.rows, self.base, mixed.size)
+        return self._arranged(mixed.rows, mixed.size)
 
     def _inserts(self, matched_keys: Sized | None) -> DataFrame:
         rows = new_rows(self.batch.rows, matched_keys, self.keys)
         if not self.rule.insert:
             return rows.limit(0)
         expected = self.insert_size.of_rows(self.insert_size.rows - (matched_keys.size.rows if matched_keys else 0))
-        return self.table.arranged(rows, self.base, expected)
+        return self._arranged(rows, expected)
+
+    def _arranged(self, rows: DataFrame, size: Size) -> DataFrame:
+        plan = self.base.file_plan(size)
+        self.row_limit = self.row_limit or plan.row_limit
+        return arrange(rows, self.base.layout, plan)
 
     def _read(self, files: list[str] | None) -> DataFrame:
         return self._keyed(self.table.read(self.base, files))

@@ -42,5 +42,9 @@ def range_changes(table: Table, before: int, after: int) -> DataFrame:
         .groupBy("file", F.col(f"min_{RANGE}").alias(RANGE))
         .agg(F.expr("sum(if(later, 0, row_count)) AS before"), F.expr("sum(if(later, row_count, 0)) AS after"))
         .groupBy(RANGE)
-        .agg(F.expr("sum(before) AS rows_before"), F.expr("sum(after) AS rows_after"), F.expr("any(before != after) AS rewritten"))
+        .agg(
+            F.expr("sum(before) AS rows_before"),
+            F.expr("sum(after) AS rows_after"),
+            F.expr("any(before != after) AS rewritten"),
+        )
     )

@@ -64,7 +64,8 @@ def recluster(table: Table) -> Version:
         strays.groupBy("_file", "_stretch")
         .count()
         .join(health, F.expr("_file = file"))
-        .selectExpr("_stretch AS stretch", "count AS row_count", "file_bytes * count / row_count AS file_bytes", "small")
+        .withColumn("file_bytes", F.expr("file_bytes * count / row_count"))
+        .selectExpr("_stretch AS stretch", "count AS row_count", "file_bytes", "small")
     )
     repairs = (
         health.where("NOT small")
@@ -92,12 +93,13 @@ def _rows_by_file(table: Table, base: Version, files: list[str]) -> DataFrame:
 
 def _with_home(strays: DataFrame, health: DataFrame, base: Version) -> DataFrame:
     """Add ``_stretch``: the last one that starts at or before the row's key, or else the first."""
-    every_file = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    every_stretch = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     territories = (
         health.groupBy(F.expr("coalesce(stretch, 1) AS stretch"))
         .agg(F.expr("min(low) AS _from"), F.expr("max(high) AS high"))
         .withColumn("_next", F.lead("_from").over(Window.orderBy("stretch")))
-        .select(F.expr("stretch AS _stretch"), "_from", "_next", F.coalesce("_next", F.max("high").over(every_file)).alias("_to"))
+        .withColumn("_to", F.coalesce("_next", F.max("high").over(every_stretch)))
+        .selectExpr("stretch AS _stretch", "_from", "_next", "_to")
     )
     keyed = strays.withColumn("_key", F.expr(f"named_struct('key', `{base.layout.cluster_by[0]}`)"))
     placed = range_join(keyed, "_key", territories, "_from", "_to", base.file_count)

@@ -10,7 +10,6 @@ that no reader looks at, so it can simply be run again. A table has one writer a
 
 from __future__ import annotations
 
-import math
 import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
@@ -20,8 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from evenkeel.operators.layout import Layout, arrange, key_bounds
-from evenkeel.plans.sizes import Size, measure
+from evenkeel.operators.layout import FilePlan, Layout, arrange, key_bounds
+from evenkeel.plans.sizes import measure
 from evenkeel.sources.literals import literal_frame
 from evenkeel.sources.storage import Storage, child, unique_name
 from evenkeel.tables.versions import Change, Delivery, Folder, Version
@@ -29,9 +28,6 @@ from evenkeel.tables.versions import Change, Delivery, Folder, Version
 # A data file is known as ``<write>/<name>``, which stays valid when the whole table is moved.
 FILE_ID = "substring_index(_path, '/', -2)"
 
-# Stored size of rows relative to their values, assumed until the table has files to go by.
-_ASSUMED_COMPRESSION = 0.5
-
 # Beyond this many files, listing their folders is cheaper than looking up each path.
 _MOST_NAMED_FILES = 32
 
@@ -141,7 +137,7 @@ class Table:
         """Make ``rows`` the whole content. They may be read from this table, as its old files stay."""
         base = self.version() if self.exists() else _BEFORE_CREATION
         base = replace(base, schema=rows.schema.toNullable(), layout=layout or base.layout, total_rows=0)
-        written = self.write(self.arranged(rows, base), base)
+        written = self.write_arranged(rows, base)
         change = Change("WRITE", source_rows=written.rows, inserted_rows=written.rows)
         return self.publish(base.successor(change, written, replaced=None))
 
@@ -150,7 +146,7 @@ class Table:
         base = self.version()
         if base.has_applied(delivery):
             return base
-        written = self.write(self.arranged(conform(rows, base.schema), base), base)
+        written = self.write_arranged(conform(rows, base.schema), base)
         change = Change("APPEND", source_rows=written.rows, inserted_rows=written.rows)
         return self.publish(base.successor(change, written, delivery=delivery))
 
@@ -171,20 +167,19 @@ class Table:
         copy.create(self.read(source), source.layout)
         return copy
 
-    def arranged(self, rows: DataFrame, base: Version, size: Size | None = None) -> DataFrame:
-        """``rows`` divided as the layout of ``base`` asks. Without a layout they are written as they come."""
+    def write_arranged(self, rows: DataFrame, base: Version, plan: FilePlan | None = None) -> Folder:
+        """``write`` in the layout of ``base``. Without a layout, rows are written as they come."""
         if not base.layout.columns:
-            return rows
-        size = size or measure(rows)
-        bytes_per_row = base.bytes_per_row or max(1.0, _ASSUMED_COMPRESSION * size.bytes / max(size.rows, 1))
-        file_size = base.layout.file_size(bytes_per_row * max(size.rows, base.total_rows))
-        return arrange(rows, base.layout, size.rows, math.ceil(file_size / bytes_per_row))
+            return self.write(rows, base)
+        plan = plan or base.file_plan(measure(rows))
+        return self.write(arrange(rows, base.layout, plan), base, plan.row_limit)
 
-    def write(self, rows: DataFrame, base: Version) -> Folder:
+    def write(self, rows: DataFrame, base: Version, row_limit: int = 0) -> Folder:
         """Write rows to a new folder, which no reader sees until a version that lists it is published."""
         name = unique_name()
         seen = Observation()
-        rows.observe(seen, F.expr("count(*) AS rows")).write.parquet(child(self.path, "data", name))
+        writer = rows.observe(seen, F.expr("count(*) AS rows")).write.option("maxRecordsPerFile", row_limit)
+        writer.parquet(child(self.path, "data", name))
         row_count = seen.get["rows"]
         if row_count and base.layout.columns:
             stored = self.scan(base, [name])
@@ -215,7 +210,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def _describe_files(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     totals = [F.expr(total) for total in ("count(*) AS row_count", "max(_bytes) AS file_bytes", *key_bounds(columns))]
     # Spark hashes a long string twice as fast inside a struct.
-    described = scan.selectExpr("*", "_metadata.file_size AS _bytes").groupBy(F.expr("struct(_path) AS _file")).agg(*totals)
+    sized = scan.selectExpr("*", "struct(_path) AS _file", "_metadata.file_size AS _bytes")
+    described = sized.groupBy("_file").agg(*totals)
     return described.select("*", "_file._path").selectExpr(f"{FILE_ID} AS file", "* EXCEPT (_file, _path)")
 
 

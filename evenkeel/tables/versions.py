@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
-from evenkeel.operators.layout import Layout
+from evenkeel.operators.layout import FilePlan, Layout
+from evenkeel.plans.sizes import Size
+
+# Stored size of rows relative to their values, assumed until the table has files to go by.
+_ASSUMED_COMPRESSION = 0.5
 
 
 @dataclass(frozen=True)
@@ -79,8 +84,14 @@ class Version:
         """The size in bytes that the files should have."""
         return self.layout.file_size(self.stored_bytes)
 
+    def file_plan(self, size: Size) -> FilePlan:
+        """How to write rows of this size to the table."""
+        bytes_per_row = self.bytes_per_row or max(1.0, _ASSUMED_COMPRESSION * size.bytes / max(size.rows, 1))
+        file_size = self.layout.file_size(bytes_per_row * max(size.rows, self.total_rows))
+        return FilePlan(size.rows, math.ceil(file_size / bytes_per_row))
+
     def has_applied(self, delivery: Delivery | None) -> bool:
-        return bool(delivery) and delivery.sender in self.applied and delivery.batch_no <= self.applied[delivery.sender]
+        return delivery is not None and delivery.batch_no <= self.applied.get(delivery.sender, -math.inf)
 
     def successor(
         self,
@@ -91,15 +102,19 @@ class Version:
     ) -> Version:
         """The next version: ``written`` in place of the ``replaced`` files, or of all files if that is None."""
         kept = () if replaced is None else _without_files(self.folders, replaced)
-        change = replace(change, files_replaced=self.file_count - replace(self, folders=kept).file_count)
+        details = {"files_replaced": self.file_count - replace(self, folders=kept).file_count}
         if written and written.rows:
             kept = (*kept, written)
-            change = replace(change, files_written=written.files, rows_written=written.rows, bytes_written=written.bytes)
-        applied = self.applied
-        if delivery:
-            applied = {**applied, delivery.sender: delivery.batch_no}
-            change = replace(change, batch_no=delivery.batch_no)
-        return Version(self.number + 1, self.schema, self.layout, change, kept, self.total_rows + change.inserted_rows, applied)
+            details |= {"files_written": written.files, "rows_written": written.rows, "bytes_written": written.bytes}
+        return replace(
+            self,
+            number=self.number + 1,
+            change=replace(change, batch_no=delivery.batch_no if delivery else None, **details),
+            folders=kept,
+            total_rows=self.total_rows + change.inserted_rows,
+            applied=self.applied | ({delivery.sender: delivery.batch_no} if delivery else {}),
+            published_at=None,
+        )
 
     def to_json(self) -> str:
         return json.dumps({**asdict(self), "schema": self.schema.jsonValue()})

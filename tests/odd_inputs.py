@@ -11,6 +11,8 @@ NAN, INFINITY = float("nan"), float("inf")
 # The ends of the bigint range, and neighbours that a double cannot tell apart.
 _CUSTOMERS = [-(2**63), -7, 0, 7, 12, 2**53, HOT + 1, 2**63 - 1, *range(100, 160, 3)]
 _AMOUNTS = [None, 0.0, -0.0, 0.1, -19.99, 250.0, 1e-30, 1e6]
+# The first moment falls in an hour that daylight saving skips in North America.
+_MOMENTS = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 3, 23, 59, 59, 999999), datetime(1969, 12, 31, 23), None]
 _MEMOS = [None, None, "", " ", "café", "café", "it's \"quoted\"\n\ttwice", "\x00", "🧾" * 2000]
 _SEGMENTS = [None, "", "UNKNOWN", "civic", "civic", "Civic", "civic ", "café", "café"]
 
@@ -29,10 +31,8 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     def delivery(buyer: int | None) -> tuple:
         _, transaction, order, amount = sale(buyer)
-        # The second moment falls in an hour that daylight saving skips in North America.
-        moments = [None, datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 3, 23, 59, 59, 999999), datetime(1969, 12, 31, 23)]
         loaded = date(2025, 3, 3) + timedelta(days=7 * chance.randrange(8))
-        return transaction, buyer, order, amount, chance.choice(moments), loaded, chance.choice(_MEMOS)
+        return transaction, buyer, order, amount, chance.choice(_MOMENTS), loaded, chance.choice(_MEMOS)
 
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         return chance.sample(rows + rows[::5] + rows[:1] * 6, len(rows) + len(rows[::5]) + 6)
@@ -57,7 +57,9 @@ def odd_tables() -> dict[str, list[tuple]]:
             for place, buyer in enumerate([*_CUSTOMERS[:-4], 999, 998, 997, 996, 995, 994, HOT])
         ],
         "bulk_sales": with_repeats([(*sale(customer())[:3], chance.choice(whole)) for _ in range(200)]),
-        "bulk_customers": with_repeats([(buyer, *chance.choices(whole, k=2)) for buyer in [HOT, 999, 999, *_CUSTOMERS[:12], 7]]),
+        "bulk_customers": with_repeats(
+            [(buyer, *chance.choices(whole, k=2)) for buyer in [HOT, 999, 999, *_CUSTOMERS[:12], 7]]
+        ),
         "sales_ledger": with_repeats(ledger),
         "sales_batch": with_repeats(batch),
         "sales_changes": with_repeats(changes),

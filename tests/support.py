@@ -48,7 +48,8 @@ def query(sql: str, input_dir: str | Path) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, input_dir: str | Path) -> None:
     """Same names, types and rows. Doubles may differ as much as another order of summation makes them."""
     actual, expected = result.toArrow(), query(sql, input_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
 
     inexact = [field.name for field in actual.schema if field.type == pa.float64()]

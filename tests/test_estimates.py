@@ -28,7 +28,8 @@ def counts(column, table, input_dir) -> Counter:
 
 def test_distinct_counts(spark, input_dir):
     sql = """
-        SELECT load_date, count(*), count(DISTINCT customer_id), count(DISTINCT order_id), count(DISTINCT transaction_id)
+        SELECT load_date, count(*), count(DISTINCT customer_id), count(DISTINCT order_id),
+               count(DISTINCT transaction_id)
         FROM retail_sales GROUP BY ROLLUP (load_date)
     """
     exact = {day: figures for day, *figures in rows_of(query(sql, input_dir))}
@@ -98,6 +99,7 @@ def test_the_batch_filter_misses_no_customer(spark, input_dir, tmp_path):
 
 def test_a_large_key_filter_is_compact_and_rarely_wrong(spark):
     key_filter = build_key_filter(spark.range(0, 400_000, 2), "id")
-    passed = dict(apply_key_filter(spark.range(400_000), "id", key_filter).selectExpr("id % 2 AS absent").groupBy("absent").count().collect())
+    probed = apply_key_filter(spark.range(400_000), "id", key_filter)
+    passed = dict(probed.selectExpr("id % 2 AS absent").groupBy("absent").count().collect())
     assert key_filter.count() < 60_000
     assert passed[0] == 200_000 and passed[1] < 2_000

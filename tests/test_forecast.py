@@ -15,7 +15,8 @@ FROM aged WHERE customer_id IS NOT NULL GROUP BY 1 HAVING history > 0
 
 def write_loads(folder, loads):
     """Retail rows from pairs of a customer and a day number."""
-    write_input(folder, "retail_sales", [(1, who, None, None, None, date(2025, 1, 1) + timedelta(day), None) for who, day in loads])
+    sales = [(1, who, None, None, None, date(2025, 1, 1) + timedelta(day), None) for who, day in loads]
+    write_input(folder, "retail_sales", sales)
     write_input(folder, "customer_profiles", [])
     return str(folder)
 
@@ -28,7 +29,8 @@ def test_counts_are_exact_and_predictions_usable(spark, any_dir):
 
 def test_held_out_error_is_below_that_of_repeating_the_last_period(spark, medium_dir):
     naive = sum(abs(actual - last) for _, _, actual, last in rows_of(query(COUNTS, medium_dir)))
-    learned = sum(abs(actual - predicted) for _, _, actual, predicted in rows_of(customer_load_forecast(spark, medium_dir)))
+    forecast = rows_of(customer_load_forecast(spark, medium_dir))
+    learned = sum(abs(actual - predicted) for _, _, actual, predicted in forecast)
     assert learned < 0.95 * naive
 
 

@@ -17,8 +17,8 @@ from tests.support import bag, query, rows_of
 
 
 def test_rules_describe_the_columns(spark):
-    rules = [cycle("a", "int", 5, 7), constant("b", "string", "x"), *repeated(expression("c", "float", "a * 10 + id"), 2)]
-    rows = generate(spark, 4, rules)
+    derived = repeated(expression("c", "float", "a * 10 + id"), 2)
+    rows = generate(spark, 4, [cycle("a", "int", 5, 7), constant("b", "string", "x"), *derived])
     assert rows.dtypes == [("a", "int"), ("b", "string"), ("c_0", "float"), ("c_1", "float")]
     assert rows_of(rows) == [(5, "x", 50, 50), (6, "x", 61, 61), (7, "x", 72, 72), (5, "x", 53, 53)]
 
@@ -73,7 +73,8 @@ def test_a_stand_in_behaves_like_the_real_sales(spark, any_dir):
 
 def test_a_stand_in_depends_on_the_seed_alone(spark, small_dir):
     description = describe_sales(read_input(spark, small_dir, "retail_sales"))
-    assert bag(generate_lookalike(description, 1)) == bag(generate_lookalike(description, 1)) != bag(generate_lookalike(description, 2))
+    first, again, other = (bag(generate_lookalike(description, seed)) for seed in (1, 1, 2))
+    assert first == again != other
 
 
 def assert_proportional(sample: Counter, whole: Counter, key: int, one_in: int):

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import JOIN_TYPES, join, salted_join
+from evenkeel.operators import joins
+from evenkeel.operators.joins import JOIN_TYPES, join, skew_join
 from evenkeel.plans.sizes import Size
 from evenkeel.plans.tuning import tuned, untuned
+from evenkeel.trials.runs import Trial, run_trials
 from tests.support import bag, executed_plan, rows_per_task
 
 
@@ -29,16 +31,18 @@ def right(spark):
 
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
-def test_broadcast_and_salted_joins_give_the_plain_rows(left, right, how):
+def test_every_strategy_gives_the_plain_rows(left, right, how, monkeypatch):
+    monkeypatch.setattr(joins, "_WORTH_A_SECOND_SCAN", 0)
     plain = left.join(right, "k", how)
     expected = bag(plain.groupBy(*plain.columns).count())
-    for joined in (join(left, right, ["k"], how), salted_join(left, right, ["k"], how)):
+    salted = skew_join(left, right, ["k"], how, broadcast_limit=-1)
+    assert "_left_piece" in executed_plan(salted)
+    for joined in (join(left, right, ["k"], how), skew_join(left, right, ["k"], how), salted):
         assert joined.columns == plain.columns
         assert bag(joined.groupBy(*plain.columns).count()) == expected
-    assert "_left_piece" in executed_plan(joined)
 
 
-def test_salted_join_on_composite_keys_of_other_types(spark):
+def test_skew_join_on_composite_keys_of_other_types(spark):
     facts = spark.range(0, 30_000, 1, 4).selectExpr(
         "if(id % 3 = 0, string(id % 40), 'hot') AS name",
         "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN double('nan') ELSE 0D END AS score",
@@ -47,11 +51,23 @@ def test_salted_join_on_composite_keys_of_other_types(spark):
     )
     keys = ["name", "score", "moment"]
     dimension = facts.select(*keys).distinct().withColumn("found", F.lit(True))
-    joined = salted_join(facts, dimension, keys, "full")
-    assert "_left_piece" in executed_plan(joined)
-    assert bag(joined.selectExpr(*keys, "payload.id", "found")) == bag(
-        facts.join(dimension, keys, "full").selectExpr(*keys, "payload.id", "found")
-    )
+    expected = bag(facts.join(dimension, keys, "full").selectExpr(*keys, "payload.id", "found"))
+    for limit, salted in ((0, True), (2**20, False)):
+        joined = skew_join(facts, dimension, keys, "full", broadcast_limit=limit)
+        assert ("_left_piece" in executed_plan(joined)) == salted
+        assert bag(joined.selectExpr(*keys, "payload.id", "found")) == expected
+
+
+def test_hot_rows_with_few_partners_are_not_shuffled(spark):
+    facts = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 10 = 0, id, 1) AS k", "xxhash64(id) AS a")
+    dimension = spark.range(5000).selectExpr("id AS k", "id AS b")
+    trials = [
+        Trial(name, settings, lambda: skew_join(facts, dimension, ["k"]))
+        for name, settings in (("salted", untuned()), ("bypassed", {}))
+    ]
+    salted, bypassed = run_trials(spark, trials).collect()
+    assert bypassed["checksum"] == salted["checksum"]
+    assert bypassed["shuffled_bytes"] < salted["shuffled_bytes"] / 4
 
 
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])

@@ -40,7 +40,8 @@ def test_z_order_skips_files_on_either_key(table, ledger, frame):
     version = cluster(table, "k", "other")
     assert bag(table.read()) == bag(ledger)
     for key in ("k", "other"):
-        assert 0 < len(candidate_files(table, version, frame([(20_001,)], f"{key} bigint"), [key])) < version.file_count / 3
+        candidates = candidate_files(table, version, frame([(20_001,)], f"{key} bigint"), [key])
+        assert 0 < len(candidates) < version.file_count / 3
 
 
 @pytest.mark.parametrize("key", ["concat('é', id)", "timestamp_micros(id)", "date_from_unix_date(int(id))", "id / 7"])

@@ -33,7 +33,8 @@ def assert_well_clustered(report, key, target):
     assert all(file["file_bytes"] <= 2 * target for file in files)
     assert len(files) < 2 or sum(file["file_bytes"] for file in files) / len(files) >= target / 4
     keyed = [file for file in files if file[f"min_{key}"] is not None]
-    assert all(one[f"max_{key}"] <= other[f"min_{key}"] and not other["null_key_rows"] for one, other in pairwise(keyed))
+    for one, following in pairwise(keyed):
+        assert one[f"max_{key}"] <= following[f"min_{key}"] and not following["null_key_rows"]
 
 
 def test_compaction_combines_small_files_and_keeps_sound_ones(spark, table):
@@ -77,6 +78,16 @@ def test_clustering_spreads_a_hot_key_over_files(spark, table, hot_value):
     assert bag(table.read()) == bag(rows)
 
 
+@pytest.mark.parametrize("split_by", [None, "v"])
+def test_with_too_many_files_for_one_task_each_tasks_write_several(spark, table, monkeypatch, split_by):
+    monkeypatch.setattr("evenkeel.operators.layout.MOST_WRITING_TASKS", 3)
+    rows = spark.range(60_000).selectExpr("xxhash64(id) AS k", "0L AS v")
+    table.create(rows, Layout(cluster_by=["k"], split_by=split_by, target_file_size=20_000))
+    assert len({name.split("-")[1] for name in file_names(table)}) == 3
+    assert table.files().where("row_count = 2500").count() >= 21
+    assert bag(table.read()) == bag(rows)
+
+
 def test_stray_rows_go_home_and_the_files_between_stay(spark, table, frame):
     table.create(noisy(spark, 0, 120_000, step=2), BY_KEY)
     sound = file_names(table, tidy(table))

@@ -120,7 +120,8 @@ def test_rival_rows_that_match_nothing_are_all_inserted(table, frame, either_pat
 
 def test_batch_columns_are_matched_by_name(table, frame):
     table.create(frame(TARGET, SCHEMA))
-    merge_into(table, frame([(7, "late", 3), (8, "early", 3)], "v int, note string, k int"), MergeRule(["k"], prefer=["note"]))
+    reordered = frame([(7, "late", 3), (8, "early", 3)], "v int, note string, k int")
+    merge_into(table, reordered, MergeRule(["k"], prefer=["note"]))
     assert rows_of(table.read().where("k = 3")) == [(3, 7)]
     with pytest.raises(ValueError, match="lack the columns v"):
         merge_into(table, frame([(3,)], "k bigint"), BY_KEY)
@@ -128,8 +129,10 @@ def test_batch_columns_are_matched_by_name(table, frame):
 
 def test_the_greatest_row_is_kept_whole(frame):
     nan, infinity = float("nan"), float("inf")
-    rows = frame([(1, 5, None), (1, None, 9.0), (None, 2, nan), (None, 2, infinity), (3, None, None)], "k int, a int, b float")
-    assert bag(keep_greatest(rows, ["k"], count_as="n")) == bag([(1, 5, None, 2), (None, 2, nan, 2), (3, None, None, 1)])
+    rivals = [(1, 5, None), (1, None, 9.0), (None, 2, nan), (None, 2, infinity), (3, None, None)]
+    rows = frame(rivals, "k int, a int, b float")
+    counted = keep_greatest(rows, ["k"], count_as="n")
+    assert bag(counted) == bag([(1, 5, None, 2), (None, 2, nan, 2), (3, None, None, 1)])
     assert bag(keep_greatest(rows, ["k"], ["b"])) == bag([(1, None, 9.0), (None, 2, nan), (3, None, None)])
 
 
@@ -159,7 +162,8 @@ def test_only_files_with_a_match_are_replaced(spark, table, frame, either_path,
 
 
 def test_rewritten_files_keep_their_stretch_of_keys(spark, table):
-    table.create(spark.range(100_000).selectExpr("id AS k", "hash(id) AS v"), Layout(cluster_by=["k"], target_file_size=15_000))
+    rows = spark.range(100_000).selectExpr("id AS k", "hash(id) AS v")
+    table.create(rows, Layout(cluster_by=["k"], target_file_size=15_000))
     merge_into(table, spark.range(0, 100_000, 200).selectExpr("id AS k", "0 AS v"), BY_KEY)
     before, after = (bag(table.files(version).select("min_k", "max_k", "row_count")) for version in (0, 1))
     assert len(before) == 40

@@ -1,7 +1,7 @@
 """Ranges, exact quantiles, global positions and recursive halving, against brute force."""
 
-import bisect
 import random
+from bisect import bisect_left, bisect_right
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +12,7 @@ from evenkeel.operators.halving import plan_cells, with_cell
 from evenkeel.operators.ordering import sort_globally, with_positions
 from evenkeel.operators.ranges import collect_bounds, quantile_bounds, range_join, with_range
 from evenkeel.plans.tuning import tuned, untuned
-from tests.support import bag, executed_plan, query, rows_of, rows_per_task
+from tests.support import bag, executed_plan, query, rows_of, rows_per_task, sort_key
 
 
 def halve(points, limit, path="r"):
@@ -32,7 +32,7 @@ def test_a_range_is_the_number_of_bounds_passed(frame, bounds):
     (fetched,) = collect_bounds(frame([(bound,) for bound in reversed(bounds)], "bound bigint"))
     values = frame([(None,), *((value,) for value in range(-1, 10))], "value bigint")
     both = with_range(with_range(values, "value", fetched, "below"), "value", fetched, "reached", inclusive=True)
-    expected = [(value, bisect.bisect_left(bounds, value), bisect.bisect_right(bounds, value)) for value in range(-1, 10)]
+    expected = [(value, bisect_left(bounds, value), bisect_right(bounds, value)) for value in range(-1, 10)]
     assert bag(both) == bag([(None, 0, 0), *expected])
 
 
@@ -43,16 +43,15 @@ def test_quantile_ranges_are_exact(spark, size):
     ordered = sorted(value for (value,) in rows_of(rows) if value is not None)
     (cuts,) = quantile_bounds(rows, ["value"], 100)
     found = dict(rows_of(with_range(rows, "value", cuts, "part").distinct()))
-    assert found == {None: 0} | {value: 100 * bisect.bisect_left(ordered, value) // len(ordered) for value in ordered}
+    assert found == {None: 0} | {value: 100 * bisect_left(ordered, value) // len(ordered) for value in ordered}
 
 
 def test_a_range_join_finds_all_pairs_with_an_equi_join(frame):
     chance = random.Random(3)
     spans = [(low, low + chance.choice([0, 3, 80])) for low in (chance.randrange(100) for _ in range(30))]
     keys = [chance.randrange(-10, 200) for _ in range(150)]
-    joined = range_join(
-        frame([(key,) for key in [*keys, None]], "key int"), "key", frame([*spans, (None, None)], "low int, high int"), "low", "high", 31
-    )
+    key_rows = frame([(key,) for key in [*keys, None]], "key int")
+    joined = range_join(key_rows, "key", frame([*spans, (None, None)], "low int, high int"), "low", "high", 31)
     assert bag(joined) == bag((key, low, high) for key in keys for low, high in spans if low <= key <= high)
     assert "NestedLoop" not in executed_plan(joined)
 
@@ -62,7 +61,7 @@ def test_positions_run_on_across_partitions(spark):
     with tuned(spark, untuned()):
         numbered = sorted(rows_of(with_positions(rows, ["key"]).select("position", "key")))
     assert [position for position, _ in numbered] == list(range(1, 20_001))
-    assert [key for _, key in numbered] == sorted((key for (key,) in rows_of(rows)), key=lambda key: -1 if key is None else key)
+    assert [key for _, key in numbered] == sorted((key for (key,) in rows_of(rows)), key=sort_key)
 
 
 def test_identical_rows_are_sorted_by_several_tasks(spark):
@@ -74,12 +73,14 @@ def test_exported_files_are_in_order_when_read_by_name(spark, medium_dir, tmp_pa
     numbered = sorted_sales_export(spark, medium_dir, tmp_path)
     files = sorted(tmp_path.glob("sales/data/*/*.parquet"))
     assert len(files) > 1
-    assert [row for file in files for row in rows_of(pq.read_table(file))] == rows_of(numbered.orderBy("position").drop("position"))
+    exported = [row for file in files for row in rows_of(pq.read_table(file))]
+    assert exported == rows_of(numbered.orderBy("position").drop("position"))
 
 
 def test_bits_interleave_with_the_first_column_highest(frame):
     rows = frame([(0b11, 0b00, 0b01)], "a int, b int, c int")
-    assert rows.select(interleave_bits(["a", "b"], 2), interleave_bits(["a", "b", "c"], 2)).first() == (0b1010, 0b100101)
+    curves = rows.select(interleave_bits(["a", "b"], 2), interleave_bits(["a", "b", "c"], 2))
+    assert curves.first() == (0b1010, 0b100101)
     with pytest.raises(ValueError, match="do not fit"):
         interleave_bits(["a", "b"], 32)
 
@@ -94,6 +95,9 @@ def test_the_ledger_is_halved_as_brute_force_halves_it(spark, any_dir):
 
 
 def test_halving_through_buckets_is_exact_too(spark):
-    rows = spark.range(260_000).selectExpr("if(id % 3 = 0, 500, nullif(id % 997, 3)) AS a", "if(id % 50 = 0, NULL, hash(id)) AS b")
+    rows = spark.range(260_000).selectExpr(
+        "if(id % 3 = 0, 500, nullif(id % 997, 3)) AS a", "if(id % 50 = 0, NULL, hash(id)) AS b"
+    )
     placed = with_cell(rows, ["a", "b"], plan_cells(rows, ["a", "b"], 10))
-    assert dict(placed.groupBy("path").count().collect()) == {path: len(cell) for path, cell in halve(rows_of(rows), 26_000).items()}
+    expected = {path: len(cell) for path, cell in halve(rows_of(rows), 26_000).items()}
+    assert dict(placed.groupBy("path").count().collect()) == expected

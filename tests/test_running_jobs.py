@@ -37,13 +37,15 @@ def test_running_an_enrichment_again_doubles_nothing(spark, odd_dir, tmp_path, n
 
 def test_accepted_and_quarantined_sales_make_up_the_feed(spark, odd_dir, tmp_path):
     quarantined = enrichment.orphan_sales_quarantine(spark, odd_dir, tmp_path).drop("reason")
-    assert_matches_sql(quarantined.union(Table(spark, tmp_path / "accepted").read()), "SELECT * FROM retail_sales", odd_dir)
+    accepted = Table(spark, tmp_path / "accepted").read()
+    assert_matches_sql(quarantined.union(accepted), "SELECT * FROM retail_sales", odd_dir)
 
 
 def test_a_feed_without_an_amount_is_refused(spark, tmp_path):
     write_input(tmp_path, "retail_sales", [])
     write_input(tmp_path, "key_account_sales", [])
-    pq.write_table(pa.table({"customer_id": [1], "transaction_id": [1], "order_id": [1]}), tmp_path / "bulk_sales.parquet")
+    incomplete = pa.table({"customer_id": [1], "transaction_id": [1], "order_id": [1]})
+    pq.write_table(incomplete, tmp_path / "bulk_sales.parquet")
     with pytest.raises(ValueError, match="bulk_sales lacks the columns amount"):
         enrichment.sales_feed_consolidation(spark, tmp_path)
 
@@ -80,7 +82,8 @@ def test_a_replay_resumes_with_the_first_missing_batch(spark, odd_dir, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
         patch.setattr(Table, "publish", stop_at_the_third)
         versioning.change_batch_replay(spark, odd_dir, tmp_path)
-    assert_matches_sql(versioning.change_batch_replay(spark, odd_dir, tmp_path), versioning_sql.CHANGE_BATCH_REPLAY, odd_dir)
+    resumed = versioning.change_batch_replay(spark, odd_dir, tmp_path)
+    assert_matches_sql(resumed, versioning_sql.CHANGE_BATCH_REPLAY, odd_dir)
     assert_matches_sql(versioning.ledger_history(spark, odd_dir, tmp_path), versioning_sql.LEDGER_HISTORY, odd_dir)
 
 

@@ -26,7 +26,9 @@ def test_a_table_can_be_overwritten_from_itself(table, frame):
 
 def test_every_version_keeps_its_own_columns(spark, table, frame):
     table.create(frame(ROWS, SCHEMA))
-    nested = spark.sql("SELECT 1.50 AS price, array(1, NULL) AS list, named_struct('a', X'00ff') AS part, INTERVAL 2 DAYS AS gap")
+    nested = spark.range(1).selectExpr(
+        "1.50 AS price", "array(1, NULL) AS list", "named_struct('a', X'00ff') AS part", "INTERVAL 2 DAYS AS gap"
+    )
     table.overwrite(nested, Layout(cluster_by=["price"]))
     assert table.read().collect() == nested.collect()
     assert table.read(0).columns == ["k", "v"]
@@ -64,7 +66,8 @@ def test_history_lists_every_operation(table, frame):
     merge_into(table, frame([(1, "z"), (4, "d")], SCHEMA), MergeRule(["k"]))
     table.restore(0)
     history = table.history().orderBy("published_at")
-    assert rows_of(history.select("version", "operation", "batch_no", "updated_rows", "inserted_rows", "total_rows")) == [
+    counts = history.select("version", "operation", "batch_no", "updated_rows", "inserted_rows", "total_rows")
+    assert rows_of(counts) == [
         (0, "WRITE", None, 0, 4, 4),
         (1, "APPEND", 4, 0, 1, 5),
         (2, "SET PROPERTIES", None, 0, 0, 5),

@@ -11,7 +11,7 @@ from evenkeel.jobs.comparisons import (
     synthetic_width_comparison,
     upsert_tuning_comparison,
 )
-from evenkeel.plans.shuffle import ShufflePlan, Workload, plan_workloads
+from evenkeel.plans.shuffle import ShufflePlan, Workload, plan_workloads, shuffle_width, width_for_files
 from evenkeel.plans.sizes import MB, Size, measure, stage
 from evenkeel.plans.tuning import automatic_width, fixed_width, skew_split, tuned, untuned
 from evenkeel.sources import synthetic
@@ -26,6 +26,11 @@ def by_variant(report):
     return rows
 
 
+def run_under(rows, **variants):
+    trials = [Trial(name, settings, lambda: rows) for name, settings in variants.items()]
+    return by_variant(run_trials(rows.sparkSession, trials))
+
+
 @pytest.mark.parametrize(("megabytes", "waves"), [(0, 1), (128 * 128, 1), (128 * 128 + 1, 2), (167_000, 11)])
 def test_tasks_come_in_whole_waves(spark, megabytes, waves):
     plan = ShufflePlan(megabytes * MB, cores=128)
@@ -35,6 +40,11 @@ def test_tasks_come_in_whole_waves(spark, megabytes, waves):
     assert (planned["waves"], planned["partitions"]) == (waves, 128 * waves)
 
 
+def test_the_starting_width_grows_with_the_input_up_to_a_limit(spark):
+    widths = [width_for_files(spark, size) for size in (0, 2**40, 100 * 2**40)]
+    assert widths == pytest.approx([shuffle_width(spark), 32_768, 65_536], rel=0.01)
+
+
 def test_volumes_beyond_a_bigint_are_planned_exactly(spark):
     planned = plan_workloads([Workload("sales", [spark.range(2**17)], spark.range(0))], [2**50], cores=128).first()
     assert (planned["total_bytes"], planned["waves"]) == (2**70, 2**36)
@@ -76,21 +86,23 @@ def test_a_fingerprint_notices_changed_values_but_not_order(spark):
 def test_spark_splits_the_hot_partition_and_takes_the_widths_asked_for(spark):
     sales = synthetic.even_sales(spark, 40_000).union(synthetic.hot_sales(spark, 400_000))
     joined = sales.repartition(8).join(synthetic.customer_profiles(spark), "customer_id", "left")
-    variants = {"untuned": untuned(), "split": skew_split(200_000), "fixed": fixed_width(12), "automatic": automatic_width(64)}
-    report = by_variant(run_trials(spark, [Trial(name, settings, lambda: joined) for name, settings in variants.items()]))
+    report = run_under(
+        joined, untuned=untuned(), split=skew_split(200_000), fixed=fixed_width(12), automatic=automatic_width(64)
+    )
     assert report["untuned"]["largest_task_rows"] > 400_000 > 4 * report["split"]["largest_task_rows"]
     assert report["split"]["join_operator"] == "SortMergeJoin(skew=true)"
     assert report["fixed"]["tasks"] == 12 and report["automatic"]["tasks"] < 64
 
 
 def test_spills_are_reported(spark):
-    joined = spark.range(3).selectExpr("id % 2 AS key").join(spark.range(20_000).selectExpr("id % 2 AS key", "id"), "key", "left")
+    many = spark.range(20_000).selectExpr("id % 2 AS key", "id")
+    joined = spark.range(3).selectExpr("id % 2 AS key").join(many, "key", "left")
     cramped = {
         **untuned(),
         "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": 100,
         "spark.sql.sortMergeJoinExec.buffer.spill.threshold": 1000,
     }
-    report = by_variant(run_trials(spark, [Trial("roomy", untuned(), lambda: joined), Trial("cramped", cramped, lambda: joined)]))
+    report = run_under(joined, roomy=untuned(), cramped=cramped)
     assert report["roomy"]["spilled_bytes"] == 0 < report["cramped"]["spilled_bytes"]
 
 
