@@ -17,7 +17,7 @@ from evenkeel.operators.skipping import blocks_to_read
 from evenkeel.sources.inputs import LEDGER_COLUMNS, read_input, read_sales
 from evenkeel.tables.inspection import file_report
 from evenkeel.tables.maintenance import compact, tidy
-from evenkeel.tables.recluster import file_health, recluster
+from evenkeel.tables.recluster import recluster, repair_report
 
 # A day's load is written in files of this many rows, so that a large day does not fall to one task.
 _ROWS_PER_LOADED_FILE = 500_000
@@ -85,16 +85,5 @@ def recluster_after_upserts(spark: SparkSession, input_dir: str, output_dir: str
     """
     ledger = land_ledger(Outputs(spark, output_dir), input_dir, BY_CUSTOMER, resume=True)
     replay_changes(ledger, read_input(spark, input_dir, "sales_changes"))
-    before = file_health(ledger)
-    after = ledger.files(recluster(ledger))
-    return before.join(after.selectExpr("file", "true AS live"), "file", "left").unionByName(
-        after.join(before, "file", "left_anti"), allowMissingColumns=True
-    ).selectExpr(
-        "CASE WHEN small IS NULL THEN 'written' WHEN live THEN 'kept' ELSE 'replaced' END AS action",
-        """CASE WHEN small IS NULL OR live THEN NULL
-                WHEN small THEN 'small' WHEN oversized THEN 'oversized' ELSE 'overlapping' END AS reason""",
-        "min_customer_id",
-        "max_customer_id",
-        "row_count",
-        "file_bytes",
-    )
+    before = ledger.version()
+    return repair_report(ledger, before, recluster(ledger)).drop("file")

@@ -1,8 +1,8 @@
 """Restore the order and the file sizes of a sorted table after upserts, rewriting only where they have suffered.
 
-Files of a decent size divide the keys into stretches; files that overlap share one. Small files, which upserts
-leave behind with keys from all over the table, do not count as overlapping everything in between. They are
-dissolved instead, and each of their rows joins the stretch that it belongs to.
+Files that are small or reach into the next one are dissolved. The remaining files follow one another, so they divide
+the keys into stretches, and each dissolved row joins the stretch that it falls in. Only those stretches are
+rewritten. A file of inserts with the lowest and the highest keys thus costs two files, not all that lie between.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import join, join_records
+from evenkeel.operators.joins import join_records
 from evenkeel.operators.layout import OVERSIZED, SMALL, files_needed
 from evenkeel.operators.ordering import with_positions
 from evenkeel.operators.ranges import range_join
@@ -22,96 +22,109 @@ from evenkeel.tables.versions import Change, Version
 
 
 def file_health(table: Table, version: Version | int | None = None) -> DataFrame:
-    """The files of a sorted table with their ``stretch`` and the flags ``small``, ``oversized`` and ``overlapping``.
+    """The files of a sorted table with the flags ``small``, ``oversized`` and ``overlapping``.
 
     Sharing a boundary key is no overlap, since a hot key has to fill several files. Nor is a file small if it has
-    the usual number of rows and they merely compress well. Small files have no stretch.
+    the usual number of rows and they merely compress well. Files that are neither get a ``stretch`` number from 1.
     """
     version = table.version(version)
     if not version.layout.is_sorted:
         raise ValueError(f"{table.path} is not stored in one sort order")
     key = version.layout.cluster_by[0]
-    target = version.file_size
     # Wrapped in structs, bounds compare with null lowest, which is where a sort puts it.
     spans = table.files(version).selectExpr(
         "*",
         f"named_struct('key', if(`null_{key}` > 0, NULL, `min_{key}`)) AS low",
         f"named_struct('key', `max_{key}`) AS high",
-        f"greatest(file_bytes, row_count * {version.bytes_per_row or 0}D) < {SMALL * target} AS small",
-        f"file_bytes > {OVERSIZED * target} AND row_count > 1 AS oversized",
+        f"greatest(file_bytes, row_count * {version.bytes_per_row or 0}D) < {SMALL * version.file_size} AS small",
+        f"file_bytes > {OVERSIZED * version.file_size} AND row_count > 1 AS oversized",
     )
-    # These windows have one row per file, not per row of data.
+    # This window has one row per file, not per row of data.
     in_order = Window.partitionBy("small").orderBy("low", "high", "file")
-    reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("stretch", F.coalesce(F.col("low") >= reached, F.lit(True)))
-        .withColumn("stretch", F.when(~F.col("small"), F.count_if("stretch").over(in_order)))
-        .withColumn("overlapping", F.expr("count(stretch) OVER (PARTITION BY small, stretch) > 1"))
-    )
+    reaches_next = F.coalesce(F.col("high") > F.lead("low").over(in_order), F.lit(False))
+    stays = F.expr("NOT small AND NOT overlapping")
+    flagged = spans.withColumn("overlapping", ~F.col("small") & reaches_next)
+    return flagged.withColumn("stretch", F.when(stays, F.count_if(stays).over(in_order)))
 
 
 def recluster(table: Table) -> Version:
-    """Rewrite the small files and each stretch that overlaps, is oversized or takes in rows from a small file."""
+    """Dissolve the small and overlapping files, and rewrite each stretch that is oversized or takes in their rows."""
     base = table.version()
     health = materialize(file_health(table, base))
-    at_fault = health.where("small OR oversized OR overlapping").select("file", "small").collect()
-    small = [file for file, is_small in at_fault if is_small]
-    if not at_fault or (len(small) == 1 and health.count() == 1):
+    at_fault = health.where("small OR oversized OR overlapping").select("file", "stretch").collect()
+    dissolved = [file for file, stretch in at_fault if stretch is None]
+    if not at_fault or (len(dissolved) == 1 and health.count() == 1):
         return base
 
-    strays = _with_home(_rows_by_file(table, base, small), health, base)
-    shares = (
-        strays.groupBy("_file", "_stretch")
-        .count()
-        .join(health, F.expr("_file = file"))
-        .withColumn("file_bytes", F.expr("file_bytes * count / row_count"))
-        .selectExpr("_stretch AS stretch", "count AS row_count", "file_bytes", "small")
-    )
-    repairs = (
-        health.where("NOT small")
-        .unionByName(shares, allowMissingColumns=True)
-        .groupBy("stretch")
-        .agg(
-            F.expr("collect_list(file) AS files"),
-            F.expr("sum(row_count) AS rows"),
-            F.expr("sum(file_bytes) AS bytes"),
-            F.expr("any(small OR oversized OR overlapping) AS needed"),
-        )
-        .where("needed")
-        .collect()
+    strays = _with_stretch(_rows_by_file(table, base, dissolved), health, base)
+    repairs = sorted(_repairs(strays, health).collect())
+    homes = {repair["file"]: repair["stretch"] for repair in repairs if repair["file"]}
+    residents = join_records(_rows_by_file(table, base, list(homes)), homes.items(), "_file string, _stretch bigint")
+    written = table.write(_sorted_by_stretch(residents.unionByName(strays).drop("_file"), repairs, base), base)
+    return table.publish(base.successor(Change("RECLUSTER"), written, [*dissolved, *homes]))
+
+
+def repair_report(table: Table, before: Version, after: Version) -> DataFrame:
+    """Every file of two versions with its ``action``: 'kept', 'written', or 'replaced' for a ``reason``."""
+    old, new = file_health(table, before), table.files(after)
+    reason = """
+        CASE WHEN live THEN NULL WHEN small THEN 'small' WHEN oversized THEN 'oversized'
+             WHEN overlapping THEN 'overlapping' ELSE 'took in rows' END AS reason
+    """
+    earlier = old.join(new.selectExpr("file", "true AS live"), "file", "left").selectExpr(
+        "if(live, 'kept', 'replaced') AS action", reason, *new.columns
     )
-    others = [file for repair in repairs for file in repair["files"]]
-    stretches = health.selectExpr("file AS _file", "stretch AS _stretch")
-    rows = join(_rows_by_file(table, base, others), stretches, ["_file"], "inner").unionByName(strays)
-    written = table.write(_sorted_by_stretch(rows.drop("_file"), sorted(repairs), base), base)
-    return table.publish(base.successor(Change("RECLUSTER"), written, [*small, *others]))
+    written = new.join(old, "file", "left_anti").withColumn("action", F.lit("written"))
+    return earlier.unionByName(written, allowMissingColumns=True)
 
 
 def _rows_by_file(table: Table, base: Version, files: list[str]) -> DataFrame:
     return table.scan(base, files).selectExpr("* EXCEPT (_path)", f"{FILE_ID} AS _file")
 
 
-def _with_home(strays: DataFrame, health: DataFrame, base: Version) -> DataFrame:
+def _with_stretch(strays: DataFrame, health: DataFrame, base: Version) -> DataFrame:
     """Add ``_stretch``: the last one that starts at or before the row's key, or else the first."""
-    every_stretch = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    territories = (
-        health.groupBy(F.expr("coalesce(stretch, 1) AS stretch"))
+    in_order = Window.orderBy("_stretch")
+    highest = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    stretches = (
+        health.groupBy(F.expr("coalesce(stretch, 1) AS _stretch"))
         .agg(F.expr("min(low) AS _from"), F.expr("max(high) AS high"))
-        .withColumn("_next", F.lead("_from").over(Window.orderBy("stretch")))
-        .withColumn("_to", F.coalesce("_next", F.max("high").over(every_stretch)))
-        .selectExpr("stretch AS _stretch", "_from", "_next", "_to")
+        .withColumn("_next", F.lead("_from").over(in_order))
+        .select("_stretch", "_from", "_next", F.coalesce("_next", highest).alias("_to"))
     )
     keyed = strays.withColumn("_key", F.expr(f"named_struct('key', `{base.layout.cluster_by[0]}`)"))
-    placed = range_join(keyed, "_key", territories, "_from", "_to", base.file_count)
+    placed = range_join(keyed, "_key", materialize(stretches), "_from", "_to", base.file_count)
     return placed.where("_next IS NULL OR _key < _next").select(*strays.columns, "_stretch")
 
 
+def _repairs(strays: DataFrame, health: DataFrame) -> DataFrame:
+    """For each ``stretch`` to be rewritten: its ``file``, if any, and the ``rows`` and ``bytes`` it will hold."""
+    arrivals = (
+        strays.groupBy("_file", "_stretch")
+        .count()
+        .join(health, F.expr("_file = file"))
+        .withColumn("file_bytes", F.expr("file_bytes * count / row_count"))
+        .selectExpr("_stretch AS stretch", "count AS row_count", "file_bytes")
+    )
+    return (
+        health.where("stretch IS NOT NULL")
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("stretch")
+        .agg(
+            F.expr("max(file) AS file"),
+            F.expr("sum(row_count) AS rows"),
+            F.expr("sum(file_bytes) AS bytes"),
+            F.expr("any(file IS NULL OR oversized) AS needed"),
+        )
+        .where("needed")
+    )
+
+
 def _sorted_by_stretch(rows: DataFrame, repairs: list[Row], base: Version) -> DataFrame:
     """All repairs as one job. No new file takes rows from two stretches, or it would span the files between them."""
     order = base.layout.cluster_by
-    sizes = [repair["rows"] for repair in repairs]
+    stretches, sizes = ([repair[name] for repair in repairs] for name in ("stretch", "rows"))
     files = [min(repair["rows"], files_needed(repair["bytes"], base.file_size)) for repair in repairs]
-    stretches = [repair["stretch"] for repair in repairs]
     plan = zip(stretches, accumulate(files, initial=0), files, accumulate(sizes, initial=1), sizes)
     rows = join_records(rows, plan, "_stretch bigint, _file_no int, _files int, _first_row bigint, _rows bigint")
     if max(files) > 1:

@@ -101,6 +101,17 @@ def test_stray_rows_go_home_and_the_files_between_stay(spark, table, frame):
     assert recluster(table) == repaired
 
 
+def test_a_full_file_with_keys_from_both_ends_costs_only_the_two_ends(spark, table):
+    table.create(noisy(spark, 0, 60_000), BY_KEY)
+    sound = file_names(table, tidy(table))
+    before = table.append(noisy(spark, 100_000, 104_000, key="nullif(id, 100000)"))
+    assert file_health(table).where("overlapping").count() == 1
+    recluster(table)
+    assert len(sound - file_names(table)) == 2
+    assert_well_clustered(file_report(table), "k", TARGET)
+    assert bag(table.read()) == bag(table.read(before))
+
+
 def test_overlapping_files_are_sorted_together(spark, table):
     table.create(noisy(spark, 0, 200_000, step=2), BY_KEY)
     sound = file_names(table, tidy(table))
