@@ -28,14 +28,16 @@ FIXED_WIDTHS = {
 
 
 def row_bytes(schema: T.StructType) -> Column:
-    """Uncompressed weight of a row. Fixed-width values count even when null; nested ones count as their JSON."""
-    terms = [f"{sum(FIXED_WIDTHS.get(field.dataType.typeName(), 0) for field in schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif field.dataType.typeName() not in FIXED_WIDTHS:
-            terms.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-    return F.expr(" + ".join(terms))
+    """Uncompressed weight of a row. Fixed-width values count even when null; arrays and maps count as their JSON."""
+    return F.expr(" + ".join(["0L", *(_value_bytes(f"`{field.name}`", field.dataType) for field in schema)]))
+
+
+def _value_bytes(value: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.StructType):
+        return " + ".join(["0", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return f"coalesce(octet_length({value}), 0)"
+    return str(FIXED_WIDTHS.get(data_type.typeName(), f"coalesce(octet_length(to_json({value})), 0)"))
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -43,6 +45,11 @@ def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row. Spark's hash skips nulls, so where they stand is hashed as well."""
+    return F.expr(f"xxhash64({', '.join(f'`{column}`, `{column}` IS NULL' for column in columns)})")
+
+
 def scatter(schema: T.StructType) -> Column:
     """A number that spreads the rows of one key, even identical ones, evenly.
 

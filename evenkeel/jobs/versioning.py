@@ -9,7 +9,7 @@ from evenkeel.jobs.ledger import BATCH_RULE, BY_CUSTOMER, land_ledger, replay_ch
 from evenkeel.jobs.outputs import Outputs
 from evenkeel.operators.feeds import union_labelled
 from evenkeel.operators.layout import TARGET_FILE_SIZE
-from evenkeel.sources.inputs import read_input
+from evenkeel.sources.inputs import CUSTOMER_KEY, read_input
 from evenkeel.tables.inspection import describe, version_diff
 from evenkeel.tables.merge import merge_into, write_merge
 from evenkeel.tables.table import Table
@@ -44,7 +44,7 @@ def ledger_history(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def ledger_version_diff(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the batch, then list every row that the ledger holds more or less often than before."""
-    return version_diff(_upserted_ledger(spark, input_dir, output_dir), 0, 1)
+    return version_diff(_upserted_ledger(spark, input_dir, output_dir), 0, 1, CUSTOMER_KEY)
 
 
 def ledger_snapshot_copy(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,61 +1,75 @@
-"""A sample that keeps every key's share of the rows exactly, so that it is as skewed as the whole."""
+"""A sample that keeps every key's share of the rows exactly, so that it is as skewed as the whole.
+
+Every row draws a random number, and each key keeps the rows with the lowest draws. Nearly all draws are so low or
+so high that their fate is clear, so only the few in between are ranked, even for a hot key (Meng, "Scalable Simple
+Random Sampling and Stratified Sampling", ICML 2013).
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.functions.draws import seeded_hash
-from evenkeel.operators.skew import hot_keys
+from evenkeel.functions.draws import seeded_hash, uniform
+from evenkeel.operators.joins import join
+from evenkeel.plans.sizes import stage
 from evenkeel.sources.workspace import materialize
 
-# Hot keys are numbered in slices. Their size depends on the data alone, or the sample would vary with the cluster.
-_FEWEST_SLICES = 256
-_MOST_ROWS_PER_SLICE = 5_000_000
+# Tells the rows of a file scan apart, identical ones included, however the files are split among tasks.
+PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
+
+# The draws of a key miss the ranked zone with a chance below exp(-_CERTAINTY).
+_CERTAINTY = 36
 
 
-def sample_per_key(rows: DataFrame, key: str, one_in: int, seed: int = 0) -> DataFrame:
+def sample_per_key(
+    rows: DataFrame, key: str, one_in: int, seed: int = 0, identity: Sequence[str] = PLACE_IN_FILE
+) -> DataFrame:
     """Take ``n / one_in`` rows, up or down to a whole number, from each key with ``n`` rows. Null is a key too.
 
-    Each key's rows are put in a random order and every ``one_in``-th is taken from a random start, so all rows have
-    the same chance. Identical rows are counted before they are shuffled, and a hot key is numbered in slices, each
-    continuing where the one before ends. The sample depends only on the rows and the seed.
+    All rows have the same chance. ``identity`` names columns that differ even between otherwise identical rows.
     """
-    columns = rows.columns
-    total = rows.count()
-    slices = max(_FEWEST_SLICES, math.ceil(total / _MOST_ROWS_PER_SLICE))
-    # Fewer than ``slices`` keys are hot and they have fewer than twice as many pieces, which bounds both broadcasts.
-    hot = F.broadcast(materialize(hot_keys(rows, key, slices, total).select(key, "pieces").toDF("_hot", "_pieces")))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    shuffled = seeded_hash(f"{seed}/order", *columns)
-    slice_no = F.coalesce(F.pmod(shuffled, "_pieces"), F.lit(0))
-
-    slice_starts = (
-        rows.join(hot, is_hot)
-        .groupBy("_hot", slice_no.alias("_hot_slice"))
-        .agg(F.expr("count(*) AS _rows"))
-        .selectExpr("_hot", "_hot_slice", "sum(_rows) OVER (PARTITION BY _hot ORDER BY _hot_slice) - _rows AS _before")
-    )
-    in_order = Window.partitionBy(key, "_slice").orderBy(shuffled, *columns).rowsBetween(Window.unboundedPreceding, 0)
-    random_start = F.pmod(seeded_hash(f"{seed}/start", key), F.lit(one_in))
-    return (
-        rows.groupBy(*columns)
-        .agg(F.expr("count(*) AS _copies"))
-        .join(hot, is_hot, "left")
-        .select(*columns, "_copies", slice_no.alias("_slice"))
-        .join(F.broadcast(slice_starts), is_hot & F.expr("_slice = _hot_slice"), "left")
-        .withColumn("_end", random_start + F.expr("coalesce(_before, 0)") + F.sum("_copies").over(in_order))
-        .withColumn("_taken", F.expr(f"_end div {one_in} - (_end - _copies) div {one_in}"))
-        .where("_taken > 0")
-        .transform(repeat_rows, "_taken")
-        .select(*columns)
+    keyed = F.struct(key).alias("_key")
+    quotas = stage(_quotas(rows.groupBy(keyed).count(), one_in, seed))
+    drawn = rows.select("*", keyed, uniform(f"{seed}/row", *identity, *rows.columns).alias("_draw"))
+    in_reach = join(drawn, quotas.rows, ["_key"], "inner", right_size=quotas.size).where("_draw < _hopeless_from")
+    candidates = materialize(in_reach)
+
+    sure = candidates.where("_draw < _sure_below")
+    # One row for each key, ranked first, stands for all its sure rows.
+    heads = sure.unionByName(quotas.rows, allowMissingColumns=True).groupBy("_key", "_quota")
+    waiting = candidates.where("_draw >= _sure_below").withColumn("_rows", F.lit(1))
+    queue = waiting.unionByName(heads.agg(F.count("_draw").alias("_rows")), allowMissingColumns=True)
+
+    in_turn = Window.partitionBy("_key").orderBy("_draw")
+    ranked = queue.select(
+        "*",
+        F.sum("_rows").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)).alias("_rank"),
+        F.lead("_rows").over(in_turn).isNull().alias("_last"),
     )
+    chosen = """
+        CASE WHEN _rows > _quota OR (_last AND _rank < _quota)
+             THEN raise_error('the draws are not independent; identity must tell all rows apart')
+             ELSE _draw IS NOT NULL AND _rank <= _quota END
+    """
+    return sure.select(*rows.columns).union(ranked.where(chosen).select(*rows.columns))
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
-    """Each row as often as its positive ``times`` column says. A large count is worked off in chunks, by many tasks."""
-    chunks = rows.withColumn("_done", F.expr(f"explode(sequence(0L, `{times}` - 1, {chunk}))"))
-    spread = chunks.repartition(*chunks.columns)
-    return spread.withColumn("_done", F.expr(f"explode(sequence(1, least(`{times}` - _done, {chunk})))")).drop("_done")
+def _quotas(counts: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """For each key with rows to give: how many, and between which draws the last of them will be found."""
+    # Going up with a chance equal to the remainder gives the rows of small keys their fair chance too.
+    luck = F.pmod(seeded_hash(f"{seed}/quota", "_key"), F.lit(one_in))
+    margin = f"sqrt({2 * _CERTAINTY} * _quota + {_CERTAINTY**2})"
+    return (
+        counts.withColumn("_luck", luck)
+        .withColumn("_quota", F.expr(f"(count + _luck) div {one_in}"))
+        .where("_quota > 0")
+        .selectExpr(
+            "_key",
+            "_quota",
+            f"(_quota - {margin}) / count AS _sure_below",
+            f"(_quota + {_CERTAINTY} + {margin}) / count AS _hopeless_from",
+        )
+    )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.arrays import constant_array
 from evenkeel.operators.feeds import union_labelled
 from evenkeel.sources.literals import literal_frame
 
@@ -16,9 +17,8 @@ from evenkeel.sources.literals import literal_frame
 _HLL_LOG_REGISTERS = 15
 # The size parameter of the KLL quantile sketch: a rank error of about 0.04%.
 _KLL_SIZE = 8192
-# Counters in each copy of the count sketch, and the number of independent copies.
-_COUNTERS = 2**14
-_COPIES = 3
+# Relative error and confidence that give a count-min sketch five rows of 2**14 counters.
+_COUNT_MIN_SHAPE = f"{2 / 2**14}D, 0.96D"
 # The summaries of all tasks are first merged in this many batches.
 _MERGE_BATCHES = 512
 
@@ -84,47 +84,39 @@ def range_cuts(rows: DataFrame, key: str, parts: int) -> DataFrame:
 
 
 def join_pair_estimates(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each whole-number column, the estimated number of pairs that a join on it would give.
+    """For each whole-number column, its rows on both sides and the estimated pairs that a join on it would give.
 
-    Each key adds +1 or -1 to one counter of a count sketch. The dot product of two sketches is an unbiased
-    estimate of the join size (Cormode and Garofalakis, "Sketching Streams Through the Net", VLDB 2005), with a
-    standard error below 1% of the geometric mean of the two self-join sizes. The median of several copies guards
-    against two hot keys sharing a counter.
+    The dot product of two count-min sketches is the join size plus chance collisions. With their expected number
+    taken off, the standard error is about 1% of the geometric mean of the two self-join sizes (Deng and Rafiei,
+    "New Estimation Algorithms for Streaming Data: Count-min Can Do More", 2007). The median over the sketch's
+    rows guards against two hot keys sharing a counter.
     """
-    sketches = [
-        _count_sketch(side, columns).selectExpr("slot", f"rows AS {name}_rows", f"total AS {name}_total")
-        for name, side in (("left", left), ("right", right))
-    ]
-    per_copy = (
-        sketches[0]
-        .join(sketches[1], "slot", "full")
-        .groupBy(F.expr(f"slot div {_COUNTERS} AS copy"))
-        .agg(
-            F.expr("sum(left_rows) AS left_rows"),
-            F.expr("sum(right_rows) AS right_rows"),
-            F.expr("coalesce(sum(double(left_total) * right_total), 0) AS pairs"),
-        )
-        .withColumn("column_name", F.get(constant_array(columns, "string"), F.expr(f"int(copy div {_COPIES})")))
-    )
-    every_column = literal_frame(left.sparkSession, [(column,) for column in columns], "column_name string")
-    return (
-        every_column.unionByName(per_copy, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.expr("coalesce(max(left_rows), 0) AS left_rows"),
-            F.expr("coalesce(max(right_rows), 0) AS right_rows"),
-            F.expr("greatest(0, median(pairs)) AS estimated_pairs"),
-        )
+    sides = union_labelled({0: _count_min(left, columns), 1: _count_min(right, columns)}, "side")
+    (_, left_sketches), (_, right_sketches) = sorted(sides.collect())
+    estimates = []
+    for column, *sketches in zip(columns, left_sketches, right_sketches, strict=True):
+        (left_rows, ours), (right_rows, theirs) = map(_counters, sketches)
+        width = ours.shape[1]
+        pairs = (width * np.median((ours * theirs).sum(axis=1)) - float(left_rows) * right_rows) / (width - 1)
+        estimates.append((column, left_rows, right_rows, max(0.0, pairs)))
+    schema = "column_name string, left_rows bigint, right_rows bigint, estimated_pairs double"
+    return literal_frame(left.sparkSession, estimates, schema)
+
+
+def _count_min(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with a sketch of each column. The keys are hashed first, as the sketch's own hash is weak."""
+    sketches = (
+        f"count_min_sketch(nvl2(`{column}`, xxhash64(bigint(`{column}`)), NULL), {_COUNT_MIN_SHAPE}, 1)"
+        for column in columns
     )
+    # These sketches cannot be merged in two levels, so there is one for each core and not for each input split.
+    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return per_core.selectExpr(f"array({', '.join(sketches)}) AS sketches")
 
 
-def _count_sketch(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The counters in use, numbered through all copies for all columns, with their rows and their signed total."""
-    keys = {place: rows.select(column).toDF("key").dropna() for place, column in enumerate(columns)}
-    hashes = ", ".join(f"xxhash64({copy}, bigint(key))" for copy in range(_COPIES))
-    return (
-        union_labelled(keys, "place")
-        .selectExpr("place", f"posexplode(array({hashes})) AS (copy, hash)")
-        .groupBy(F.expr(f"(place * {_COPIES} + copy) * {_COUNTERS} + int(pmod(hash, {_COUNTERS})) AS slot"))
-        .agg(F.expr("count(*) AS rows"), F.expr("sum(if(hash < 0, -1, 1)) AS total"))
-    )
+def _counters(sketch: bytes) -> tuple[int, np.ndarray]:
+    """The row count and the table of a count-min sketch in Spark's documented binary form."""
+    version, total, depth, width = struct.unpack_from(">iqii", sketch)
+    if version != 1:
+        raise ValueError(f"unknown count-min sketch format {version}")
+    return total, np.frombuffer(sketch[-8 * depth * width :], ">i8").reshape(depth, width).astype(float)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenkeel.functions.rows import row_hash
 from evenkeel.operators.joins import join
 from evenkeel.plans.sizes import stage
 from evenkeel.sources.literals import literal_frame
@@ -56,31 +59,31 @@ def file_report(table: Table, version: int | None = None) -> DataFrame:
     )
 
 
-def version_diff(table: Table, before: int, after: int) -> DataFrame:
+def version_diff(table: Table, before: int, after: int, keys: Sequence[str]) -> DataFrame:
     """Each distinct row that two versions hold a different number of times, with ``rows_before`` and ``rows_after``.
 
-    Only the files that the versions do not share are shuffled. The shared ones are merely searched for further
-    copies of the rows found, which count on both sides.
+    The files that the versions do not share are first reduced to a 63-bit checksum for each value of ``keys``, best
+    the key of the upserts in between. Only the rows of keys whose checksums differ are then shuffled and compared.
     """
     old, new = table.version(before), table.version(after)
     if old.schema != new.schema:
         raise ValueError(f"versions {before} and {after} of {table.path} have different columns")
-    old_files, new_files = ({file for (file,) in table.file_sizes(v).select("file").collect()} for v in (old, new))
+    old_files, new_files = ({file for file, _ in table.file_sizes(version).collect()} for version in (old, new))
     columns = new.schema.names
 
     def tally(files: set[str], in_before: int, in_after: int) -> DataFrame:
-        rows = table.read(new, sorted(files))
-        return rows.selectExpr("*", f"{in_before}L AS rows_before", f"{in_after}L AS rows_after")
-
-    def differing(tallies: DataFrame) -> DataFrame:
-        totals = tallies.groupBy(*columns).agg(*(F.sum(side).alias(side) for side in ("rows_before", "rows_after")))
-        return totals.where("rows_before != rows_after")
+        marks = {"_key": F.struct(*keys), "rows_before": F.lit(in_before), "rows_after": F.lit(in_after)}
+        return table.read(new, sorted(files)).withColumns(marks)
 
-    changed = differing(tally(old_files - new_files, 1, 0).union(tally(new_files - old_files, 0, 1)))
-    if not old_files & new_files:
-        return changed
-    whole_row = F.struct(*columns)
-    found = stage(changed)
-    shared = tally(old_files & new_files, 1, 1).withColumn("_row", whole_row)
-    copies = join(shared, found.rows.select(whole_row.alias("_row")), ["_row"], "left_semi", right_size=found.size)
-    return differing(found.rows.unionByName(copies.drop("_row")))
+    unshared = tally(old_files - new_files, 1, 0).union(tally(new_files - old_files, 0, 1))
+    # The hash is added up in three parts, so that trillions of rows cannot make a sum overflow.
+    parts = (f"sum((rows_after - rows_before) * (shiftright(_hash, {at}) & {2**21 - 1})) != 0" for at in (0, 21, 42))
+    checked = unshared.withColumn("_hash", row_hash(columns)).groupBy("_key")
+    changed = stage(checked.agg(F.expr(" OR ".join(parts)).alias("differs")).where("differs"))
+    everything = unshared.union(tally(old_files & new_files, 1, 1))
+    return (
+        join(everything, changed.rows, ["_key"], "left_semi", right_size=changed.size)
+        .groupBy(*columns)
+        .agg(F.expr("sum(rows_before) AS rows_before"), F.expr("sum(rows_after) AS rows_after"))
+        .where("rows_before != rows_after")
+    )

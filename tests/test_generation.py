@@ -9,7 +9,7 @@ import pytest
 from evenkeel.jobs.enrichment_sql import BOTH_FEEDS
 from evenkeel.jobs.generation import generate_customer_profiles, lookalike_sales_generation, skew_preserving_sample
 from evenkeel.models.lookalike import describe_sales, generate_lookalike
-from evenkeel.operators.sampling import repeat_rows, sample_per_key
+from evenkeel.operators.sampling import sample_per_key
 from evenkeel.sources import synthetic
 from evenkeel.sources.generator import constant, cycle, expression, generate, levels, repeated
 from evenkeel.sources.inputs import read_input
@@ -90,20 +90,27 @@ def test_a_sample_keeps_every_customers_share(spark, any_dir):
 
 
 def test_a_sample_ignores_partitioning_and_follows_the_seed(spark):
-    rows = spark.range(30_000).selectExpr("if(id % 2 = 0, NULL, id % 701) AS key", "if(id % 3 = 0, 0, id) AS value")
-    sample = bag(sample_per_key(rows, "key", 10, seed=1))
+    rows = spark.range(30_000).selectExpr("if(id % 2 = 0, NULL, id % 701) AS key", "id")
+    sample = bag(sample_per_key(rows, "key", 10, seed=1, identity=["id"]))
     assert_proportional(sample, bag(rows), 0, 10)
-    assert sample[(None, 0)] == 500
-    assert sample == bag(sample_per_key(rows.repartition(3), "key", 10, seed=1))
-    assert (sample & bag(sample_per_key(rows, "key", 10, seed=2))).total() < 0.5 * sample.total()
+    assert sample == bag(sample_per_key(rows.repartition(3), "key", 10, seed=1, identity=["id"]))
+    assert (sample & bag(sample_per_key(rows, "key", 10, seed=2, identity=["id"]))).total() < 0.2 * sample.total()
+
+
+def test_identical_rows_in_files_are_drawn_one_by_one(spark, tmp_path):
+    spark.range(60_000).selectExpr("1 AS key", "if(id % 3 = 0, 0, id) AS value").write.parquet(str(tmp_path / "rows"))
+    sample = bag(sample_per_key(spark.read.parquet(str(tmp_path / "rows")), "key", 10))
+    assert sample.total() == 6000
+    assert sample[(1, 0)] == pytest.approx(2000, abs=200)
+
+
+def test_rows_that_cannot_be_told_apart_are_refused(spark):
+    with pytest.raises(Exception, match="must tell all rows apart"):
+        sample_per_key(spark.range(60_000).selectExpr("1 AS key"), "key", 10, identity=[]).collect()
 
 
 def test_lone_rows_have_the_same_chance_as_any_other(spark):
-    sample = sample_per_key(spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id"), "key", 10)
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    sample = sample_per_key(rows, "key", 10, identity=["id"])
     quarters = sample.selectExpr("key = 0 AS hot", "id < 20000 AS early").groupBy("hot", "early").count()
     assert [count for *_, count in quarters.collect()] == pytest.approx([1000] * 4, abs=120)
-
-
-def test_rows_are_repeated_across_chunks(frame):
-    repeats = repeat_rows(frame([("a", 1), ("b", 3), ("c", 7)], "name string, times bigint"), "times", chunk=3)
-    assert bag(repeats) == {("a", 1): 1, ("b", 3): 3, ("c", 7): 7}

@@ -122,5 +122,11 @@ def test_a_diff_counts_copies_in_files_that_both_versions_share(table, frame):
     table.create(frame([(None, None), (2, "b")], SCHEMA))
     table.append(frame([(1, "a"), (1, "z"), (3, "c")], SCHEMA).coalesce(1))
     merge_into(table, frame([(1, "z"), (None, None)], SCHEMA), MergeRule(["k"]))
-    assert bag(version_diff(table, 1, 2)) == bag([(1, "a", 1, 0), (1, "z", 1, 2), (None, None, 1, 2)])
-    assert version_diff(table, 2, 2).isEmpty()
+    assert bag(version_diff(table, 1, 2, ["k"])) == bag([(1, "a", 1, 0), (1, "z", 1, 2), (None, None, 1, 2)])
+    assert version_diff(table, 2, 2, ["k"]).isEmpty()
+
+
+def test_a_diff_sees_a_value_change_places_with_a_null(table, frame):
+    table.create(frame([(1, 5, None), (2, 0, 0)], "k int, a int, b int"))
+    table.overwrite(frame([(2, 0, 0), (1, None, 5)], "k int, a int, b int"))
+    assert bag(version_diff(table, 0, 1, ["k"])) == bag([(1, 5, None, 1, 0), (1, None, 5, 0, 1)])
