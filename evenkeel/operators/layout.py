@@ -23,6 +23,8 @@ TARGET_FILE_SIZE = 64 * MB
 SMALL = 0.5
 OVERSIZED = 2.0
 
+# A file is one task's work, so rows that compress to almost nothing must not all end up in the same one.
+MOST_ROWS_PER_FILE = 12_000_000
 # A shuffle into more partitions than this is unwieldy, so for still more files each task writes several.
 MOST_WRITING_TASKS = 32_768
 

@@ -7,8 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from evenkeel.operators.layout import OVERSIZED, SMALL, FilePlan, Layout, files_needed
-from evenkeel.plans.sizes import Size
+from evenkeel.operators.layout import MOST_ROWS_PER_FILE, OVERSIZED, SMALL, FilePlan, Layout, files_needed
 from evenkeel.plans.tuning import file_tasks, tuned
 from evenkeel.tables.recluster import recluster
 from evenkeel.tables.table import Table
@@ -23,8 +22,7 @@ def cluster(table: Table, *columns: str) -> Version:
     base = table.version()
     layout = Layout(cluster_by=columns, z_order=len(columns) > 1, target_file_size=base.layout.target_file_size)
     laid_out = replace(base, layout=layout)
-    plan = laid_out.file_plan(Size(base.total_rows, base.stored_bytes))
-    written = table.write_arranged(table.read(base), laid_out, plan)
+    written = table.write_arranged(table.read(base), laid_out, laid_out.full_rewrite)
     table.publish(laid_out.successor(Change("CLUSTER"), written, replaced=None))
     return tidy(table)
 
@@ -71,15 +69,14 @@ def _pack_misfits(table: Table, base: Version) -> Version:
 
 def _rearrange_misfits(table: Table, base: Version) -> Version:
     """Lay out again the oversized files, and the small ones that have another to be combined with."""
-    target = base.file_size
-    small = f"file_bytes < {SMALL * target}"
     peers = f"PARTITION BY `min_{base.layout.split_by}`" if base.layout.split_by else ""
-    wrong_size = f"({small} AND count_if({small}) OVER ({peers}) > 1) OR file_bytes > {OVERSIZED * target}"
-    flagged = table.files(base).withColumn("wrong_size", F.expr(wrong_size)).where("wrong_size")
+    wrong_size = F.expr(f"oversized OR (small AND count_if(small) OVER ({peers}) > 1)")
+    flagged = table.files(base).selectExpr("*", *base.size_flags).withColumn("wrong", wrong_size).where("wrong")
     misfits = flagged.select("file", "row_count", "file_bytes").collect()
     if not misfits:
         return base
     files, row_counts, sizes = zip(*misfits, strict=True)
-    plan = FilePlan(sum(row_counts), math.ceil(sum(row_counts) * target / sum(sizes)))
+    rows_per_file = math.ceil(sum(row_counts) * base.file_size / sum(sizes))
+    plan = FilePlan(sum(row_counts), min(MOST_ROWS_PER_FILE, rows_per_file))
     written = table.write_arranged(table.read(base, files), base, plan)
     return table.publish(base.successor(Change("COMPACT"), written, files))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.dedup import keep_greatest
 from evenkeel.operators.layout import OVERSIZED, TARGET_FILE_SIZE, arrange
 from evenkeel.operators.upsert import INSERTED, UPDATED, conflicts, matching_rows, new_rows, overlay
-from evenkeel.plans.sizes import MB, UPSERT_BROADCAST_LIMIT, Size, Sized, can_broadcast, stage
+from evenkeel.plans.sizes import UPSERT_BROADCAST_LIMIT, Size, Sized, can_broadcast, stage
 from evenkeel.plans.tuning import file_tasks, tuned
 from evenkeel.tables.lookup import candidate_files
 from evenkeel.tables.table import FILE_ID, Table, conform
@@ -28,7 +28,7 @@ from evenkeel.tables.versions import Change, Delivery, Version
 _FEW_ROWS = 100_000
 _SMALL_FRACTION = 0.25
 # Consulting the file bounds takes a few jobs, which is more than searching all of a table this small does.
-SEARCHED_WHOLE_BYTES = 64 * MB
+SEARCHED_WHOLE_ROWS = 5_000_000
 
 
 class MergeConflictError(ValueError):
@@ -100,7 +100,7 @@ class _Merge:
         self.broadcast = can_broadcast(table.spark, self.batch.size, UPSERT_BROADCAST_LIMIT)
 
         self.files = None if base.total_rows else []
-        if base.total_rows and (base.stored_bytes > SEARCHED_WHOLE_BYTES or not self.broadcast):
+        if base.total_rows and (base.total_rows > SEARCHED_WHOLE_ROWS or not self.broadcast):
             self.files = candidate_files(table, base, batch.rows, rule.keys, nulls_match=rule.nulls_match)
 
     def refuse_conflicts(self) -> None:

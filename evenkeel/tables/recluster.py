@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import join_records
-from evenkeel.operators.layout import OVERSIZED, SMALL, files_needed
+from evenkeel.operators.layout import MOST_ROWS_PER_FILE, files_needed
 from evenkeel.operators.ordering import with_positions
 from evenkeel.operators.ranges import range_join
 from evenkeel.sources.workspace import materialize
@@ -24,8 +24,8 @@ from evenkeel.tables.versions import Change, Version
 def file_health(table: Table, version: Version | int | None = None) -> DataFrame:
     """The files of a sorted table with the flags ``small``, ``oversized`` and ``overlapping``.
 
-    Sharing a boundary key is no overlap, since a hot key has to fill several files. Nor is a file small if it has
-    the usual number of rows and they merely compress well. Files that are neither get a ``stretch`` number from 1.
+    Sharing a boundary key is no overlap, since a hot key has to fill several files. The files that are neither small
+    nor overlapping get a ``stretch`` number from 1.
     """
     version = table.version(version)
     if not version.layout.is_sorted:
@@ -36,8 +36,7 @@ def file_health(table: Table, version: Version | int | None = None) -> DataFrame
         "*",
         f"named_struct('key', if(`null_{key}` > 0, NULL, `min_{key}`)) AS low",
         f"named_struct('key', `max_{key}`) AS high",
-        f"greatest(file_bytes, row_count * {version.bytes_per_row or 0}D) < {SMALL * version.file_size} AS small",
-        f"file_bytes > {OVERSIZED * version.file_size} AND row_count > 1 AS oversized",
+        *version.size_flags,
     )
     # This window has one row per file, not per row of data.
     in_order = Window.partitionBy("small").orderBy("low", "high", "file")
@@ -124,10 +123,14 @@ def _sorted_by_stretch(rows: DataFrame, repairs: list[Row], base: Version) -> Da
     """All repairs as one job. No new file takes rows from two stretches, or it would span the files between them."""
     order = base.layout.cluster_by
     stretches, sizes = ([repair[name] for repair in repairs] for name in ("stretch", "rows"))
-    files = [min(repair["rows"], files_needed(repair["bytes"], base.file_size)) for repair in repairs]
+    files = [_files_for(repair["rows"], repair["bytes"], base) for repair in repairs]
     plan = zip(stretches, accumulate(files, initial=0), files, accumulate(sizes, initial=1), sizes)
     rows = join_records(rows, plan, "_stretch bigint, _file_no int, _files int, _first_row bigint, _rows bigint")
     if max(files) > 1:
         numbered = with_positions(rows, ["_stretch", *order], "_position")
         rows = numbered.withColumn("_file_no", F.expr("_file_no + int((_position - _first_row) * _files div _rows)"))
     return rows.repartitionById(sum(files), "_file_no").select(*base.schema.names).sortWithinPartitions(*order)
+
+
+def _files_for(rows: int, stored_bytes: float, base: Version) -> int:
+    return min(rows, max(files_needed(stored_bytes, base.file_size), files_needed(rows, MOST_ROWS_PER_FILE)))

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
-from evenkeel.operators.layout import FilePlan, Layout
+from evenkeel.operators.layout import MOST_ROWS_PER_FILE, OVERSIZED, SMALL, FilePlan, Layout
 from evenkeel.plans.sizes import Size
 
 # Stored size of rows relative to their values, assumed until the table has files to go by.
@@ -88,7 +88,20 @@ class Version:
         """How to write rows of this size to the table."""
         bytes_per_row = self.bytes_per_row or max(1.0, _ASSUMED_COMPRESSION * size.bytes / max(size.rows, 1))
         file_size = self.layout.file_size(bytes_per_row * max(size.rows, self.total_rows))
-        return FilePlan(size.rows, math.ceil(file_size / bytes_per_row))
+        return FilePlan(size.rows, min(MOST_ROWS_PER_FILE, math.ceil(file_size / bytes_per_row)))
+
+    @property
+    def full_rewrite(self) -> FilePlan:
+        return self.file_plan(Size(self.total_rows, self.stored_bytes))
+
+    @property
+    def size_flags(self) -> tuple[str, str]:
+        """SQL for ``small`` and ``oversized`` on a list of files. Many rows that compress well are not small."""
+        usual_rows = self.full_rewrite.rows_per_file
+        return (
+            f"file_bytes < {SMALL * self.file_size} AND row_count < {SMALL * usual_rows} AS small",
+            f"file_bytes > {OVERSIZED * self.file_size} AND row_count > 1 AS oversized",
+        )
 
     def has_applied(self, delivery: Delivery | None) -> bool:
         return delivery is not None and delivery.batch_no <= self.applied.get(delivery.sender, -math.inf)

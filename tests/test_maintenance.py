@@ -88,6 +88,12 @@ def test_with_too_many_files_for_one_task_each_tasks_write_several(spark, table,
     assert bag(table.read()) == bag(rows)
 
 
+def test_rows_that_compress_to_nothing_still_fill_several_files(spark, table, monkeypatch):
+    monkeypatch.setattr("evenkeel.tables.versions.MOST_ROWS_PER_FILE", 10_000)
+    table.create(spark.range(0, 60_000, 1, 24).selectExpr("1 AS k"), Layout(target_file_size=TARGET))
+    assert cluster(table, "k").file_count == 6
+
+
 def test_stray_rows_go_home_and_the_files_between_stay(spark, table, frame):
     table.create(noisy(spark, 0, 120_000, step=2), BY_KEY)
     sound = file_names(table, tidy(table))

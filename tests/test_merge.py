@@ -37,7 +37,7 @@ def either_path(request, spark):
 @pytest.fixture
 def bounds_consulted(monkeypatch):
     """Treat every table as large enough for its file bounds to be worth a look."""
-    monkeypatch.setattr(merge, "SEARCHED_WHOLE_BYTES", 0)
+    monkeypatch.setattr(merge, "SEARCHED_WHOLE_ROWS", 0)
 
 
 def sql_merge(target, batch):

@@ -22,7 +22,7 @@ STREAMED = {
 def test_stops_before_and_after_publishing_lose_and_double_nothing(spark, tmp_path, monkeypatch, name):
     job, sql = getattr(streams, name), getattr(streams_sql, name.upper())
     inputs, outputs, tables = tmp_path / "in", tmp_path / "out", odd_tables()
-    monkeypatch.setattr(merge, "SEARCHED_WHOLE_BYTES", 0)
+    monkeypatch.setattr(merge, "SEARCHED_WHOLE_ROWS", 0)
     for fixed in tables.keys() - STREAMED[name]:
         write_input(inputs, fixed, tables[fixed])
 
