@@ -29,8 +29,6 @@ def with_file_positions(scan: DataFrame, name: str = "position") -> DataFrame:
 
     Only the row count of each file is fetched; a row's place within its file comes from Parquet.
     """
-    if scan.isEmpty():
-        return scan.withColumn(name, F.lit(None).cast("bigint"))
     placed = scan.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
     row_counts = dict(placed.groupBy("_file").count().collect())
     files = sorted(row_counts, key=_write_order)

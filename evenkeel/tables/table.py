@@ -17,11 +17,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from evenkeel.operators.layout import FilePlan, Layout, arrange, key_bounds
 from evenkeel.plans.sizes import measure
-from evenkeel.sources.literals import literal_frame
 from evenkeel.sources.storage import Storage, child, unique_name
 from evenkeel.tables.versions import Change, Delivery, Folder, Version
 
@@ -69,15 +68,6 @@ class Table:
 
     def read(self, version: Version | int | None = None, files: Sequence[str] | None = None) -> DataFrame:
         """The rows of a version, or of some of its ``files``. Later writes do not change what it returns."""
-        return self.scan(version, files).drop("_path")
-
-    def read_written(self, version: Version | int | None = None) -> DataFrame:
-        """The rows that one version's operation wrote. After an append or an insert-only merge, the new rows."""
-        version = self.version(version)
-        return self.read(version, [version.folders[-1].name] if version.change.rows_written else [])
-
-    def scan(self, version: Version | int | None = None, files: Sequence[str] | None = None) -> DataFrame:
-        """As ``read``, with the column ``_path`` from which ``FILE_ID`` tells each row's file."""
         version = self.version(version)
         if files is None:
             names = [folder.name for folder in version.folders]
@@ -88,19 +78,22 @@ class Table:
             selection = f"IN ({_quoted(map(posixpath.basename, files))})"
         else:
             names, selection = files, None
-        if not names:
-            return literal_frame(self.spark, [], StructType([*version.schema, StructField("_path", StringType())]))
         rows = self._parquet("data", names, version.schema)
-        if selection:
-            # Spark applies a filter on the file name to its listing of the folders, and opens no other file.
-            rows = rows.where(f"_metadata.file_name {selection}")
-        return rows.selectExpr("*", "_metadata.file_path AS _path")
+        # Spark applies a filter on the file name to its listing of the folders, and opens no other file.
+        return rows.where(f"_metadata.file_name {selection}") if selection else rows
+
+    def read_written(self, version: Version | int | None = None) -> DataFrame:
+        """The rows that one version's operation wrote. After an append or an insert-only merge, the new rows."""
+        version = self.version(version)
+        return self.read(version, [version.folders[-1].name] if version.change.rows_written else [])
+
+    def scan(self, version: Version | int | None = None, files: Sequence[str] | None = None) -> DataFrame:
+        """As ``read``, with the column ``_path`` from which ``FILE_ID`` tells each row's file."""
+        return self.read(version, files).selectExpr("*", "_metadata.file_path AS _path")
 
     def files(self, version: Version | int | None = None) -> DataFrame:
         """``file``, ``row_count`` and ``file_bytes`` of each file with rows, and the bounds of the layout's columns."""
         version = self.version(version)
-        if not version.folders:
-            return literal_frame(self.spark, [], _bounds_schema(version))
         if not version.layout.columns:
             return _describe_files(self.scan(version), ())
         described = self._parquet("bounds", [folder.name for folder in version.folders], _bounds_schema(version))
@@ -109,15 +102,14 @@ class Table:
     def file_sizes(self, version: Version | int | None = None) -> DataFrame:
         """``file`` and ``file_bytes`` of each file, from a listing that opens none of them."""
         version = self.version(version)
-        if not version.folders:
-            return self.files(version).select("file", "file_bytes")
         folders = [child(self.path, "data", folder.name) for folder in version.folders]
         listing = self.spark.read.format("binaryFile").load(folders).withColumnRenamed("path", "_path")
         return _live(listing.selectExpr(f"{FILE_ID} AS file", "length AS file_bytes"), version)
 
     def history(self) -> DataFrame:
         """One row per version: its time, its operation and what that did to rows and files."""
-        self.version(0)
+        if not self.exists():
+            raise UnknownVersionError(f"{self.path} holds no table")
         records = self.spark.read.schema(_HISTORY_SCHEMA).json(child(self.path, "versions"))
         return records.selectExpr("number AS version", "published_at", "change.*", "total_rows")
 

@@ -10,7 +10,7 @@ from evenkeel.tables.inspection import describe, version_diff
 from evenkeel.tables.merge import MergeRule, merge_into
 from evenkeel.tables.table import Table, UnknownVersionError, VersionTakenError
 from evenkeel.tables.versions import Delivery
-from tests.support import bag, rows_of
+from tests.support import bag, executed_plan, rows_of
 
 SCHEMA = "k bigint, v string"
 ROWS = [(1, "a"), (1, "a"), (2, ""), (None, None)]
@@ -102,6 +102,21 @@ def test_a_table_still_works_at_another_path(spark, table, frame, tmp_path):
     assert bag(moved.read()) == bag(table.read())
 
 
+def test_files_that_are_not_asked_for_are_not_opened(spark, table, frame):
+    table.create(spark.range(0, 40, 1, 40).selectExpr("id AS k", "'a' AS v"))
+    merged = merge_into(table, frame([(7, "b")], SCHEMA), MergeRule(["k"]))
+    first = merged.folders[0]
+    # The replaced file is corrupted on purpose, so that opening it would fail.
+    Path(table.path, "data", first.name, *first.retired).write_bytes(b"made up for the test")
+    assert table.read().where("v = 'a'").count() == 39
+    assert table.read(files=[file for file, _ in table.file_sizes().collect()]).count() == 40
+
+
+def test_a_plain_read_is_a_plain_scan(table, frame):
+    table.create(frame(ROWS, SCHEMA))
+    assert "ReadSchema: struct<k:bigint>" in executed_plan(table.read().select("k"))
+
+
 def test_properties_outlive_rewrites(spark, table, frame):
     table.create(frame(ROWS, SCHEMA), Layout(cluster_by=["k"]))
     table.set_target_file_size(4096)
