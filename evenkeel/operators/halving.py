@@ -42,8 +42,8 @@ def plan_cells(rows: DataFrame, keys: Sequence[str], parts: int) -> list[Cell]:
     """
     total = rows.count()
     cells = [Cell("r", total)]
-    buckets = {key: f"_bucket_{axis}" for axis, key in enumerate(keys)}
-    cached = with_buckets(rows.select(*keys), buckets, total).withColumn("_cell", F.lit(0)).persist()
+    whole_numbers = rows.select(*(F.col(key).cast("bigint") for key in keys))
+    cached = with_buckets(whole_numbers, keys, total).withColumn("_cell", F.lit(0)).persist()
     try:
         points, newest = cached, range(1)
         while large := {number for number in newest if cells[number].rows * parts > total}:
@@ -51,7 +51,7 @@ def plan_cells(rows: DataFrame, keys: Sequence[str], parts: int) -> list[Cell]:
             in_play = _descend(points, keys, cells, _LEVELS_PER_CHECKPOINT).where(F.get(is_large, "_cell"))
             if cells[-1].depth and cells[-1].depth % _LEVELS_PER_CHECKPOINT == 0:
                 points = in_play = materialize(in_play)
-            medians, first_child = _medians(in_play, keys, total), len(cells)
+            medians, first_child = _medians(in_play, keys), len(cells)
             for number in sorted(large):
                 _split(cells, number, [medians.get((number, axis)) for axis in range(len(keys))])
             newest = range(first_child, len(cells))
@@ -67,11 +67,9 @@ def with_cell(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell], name:
     return placed.withColumn(name, F.get(paths, "_cell")).drop("_cell")
 
 
-def _medians(points: DataFrame, keys: Sequence[str], total: int) -> dict[tuple[int, int], tuple[int, int]]:
+def _medians(points: DataFrame, keys: Sequence[str]) -> dict[tuple[int, int], tuple[int, int]]:
     """For each cell and axis that has values: their lower median, and the number of rows above it."""
-    axes = ", ".join(f"{axis}, _bucket_{axis}, bigint(`{key}`)" for axis, key in enumerate(keys))
-    values = points.selectExpr("_cell", f"stack({len(keys)}, {axes}) AS (axis, bucket, value)")
-    found = exact_cuts(values, ["_cell", "axis"], 2, total).select("_cell", "axis", "value", "rows_above").collect()
+    found = exact_cuts(points, keys, 2, ["_cell"]).select("_cell", "axis", "value", "rows_above").collect()
     return {(cell, axis): (median, above) for cell, axis, median, above in found}
 
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -15,8 +14,6 @@ from evenkeel.operators.joins import join
 
 # Bounds travel inside the query plan, so their number stays modest however large the table is.
 MOST_BOUNDS = 8191
-# So few rows are sorted sooner than they are bucketed.
-_SORTED_DIRECTLY = 250_000
 
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -36,16 +33,11 @@ class Bounds:
         return F.from_json(F.lit(self.json), ArrayType(self.data_type), _MICROSECONDS)
 
 
-def collect_bounds(*columns: DataFrame) -> list[Bounds]:
-    """Fetch several one-column DataFrames, each known to be short, as ``Bounds`` in a single action."""
-    lists = [
-        column.toDF("value")
-        .agg(F.expr("sort_array(collect_list(value)) AS bounds"))
-        .select(F.lit(place).alias("place"), F.to_json("bounds", _MICROSECONDS), F.size("bounds"))
-        for place, column in enumerate(columns)
-    ]
-    fetched = sorted(reduce(DataFrame.union, lists).collect())
-    return [Bounds(text, columns[place].schema[0].dataType, count) for place, text, count in fetched]
+def collect_bounds(rows: DataFrame) -> list[Bounds]:
+    """Fetch each column of a DataFrame that is known to be short as ``Bounds``, without its nulls."""
+    lists = [F.sort_array(F.collect_list(column)) for column in rows.columns]
+    fetched = rows.agg(*(F.struct(F.to_json(values, _MICROSECONDS), F.size(values)) for values in lists)).first()
+    return [Bounds(text, field.dataType, count) for (text, count), field in zip(fetched, rows.schema, strict=True)]
 
 
 def with_range(rows: DataFrame, column: str, bounds: Bounds, name: str, *, inclusive: bool = False) -> DataFrame:
@@ -63,52 +55,50 @@ def with_range(rows: DataFrame, column: str, bounds: Bounds, name: str, *, inclu
     return search.withColumn(name, F.expr("explode(array(_passed))")).drop("_bounds", "_passed")
 
 
-def with_buckets(rows: DataFrame, names: Mapping[str, str], row_count: int) -> DataFrame:
-    """For each column in ``names``, add a bucket number that never falls as the value rises.
+def with_buckets(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
+    """For each column, add a bucket number that never falls as the value rises, as ``exact_cuts`` needs it.
 
     The bounds are about ``sqrt(row_count)`` values drawn at random, which gives buckets of similar size.
     """
-    if row_count <= _SORTED_DIRECTLY:
-        return rows.withColumns({name: F.lit(0) for name in names.values()})
-    drawn = rows.select(*names).sample(min(MOST_BOUNDS, math.isqrt(row_count)) / row_count, seed=0)
-    for (column, name), bounds in zip(names.items(), collect_bounds(*map(drawn.select, names)), strict=True):
-        rows = with_range(rows, column, bounds, name)
+    share = min(MOST_BOUNDS, math.isqrt(row_count)) / max(row_count, 1)
+    for axis, bounds in enumerate(collect_bounds(rows.select(*columns).sample(share, seed=0))):
+        rows = with_range(rows, columns[axis], bounds, f"_bucket_{axis}")
     return rows
 
 
-def exact_cuts(values: DataFrame, groups: Sequence[str], parts: int, row_count: int) -> DataFrame:
-    """Exact quantiles per group: cut ``c`` of ``n`` values is the ``ceil(c * n / parts)``-th smallest.
+def exact_cuts(bucketed: DataFrame, columns: Sequence[str], parts: int, groups: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles of columns of one type: cut ``c`` of ``n`` values is the ``ceil(c * n / parts)``-th smallest.
 
-    ``values`` has the group columns, ``value``, and ``bucket`` as made by ``with_buckets`` for ``row_count`` rows.
     A first pass counts the buckets; the second sorts only those that hold a cut, each in its own task. They are
     broadcast, one row per cut, so the groups must be few. Nulls are ignored.
 
-    Returns the group columns, ``cut_no`` from 1 to ``parts - 1``, ``value``, and the ``rows_above`` it.
+    Returns the group columns, the column's place as ``axis``, ``cut_no``, ``value``, and the ``rows_above`` it.
     """
+    axes = ", ".join(f"{axis}, _bucket_{axis}, `{column}`" for axis, column in enumerate(columns))
+    stacked = bucketed.select(*groups, F.expr(f"stack({len(columns)}, {axes}) AS (axis, bucket, value)"))
+    values = stacked.where("value IS NOT NULL")
+    series = [*groups, "axis"]
+    whole, in_bucket = Window.partitionBy(*series), Window.partitionBy(*series, "bucket")
     first_cut = f"before * {parts} div total + 1"
     last_cut = f"least((before + count) * {parts} div total, {parts - 1})"
-    per_group = ", ".join(f"`{group}`" for group in groups)
-
-    def holding_cuts(counts: DataFrame, through: str, total: str) -> DataFrame:
-        ranked = counts.selectExpr("*", f"{through} - count AS before", f"{total} AS total")
-        return ranked.where(f"{first_cut} <= {last_cut}")
-
-    values = values.where("value IS NOT NULL")
-    unit = "value" if row_count <= _SORTED_DIRECTLY else "bucket"
-    found = holding_cuts(
-        values.groupBy(*groups, unit).count(),
-        through=f"sum(count) OVER (PARTITION BY {per_group} ORDER BY {unit})",
-        total=f"sum(count) OVER (PARTITION BY {per_group})",
+
+    buckets_with_cuts = (
+        values.groupBy(*series, "bucket")
+        .count()
+        .withColumn("before", F.sum("count").over(whole.orderBy("bucket")) - F.col("count"))
+        .withColumn("total", F.sum("count").over(whole))
+        .where(f"{first_cut} <= {last_cut}")
+        .drop("count")
+    )
+    return (
+        values.join(F.broadcast(buckets_with_cuts), [*series, "bucket"])
+        .groupBy(*buckets_with_cuts.columns, "value")
+        .count()
+        .withColumn("before", F.expr("before - count") + F.sum("count").over(in_bucket.orderBy("value")))
+        .where(f"{first_cut} <= {last_cut}")
+        .withColumn("cut_no", F.expr(f"explode(sequence({first_cut}, {last_cut}))"))
+        .select(*series, "cut_no", "value", F.expr("total - before - count AS rows_above"))
     )
-    if unit == "bucket":
-        buckets = found.select(*groups, "bucket", "before", "total").toDF(*groups, "bucket", "start", "size")
-        found = holding_cuts(
-            values.join(F.broadcast(buckets), [*groups, "bucket"]).groupBy(*buckets.columns, "value").count(),
-            through=f"start + sum(count) OVER (PARTITION BY {per_group}, bucket ORDER BY value)",
-            total="size",
-        )
-    cut_no = F.expr(f"explode(sequence({first_cut}, {last_cut})) AS cut_no")
-    return found.select(*groups, cut_no, "value", F.expr("total - before - count AS rows_above"))
 
 
 def quantile_bounds(rows: DataFrame, columns: Sequence[str], parts: int) -> list[Bounds]:
@@ -117,13 +107,11 @@ def quantile_bounds(rows: DataFrame, columns: Sequence[str], parts: int) -> list
     With them, ``with_range`` gives ``parts * (rows with a smaller value) div (rows with a value)``. Equal values
     share a range, so the ranges after a hot value stay empty.
     """
-    row_count = rows.count()
-    cuts = []
-    for column in columns:
-        values = rows.select(F.lit(column).alias("column"), F.col(column).alias("value"))
-        bucketed = with_buckets(values, {"value": "bucket"}, row_count)
-        cuts.append(exact_cuts(bucketed, ["column"], parts, row_count).select("value"))
-    return collect_bounds(*cuts)
+    if len({rows.schema[column].dataType for column in columns}) > 1:
+        return [quantile_bounds(rows, [column], parts)[0] for column in columns]
+    cuts = exact_cuts(with_buckets(rows, columns, rows.count()), columns, parts)
+    by_column = (f"if(axis = {axis}, value, NULL) AS `{column}`" for axis, column in enumerate(columns))
+    return collect_bounds(cuts.selectExpr(*by_column))
 
 
 def range_join(rows: DataFrame, column: str, spans: DataFrame, low: str, high: str, span_count: int) -> DataFrame:

@@ -36,7 +36,7 @@ def test_a_range_is_the_number_of_bounds_passed(frame, bounds):
     assert bag(both) == bag([(None, 0, 0), *expected])
 
 
-@pytest.mark.parametrize("size", [7, 300_000], ids=["fewer rows than parts", "bucketed"])
+@pytest.mark.parametrize("size", [7, 300_000], ids=["fewer rows than parts", "more buckets than parts"])
 def test_quantile_ranges_are_exact(spark, size):
     value = f"CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN {2**60} WHEN 2 THEN {2**60} ELSE {2**60} + hash(id) % 90000 END"
     rows = spark.range(size).selectExpr(f"{value} AS value")
@@ -46,6 +46,12 @@ def test_quantile_ranges_are_exact(spark, size):
     assert found == {None: 0} | {value: 100 * bisect_left(ordered, value) // len(ordered) for value in ordered}
 
 
+def test_columns_of_different_types_are_cut_alike(spark):
+    rows = spark.range(1000).selectExpr("id", "format_string('%04d', id) AS label")
+    for column, cuts in zip(rows.columns, quantile_bounds(rows, rows.columns, 10)):
+        assert with_range(rows, column, cuts, "part").where("part != id div 100").isEmpty()
+
+
 def test_a_range_join_finds_all_pairs_with_an_equi_join(frame):
     chance = random.Random(3)
     spans = [(low, low + chance.choice([0, 3, 80])) for low in (chance.randrange(100) for _ in range(30))]
@@ -94,7 +100,7 @@ def test_the_ledger_is_halved_as_brute_force_halves_it(spark, any_dir):
     assert bag(recursive_layout_split(spark, any_dir)) == bag(expected)
 
 
-def test_halving_through_buckets_is_exact_too(spark):
+def test_halving_is_exact_with_many_values_in_each_bucket(spark):
     rows = spark.range(260_000).selectExpr(
         "if(id % 3 = 0, 500, nullif(id % 997, 3)) AS a", "if(id % 50 = 0, NULL, hash(id)) AS b"
     )
