@@ -41,7 +41,7 @@ def clustered_file_report(
     """Store the ledger clustered by customer, and list each file's rows, customer bounds and size."""
     ledger = land_ledger(Outputs(spark, output_dir), input_dir, replace(BY_CUSTOMER, target_file_size=target_file_size))
     tidy(ledger)
-    return file_report(ledger)
+    return file_report(ledger, "customer_id")
 
 
 def two_key_zorder(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,13 +79,15 @@ def shuffle_partition_plan(spark: SparkSession, input_dir: str, *, cores: int =
 
 def customer_load_forecast(spark: SparkSession, input_dir: str, *, period_days: int = 14) -> DataFrame:
     """Forecast each customer's retail rows for the last period from the rows before it, next to the actual count."""
-    loads = read_input(spark, input_dir, "retail_sales").select("customer_id", "load_date")
-    first_day, last_day = (day or date.today() for day in loads.agg(F.min("load_date"), F.max("load_date")).first())
-    cutoff = last_day - timedelta(days=period_days)
-    known = F.col("load_date") <= cutoff
+    sales = read_input(spark, input_dir, "retail_sales")
+    day = "bigint(unix_date(load_date))"
+    first_day, last_day = sales.selectExpr(f"coalesce(min({day}), 0)", f"coalesce(max({day}), 0)").first()
+    cutoff = last_day - period_days
+    known = F.expr(f"load_date <= date_from_unix_date({cutoff})")
     segments = read_input(spark, input_dir, "customer_profiles").selectExpr("customer_id", "lower(trim(segment))")
-    forecast = forecast_load(loads.where(known), segments, first_day, cutoff, period_days)
-    compared = forecast.join(loads.where(~known).groupBy("customer_id").count(), "customer_id", "left")
+    history = sales.where(known).selectExpr("customer_id", day)
+    forecast = forecast_load(history, segments, first_day, cutoff, period_days)
+    compared = forecast.join(sales.where(~known).groupBy("customer_id").count(), "customer_id", "left")
     return compared.selectExpr("customer_id", "history_rows", "coalesce(count, 0) AS actual_rows", "predicted_rows")
 
 

@@ -83,7 +83,7 @@ def clustered_ledger_upsert(spark: SparkSession, input_dir: str, output_dir: str
     copy.set_target_file_size(TARGET_FILE_SIZE)
     outputs.report("description", describe(copy))
     cluster(copy, "customer_id")
-    outputs.report("files", file_report(copy))
+    outputs.report("files", file_report(copy, "customer_id"))
     return copy.read(merge_into(copy, batch, BATCH_RULE))
 
 

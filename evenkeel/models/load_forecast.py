@@ -7,8 +7,6 @@ before it and keeping what had the least absolute error. Repeating the last peri
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +25,14 @@ _FEWEST_KEYS_FOR_OWN_GROWTH = 200
 
 
 def forecast_load(
-    history: DataFrame, segments: DataFrame, first_day: date, last_day: date, period_days: int
+    history: DataFrame, segments: DataFrame, first_day: int, last_day: int, period_days: int
 ) -> DataFrame:
     """``history_rows`` and ``predicted_rows`` for the period after ``last_day``, for each key seen up to that day.
 
-    ``history`` has two columns, a key and the day of each row, and was recorded from ``first_day`` on.
+    ``history`` has two columns, a key and the number of each row's day, and was recorded from ``first_day`` on.
     ``segments`` has two columns, a unique key and its segment.
     """
-    known_days = (last_day - first_day).days + 1
+    known_days = last_day - first_day + 1
     # The part of each past period that the history covers, the latest period first.
     coverage = [min(1.0, max(0.0, known_days / period_days - age)) for age in range(_MEMORY + 1)]
     counts = _period_counts(history, last_day, period_days).join(segments.toDF("key", "segment"), "key", "left")
@@ -55,12 +53,12 @@ def forecast_load(
     )
 
 
-def _period_counts(history: DataFrame, last_day: date, period_days: int) -> DataFrame:
+def _period_counts(history: DataFrame, last_day: int, period_days: int) -> DataFrame:
     """Each key's rows in all and in ``period_0``, which ends with ``last_day``, in ``period_1`` and so on."""
     periods = (F.expr(f"count_if(age div {period_days} = {age}) AS period_{age}") for age in range(_MEMORY + 1))
     return (
         history.toDF("key", "day")
-        .withColumn("age", F.datediff(F.lit(last_day), "day"))
+        .withColumn("age", last_day - F.col("day"))
         .where("key IS NOT NULL AND age >= 0")
         .groupBy("key")
         .agg(F.expr("count(*) AS history_rows"), *periods)

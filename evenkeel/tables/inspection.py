@@ -40,16 +40,12 @@ def describe(table: Table, statistics: dict[str, str] | None = None) -> DataFram
     return description.unionByName(listed, allowMissingColumns=True)
 
 
-def file_report(table: Table, version: int | None = None) -> DataFrame:
-    """The files of a laid-out table, numbered in the order of its first column, with rows, bounds and bytes."""
-    version = table.version(version)
-    if not version.layout.columns:
-        raise ValueError(f"{table.path} has no layout to report on")
-    key = version.layout.columns[0]
+def file_report(table: Table, key: str, version: int | None = None) -> DataFrame:
+    """The table's files in the order of their bounds on ``key``, which shows how well it is clustered by it."""
     low, high, nulls = f"min_{key}", f"max_{key}", f"null_{key}"
     # This window has one row per file, not per row of data.
     in_order = Window.orderBy(F.col(nulls) == 0, low, high, "file")
-    return table.files(version).select(
+    return table.files(version, key).select(
         (F.row_number().over(in_order) - 1).alias("file_no"),
         "row_count",
         F.col(nulls).alias("null_key_rows"),

@@ -91,11 +91,14 @@ class Table:
         """As ``read``, with the column ``_path`` from which ``FILE_ID`` tells each row's file."""
         return self.read(version, files).selectExpr("*", "_metadata.file_path AS _path")
 
-    def files(self, version: Version | int | None = None) -> DataFrame:
-        """``file``, ``row_count`` and ``file_bytes`` of each file with rows, and the bounds of the layout's columns."""
+    def files(self, version: Version | int | None = None, key: str | None = None) -> DataFrame:
+        """``file``, ``row_count`` and ``file_bytes`` of each file with rows, and the bounds of the layout's columns.
+
+        These are on record for a table with a layout. Otherwise, or for the bounds of another ``key``, it is scanned.
+        """
         version = self.version(version)
-        if not version.layout.columns:
-            return _describe_files(self.scan(version), ())
+        if not version.layout.columns or key not in (None, *version.layout.columns):
+            return _describe_files(self.scan(version), [key] if key else [])
         described = self._parquet("bounds", [folder.name for folder in version.folders], _bounds_schema(version))
         return _live(described, version)
 

@@ -73,7 +73,7 @@ def test_clustering_spreads_a_hot_key_over_files(spark, table, hot_value):
     )
     table.create(rows, Layout(target_file_size=TARGET))
     cluster(table, "k")
-    assert_well_clustered(file_report(table), "k", TARGET)
+    assert_well_clustered(file_report(table, "k"), "k", TARGET)
     assert table.files().where("min_k = 40000 AND max_k = 40000").count() >= 3
     assert bag(table.read()) == bag(rows)
 
@@ -102,7 +102,7 @@ def test_stray_rows_go_home_and_the_files_between_stay(spark, table, frame):
     repaired = recluster(table)
     assert len(sound - file_names(table)) == 3
     assert file_health(table).where("small OR oversized OR overlapping").isEmpty()
-    assert_well_clustered(file_report(table), "k", TARGET)
+    assert_well_clustered(file_report(table, "k"), "k", TARGET)
     assert bag(table.read()) == bag(table.read(before))
     assert recluster(table) == repaired
 
@@ -114,7 +114,7 @@ def test_a_full_file_with_keys_from_both_ends_costs_only_the_two_ends(spark, tab
     assert file_health(table).where("overlapping").count() == 1
     recluster(table)
     assert len(sound - file_names(table)) == 2
-    assert_well_clustered(file_report(table), "k", TARGET)
+    assert_well_clustered(file_report(table, "k"), "k", TARGET)
     assert bag(table.read()) == bag(table.read(before))
 
 
@@ -126,10 +126,15 @@ def test_overlapping_files_are_sorted_together(spark, table):
     assert file_health(table).where("overlapping").count() >= 4
     recluster(table)
     assert len(sound & file_names(table)) >= len(sound) - 6
-    assert_well_clustered(file_report(table), "k", TARGET)
+    assert_well_clustered(file_report(table, "k"), "k", TARGET)
     assert bag(table.read()) == bag(table.read(before))
 
 
+def test_a_file_report_shows_scattered_keys_before_clustering(spark, table):
+    table.create(noisy(spark, 0, 4000, key="nullif(id % 100, 0)"))
+    assert rows_of(file_report(table, "k").drop("file_bytes")) == [(number, 1000, 10, 1, 99) for number in range(4)]
+
+
 def test_a_heavy_value_is_split_over_files_of_its_own(spark):
     rows = spark.range(0, 10_000, 1, 4).selectExpr("CASE WHEN id < 8000 THEN 0 WHEN id < 9000 THEN 1 END AS day", "id")
     split = split_by_value(rows, "day", 1000)
@@ -152,7 +157,7 @@ def test_z_ordered_files_each_cover_one_stretch_of_the_curve(spark, medium_dir,
     two_key_zorder(spark, medium_dir, tmp_path, target_file_size=30_000)
     stored = Table(spark, tmp_path / "ledger")
     assert stored.version().file_count > 8
-    assert_well_clustered(file_report(stored), "z_value", 30_000)
+    assert_well_clustered(file_report(stored, "z_value"), "z_value", 30_000)
 
 
 def test_daily_loads_start_in_separate_files_and_end_in_one(spark, odd_dir, tmp_path):
@@ -180,7 +185,7 @@ def test_reclustering_after_upserts_repairs_only_what_suffered(spark, data_dir,
     assert rows["replaced"] == rows["written"] and rows["kept"] > 0
     assert report.where("(action = 'replaced') != (reason IS NOT NULL)").isEmpty()
     ledger = Table(spark, tmp_path / "ledger")
-    assert_well_clustered(file_report(ledger), "customer_id", ledger.version().file_size)
+    assert_well_clustered(file_report(ledger, "customer_id"), "customer_id", ledger.version().file_size)
     assert_matches_sql(ledger.read(), CHANGE_BATCH_REPLAY, data_dir / "sf0.1")
 
 

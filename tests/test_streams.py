@@ -2,8 +2,11 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from evenkeel.jobs import streams, streams_sql
+from evenkeel.sources.inputs import stream_input
+from evenkeel.streaming.monitor import keep_totals
 from evenkeel.tables import merge
 from evenkeel.tables.table import Table
 from tests.odd_inputs import odd_tables
@@ -59,3 +62,20 @@ def test_delivering_everything_again_adds_no_sale(spark, tmp_path):
         streams.stream_sales_landing(spark, tmp_path / "in", tmp_path / "out")
     repeated = Table(spark, tmp_path / "out" / "sales").version()
     assert (repeated.number, repeated.change.rows_written) == (2, 0)
+
+
+def test_a_stream_that_stays_up_takes_files_as_they_come(spark, tmp_path, table):
+    sales = odd_tables()["retail_sales"]
+    write_input(tmp_path, "retail_sales", sales[:50], "first")
+    stream = stream_input(spark, str(tmp_path), "retail_sales")
+    query = keep_totals(stream, ["order_id"], [F.expr("count(*) AS sales")], table, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_input(tmp_path, "retail_sales", sales[50:], "_incoming")
+        (tmp_path / "retail_sales.parquet/_incoming.parquet").rename(tmp_path / "retail_sales.parquet/second.parquet")
+        # The first wait may end with a listing that was taken just before the file appeared.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(table.read(), "SELECT order_id, count(*) AS sales FROM retail_sales GROUP BY 1", tmp_path)
