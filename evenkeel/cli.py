@@ -21,11 +21,11 @@ from evenkeel.jobs import (
     upserts,
     versioning,
 )
-from evenkeel.jobs.outputs import Outputs
 from evenkeel.plans.shuffle import width_for_files
 from evenkeel.plans.tuning import starting_width, tuned
 from evenkeel.session import build_session
 from evenkeel.sources.inputs import input_bytes
+from evenkeel.tables.table import Table
 
 _JOB_MODULES = (
     enrichment,
@@ -58,7 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         if "input_dir" in parameters:
             command.add_argument("--input", dest="input_dir", required=True, help="folder with the input tables")
-        command.add_argument("--output", help="folder for the job's tables and its result; by default rows are shown")
+        if "output_dir" in parameters:
+            command.add_argument("--output", dest="output_dir", help="folder for the job's tables and reports")
+        command.add_argument("--result", help="store the returned rows as a table at this path instead of showing some")
         for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 option, default = "--" + parameter.name.replace("_", "-"), parameter.default
@@ -68,9 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
-    job, output_dir = JOBS[options.pop("job")], options.pop("output")
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = output_dir
+    job, result_path = JOBS[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("evenkeel").setLevel(logging.INFO)
 
@@ -81,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = starting_width(width_for_files(spark, input_bytes(spark, options["input_dir"])))
     with tuned(spark, settings):
         result = job(spark, **options)
-        if output_dir:
-            Outputs(spark, output_dir).store("result", result)
+        if result_path:
+            Table(spark, result_path).overwrite(result)
         else:
             result.show(truncate=40)

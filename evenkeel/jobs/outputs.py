@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.operators.layout import Layout
@@ -11,8 +9,6 @@ from evenkeel.sources.storage import child
 from evenkeel.sources.workspace import new_folder
 from evenkeel.tables.table import Table
 
-log = logging.getLogger("evenkeel")
-
 
 class Outputs:
     """Tables below ``output_dir``, or below a new folder in the session's shared folder if none is given."""
@@ -27,9 +23,7 @@ class Outputs:
     def store(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Overwrite a table and return its rows as read back. A rerun replaces them and doubles nothing."""
         table = self.table(name)
-        version = table.overwrite(rows, layout)
-        log.info("stored %d rows as version %d of %s", version.total_rows, version.number, table.path)
-        return table.read(version)
+        return table.read(table.overwrite(rows, layout))
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep a by-product of the job as the table ``reports/<name>``."""

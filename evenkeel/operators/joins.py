@@ -98,16 +98,9 @@ def skew_join(
         hot = [key for key in hot if not key.is_null]
 
     lopsided = [key for key in hot if key.right_pieces == 1]
-    if sum(key.share for key in lopsided) >= _WORTH_A_SECOND_SCAN and broadcasts_allowed(left.sparkSession):
-        listed = hot_key_table(left, right, keys, lopsided).select(*keys, F.expr("true AS _listed"))
-        partners = stage(right.join(listed, keys, "left_semi"))
-        if partners.size.fits(broadcast_limit):
-            # The same scan takes the rows without a key along. All partners have a match, as their keys were seen.
-            taken = left.join(listed, keys, "left").where(F.col("_listed") | keyless).drop("_listed")
-            one_sided = {"right": "inner", "full": "left"}.get(how, how)
-            unshuffled["left"] = taken.join(F.broadcast(partners.rows), keys, one_sided)
-            left, right = (side.join(listed, keys, "left_anti") for side in (left, right))
-            hot = [key for key in hot if key.right_pieces > 1]
+    if parts := _join_by_broadcast(left, right, keys, how, lopsided, broadcast_limit):
+        unshuffled["left"], left, right = parts
+        hot = [key for key in hot if key.right_pieces > 1]
 
     joined = _shuffle_join(left.where(~keyless) if "left" in unshuffled else left, right, keys, how, partitions, hot)
     for rows in unshuffled.values():
@@ -115,6 +108,22 @@ def skew_join(
     return joined
 
 
+def _join_by_broadcast(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: Sequence[HotKey], limit: int
+) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """The joined rows of the hot keys, and what remains of both sides; None if that is not safe or not worth it."""
+    if sum(key.share for key in hot) < _WORTH_A_SECOND_SCAN or not broadcasts_allowed(left.sparkSession):
+        return None
+    listed = hot_key_table(left, right, keys, hot).select(*keys, F.expr("true AS _listed"))
+    partners = stage(right.join(listed, keys, "left_semi"))
+    if not partners.size.fits(limit):
+        return None
+    # The same scan takes the rows without a key along. All partners have a match, since their keys were seen.
+    taken = left.join(listed, keys, "left").where(F.col("_listed") | any_null(keys)).drop("_listed")
+    joined = taken.join(F.broadcast(partners.rows), keys, {"right": "inner", "full": "left"}.get(how, how))
+    return joined, left.join(listed, keys, "left_anti"), right.join(listed, keys, "left_anti")
+
+
 def _shuffle_join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, partitions: int | None, hot: Sequence[HotKey]
 ) -> DataFrame:

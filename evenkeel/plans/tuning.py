@@ -87,7 +87,7 @@ def automatic_width(most_partitions: int, task_bytes: int = TASK_BYTES) -> Setti
 
 def fixed_width(partitions: int) -> Settings:
     """Every shuffle has exactly this many tasks, as a ``ShufflePlan`` calculates them."""
-    return {**untuned(), "spark.sql.shuffle.partitions": partitions}
+    return {**untuned(), **starting_width(partitions), "spark.sql.shuffle.partitions": partitions}
 
 
 def starting_width(partitions: int) -> Settings:

@@ -10,6 +10,7 @@ that no reader looks at, so it can simply be run again. A table has one writer a
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
@@ -24,6 +25,8 @@ from evenkeel.plans.sizes import measure
 from evenkeel.sources.storage import Storage, child, unique_name
 from evenkeel.tables.versions import Change, Delivery, Folder, Version
 
+log = logging.getLogger(__name__)
+
 # A data file is known as ``<write>/<name>``, which stays valid when the whole table is moved.
 FILE_ID = "substring_index(_path, '/', -2)"
 
@@ -189,6 +192,7 @@ class Table:
             self._storage.create_text(_record_name(version.number), stamped.to_json())
         except FileExistsError as taken:
             raise VersionTakenError(f"{self.path} already has a version {version.number}") from taken
+        log.info("%s version %d: %s, %d rows", self.path, version.number, version.change.operation, version.total_rows)
         return stamped
 
     def _parquet(self, area: str, names: Sequence[str], schema: StructType) -> DataFrame:

@@ -14,8 +14,14 @@ from tests.support import assert_matches_sql, bag, rows_of, write_input
 
 
 def test_the_command_line_stores_a_jobs_result(spark, small_dir, tmp_path):
-    cli.main(["sales_preview", "--input", small_dir, "--output", str(tmp_path), "--rows", "3"])
-    assert Table(spark, tmp_path / "result").read().count() == 3
+    cli.main(["sales_preview", "--input", small_dir, "--result", str(tmp_path), "--rows", "3"])
+    assert Table(spark, tmp_path).read().count() == 3
+
+
+def test_the_command_line_keeps_tables_where_asked_and_shows_rows(spark, small_dir, tmp_path, capsys):
+    cli.main(["ledger_description", "--input", small_dir, "--output", str(tmp_path)])
+    assert "target_file_size" in capsys.readouterr().out
+    assert Table(spark, tmp_path / "ledger").version().number == 1
 
 
 def test_the_command_line_lists_every_job(capsys):
