@@ -64,7 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-                command.add_argument(option, type=type(default), default=default, help=f"default: {default}")
+                kind = int if default is None else type(default)
+                command.add_argument(option, type=kind, default=default, help=f"default: {default}")
     return parser
 
 

@@ -29,11 +29,14 @@ def change_batch_replay(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def ledger_version_read(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, version: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, version: int | None = None
 ) -> DataFrame:
-    """Replay all changes, then read the ledger as it stood at ``version``, or at its last if it never got that far."""
+    """Replay all changes, then read the ledger as it stood at an earlier version.
+
+    A ``version`` that does not exist is refused. By default it is version 3, or the last if there are fewer batches.
+    """
     ledger = _replayed_ledger(spark, input_dir, output_dir)
-    return _read_numbered(ledger, min(version, ledger.version().number))
+    return _read_numbered(ledger, min(3, ledger.version().number) if version is None else version)
 
 
 def ledger_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

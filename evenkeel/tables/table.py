@@ -110,7 +110,8 @@ class Table:
         version = self.version(version)
         folders = [child(self.path, "data", folder.name) for folder in version.folders]
         listing = self.spark.read.format("binaryFile").load(folders).withColumnRenamed("path", "_path")
-        return _live(listing.selectExpr(f"{FILE_ID} AS file", "length AS file_bytes"), version)
+        sizes = listing.selectExpr(f"{FILE_ID} AS file", "length AS file_bytes")
+        return _live(sizes, version).coalesce(self.spark.sparkContext.defaultParallelism)
 
     def history(self) -> DataFrame:
         """One row per version: its time, its operation and what that did to rows and files."""

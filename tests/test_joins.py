@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.functions.rows import scatter
 from evenkeel.operators import joins
 from evenkeel.operators.joins import JOIN_TYPES, join, skew_join
 from evenkeel.plans.sizes import Size
@@ -80,6 +81,11 @@ def test_salting_evens_out_the_tasks(spark, hot_key, payload):
         assert max(rows_per_task(join(facts, dimension, ["k"]))) < 50_000
 
 
+def test_a_retried_task_salts_alike_whatever_order_its_rows_come_in(left):
+    first, retried = (left.sortWithinPartitions(order) for order in (F.asc("a"), F.desc("a")))
+    assert bag(first.select("*", scatter(left.schema))) == bag(retried.select("*", scatter(left.schema)))
+
+
 def test_a_small_side_is_broadcast_and_nothing_is_shuffled(left, right):
     plan = executed_plan(join(left, right, ["k"]))
     assert "BroadcastHashJoin" in plan

@@ -21,9 +21,10 @@ def test_few_keys_are_pushed_down_to_few_files(table, ledger, frame):
     assert "PushedFilters: [In(k" in executed_plan(found)
 
 
-def test_too_many_keys_to_list_still_skip_files(spark, table, ledger):
+@pytest.mark.parametrize("keys", [MOST_LISTED_KEYS, MOST_LISTED_KEYS + 1], ids=["listed", "joined"])
+def test_many_keys_still_skip_files(spark, table, ledger, keys):
     table.create(ledger, Layout(cluster_by=["k"], target_file_size=36_000))
-    wanted = spark.range(MOST_LISTED_KEYS + 1).selectExpr("if(id = 0, 59999, id) AS k")
+    wanted = spark.range(keys).selectExpr("if(id = 0, 59999, id) AS k")
     found = lookup(table, wanted, ["k"])
     assert bag(found) == bag(ledger.join(wanted, "k", "left_semi"))
     assert len(found.inputFiles()) <= 6

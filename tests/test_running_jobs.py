@@ -9,7 +9,7 @@ import pytest
 from evenkeel import cli
 from evenkeel.jobs import enrichment, enrichment_sql, upserts, versioning, versioning_sql
 from evenkeel.sources.workspace import new_folder, shared_folder
-from evenkeel.tables.table import Table, VersionTakenError
+from evenkeel.tables.table import Table, UnknownVersionError, VersionTakenError
 from tests.support import assert_matches_sql, bag, rows_of, write_input
 
 
@@ -91,6 +91,8 @@ def test_a_replay_resumes_with_the_first_missing_batch(spark, odd_dir, tmp_path,
     resumed = versioning.change_batch_replay(spark, odd_dir, tmp_path)
     assert_matches_sql(resumed, versioning_sql.CHANGE_BATCH_REPLAY, odd_dir)
     assert_matches_sql(versioning.ledger_history(spark, odd_dir, tmp_path), versioning_sql.LEDGER_HISTORY, odd_dir)
+    with pytest.raises(UnknownVersionError):
+        versioning.ledger_version_read(spark, odd_dir, tmp_path, version=99)
 
 
 def test_working_folders_lie_in_the_sessions_checkpoint_folder(spark):
