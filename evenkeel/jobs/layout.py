@@ -11,9 +11,10 @@ from evenkeel.jobs.ledger import BY_CUSTOMER, land_ledger, replay_changes
 from evenkeel.jobs.outputs import Outputs
 from evenkeel.operators.feeds import union_labelled
 from evenkeel.operators.halving import plan_cells, with_cell
-from evenkeel.operators.layout import TARGET_FILE_SIZE, Z_VALUE, Layout, key_bounds, split_by_value, with_z_order
+from evenkeel.operators.layout import TARGET_FILE_SIZE, Z_VALUE, FilePlan, Layout, arrange, key_bounds, with_z_order
 from evenkeel.operators.ordering import with_file_positions
 from evenkeel.operators.skipping import blocks_to_read
+from evenkeel.plans.tuning import tuned
 from evenkeel.sources.inputs import LEDGER_COLUMNS, read_input, read_sales
 from evenkeel.tables.inspection import file_report
 from evenkeel.tables.maintenance import compact, tidy
@@ -27,8 +28,12 @@ def daily_load_compaction(spark: SparkSession, input_dir: str, output_dir: str |
     """Store the retail sales with separate files for each load day, then combine those into files near 64 MiB."""
     outputs = Outputs(spark, output_dir)
     sales = outputs.table("sales")
-    by_day = split_by_value(read_input(spark, input_dir, "retail_sales"), "load_date", _ROWS_PER_LOADED_FILE)
-    loaded = sales.create(by_day, Layout(target_file_size=TARGET_FILE_SIZE))
+    feed = read_input(spark, input_dir, "retail_sales")
+    plan = FilePlan(feed.count(), _ROWS_PER_LOADED_FILE)
+    # The split by day is not recorded as the table's layout, so compaction is free to mix days.
+    by_day = arrange(feed, Layout(split_by="load_date"), plan)
+    with tuned(spark, {"spark.sql.files.maxRecordsPerFile": plan.row_limit}):
+        loaded = sales.create(by_day, Layout(target_file_size=TARGET_FILE_SIZE))
     compacted = compact(sales)
     files = union_labelled({"before": sales.file_sizes(loaded), "after": sales.file_sizes(compacted)}, "stage")
     outputs.report("files", files.groupBy("stage").agg(F.expr("count(*) AS files"), F.expr("sum(file_bytes) AS bytes")))

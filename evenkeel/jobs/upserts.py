@@ -14,14 +14,14 @@ from evenkeel.operators.dedup import keep_greatest
 from evenkeel.operators.feeds import union_labelled
 from evenkeel.operators.joins import join
 from evenkeel.operators.layout import TARGET_FILE_SIZE
-from evenkeel.operators.upsert import impact
+from evenkeel.operators.upsert import MergeConflictError, impact
 from evenkeel.plans.sizes import stage
 from evenkeel.sources.inputs import CUSTOMER_KEY, LEDGER_COLUMNS, read_input
 from evenkeel.sources.literals import literal_frame
 from evenkeel.tables.inspection import describe, file_report
 from evenkeel.tables.lookup import lookup
 from evenkeel.tables.maintenance import cluster
-from evenkeel.tables.merge import MergeConflictError, MergeRule, merge_into
+from evenkeel.tables.merge import MergeRule, merge_into
 from evenkeel.tables.ranged import RANGE, create_ranged, range_changes, with_stored_range
 
 

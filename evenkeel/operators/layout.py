@@ -107,7 +107,7 @@ class FilePlan:
 def arrange(rows: DataFrame, layout: Layout, plan: FilePlan) -> DataFrame:
     """Partition and sort rows so that writing them with the plan's ``row_limit`` gives the files of the layout."""
     if layout.split_by:
-        split = split_by_value(rows, layout.split_by, plan.rows_per_file * plan.files_per_task)
+        split = _split_by_value(rows, layout.split_by, plan.rows_per_file * plan.files_per_task)
         return split.sortWithinPartitions(*layout.cluster_by) if layout.cluster_by else split
     if layout.z_order and len(layout.cluster_by) > 1:
         cells = [f"_cell_{place}" for place in range(len(layout.cluster_by))]
@@ -129,11 +129,11 @@ def with_z_order(rows: DataFrame, cells: dict[str, str], bits: int = 8, name: st
     return rows.withColumn(name, interleave_bits(list(cells.values()), bits))
 
 
-def split_by_value(rows: DataFrame, column: str, rows_per_file: int) -> DataFrame:
+def _split_by_value(rows: DataFrame, column: str, rows_per_task: int) -> DataFrame:
     """Give each value as many partitions of its own as its rows need. The plan has at most one entry per file."""
     tagged = rows.withColumn("_value", F.struct(column))
     counts = tagged.groupBy("_value").count().toArrow().to_pylist()
-    files = [files_needed(value["count"], rows_per_file) for value in counts]
+    files = [files_needed(value["count"], rows_per_task) for value in counts]
     plan = zip((value["_value"] for value in counts), accumulate(files, initial=0), files)
     schema = StructType([tagged.schema["_value"]]).add("_first", "integer").add("_files", "integer")
     file_no = F.col("_first") + F.pmod(scatter(rows.schema), "_files").cast("int")

@@ -18,11 +18,24 @@ UPDATED = "_updated"
 INSERTED = "_inserted"
 
 
-def upsert(target: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
-    """The target after the batch, with the flags ``UPDATED`` and ``INSERTED``. The batch must be free of conflicts.
+class MergeConflictError(ValueError):
+    """Several batch rows would overwrite the same target row.
+
+    ``conflicts`` lists all keys at fault, with their ``batch_rows`` and ``target_rows``.
+    """
+
+    def __init__(self, conflicts: DataFrame):
+        super().__init__(f"several batch rows match the same target row, as in {conflicts.first()}")
+        self.conflicts = conflicts
+
+
+def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target after a batch of changes, with the flags ``UPDATED`` and ``INSERTED``.
 
     A batch that can be broadcast leaves the target unshuffled. A larger one takes a single outer join.
     """
+    batch = stage(changes.select(*target.columns))
+    refuse_conflicts(target, batch.rows, keys)
     if not can_broadcast(target.sparkSession, batch.size, UPSERT_BROADCAST_LIMIT):
         return overlay(target, batch, keys, "full")
     # The matched keys are some of the batch's keys, and so no larger than it.
@@ -57,11 +70,14 @@ def new_rows(rows: DataFrame, matched_keys: Sized | None, keys: Sequence[str]) -
     return rows.selectExpr("*", f"false AS {UPDATED}", f"true AS {INSERTED}")
 
 
-def conflicts(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys for which several batch rows compete for the same target rows, with ``batch_rows`` and ``target_rows``."""
+def refuse_conflicts(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``MergeConflictError`` if a key of the target repeats in the batch."""
     repeated = stage(batch.groupBy(*keys).agg(F.expr("count(*) AS batch_rows")).where("batch_rows > 1"))
-    hits = _join_batch(target.select(*keys), repeated.rows, repeated.size, keys, "inner")
-    return hits.groupBy(*keys, "batch_rows").agg(F.expr("count(*) AS target_rows"))
+    if repeated.size.rows:
+        hits = _join_batch(target.select(*keys), repeated.rows, repeated.size, keys, "inner")
+        conflicts = stage(hits.groupBy(*keys, "batch_rows").agg(F.expr("count(*) AS target_rows")))
+        if conflicts.size.rows:
+            raise MergeConflictError(conflicts.rows)
 
 
 def impact(target: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:

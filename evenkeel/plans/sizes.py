@@ -1,4 +1,4 @@
-"""Measured sizes of DataFrames. Nothing that grows with the data is broadcast on an estimate."""
+"""Measured sizes of DataFrames. A broadcast of anything that grows with the data is only asked for on these."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators.dedup import keep_greatest
 from evenkeel.operators.layout import OVERSIZED, TARGET_FILE_SIZE, arrange
-from evenkeel.operators.upsert import INSERTED, UPDATED, conflicts, matching_rows, new_rows, overlay
+from evenkeel.operators.upsert import INSERTED, UPDATED, matching_rows, new_rows, overlay, refuse_conflicts
 from evenkeel.plans.sizes import UPSERT_BROADCAST_LIMIT, Size, Sized, can_broadcast, stage
 from evenkeel.plans.tuning import file_tasks, tuned
 from evenkeel.tables.lookup import candidate_files
@@ -31,14 +31,6 @@ _SMALL_FRACTION = 0.25
 SEARCHED_WHOLE_ROWS = 5_000_000
 
 
-class MergeConflictError(ValueError):
-    """Several batch rows would overwrite the same table row. ``conflicts`` lists all keys at fault."""
-
-    def __init__(self, conflicts: DataFrame, example: object):
-        super().__init__(f"several batch rows match the same table row, as in {example}")
-        self.conflicts = conflicts
-
-
 @dataclass(frozen=True)
 class MergeRule:
     """How batch rows meet table rows.
@@ -73,8 +65,6 @@ def write_merge(
     # The batch is computed once, or the search and the rewrite might see different rows.
     staged = stage(conform(batch, base.schema))
     merge = _Merge(table, base, staged, rule)
-    if rule.update and rule.prefer is None:
-        merge.refuse_conflicts()
     rows, replaced = merge.rewrite()
 
     seen = Observation()
@@ -103,16 +93,12 @@ class _Merge:
         if base.total_rows and (base.total_rows > SEARCHED_WHOLE_ROWS or not self.broadcast):
             self.files = candidate_files(table, base, batch.rows, rule.keys, nulls_match=rule.nulls_match)
 
-    def refuse_conflicts(self) -> None:
-        if self.files != []:
-            found = stage(conflicts(self._read(self.files), self.batch.rows, self.keys))
-            if found.size.rows:
-                raise MergeConflictError(found.rows, found.rows.first())
-
     def rewrite(self) -> tuple[DataFrame, list[str] | None]:
         """The flagged rows to write, and the files that they replace, None meaning all."""
         if self.files == []:
             return self._inserts(None), []
+        if self.rule.update and self.rule.prefer is None:
+            refuse_conflicts(self._read(self.files), self.batch.rows, self.keys)
         modest = self.batch.size.rows <= max(_FEW_ROWS, _SMALL_FRACTION * self.base.total_rows)
         if self.rule.update and not self.base.layout.columns and not (modest and self.broadcast):
             return overlay(self._read(None), self.batch, self.keys, "full" if self.rule.insert else "left"), None

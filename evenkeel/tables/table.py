@@ -177,7 +177,8 @@ class Table:
         """Write rows to a new folder, which no reader sees until a version that lists it is published."""
         name = unique_name()
         seen = Observation()
-        writer = rows.observe(seen, F.expr("count(*) AS rows")).write.option("maxRecordsPerFile", row_limit)
+        options = {"maxRecordsPerFile": row_limit} if row_limit else {}
+        writer = rows.observe(seen, F.expr("count(*) AS rows")).write.options(**options)
         writer.parquet(child(self.path, "data", name))
         row_count = seen.get["rows"]
         if row_count and base.layout.columns:

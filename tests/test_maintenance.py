@@ -7,7 +7,7 @@ import pytest
 from evenkeel.jobs.layout import clustered_file_report, daily_load_compaction, recluster_after_upserts, two_key_zorder
 from evenkeel.jobs.upserts import partial_rewrite_upsert
 from evenkeel.jobs.versioning_sql import CHANGE_BATCH_REPLAY
-from evenkeel.operators.layout import Layout, split_by_value
+from evenkeel.operators.layout import FilePlan, Layout, arrange
 from evenkeel.tables.inspection import file_report
 from evenkeel.tables.maintenance import cluster, compact, tidy
 from evenkeel.tables.recluster import file_health, recluster
@@ -137,7 +137,7 @@ def test_a_file_report_shows_scattered_keys_before_clustering(spark, table):
 
 def test_a_heavy_value_is_split_over_files_of_its_own(spark):
     rows = spark.range(0, 10_000, 1, 4).selectExpr("CASE WHEN id < 8000 THEN 0 WHEN id < 9000 THEN 1 END AS day", "id")
-    split = split_by_value(rows, "day", 1000)
+    split = arrange(rows, Layout(split_by="day"), FilePlan(10_000, 1000))
     assert len(rows_per_task(split)) == split.selectExpr("spark_partition_id()", "day").distinct().count() == 10
     assert max(rows_per_task(split)) < 1200
 

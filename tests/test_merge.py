@@ -9,11 +9,10 @@ from hypothesis import strategies as st
 
 from evenkeel.operators.dedup import keep_greatest
 from evenkeel.operators.layout import Layout
-from evenkeel.operators.upsert import INSERTED, UPDATED, upsert
-from evenkeel.plans.sizes import stage
+from evenkeel.operators.upsert import INSERTED, UPDATED, MergeConflictError, upsert
 from evenkeel.plans.tuning import tuned
 from evenkeel.tables import merge
-from evenkeel.tables.merge import MergeConflictError, MergeRule, merge_into, write_merge
+from evenkeel.tables.merge import MergeRule, merge_into, write_merge
 from evenkeel.tables.table import Table, VersionTakenError
 from evenkeel.tables.versions import Delivery
 from tests.support import bag, executed_plan, rows_of
@@ -75,15 +74,17 @@ def test_merge_agrees_with_sql(spark, frame, tmp_path, either_path, bounds_consu
 
 
 def test_upsert_of_dataframes_flags_its_rows(frame, either_path):
-    result = upsert(frame(TARGET, SCHEMA), stage(frame(BATCH, SCHEMA)), ["k"])
+    result = upsert(frame(TARGET, SCHEMA), frame(BATCH, SCHEMA), ["k"])
     assert bag(result.select("k", "v")) == bag(UPDATES + INSERTS)
     assert bag(result.where(INSERTED).select("k", "v")) == bag(INSERTS)
     assert result.where(UPDATED).count() == 3
+    with pytest.raises(MergeConflictError):
+        upsert(frame(TARGET, SCHEMA), frame(BATCH * 2, SCHEMA), ["k"])
 
 
 def test_a_small_batch_meets_the_target_without_a_shuffle_join(spark, frame):
     target = spark.range(10**9).selectExpr("id % 100 AS k", "int(id) AS v")
-    assert "SortMergeJoin" not in executed_plan(upsert(target, stage(frame(BATCH, SCHEMA)), ["k"]))
+    assert "SortMergeJoin" not in executed_plan(upsert(target, frame(BATCH, SCHEMA), ["k"]))
 
 
 @pytest.mark.parametrize(
