@@ -1,4 +1,7 @@
-"""Jobs that join sales to customers, to the ledger or to their own totals, however skewed the keys are."""
+"""Jobs that join sales to customers, to the ledger or to their own totals, however skewed the keys are.
+
+Repeated rows stay repeated, and a null key matches nothing. An enrichment keeps a sale without a match, with nulls.
+"""
 
 from __future__ import annotations
 

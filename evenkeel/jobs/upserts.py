@@ -1,4 +1,9 @@
-"""Jobs that prepare a batch, look at what it would do, and upsert it into the sales ledger."""
+"""Jobs that prepare a batch, look at what it would do, and upsert it into the sales ledger.
+
+Unless a job says otherwise, the batch is first cut to its greatest row per customer. That row overwrites every
+ledger row of the customer, each of which remains a row of its own, or is inserted if there is none. A row without a
+customer matches nothing and is inserted.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Jobs that rely on a table keeping its versions: replay, time travel, comparison, rollback and restart."""
+"""Jobs that rely on a table keeping its versions: replay, time travel, comparison, rollback and restart.
+
+A replay takes the batches of ``sales_changes`` in the order of their numbers, each cut to its latest change per
+customer. A later batch therefore wins even if its change is older; ``stream_ledger_upsert`` goes by time instead.
+"""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ _AMOUNT = cycle("amount", "float", 1, 500_000)
 
 
 def even_sales(spark: SparkSession, rows: int, customers: int = 2_000) -> DataFrame:
+    """Sales shared equally among the customers."""
     return generate(spark, rows, [_TRANSACTION, cycle("customer_id", "int", 1, customers), _ORDER, _AMOUNT])
 
 
@@ -28,6 +29,7 @@ def customer_profiles(spark: SparkSession, customers: int = 2_000, seed: int = 0
 
 
 def bulk_sales(spark: SparkSession, rows: int, customers: int = 10_000) -> DataFrame:
+    """Evenly spread sales of four integers, whose volume alone makes a shuffle spill."""
     rules = [
         cycle("customer_id", "int", 1, customers),
         cycle("transaction_id", "int", 10_000_001, 20_000_000),
@@ -38,6 +40,7 @@ def bulk_sales(spark: SparkSession, rows: int, customers: int = 10_000) -> DataF
 
 
 def bulk_customers(spark: SparkSession, customers: int = 10_000) -> DataFrame:
+    """One row for each customer of ``bulk_sales``, with two attributes."""
     attribute = cycle("c", "int", 40_000_000, 50_000_000)
     return generate(spark, customers, [cycle("customer_id", "int", 1, customers), *repeated(attribute, 2)])
 

@@ -62,6 +62,7 @@ class Table:
         return self._storage.exists(_record_name(0))
 
     def version(self, version: Version | int | None = None) -> Version:
+        """The record of a version. Raises ``UnknownVersionError`` if there is none of that number."""
         if isinstance(version, Version):
             return version
         number = max(0, self._storage.count_files("versions", "*.json") - 1) if version is None else version

@@ -92,6 +92,7 @@ class Version:
 
     @property
     def full_rewrite(self) -> FilePlan:
+        """How to write all rows of this version anew."""
         return self.file_plan(Size(self.total_rows, self.stored_bytes))
 
     @property
