@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,11 +51,15 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'`{column}`, `{column}` IS NULL' for column in columns)})")
 
 
-def scatter(schema: T.StructType) -> Column:
+def scatter(rows: DataFrame) -> Column:
     """A number that spreads the rows of one key, even identical ones, evenly.
 
-    It mixes the row's values with the number of its input partition. Copies in different partitions therefore
-    part ways, and since the order of rows plays no part, a retried task sends every row where it went before.
+    It mixes the row's values with the number of its input partition and, if it comes from a Parquet file, its place
+    there. Since the order in which rows arrive plays no part, a retried task sends every row where it went before.
     """
-    plain = [field.name for field in schema if field.dataType.typeName() in {*FIXED_WIDTHS, "string"}]
-    return F.xxhash64(F.spark_partition_id(), *plain)
+    plain = [f"`{field.name}`" for field in rows.schema if field.dataType.typeName() in {*FIXED_WIDTHS, "string"}]
+    try:
+        place = [rows["_metadata.row_index"]]
+    except AnalysisException:
+        place = []
+    return F.xxhash64(F.spark_partition_id(), *place, *plain)

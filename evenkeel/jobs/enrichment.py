@@ -12,8 +12,8 @@ from evenkeel.jobs.customers import feed_key_counts, with_segment
 from evenkeel.jobs.outputs import Outputs
 from evenkeel.operators.feeds import consolidate
 from evenkeel.operators.joins import join, skew_join
-from evenkeel.plans.shuffle import ShufflePlan
-from evenkeel.plans.sizes import can_broadcast, measure, stage
+from evenkeel.plans.shuffle import plan_shuffle
+from evenkeel.plans.sizes import Sized, can_broadcast, measure, stage
 from evenkeel.sources.inputs import CUSTOMER_KEY, SALES_FEEDS, input_path, read_input, read_sales
 from evenkeel.sources.literals import literal_frame
 from evenkeel.sources.sinks import drain
@@ -44,7 +44,7 @@ def bulk_sales_enrichment(spark: SparkSession, input_dir: str, output_dir: str |
     sales = outputs.store("sales", read_input(spark, input_dir, "bulk_sales"))
     customers = outputs.store("customers", read_input(spark, input_dir, "bulk_customers"))
     customers_size = measure(customers)
-    plan = ShufflePlan(measure(sales).bytes + customers_size.bytes, spark.sparkContext.defaultParallelism)
+    plan = plan_shuffle(sales, Sized(customers, customers_size))
     figures = [(plan.total_bytes, plan.cores, plan.waves, plan.partitions)]
     outputs.report("task_plan", literal_frame(spark, figures, "total_bytes bigint, cores int, waves int, tasks int"))
     return join(sales, customers, CUSTOMER_KEY, right_size=customers_size, partitions=plan.partitions)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.jobs.ledger import BY_CUSTOMER, land_ledger, replay_changes
+from evenkeel.jobs.ledger import by_customer, land_ledger, replay_changes
 from evenkeel.jobs.outputs import Outputs
 from evenkeel.operators.feeds import union_labelled
-from evenkeel.operators.halving import plan_cells, with_cell
+from evenkeel.operators.halving import WEIGHT, plan_cells, weighted_points, with_cell
 from evenkeel.operators.layout import TARGET_FILE_SIZE, Z_VALUE, FilePlan, Layout, arrange, key_bounds, with_z_order
 from evenkeel.operators.ordering import with_file_positions
 from evenkeel.operators.skipping import blocks_to_read
+from evenkeel.plans.sizes import measure
 from evenkeel.plans.tuning import tuned
 from evenkeel.sources.inputs import LEDGER_COLUMNS, read_input, read_sales
 from evenkeel.tables.inspection import file_report
@@ -44,7 +43,7 @@ def clustered_file_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, target_file_size: int = TARGET_FILE_SIZE
 ) -> DataFrame:
     """Store the ledger clustered by customer, and list each file's rows, customer bounds and size."""
-    ledger = land_ledger(Outputs(spark, output_dir), input_dir, replace(BY_CUSTOMER, target_file_size=target_file_size))
+    ledger = land_ledger(Outputs(spark, output_dir), input_dir, by_customer(target_file_size))
     tidy(ledger)
     return file_report(ledger, "customer_id")
 
@@ -54,10 +53,12 @@ def two_key_zorder(
 ) -> DataFrame:
     """Store the ledger along a Z-order curve over customer and order, so that either key narrows down the files."""
     cells = {"customer_id": "customer_cell", "order_id": "order_cell"}
-    on_curve = with_z_order(read_input(spark, input_dir, "sales_ledger"), cells, bits=8)
+    rows = read_input(spark, input_dir, "sales_ledger")
+    size = measure(rows)
+    on_curve = with_z_order(rows, cells, bits=8, row_count=size.rows)
     ledger = Outputs(spark, output_dir).table("ledger")
     layout = Layout(cluster_by=(Z_VALUE,), skip_by=tuple(cells), target_file_size=target_file_size)
-    ledger.overwrite(on_curve.withColumn(Z_VALUE, F.col(Z_VALUE).cast("int")), layout)
+    ledger.overwrite(on_curve.withColumn(Z_VALUE, F.col(Z_VALUE).cast("int")), layout, size)
     return ledger.read(tidy(ledger))
 
 
@@ -67,28 +68,33 @@ def file_skipping_report(spark: SparkSession, input_dir: str, *, blocks: int = 1
     return blocks_to_read(ledger, ("transaction_id", "customer_id"), blocks, batch, "customer_id")
 
 
-def sorted_sales_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sorted_sales_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, target_file_size: int = TARGET_FILE_SIZE
+) -> DataFrame:
     """Write both sales feeds as files that are in one order when read by name, and number the rows in that order."""
     sales = read_sales(spark, input_dir).select(*LEDGER_COLUMNS)
-    exported = Outputs(spark, output_dir).store("sales", sales, Layout(cluster_by=LEDGER_COLUMNS))
+    layout = Layout(cluster_by=LEDGER_COLUMNS, target_file_size=target_file_size)
+    exported = Outputs(spark, output_dir).store("sales", sales, layout)
     return with_file_positions(exported).select("position", *LEDGER_COLUMNS)
 
 
 def recursive_layout_split(spark: SparkSession, input_dir: str, *, parts: int = 100) -> DataFrame:
     """Plan a layout by halving the ledger on customer and order in turn until no cell exceeds 1 / ``parts`` of it."""
     keys = ("customer_id", "order_id")
-    ledger = read_input(spark, input_dir, "sales_ledger").select(*keys)
-    placed = with_cell(ledger, keys, plan_cells(ledger, keys, parts))
-    cells = placed.groupBy("path").agg(*(F.expr(total) for total in ("count(*) AS row_count", *key_bounds(keys))))
+    points = weighted_points(read_input(spark, input_dir, "sales_ledger"), keys)
+    totals = (f"sum({WEIGHT}) AS row_count", *key_bounds(keys))
+    cells = with_cell(points, keys, plan_cells(points, keys, parts)).groupBy("path").agg(*map(F.expr, totals))
     return cells.drop(*(f"null_{key}" for key in keys))
 
 
-def recluster_after_upserts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def recluster_after_upserts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, target_file_size: int = TARGET_FILE_SIZE
+) -> DataFrame:
     """Replay all changes into a clustered ledger, then repair the files that have suffered.
 
     One row per file says whether it was 'kept', 'replaced' or 'written', and why it was replaced.
     """
-    ledger = land_ledger(Outputs(spark, output_dir), input_dir, BY_CUSTOMER, resume=True)
+    ledger = land_ledger(Outputs(spark, output_dir), input_dir, by_customer(target_file_size), resume=True)
     replay_changes(ledger, read_input(spark, input_dir, "sales_changes"))
     before = ledger.version()
     return repair_report(ledger, before, recluster(ledger)).drop("file")

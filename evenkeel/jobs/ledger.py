@@ -18,7 +18,11 @@ CHANGE_PRECEDENCE = ("changed_at", "change_id")
 BATCH_RULE = MergeRule(CUSTOMER_KEY, prefer=BATCH_PRECEDENCE)
 CHANGE_RULE = MergeRule(CUSTOMER_KEY, prefer=CHANGE_PRECEDENCE)
 
-BY_CUSTOMER = Layout(cluster_by=CUSTOMER_KEY)
+CHANGE_FEED = "sales_changes"
+
+
+def by_customer(target_file_size: int | None = None) -> Layout:
+    return Layout(cluster_by=CUSTOMER_KEY, target_file_size=target_file_size)
 
 
 def land_ledger(outputs: Outputs, input_dir: str, layout: Layout | None = None, *, resume: bool = False) -> Table:
@@ -33,6 +37,17 @@ def land_ledger(outputs: Outputs, input_dir: str, layout: Layout | None = None,
 
 
 def replay_changes(table: Table, changes: DataFrame) -> None:
-    """Upsert each ``batch_no`` that the table does not have yet, in ascending order, as a version of its own."""
-    for (batch_no,) in sorted(changes.select("batch_no").distinct().collect()):
-        merge_into(table, changes.where(f"batch_no = {batch_no}"), CHANGE_RULE, Delivery("sales_changes", batch_no))
+    """Upsert each ``batch_no`` that the table does not have yet, in ascending order, as a version of its own.
+
+    A batch that turns up after a later one was published is refused with ``LateBatchError``, never skipped.
+    """
+    for batch_no in batch_numbers(changes):
+        apply_change_batch(table, changes, batch_no)
+
+
+def batch_numbers(changes: DataFrame) -> list[int]:
+    return sorted(batch_no for (batch_no,) in changes.select("batch_no").distinct().collect())
+
+
+def apply_change_batch(table: Table, changes: DataFrame, batch_no: int) -> None:
+    merge_into(table, changes.where(f"batch_no = {batch_no}"), CHANGE_RULE, Delivery(CHANGE_FEED, batch_no))

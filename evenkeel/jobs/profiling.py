@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.jobs.customers import feed_key_counts
-from evenkeel.models.load_forecast import forecast_load
+from evenkeel.models.load_forecast import PRIOR_KEYS, forecast_load
 from evenkeel.operators.balance import assign_balanced
 from evenkeel.operators.ordering import with_positions
 from evenkeel.operators.skew import hot_keys, join_sizes, repeated_keys, skew_summary
@@ -50,20 +50,23 @@ def dimension_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return repeated_keys(customers, sales, "customer_id").withColumnRenamed("fact_rows", "sale_rows")
 
 
-def join_size_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+def join_size_forecast(spark: SparkSession, input_dir: str, *, decimals: bool = False) -> DataFrame:
     """The exact number of rows that three joins on customer would give, without running them.
 
-    A count too large for a bigint is null here; ``operators.skew.join_sizes`` has it as a decimal.
+    A count too large for a bigint is an error, unless ``decimals`` asks for the counts as exact decimals.
     """
     pairs = [("retail_sales", "customer_profiles"), ("bulk_sales", "bulk_customers"), ("retail_sales", "sales_ledger")]
     joins = {pair: tuple(read_input(spark, input_dir, name) for name in pair) for pair in pairs}
-    return _as_bigints(join_sizes(joins, "customer_id"), "output_rows", "top_key_rows")
+    sizes = join_sizes(joins, "customer_id")
+    return sizes if decimals else _as_bigints(sizes, "output_rows", "top_key_rows")
 
 
-def shuffle_partition_plan(spark: SparkSession, input_dir: str, *, cores: int = PLANNED_CORES) -> DataFrame:
-    """Volume, waves and shuffle partitions of the three workloads, now and after thousandfold and greater growth.
+def shuffle_partition_plan(
+    spark: SparkSession, input_dir: str, *, cores: int = PLANNED_CORES, growth: int = 100_000, decimals: bool = False
+) -> DataFrame:
+    """Volume, waves and shuffle partitions of the three workloads, now, a thousandfold, and ``growth`` times.
 
-    A volume too large for a bigint is null here, while its waves and partitions are still exact.
+    A volume too large for a bigint is an error, unless ``decimals`` asks for the volumes as exact decimals.
     """
 
     def table(name: str) -> DataFrame:
@@ -74,10 +77,13 @@ def shuffle_partition_plan(spark: SparkSession, input_dir: str, *, cores: int =
         Workload("bulk", [table("bulk_sales")], table("bulk_customers")),
         Workload("upsert", [table("sales_ledger")], table("sales_batch"), UPSERT_BROADCAST_LIMIT),
     ]
-    return _as_bigints(plan_workloads(workloads, (1, 1_000, 100_000), cores), "total_bytes", "small_side_bytes")
+    plans = plan_workloads(workloads, sorted({1, 1_000, growth}), cores)
+    return plans if decimals else _as_bigints(plans, "total_bytes", "small_side_bytes")
 
 
-def customer_load_forecast(spark: SparkSession, input_dir: str, *, period_days: int = 14) -> DataFrame:
+def customer_load_forecast(
+    spark: SparkSession, input_dir: str, *, period_days: int = 14, prior_keys: int = PRIOR_KEYS
+) -> DataFrame:
     """Forecast each customer's retail rows for the last period from the rows before it, next to the actual count."""
     sales = read_input(spark, input_dir, "retail_sales")
     day = "bigint(unix_date(load_date))"
@@ -86,10 +92,14 @@ def customer_load_forecast(spark: SparkSession, input_dir: str, *, period_days:
     known = F.expr(f"load_date <= date_from_unix_date({cutoff})")
     segments = read_input(spark, input_dir, "customer_profiles").selectExpr("customer_id", "lower(trim(segment))")
     history = sales.where(known).selectExpr("customer_id", day)
-    forecast = forecast_load(history, segments, first_day, cutoff, period_days)
+    forecast = forecast_load(history, segments, first_day, cutoff, period_days, prior_keys)
     compared = forecast.join(sales.where(~known).groupBy("customer_id").count(), "customer_id", "left")
     return compared.selectExpr("customer_id", "history_rows", "coalesce(count, 0) AS actual_rows", "predicted_rows")
 
 
 def _as_bigints(report: DataFrame, *columns: str) -> DataFrame:
-    return report.withColumns({column: F.col(column).try_cast("bigint") for column in columns})
+    def narrowed(column: str) -> Column:
+        complaint = F.format_string(f"{column} is %s, too large for a bigint; ask for decimals", column)
+        return F.when(F.col(column) > 2**63 - 1, F.raise_error(complaint)).otherwise(F.col(column).cast("bigint"))
+
+    return report.withColumns({column: narrowed(column) for column in columns})

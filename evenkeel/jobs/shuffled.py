@@ -1,6 +1,6 @@
 """The enrichments as shuffle joins, each under one remedy, for customer tables too large to broadcast.
 
-Settings apply to the action that runs under them, so each job stores its result and returns it as read back.
+Settings apply to the action that runs under them, so an enrichment is stored and returned as read back.
 """
 
 from __future__ import annotations
@@ -8,10 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.jobs.outputs import Outputs
+from evenkeel.jobs.profiling import PLANNED_CORES
 from evenkeel.operators.joins import skew_join
-from evenkeel.plans.shuffle import plan_shuffle
-from evenkeel.plans.tuning import automatic_width, fixed_width, tuned
+from evenkeel.plans.shuffle import ShufflePlan, plan_shuffle
+from evenkeel.plans.sizes import MB
+from evenkeel.plans.tuning import automatic_width, fixed_width, tuned, untuned
 from evenkeel.sources.inputs import CUSTOMER_KEY, read_input, read_sales
+from evenkeel.sources.literals import literal_frame
+from evenkeel.trials.runs import Trial
 
 
 def shuffled_sales_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,7 +26,7 @@ def shuffled_sales_enrichment(spark: SparkSession, input_dir: str, output_dir: s
 
 
 def sized_shuffle_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Attach customers to the wholesale sales in whole waves of tasks, as many as the measured volume needs."""
+    """Attach customers to the wholesale sales in whole waves of tasks, as many as sorting in memory needs."""
     sales, customers = (read_input(spark, input_dir, name) for name in ("bulk_sales", "bulk_customers"))
     with tuned(spark, fixed_width(plan_shuffle(sales, customers).partitions)):
         return Outputs(spark, output_dir).store("enriched_sales", skew_join(sales, customers, CUSTOMER_KEY))
@@ -31,5 +35,25 @@ def sized_shuffle_enrichment(spark: SparkSession, input_dir: str, output_dir: st
 def adaptive_shuffle_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach customers to the wholesale sales in a wide shuffle whose partitions Spark merges by their real size."""
     sales, customers = (read_input(spark, input_dir, name) for name in ("bulk_sales", "bulk_customers"))
-    with tuned(spark, automatic_width(plan_shuffle(sales, customers).generous_partitions)):
+    with tuned(spark, automatic_width(plan_shuffle(sales, customers))):
         return Outputs(spark, output_dir).store("enriched_sales", skew_join(sales, customers, CUSTOMER_KEY))
+
+
+def measured_shuffle_sizing(
+    spark: SparkSession, input_dir: str, *, cores: int = PLANNED_CORES, task_mb: int = 128
+) -> DataFrame:
+    """Run the wholesale enrichment, and run it again in as many tasks as the bytes that it really shuffled call for.
+
+    Both runs compute every row and column and store none. Returns the bytes, the plan, and the second run's counts.
+    """
+    sales = read_input(spark, input_dir, "bulk_sales")
+    customers = read_input(spark, input_dir, "bulk_customers").selectExpr("*", "true AS matched")
+
+    def enrich() -> DataFrame:
+        return skew_join(sales, customers, CUSTOMER_KEY)
+
+    plan = ShufflePlan(Trial("measuring", untuned(), enrich).run(spark).shuffled_bytes, cores, task_mb * MB)
+    totals = Trial("sized", fixed_width(plan.partitions), enrich).run(spark, "matched").totals
+    figures = [(plan.total_bytes, plan.waves, plan.partitions, totals["row_count"], totals["matched"])]
+    columns = ("measured_bytes", "waves", "partitions", "output_rows", "matched_rows")
+    return literal_frame(spark, figures, ", ".join(f"{column} bigint" for column in columns))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.jobs.ledger import BY_CUSTOMER, land_ledger
+from evenkeel.jobs.ledger import by_customer, land_ledger
 from evenkeel.jobs.outputs import Outputs
+from evenkeel.operators.layout import TARGET_FILE_SIZE
 from evenkeel.sources.inputs import CUSTOMER_KEY, SALES_FEEDS, read_input, stream_input
 from evenkeel.streaming.ingest import append_enriched, land_once, upsert_newest
 from evenkeel.streaming.monitor import flag_dominant_keys, keep_totals
@@ -34,19 +35,21 @@ def stream_sales_landing(spark: SparkSession, input_dir: str, output_dir: str |
 
 def stream_ledger_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert changes into the ledger as they arrive, so that each customer's newest change wins in the end."""
-    ledger = land_ledger(Outputs(spark, output_dir), input_dir, BY_CUSTOMER, resume=True)
+    ledger = land_ledger(Outputs(spark, output_dir), input_dir, by_customer(), resume=True)
     changes = stream_input(spark, input_dir, "sales_changes").drop("batch_no")
     upsert_newest(changes, CUSTOMER_KEY, "changed_at", "change_id", ledger).awaitTermination()
     return ledger.read()
 
 
-def stream_customer_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_customer_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, target_file_size: int = TARGET_FILE_SIZE
+) -> DataFrame:
     """Keep every customer's row count, revenue and last sale over both feeds, to watch skew build up."""
     table = Outputs(spark, output_dir).table("customer_counts")
     retail, key_account = (stream_input(spark, input_dir, name) for name in SALES_FEEDS)
     totals = ["count(*) AS row_count", "sum(amount) AS total_amount", "max(sold_at) AS last_sold_at"]
-    sales = retail.unionByName(key_account)
-    keep_totals(sales, CUSTOMER_KEY, [F.expr(total) for total in totals], table).awaitTermination()
+    sales, aggregates = retail.unionByName(key_account), [F.expr(total) for total in totals]
+    keep_totals(sales, CUSTOMER_KEY, aggregates, table, target_file_size=target_file_size).awaitTermination()
     return table.read()
 
 

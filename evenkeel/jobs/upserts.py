@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.jobs.customers import with_segment
-from evenkeel.jobs.ledger import BATCH_PRECEDENCE, BATCH_RULE, BY_CUSTOMER, CHANGE_PRECEDENCE, land_ledger
+from evenkeel.jobs.ledger import BATCH_PRECEDENCE, BATCH_RULE, CHANGE_PRECEDENCE, by_customer, land_ledger
 from evenkeel.jobs.outputs import Outputs
 from evenkeel.operators.dedup import keep_greatest
 from evenkeel.operators.feeds import union_labelled
@@ -55,9 +55,11 @@ def batch_key_list(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def batch_key_lookup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def batch_key_lookup(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, target_file_size: int = TARGET_FILE_SIZE
+) -> DataFrame:
     """Store the ledger clustered by customer, and fetch the batch's customers from the files that can hold them."""
-    ledger = land_ledger(Outputs(spark, output_dir), input_dir, BY_CUSTOMER)
+    ledger = land_ledger(Outputs(spark, output_dir), input_dir, by_customer(target_file_size))
     return lookup(ledger, read_input(spark, input_dir, "sales_batch"), CUSTOMER_KEY)
 
 
@@ -73,7 +75,9 @@ def sales_ledger_upsert(spark: SparkSession, input_dir: str, output_dir: str | N
     return ledger.read(merge_into(ledger, read_input(spark, input_dir, "sales_batch"), BATCH_RULE))
 
 
-def clustered_ledger_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def clustered_ledger_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, target_file_size: int = TARGET_FILE_SIZE
+) -> DataFrame:
     """Upsert into the ledger as landed, then into a copy of its version 0 that is clustered by customer.
 
     Both end with the same rows, but in the copy the batch's customers lie in few files. Returns the copy.
@@ -85,7 +89,7 @@ def clustered_ledger_upsert(spark: SparkSession, input_dir: str, output_dir: str
     outputs.report("history", ledger.history())
 
     copy = ledger.copy_to(outputs.table("clustered_ledger").path, version=0)
-    copy.set_target_file_size(TARGET_FILE_SIZE)
+    copy.set_target_file_size(target_file_size)
     outputs.report("description", describe(copy))
     cluster(copy, "customer_id")
     outputs.report("files", file_report(copy, "customer_id"))
@@ -129,7 +133,7 @@ def transaction_backfill_upsert(spark: SparkSession, input_dir: str, output_dir:
     """Upsert the whole retail feed by transaction, the latest delivery winning: a batch as large as its target."""
     ledger = land_ledger(Outputs(spark, output_dir), input_dir)
     feed = read_input(spark, input_dir, "retail_sales").select("load_date", *LEDGER_COLUMNS)
-    rule = MergeRule(("transaction_id",), prefer=("load_date", "customer_id", "order_id", "amount"))
+    rule = MergeRule(("transaction_id",), prefer=("load_date", "customer_id", "order_id", "amount"), rewrite_all=True)
     return ledger.read(merge_into(ledger, feed, rule))
 
 

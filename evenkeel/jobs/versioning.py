@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.jobs.ledger import BATCH_RULE, BY_CUSTOMER, land_ledger, replay_changes
+from evenkeel.jobs.ledger import BATCH_RULE, by_customer, land_ledger, replay_changes
 from evenkeel.jobs.outputs import Outputs
 from evenkeel.operators.feeds import union_labelled
 from evenkeel.operators.layout import TARGET_FILE_SIZE
@@ -100,7 +100,7 @@ def _upserted_ledger(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def _replayed_ledger(spark: SparkSession, input_dir: str, output_dir: str | None) -> Table:
     """The ledger is clustered as it lands, since one shuffle costs less than rewriting all of it for every batch."""
-    ledger = land_ledger(Outputs(spark, output_dir), input_dir, BY_CUSTOMER, resume=True)
+    ledger = land_ledger(Outputs(spark, output_dir), input_dir, by_customer(), resume=True)
     replay_changes(ledger, read_input(spark, input_dir, "sales_changes"))
     return ledger
 

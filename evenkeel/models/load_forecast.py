@@ -1,6 +1,6 @@
 """Forecast how many rows each key will bring in the coming period.
 
-A key's rate is a weighted mean of its past periods, with bursts trimmed, times a growth factor for its segment.
+A key's rate is a weighted mean of all its past periods, with bursts trimmed, times a growth factor for its segment.
 How fast the weights fade, and the growth factors, are learned by forecasting the last known period from the ones
 before it and keeping what had the least absolute error. Repeating the last period is one of the candidates.
 """
@@ -15,26 +15,30 @@ from evenkeel.operators.joins import join
 from evenkeel.plans.sizes import stage
 from evenkeel.sources.workspace import materialize
 
-# Past periods that a forecast looks at.
-_MEMORY = 6
+PRIOR_KEYS = 200
+
 # Candidates, the plainest first, since the first wins a tie. A fade of 0 keeps only the last period.
-_FADES = (0.0, 0.3, 0.5, 0.7, 1.0)
+_FADES = (0.0, 0.3, 0.5, 0.7, 0.9, 1.0)
 _GROWTHS = (1.0, 1.05, 0.95, 1.1, 0.9, 1.2, 0.8)
-# A segment with fewer keys follows the common growth factor instead of fitting its own to noise.
-_FEWEST_KEYS_FOR_OWN_GROWTH = 200
 
 
 def forecast_load(
-    history: DataFrame, segments: DataFrame, first_day: int, last_day: int, period_days: int
+    history: DataFrame,
+    segments: DataFrame,
+    first_day: int,
+    last_day: int,
+    period_days: int,
+    prior_keys: int = PRIOR_KEYS,
 ) -> DataFrame:
     """``history_rows`` and ``predicted_rows`` for the period after ``last_day``, for each key seen up to that day.
 
     ``history`` has two columns, a key and the number of each row's day, and was recorded from ``first_day`` on.
-    ``segments`` has two columns, a unique key and its segment.
+    ``segments`` has two columns, a unique key and its segment. A segment's growth is the mean of its own, weighted by
+    its keys, and of the common one, weighted by ``prior_keys``, so that a small segment is not fitted to noise.
     """
     known_days = last_day - first_day + 1
     # The part of each past period that the history covers, the latest period first.
-    coverage = [min(1.0, max(0.0, known_days / period_days - age)) for age in range(_MEMORY + 1)]
+    coverage = [min(1.0, (known_days - day) / period_days) for day in range(0, known_days, period_days)]
     counts = _period_counts(history, last_day, period_days).join(segments.toDF("key", "segment"), "key", "left")
     # As a struct, the missing segment joins like any other.
     features = materialize(counts.withColumn("segment", F.struct("segment")))
@@ -42,36 +46,38 @@ def forecast_load(
     errors = stage(_backtest(features, coverage))
     overall = errors.rows.groupBy("fade_no", "growth_no").agg(F.expr("sum(error) AS error"))
     fade_no, growth_no, _ = overall.orderBy("error", "fade_no", "growth_no").first() or (0, 0, None)
-    own_growth = (
-        errors.rows.where(f"fade_no = {fade_no} AND keys >= {_FEWEST_KEYS_FOR_OWN_GROWTH}")
-        .groupBy("segment")
-        .agg(F.expr("min_by(growth, struct(error, growth_no)) AS growth"))
-    )
-    rate = _rate(_FADES[fade_no], 0, coverage) * F.coalesce("growth", F.lit(_GROWTHS[growth_no]))
-    return join(features, own_growth, ["segment"], right_size=errors.size).select(
+    common, own, keys = _GROWTHS[growth_no], F.expr("min_by(growth, struct(error, growth_no))"), F.max("keys")
+    shrunk = common + (own - common) * keys / (keys + prior_keys)
+    growths = errors.rows.where(f"fade_no = {fade_no}").groupBy("segment").agg(shrunk.alias("growth"))
+    rate = _rate(_FADES[fade_no], 0, coverage) * F.coalesce("growth", F.lit(common))
+    return join(features, growths, ["segment"], right_size=errors.size).select(
         F.col("key").alias(history.columns[0]), "history_rows", _likeliest_count(rate).alias("predicted_rows")
     )
 
 
 def _period_counts(history: DataFrame, last_day: int, period_days: int) -> DataFrame:
-    """Each key's rows in all and in ``period_0``, which ends with ``last_day``, in ``period_1`` and so on."""
-    periods = (F.expr(f"count_if(age div {period_days} = {age}) AS period_{age}") for age in range(_MEMORY + 1))
+    """Each key's rows in all, in the period that ends with ``last_day``, and in each of its ``periods`` by age."""
     return (
         history.toDF("key", "day")
-        .withColumn("age", last_day - F.col("day"))
-        .where("key IS NOT NULL AND age >= 0")
+        .where(f"key IS NOT NULL AND day <= {last_day}")
+        .groupBy("key", F.expr(f"({last_day} - day) div {period_days} AS age"))
+        .count()
         .groupBy("key")
-        .agg(F.expr("count(*) AS history_rows"), *periods)
+        .agg(
+            F.expr("sum(count) AS history_rows"),
+            F.expr("sum(if(age = 0, count, 0)) AS last_rows"),
+            F.expr("sort_array(collect_list(struct(count, age)), false) AS periods"),
+        )
     )
 
 
 def _backtest(features: DataFrame, coverage: list[float]) -> DataFrame:
     """Summed absolute error on the last known period, for every segment and candidate."""
     rates = F.array(*(_rate(fade, 1, coverage) for fade in _FADES))
-    error = F.abs(_likeliest_count(F.expr("rate * growth")) - F.col("period_0"))
+    error = F.abs(_likeliest_count(F.expr("rate * growth")) - F.col("last_rows"))
     return (
-        features.where("history_rows > period_0")
-        .select("segment", "period_0", F.posexplode(rates).alias("fade_no", "rate"))
+        features.where("history_rows > last_rows")
+        .select("segment", "last_rows", F.posexplode(rates).alias("fade_no", "rate"))
         .select("*", F.posexplode(constant_array(_GROWTHS, "double")).alias("growth_no", "growth"))
         .groupBy("segment", "fade_no", "growth_no", "growth")
         .agg(F.sum(error).alias("error"), F.expr("count(*) AS keys"))
@@ -79,17 +85,18 @@ def _backtest(features: DataFrame, coverage: list[float]) -> DataFrame:
 
 
 def _rate(fade: float, latest: int, coverage: list[float]) -> Column:
-    """Rows per period, going by period ``latest`` and those before it."""
-    ages = [age for age in range(latest, latest + _MEMORY) if coverage[age] and fade ** (age - latest)]
-    if not ages:
+    """Rows per period, going by period ``latest`` and all before it."""
+    covered = coverage[latest:]
+    if not covered:
         return F.lit(0.0)
-    counts = [f"period_{age}" for age in ages]
-    if len(counts) > 2:
-        # A period far above the key's usual one is a burst, and counts only as a busy period.
-        usual = f"sort_array(array({', '.join(counts)}))[{len(counts) // 2}]"
-        counts = [f"least({count}, 2 * {usual} + 20)" for count in counts]
-    weighted = " + ".join(f"{count} * {fade ** (age - latest)!r}D" for count, age in zip(counts, ages, strict=True))
-    return F.expr(weighted) / sum(fade ** (age - latest) * coverage[age] for age in ages)
+    periods, count = f"filter(periods, period -> period.age >= {latest})", "period.count"
+    if fade and len(covered) > 2:
+        # A period far above the key's median one is a burst, and counts only as a busy period.
+        count = "least(period.count, 2 * usual + 20)"
+    weight = f"pow({fade}D, period.age - {latest})"
+    total = f"aggregate({periods}, 0D, (total, period) -> total + {count} * {weight})"
+    weighted = f"transform(array(coalesce(get({periods}, {(len(covered) - 1) // 2}).count, 0)), usual -> {total})[0]"
+    return F.expr(weighted) / sum(fade**age * part for age, part in enumerate(covered))
 
 
 def _likeliest_count(rate: Column) -> Column:

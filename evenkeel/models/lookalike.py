@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from evenkeel.functions.arrays import constant_array
-from evenkeel.operators.ranges import Bounds, with_range
+from evenkeel.operators.ranges import Bounds, exact_cuts, stack_axes, with_buckets, with_range
 from evenkeel.sources.generator import expression, generate
 
 # Customers whose row counts differ by less than this factor form one tier: under 4,400 tiers for any bigint count.
@@ -34,13 +34,12 @@ def describe_sales(sales: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS customers"), F.expr("sum(count) AS rows"))
         .agg(F.expr("sort_array(collect_list(struct(tier, customers, rows)), false)"))
     )
-    midpoints = ", ".join(f"{(place + 0.5) / _QUANTILES!r}D" for place in range(_QUANTILES))
-    amounts = sales.selectExpr("if(abs(amount) < double('inf'), double(amount), NULL) AS amount").selectExpr(
-        "count(*) AS row_count",
-        "count(amount) AS amount_rows",
-        f"percentile_approx(amount, array({midpoints}), {2 * _QUANTILES}) AS amount_quantiles",
-    )
-    return amounts.withColumn("tiers", tiers.scalar())
+    amounts = sales.selectExpr("if(abs(amount) < double('inf'), double(amount), NULL) AS amount")
+    # Exact quantiles, at the middle of each step. Approximate ones would depend on how the input is split.
+    cuts = exact_cuts(stack_axes(with_buckets(amounts, ["amount"], sales.count()), ["amount"]), 2 * _QUANTILES)
+    quantiles = cuts.where("cut_no % 2 = 1").agg(F.expr("sort_array(collect_list(value))"))
+    counts = amounts.selectExpr("count(*) AS row_count", "count(amount) AS amount_rows")
+    return counts.withColumns({"amount_quantiles": quantiles.scalar(), "tiers": tiers.scalar()})
 
 
 def generate_lookalike(description: DataFrame, seed: int = 0) -> DataFrame:

@@ -12,19 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.arrays import constant_array
-from evenkeel.operators.ranges import exact_cuts, with_buckets
+from evenkeel.operators.ranges import exact_cuts, stack_axes, with_buckets
 from evenkeel.sources.workspace import materialize
 
-# The rows still in play are stored anew after this many levels, which keeps each level's plan short.
-_LEVELS_PER_CHECKPOINT = 8
+WEIGHT = "weight"
+
+# The points still in play are stored anew after this many steps, which keeps each step's plan short.
+_STEPS_PER_CHECKPOINT = 7
 
 
 @dataclass
 class Cell:
-    """A node of the tree. Once split, rows above ``cut`` go to ``low_child + 1`` and all others to ``low_child``."""
+    """A node of the tree. Once split, rows above ``cut`` go to ``low_child + 1`` and all others to ``low_child``.
+
+    ``uncut`` are the axes on which the cell has no row above the median, and ``doubtful`` those that an ancestor had.
+    """
 
     path: str
     rows: int
+    doubtful: frozenset[int] = frozenset()
+    uncut: frozenset[int] = frozenset()
     axis: int | None = None
     cut: int | None = None
     low_child: int | None = None
@@ -33,30 +40,45 @@ class Cell:
     def depth(self) -> int:
         return len(self.path) - 1
 
+    def axes_to_measure(self, axes: int) -> list[int]:
+        """The axis whose turn it is, and after a doubtful one also the next, so that a failure costs no extra pass."""
+        wanted = []
+        for axis in ((self.depth + turn) % axes for turn in range(axes)):
+            if axis not in self.uncut:
+                wanted.append(axis)
+                if axis not in self.doubtful:
+                    break
+        return wanted
+
+
+def weighted_points(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct values of whole-number keys with their number of rows as ``WEIGHT``: the only pass over the rows."""
+    whole_numbers = rows.select(*(F.col(key).cast("bigint") for key in keys))
+    return materialize(whole_numbers.groupBy(*keys).agg(F.count("*").alias(WEIGHT)))
 
-def plan_cells(rows: DataFrame, keys: Sequence[str], parts: int) -> list[Cell]:
-    """Halve every cell with more than 1 / ``parts`` of the rows at the lower median of a whole-number key.
+
+def plan_cells(points: DataFrame, keys: Sequence[str], parts: int) -> list[Cell]:
+    """Halve every cell with more than 1 / ``parts`` of the rows at the lower median of a key of ``weighted_points``.
 
     The key is chosen by depth, or is the next one with a row above its median; a cell with none stays whole.
-    All cells of a level, fewer than ``parts``, are measured in one job, and only their medians are fetched.
+    All open cells, fewer than ``parts``, are measured in one job, and only their medians are fetched.
     """
-    total = rows.count()
-    cells = [Cell("r", total)]
-    whole_numbers = rows.select(*(F.col(key).cast("bigint") for key in keys))
-    cached = with_buckets(whole_numbers, keys, total).withColumn("_cell", F.lit(0)).persist()
-    try:
-        points, newest = cached, range(1)
-        while large := {number for number in newest if cells[number].rows * parts > total}:
-            is_large = constant_array((number in large for number in range(len(cells))), "boolean")
-            in_play = _descend(points, keys, cells, _LEVELS_PER_CHECKPOINT).where(F.get(is_large, "_cell"))
-            if cells[-1].depth and cells[-1].depth % _LEVELS_PER_CHECKPOINT == 0:
-                points = in_play = materialize(in_play)
-            medians, first_child = _medians(in_play, keys), len(cells)
-            for number in sorted(large):
-                _split(cells, number, [medians.get((number, axis)) for axis in range(len(keys))])
-            newest = range(first_child, len(cells))
-    finally:
-        cached.unpersist()
+    point_count, total = points.selectExpr("count(*)", f"coalesce(sum({WEIGHT}), 0)").first()
+    points = with_buckets(points, keys, point_count).withColumn("_cell", F.lit(0))
+    cells, steps = [Cell("r", total)], _STEPS_PER_CHECKPOINT
+    while wanted := _open_axes(cells, len(keys), total // parts):
+        measured = [axis in wanted.get(number, ()) for number in range(len(cells)) for axis in range(len(keys))]
+        is_open = constant_array((number in wanted for number in range(len(cells))), "boolean")
+        in_play = _descend(points, keys, cells, _STEPS_PER_CHECKPOINT).where(F.get(is_open, "_cell"))
+        if steps == _STEPS_PER_CHECKPOINT:
+            points = in_play = materialize(in_play)
+            steps = 0
+        is_measured = F.get(constant_array(measured, "boolean"), F.col("_cell") * len(keys) + F.col("axis"))
+        found = exact_cuts(stack_axes(in_play, keys, "_cell", WEIGHT).where(is_measured), 2, ["_cell"], WEIGHT)
+        medians = {(row["_cell"], row["axis"]): (row["value"], row["rows_above"]) for row in found.collect()}
+        for number, axes in wanted.items():
+            _split(cells, cells[number], {axis: medians.get((number, axis), (None, 0)) for axis in axes})
+        steps += 1
     return cells
 
 
@@ -67,21 +89,21 @@ def with_cell(rows: DataFrame, keys: Sequence[str], cells: Sequence[Cell], name:
     return placed.withColumn(name, F.get(paths, "_cell")).drop("_cell")
 
 
-def _medians(points: DataFrame, keys: Sequence[str]) -> dict[tuple[int, int], tuple[int, int]]:
-    """For each cell and axis that has values: their lower median, and the number of rows above it."""
-    found = exact_cuts(points, keys, 2, ["_cell"]).select("_cell", "axis", "value", "rows_above").collect()
-    return {(cell, axis): (median, above) for cell, axis, median, above in found}
+def _open_axes(cells: Sequence[Cell], axes: int, most_rows: int) -> dict[int, list[int]]:
+    """By number, the cells that are too large and not yet split, with the axes to measure next."""
+    large = ((number, cell) for number, cell in enumerate(cells) if cell.rows > most_rows and not cell.low_child)
+    return {number: wanted for number, cell in large if (wanted := cell.axes_to_measure(axes))}
 
 
-def _split(cells: list[Cell], number: int, medians: list[tuple[int, int] | None]) -> None:
-    cell = cells[number]
-    for turn in range(len(medians)):
-        axis = (cell.depth + turn) % len(medians)
-        median, above = medians[axis] or (None, 0)
+def _split(cells: list[Cell], cell: Cell, medians: dict[int, tuple[int | None, int]]) -> None:
+    """Cut on the first axis with rows above its median."""
+    for axis, (median, above) in medians.items():
         if above:
             cell.axis, cell.cut, cell.low_child = axis, median, len(cells)
-            cells += [Cell(cell.path + "0", cell.rows - above), Cell(cell.path + "1", above)]
+            doubtful = cell.doubtful | cell.uncut
+            cells += [Cell(cell.path + "0", cell.rows - above, doubtful), Cell(cell.path + "1", above, doubtful)]
             return
+        cell.uncut |= {axis}
 
 
 def _descend(points: DataFrame, keys: Sequence[str], cells: Sequence[Cell], levels: int) -> DataFrame:

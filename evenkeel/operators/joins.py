@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ def join(
     keys: Sequence[str],
     how: str = "left",
     *,
+    condition: str | None = None,
     right_size: Size | None = None,
     broadcast_limit: int = JOIN_BROADCAST_LIMIT,
     partitions: int | None = None,
@@ -37,15 +39,18 @@ def join(
 
     ``right`` is measured, unless ``right_size`` is known. If it fits in ``broadcast_limit`` it is broadcast and
     ``left`` is not shuffled at all. Otherwise this is a ``skew_join`` into ``partitions`` tasks.
+
+    ``condition`` is SQL that a pair must meet besides having equal keys. Right and full joins do not take one.
     """
-    _check_type(how)
+    _check_type(how, condition)
     keys = list(keys)
-    if how in _FILTERING:
+    if how in _FILTERING and not condition:
         right = right.select(*keys)
     if how == "full" or not can_broadcast(left.sparkSession, right_size or measure(right), broadcast_limit):
-        return skew_join(left, right, keys, how, partitions=partitions, broadcast_limit=broadcast_limit)
+        tuning = {"partitions": partitions, "broadcast_limit": broadcast_limit}
+        return skew_join(left, right, keys, how, condition=condition, **tuning)
     if how != "right":
-        return left.join(F.broadcast(right), keys, how)
+        return _match(left, F.broadcast(right), keys, how, condition)
     # Spark cannot broadcast the side that an outer join preserves, so its unmatched rows are found separately.
     # The keys in use are some of the keys of ``right``, and so no larger than it.
     in_use = left.select(*keys).join(F.broadcast(right.select(*keys)), keys, "left_semi").distinct()
@@ -53,6 +58,18 @@ def join(
     return left.join(F.broadcast(right), keys).unionByName(unmatched, allowMissingColumns=True)
 
 
+def join_on(
+    left: DataFrame, right: DataFrame, key_pairs: Mapping[str, str], how: str = "left", **options: object
+) -> DataFrame:
+    """``join`` on keys that are named differently, given as left name to right name. Both sides keep their keys."""
+    shared = [f"_key_{place}" for place in range(len(key_pairs))]
+    left, right = (
+        rows.withColumns(dict(zip(shared, map(F.col, names))))
+        for rows, names in ((left, key_pairs.keys()), (right, key_pairs.values()))
+    )
+    return join(left, right, shared, how, **options).drop(*shared)
+
+
 def join_records(rows: DataFrame, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Inner ``join`` to Python records, such as a plan with one entry per file, on the records' first column."""
     table, fields = as_arrow(records, schema)
@@ -66,6 +83,7 @@ def skew_join(
     keys: Sequence[str],
     how: str = "left",
     *,
+    condition: str | None = None,
     right_unique: bool = False,
     broadcast_limit: int = JOIN_BROADCAST_LIMIT,
     partitions: int | None = None,
@@ -76,14 +94,14 @@ def skew_join(
     not shuffled at all. Any other hot key is salted. The sides are read more than once, so they should be scans or
     staged rows; ``right_unique`` spares the right side the search for hot keys.
     """
-    _check_type(how)
+    _check_type(how, condition)
     keys = list(keys)
     keyless = any_null(keys)
     if how not in _KEEP_UNMATCHED_LEFT:
         left = left.where(~keyless)
     if how not in _KEEP_UNMATCHED_RIGHT:
         right = right.where(~keyless)
-    if how in _FILTERING:
+    if how in _FILTERING and not condition:
         right, right_unique = right.select(*keys).distinct(), True
     tasks = partitions or shuffle_width(left.sparkSession)
     hot = find_hot_keys(left, right.limit(0) if right_unique else right, keys, tasks)
@@ -97,19 +115,24 @@ def skew_join(
             unshuffled["right"], right = right.where(keyless), right.where(~keyless)
         hot = [key for key in hot if not key.is_null]
 
+    if condition and how != "inner":
+        # Whether a left row has a partner shows only where it meets all rows of its key, so those stay together.
+        hot = [replace(key, left_pieces=key.left_pieces * key.right_pieces, right_pieces=1) for key in hot]
     lopsided = [key for key in hot if key.right_pieces == 1]
-    if parts := _join_by_broadcast(left, right, keys, how, lopsided, broadcast_limit):
+    if parts := _join_by_broadcast(left, right, keys, how, condition, lopsided, broadcast_limit):
         unshuffled["left"], left, right = parts
         hot = [key for key in hot if key.right_pieces > 1]
 
-    joined = _shuffle_join(left.where(~keyless) if "left" in unshuffled else left, right, keys, how, partitions, hot)
+    if "left" in unshuffled:
+        left = left.where(~keyless)
+    joined = _shuffle_join(left, right, keys, how, condition, partitions, hot)
     for rows in unshuffled.values():
         joined = joined.unionByName(rows, allowMissingColumns=True)
     return joined
 
 
 def _join_by_broadcast(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: Sequence[HotKey], limit: int
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: str | None, hot: list[HotKey], limit: int
 ) -> tuple[DataFrame, DataFrame, DataFrame] | None:
     """The joined rows of the hot keys, and what remains of both sides; None if that is not safe or not worth it."""
     if sum(key.share for key in hot) < _WORTH_A_SECOND_SCAN or not broadcasts_allowed(left.sparkSession):
@@ -120,12 +143,19 @@ def _join_by_broadcast(
         return None
     # The same scan takes the rows without a key along. All partners have a match, since their keys were seen.
     taken = left.join(listed, keys, "left").where(F.col("_listed") | any_null(keys)).drop("_listed")
-    joined = taken.join(F.broadcast(partners.rows), keys, {"right": "inner", "full": "left"}.get(how, how))
+    how = {"right": "inner", "full": "left"}.get(how, how)
+    joined = _match(taken, F.broadcast(partners.rows), keys, how, condition)
     return joined, left.join(listed, keys, "left_anti"), right.join(listed, keys, "left_anti")
 
 
 def _shuffle_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, partitions: int | None, hot: Sequence[HotKey]
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    condition: str | None,
+    partitions: int | None,
+    hot: Sequence[HotKey],
 ) -> DataFrame:
     on = keys
     if hot:
@@ -133,10 +163,22 @@ def _shuffle_join(
         left, right, on = salt(left, "left", keys, grids), salt(right, "right", keys, grids), [*keys, *CELL]
     if partitions:
         left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
-    joined = left.join(right.hint("merge"), on, how)
+    joined = _match(left, right.hint("merge"), on, how, condition)
     return unsalt(joined, outer=how in ("left", "right", "full")) if hot else joined
 
 
-def _check_type(how: str) -> None:
+def _match(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: str | None) -> DataFrame:
+    """Spark's join by key names, which itself takes no further condition."""
+    if not condition:
+        return left.join(right, keys, how)
+    theirs = {key: f"_right_key_{place}" for place, key in enumerate(keys)}
+    tests = [*(F.col(key) == F.col(name) for key, name in theirs.items()), F.expr(condition)]
+    keys_first = left.select(*keys, *(f"`{column}`" for column in left.columns if column not in keys))
+    return keys_first.join(right.withColumnsRenamed(theirs), tests, how).drop(*theirs.values())
+
+
+def _check_type(how: str, condition: str | None) -> None:
+    if condition and how in _KEEP_UNMATCHED_RIGHT:
+        raise ValueError(f"a {how} join takes no condition")
     if how not in JOIN_TYPES:
         raise ValueError(f"join type {how!r} is none of {', '.join(JOIN_TYPES)}")

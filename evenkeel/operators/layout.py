@@ -23,24 +23,20 @@ TARGET_FILE_SIZE = 64 * MB
 SMALL = 0.5
 OVERSIZED = 2.0
 
-# A file is one task's work, so rows that compress to almost nothing must not all end up in the same one.
-MOST_ROWS_PER_FILE = 12_000_000
 # A shuffle into more partitions than this is unwieldy, so for still more files each task writes several.
 MOST_WRITING_TASKS = 32_768
 
 Z_VALUE = "z_value"
 
-_SMALLEST_AUTOMATIC_FILE = 32 * 2**10
-
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are divided into files.
 
     ``cluster_by``: files hold consecutive stretches of these columns, in turn or, with ``z_order``, interleaved.
-    ``split_by``: no file mixes values of this column, which must have few of them, such as a day.
+    ``split_by``: no file mixes values of this column, such as a day. It may have up to ``MOST_WRITING_TASKS``.
     ``skip_by``: further columns that the layout happens to keep close, so that their bounds are worth recording.
-    ``target_file_size``: bytes per file. Left open, it grows with the table up to 64 MiB.
+    ``target_file_size``: bytes per file, 64 MiB if left open.
     """
 
     cluster_by: tuple[str, ...] = ()
@@ -68,10 +64,9 @@ class Layout:
         """Whether the files follow one another in a single sort order."""
         return bool(self.cluster_by) and not self.z_order and not self.split_by
 
-    def file_size(self, table_bytes: float) -> int:
-        """Without a target, the size and the number of files both grow with the square root of the table."""
-        automatic = math.isqrt(int(table_bytes) * _SMALLEST_AUTOMATIC_FILE)
-        return self.target_file_size or min(TARGET_FILE_SIZE, max(_SMALLEST_AUTOMATIC_FILE, automatic))
+    @property
+    def file_size(self) -> int:
+        return self.target_file_size or TARGET_FILE_SIZE
 
 
 def files_needed(amount: float, per_file: float) -> int:
@@ -113,30 +108,35 @@ def arrange(rows: DataFrame, layout: Layout, plan: FilePlan) -> DataFrame:
         cells = [f"_cell_{place}" for place in range(len(layout.cluster_by))]
         # Enough cells for a few dozen in each file, within what the cut points and a bigint can hold.
         bits = min(12, 63 // len(cells), math.ceil((plan.files.bit_length() + 5) / len(cells)))
-        curve = with_z_order(rows, dict(zip(layout.cluster_by, cells, strict=True)), bits, "_z")
+        curve = with_z_order(rows, dict(zip(layout.cluster_by, cells, strict=True)), bits, "_z", plan.row_count)
         return sort_globally(curve, ["_z", *layout.cluster_by], plan.tasks).drop(*cells, "_z")
     return sort_globally(rows, layout.cluster_by, plan.tasks) if layout.cluster_by else rows
 
 
-def with_z_order(rows: DataFrame, cells: dict[str, str], bits: int = 8, name: str = Z_VALUE) -> DataFrame:
+def with_z_order(
+    rows: DataFrame, cells: dict[str, str], bits: int = 8, name: str = Z_VALUE, row_count: int | None = None
+) -> DataFrame:
     """Add a cell column for each key of ``cells``, and the cells' interleaved bits as ``name``.
 
     A cell is the row's rank in that column scaled to ``bits`` bits. Ranks fill the grid evenly however sparse or
     skewed the raw values are.
     """
-    for (column, cell), bounds in zip(cells.items(), quantile_bounds(rows, list(cells), 2**bits), strict=True):
+    cuts = quantile_bounds(rows, list(cells), 2**bits, row_count)
+    for (column, cell), bounds in zip(cells.items(), cuts, strict=True):
         rows = with_range(rows, column, bounds, cell)
     return rows.withColumn(name, interleave_bits(list(cells.values()), bits))
 
 
 def _split_by_value(rows: DataFrame, column: str, rows_per_task: int) -> DataFrame:
-    """Give each value as many partitions of its own as its rows need. The plan has at most one entry per file."""
-    tagged = rows.withColumn("_value", F.struct(column))
-    counts = tagged.groupBy("_value").count().toArrow().to_pylist()
+    """Give each value as many partitions of its own as its rows need."""
+    tagged = rows.withColumns({"_value": F.struct(column), "_scatter": scatter(rows)})
+    counts = tagged.groupBy("_value").count().limit(MOST_WRITING_TASKS + 1).toArrow().to_pylist()
+    if len(counts) > MOST_WRITING_TASKS:
+        raise ValueError(f"{column} has over {MOST_WRITING_TASKS} values, too many to split by; cluster by it instead")
     files = [files_needed(value["count"], rows_per_task) for value in counts]
     plan = zip((value["_value"] for value in counts), accumulate(files, initial=0), files)
     schema = StructType([tagged.schema["_value"]]).add("_first", "integer").add("_files", "integer")
-    file_no = F.col("_first") + F.pmod(scatter(rows.schema), "_files").cast("int")
+    file_no = F.col("_first") + F.pmod("_scatter", "_files").cast("int")
     placed = join_records(tagged, plan, schema).select(*rows.columns, file_no.alias("_file_no"))
     return placed.repartitionById(max(1, sum(files)), "_file_no").drop("_file_no")
 

@@ -2,38 +2,38 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.rows import scatter
-from evenkeel.operators.joins import join_records
+from evenkeel.operators.joins import join
+from evenkeel.plans.sizes import stage
 from evenkeel.sources.workspace import new_folder
 
 # Spark names a data file after the task that wrote it and the number of files that the task had written before.
-_FILE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
+_FILE_NAME = r"part-(\d+)-.*[-.]c(\d+)\."
 
 
 def sort_globally(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Ascending order across and within partitions, nulls first. Equal rows may fill several partitions."""
     width = [partitions] if partitions else []
-    spread = rows.withColumn("_tie", scatter(rows.schema)).repartitionByRange(*width, *order, "_tie")
+    spread = rows.withColumn("_tie", scatter(rows)).repartitionByRange(*width, *order, "_tie")
     return spread.drop("_tie").sortWithinPartitions(*order)
 
 
 def with_file_positions(scan: DataFrame, name: str = "position") -> DataFrame:
     """Number the rows of a scan of one Parquet write from 1, in the order in which they were written.
 
-    Only the row count of each file is fetched; a row's place within its file comes from Parquet.
+    Only the row counts of the files are added up; a row's place within its file comes from Parquet.
     """
     placed = scan.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    row_counts = dict(placed.groupBy("_file").count().collect())
-    files = sorted(row_counts, key=_write_order)
-    starts = accumulate((row_counts[file] for file in files), initial=1)
-    numbered = join_records(placed, zip(files, starts), "_file string, _start bigint")
+    # This window has one row per file. Sorting the names as text would fail beyond 99,999 tasks.
+    as_written = Window.orderBy(*(F.regexp_extract("_file", _FILE_NAME, part).cast("int") for part in (1, 2)))
+    start = F.sum("count").over(as_written) - F.col("count") + 1
+    starts = stage(placed.groupBy("_file").count().select("_file", start.alias("_start")))
+    numbered = join(placed, starts.rows, ["_file"], "inner", right_size=starts.size)
     return numbered.select(*scan.columns, F.expr("_start + _index").alias(name))
 
 
@@ -42,9 +42,3 @@ def with_positions(rows: DataFrame, order: Sequence[str], name: str = "position"
     folder = new_folder(rows.sparkSession)
     sort_globally(rows, order).write.parquet(folder)
     return with_file_positions(rows.sparkSession.read.schema(rows.schema).parquet(folder), name)
-
-
-def _write_order(file_name: str) -> tuple[int, int]:
-    """Sort key for the files of one write. Sorting the names as text fails beyond 99,999 tasks."""
-    task, counter = _FILE_NAME.search(file_name).groups()
-    return int(task), int(counter)

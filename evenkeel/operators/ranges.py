@@ -66,17 +66,22 @@ def with_buckets(rows: DataFrame, columns: Sequence[str], row_count: int) -> Dat
     return rows
 
 
-def exact_cuts(bucketed: DataFrame, columns: Sequence[str], parts: int, groups: Sequence[str] = ()) -> DataFrame:
-    """Exact quantiles of columns of one type: cut ``c`` of ``n`` values is the ``ceil(c * n / parts)``-th smallest.
+def stack_axes(bucketed: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """One row for each of some bucketed columns of one type: its place as ``axis``, its ``bucket`` and ``value``."""
+    axes = ", ".join(f"{axis}, _bucket_{axis}, `{column}`" for axis, column in enumerate(columns))
+    return bucketed.select(*kept, F.expr(f"stack({len(columns)}, {axes}) AS (axis, bucket, value)"))
+
+
+def exact_cuts(stacked: DataFrame, parts: int, groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Exact quantiles of stacked axes: cut ``c`` of ``n`` values is the ``ceil(c * n / parts)``-th smallest.
 
     A first pass counts the buckets; the second sorts only those that hold a cut, each in its own task. They are
-    broadcast, one row per cut, so the groups must be few. Nulls are ignored.
+    broadcast, one row per cut, so the groups must be few. Nulls are ignored. A row counts ``weight`` times.
 
-    Returns the group columns, the column's place as ``axis``, ``cut_no``, ``value``, and the ``rows_above`` it.
+    Returns the group columns, ``axis``, ``cut_no``, ``value``, and the ``rows_above`` it.
     """
-    axes = ", ".join(f"{axis}, _bucket_{axis}, `{column}`" for axis, column in enumerate(columns))
-    stacked = bucketed.select(*groups, F.expr(f"stack({len(columns)}, {axes}) AS (axis, bucket, value)"))
     values = stacked.where("value IS NOT NULL")
+    count = F.sum(weight or F.lit(1)).alias("count")
     series = [*groups, "axis"]
     whole, in_bucket = Window.partitionBy(*series), Window.partitionBy(*series, "bucket")
     first_cut = f"before * {parts} div total + 1"
@@ -84,7 +89,7 @@ def exact_cuts(bucketed: DataFrame, columns: Sequence[str], parts: int, groups:
 
     buckets_with_cuts = (
         values.groupBy(*series, "bucket")
-        .count()
+        .agg(count)
         .withColumn("before", F.sum("count").over(whole.orderBy("bucket")) - F.col("count"))
         .withColumn("total", F.sum("count").over(whole))
         .where(f"{first_cut} <= {last_cut}")
@@ -93,7 +98,7 @@ def exact_cuts(bucketed: DataFrame, columns: Sequence[str], parts: int, groups:
     return (
         values.join(F.broadcast(buckets_with_cuts), [*series, "bucket"])
         .groupBy(*buckets_with_cuts.columns, "value")
-        .count()
+        .agg(count)
         .withColumn("before", F.expr("before - count") + F.sum("count").over(in_bucket.orderBy("value")))
         .where(f"{first_cut} <= {last_cut}")
         .withColumn("cut_no", F.expr(f"explode(sequence({first_cut}, {last_cut}))"))
@@ -101,15 +106,16 @@ def exact_cuts(bucketed: DataFrame, columns: Sequence[str], parts: int, groups:
     )
 
 
-def quantile_bounds(rows: DataFrame, columns: Sequence[str], parts: int) -> list[Bounds]:
+def quantile_bounds(rows: DataFrame, columns: Sequence[str], parts: int, row_count: int | None = None) -> list[Bounds]:
     """For each column, the exact cuts into ``parts`` ranges of equal rows.
 
     With them, ``with_range`` gives ``parts * (rows with a smaller value) div (rows with a value)``. Equal values
     share a range, so the ranges after a hot value stay empty.
     """
+    row_count = rows.count() if row_count is None else row_count
     if len({rows.schema[column].dataType for column in columns}) > 1:
-        return [quantile_bounds(rows, [column], parts)[0] for column in columns]
-    cuts = exact_cuts(with_buckets(rows, columns, rows.count()), columns, parts)
+        return [quantile_bounds(rows, [column], parts, row_count)[0] for column in columns]
+    cuts = exact_cuts(stack_axes(with_buckets(rows.select(*columns), columns, row_count), columns), parts)
     by_column = (f"if(axis = {axis}, value, NULL) AS `{column}`" for axis, column in enumerate(columns))
     return collect_bounds(cuts.selectExpr(*by_column))
 
@@ -127,3 +133,24 @@ def range_join(rows: DataFrame, column: str, spans: DataFrame, low: str, high: s
     placed = with_range(rows.where(F.col(column).isNotNull()), column, buckets, "_bucket")
     near = join(placed, covering, ["_bucket"], "inner").drop("_bucket")
     return near.where(F.col(column).between(F.col(low), F.col(high)))
+
+
+def spans_with_keys(keys: DataFrame, spans: DataFrame, span_count: int, most_buckets: int = MOST_BOUNDS) -> DataFrame:
+    """Those of about ``span_count`` spans from ``low`` to ``high`` that include a value of the one column of ``keys``.
+
+    The keys are reduced, before any shuffle, to the least and greatest in each bucket between the spans' lows. That
+    settles every span except one that lies wholly between those two, which takes more spans than buckets. Only such a
+    span is compared with the distinct keys of its one bucket, so wide or overlapping spans cost no pairs.
+    """
+    keys, spans = keys.toDF("_key").where("_key IS NOT NULL"), spans.where("low IS NOT NULL")
+    (lows,) = collect_bounds(spans.select("low").sample(min(1.0, most_buckets / max(span_count, 1)), seed=0))
+    buckets = with_range(keys, "_key", lows, "_bucket", inclusive=True).groupBy("_bucket")
+    (ends,) = collect_bounds(buckets.agg(F.expr("array(min(_key), max(_key)) AS ends")).selectExpr("explode(ends)"))
+    placed = with_range(with_range(spans, "low", ends, "_before"), "high", ends, "_reached", inclusive=True)
+    found = placed.where("_reached > _before").select(*spans.columns)
+    if span_count <= most_buckets:
+        return found
+    unsettled = placed.where("_reached = _before AND _before % 2 = 1").select(*spans.columns)
+    sought = with_range(keys.distinct(), "_key", lows, "_bucket", inclusive=True)
+    near = join(sought, with_range(unsettled, "low", lows, "_bucket", inclusive=True), ["_bucket"], "inner")
+    return found.union(near.where("_key BETWEEN low AND high").select(*spans.columns).distinct())

@@ -83,9 +83,10 @@ def salt(rows: DataFrame, side: str, keys: Sequence[str], grids: DataFrame) -> D
     """Add the ``CELL`` columns to the "left" or "right" side of a join, copying rows as the grids require."""
     other = "right" if side == "left" else "left"
     own_pieces, copies = (f"coalesce(_{name}_pieces, 1)" for name in (side, other))
-    return rows.join(grids, list(keys), "left").select(
+    scattered = rows.withColumn("_scatter", scatter(rows))
+    return scattered.join(grids, list(keys), "left").select(
         *rows.columns,
-        F.pmod(scatter(rows.schema), F.expr(own_pieces)).cast("int").alias(f"_{side}_piece"),
+        F.pmod("_scatter", F.expr(own_pieces)).cast("int").alias(f"_{side}_piece"),
         F.expr(f"explode(sequence(0, {copies} - 1)) AS _{other}_piece"),
         F.expr(f"{copies} > 1 AS _{side}_copied"),
     )

@@ -13,27 +13,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.draws import seeded_hash, uniform
+from evenkeel.functions.rows import row_hash
 from evenkeel.operators.joins import join
+from evenkeel.plans.shuffle import shuffle_width
 from evenkeel.plans.sizes import stage
 from evenkeel.sources.workspace import materialize
 
-# Tells the rows of a file scan apart, identical ones included, however the files are split among tasks.
-PLACE_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
-
+# The copies of one row are numbered by several tasks, this many at a time.
+_COPIES_PER_STRETCH = 2**16
 # The draws of a key miss the ranked zone with a chance below exp(-_CERTAINTY).
 _CERTAINTY = 36
 
 
 def sample_per_key(
-    rows: DataFrame, key: str, one_in: int, seed: int = 0, identity: Sequence[str] = PLACE_IN_FILE
+    rows: DataFrame, key: str, one_in: int, seed: int = 0, identity: Sequence[str] | None = None
 ) -> DataFrame:
     """Take ``n / one_in`` rows, up or down to a whole number, from each key with ``n`` rows. Null is a key too.
 
-    All rows have the same chance. ``identity`` names columns that differ even between otherwise identical rows.
+    All rows have the same chance. A row draws by its values and by which copy of them it is, so the sample depends on
+    neither files nor tasks. Numbering the copies takes a shuffle, unless ``identity`` names columns that are unique.
     """
     keyed = F.struct(key).alias("_key")
     quotas = stage(_quotas(rows.groupBy(keyed).count(), one_in, seed))
-    drawn = rows.select("*", keyed, uniform(f"{seed}/row", *identity, *rows.columns).alias("_draw"))
+    told_apart, identity = (_numbered_copies(rows), ["_copy"]) if identity is None else (rows, identity)
+    draw = uniform(f"{seed}/row", *identity, row_hash(rows.columns))
+    drawn = told_apart.select(*rows.columns, keyed, draw.alias("_draw"))
     in_reach = join(drawn, quotas.rows, ["_key"], "inner", right_size=quotas.size).where("_draw < _hopeless_from")
     candidates = materialize(in_reach)
 
@@ -57,6 +61,23 @@ def sample_per_key(
     return sure.select(*rows.columns).union(ranked.where(chosen).select(*rows.columns))
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Add ``_copy``, which differs between identical rows. They are counted and made anew, so none is sorted."""
+    # Grouping turns -0.0 into 0.0, so the sign of a zero is kept beside it.
+    signs = {name: f"_minus_{place}" for place, (name, kind) in enumerate(rows.dtypes) if kind in ("float", "double")}
+    flags = (F.expr(f"`{name}` = 0 AND string(`{name}`) = '-0.0' AS {flag}") for name, flag in signs.items())
+    counted = rows.groupBy(*rows.columns, *flags).agg(F.expr("count(*) AS _copies"))
+    few = counted.where(f"_copies <= {_COPIES_PER_STRETCH}").selectExpr("*", "0L AS _first")
+    many = (
+        counted.where(f"_copies > {_COPIES_PER_STRETCH}")
+        .selectExpr("*", f"explode(sequence(0, _copies - 1, {_COPIES_PER_STRETCH})) AS _first")
+        .repartition(shuffle_width(rows.sparkSession), *rows.columns, "_first")
+    )
+    number = f"explode(sequence(_first, least(_first + {_COPIES_PER_STRETCH}, _copies) - 1)) AS _number"
+    signed = {name: F.expr(f"if({flag}, -`{name}`, `{name}`)") for name, flag in signs.items()}
+    return few.union(many).selectExpr("*", number).withColumns(signed | {"_copy": F.struct("_number", *signs.values())})
+
+
 def _quotas(counts: DataFrame, one_in: int, seed: int) -> DataFrame:
     """For each key with rows to give: how many, and between which draws the last of them will be found."""
     # Going up with a chance equal to the remainder gives the rows of small keys their fair chance too.

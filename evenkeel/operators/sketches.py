@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from evenkeel.sources.literals import literal_frame
 _HLL_LOG_REGISTERS = 15
 # The size parameter of the KLL quantile sketch: a rank error of about 0.04%.
 _KLL_SIZE = 8192
-# Relative error and confidence that give a count-min sketch five rows of 2**14 counters.
-_COUNT_MIN_SHAPE = f"{2 / 2**14}D, 0.96D"
+# The lines of a count-min sketch, and the counters in each.
+_DEPTH, _WIDTH = 5, 2**14
 # The summaries of all tasks are first merged in this many batches.
 _MERGE_BATCHES = 512
 
@@ -89,34 +87,29 @@ def join_pair_estimates(left: DataFrame, right: DataFrame, columns: Sequence[str
     The dot product of two count-min sketches is the join size plus chance collisions. With their expected number
     taken off, the standard error is about 1% of the geometric mean of the two self-join sizes (Deng and Rafiei,
     "New Estimation Algorithms for Streaming Data: Count-min Can Do More", 2007). The median over the sketch's
-    rows guards against two hot keys sharing a counter.
+    lines guards against two hot keys sharing a counter.
     """
     sides = union_labelled({0: _count_min(left, columns), 1: _count_min(right, columns)}, "side")
-    (_, left_sketches), (_, right_sketches) = sorted(sides.collect())
-    estimates = []
-    for column, *sketches in zip(columns, left_sketches, right_sketches, strict=True):
-        (left_rows, ours), (right_rows, theirs) = map(_counters, sketches)
-        width = ours.shape[1]
-        pairs = (width * np.median((ours * theirs).sum(axis=1)) - float(left_rows) * right_rows) / (width - 1)
-        estimates.append((column, left_rows, right_rows, max(0.0, pairs)))
-    schema = "column_name string, left_rows bigint, right_rows bigint, estimated_pairs double"
-    return literal_frame(left.sparkSession, estimates, schema)
+    counters = sides.groupBy("counter").agg(
+        F.expr("sum(if(side = 0, count, 0)) AS ours"), F.expr("sum(if(side = 1, count, 0)) AS theirs")
+    )
+    lines = counters.groupBy(F.expr(f"counter div {_WIDTH} AS line")).agg(
+        F.expr("sum(ours) AS ours"), F.expr("sum(theirs) AS theirs"), F.expr("sum(double(ours) * theirs) AS product")
+    )
+    estimates = lines.groupBy(F.expr(f"line div {_DEPTH} AS place")).agg(
+        F.expr("max(ours) AS left_rows"),
+        F.expr("max(theirs) AS right_rows"),
+        F.expr(f"greatest(median({_WIDTH} * product - double(ours) * theirs) / {_WIDTH - 1}, 0) AS estimated_pairs"),
+    )
+    named = literal_frame(left.sparkSession, enumerate(columns), "place bigint, column_name string")
+    return named.join(estimates, "place", "left").drop("place").fillna(0)
 
 
 def _count_min(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with a sketch of each column. The keys are hashed first, as the sketch's own hash is weak."""
-    sketches = (
-        f"count_min_sketch(nvl2(`{column}`, xxhash64(bigint(`{column}`)), NULL), {_COUNT_MIN_SHAPE}, 1)"
-        for column in columns
+    """The sketches of all columns as a grouped count, with the counters numbered by column, line and place in it."""
+    counters = (
+        f"nvl2(`{column}`, {line * _WIDTH} + pmod(xxhash64({line}, bigint(`{column}`)), {_WIDTH}), NULL)"
+        for place, column in enumerate(columns)
+        for line in range(place * _DEPTH, (place + 1) * _DEPTH)
     )
-    # These sketches cannot be merged in two levels, so there is one for each core and not for each input split.
-    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    return per_core.selectExpr(f"array({', '.join(sketches)}) AS sketches")
-
-
-def _counters(sketch: bytes) -> tuple[int, np.ndarray]:
-    """The row count and the table of a count-min sketch in Spark's documented binary form."""
-    version, total, depth, width = struct.unpack_from(">iqii", sketch)
-    if version != 1:
-        raise ValueError(f"unknown count-min sketch format {version}")
-    return total, np.frombuffer(sketch[-8 * depth * width :], ">i8").reshape(depth, width).astype(float)
+    return rows.selectExpr(f"explode(array({', '.join(counters)})) AS counter").dropna().groupBy("counter").count()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.feeds import union_labelled
-from evenkeel.operators.ranges import quantile_bounds, range_join, with_range
+from evenkeel.operators.ranges import collect_bounds, quantile_bounds, range_join, with_range
 from evenkeel.sources.workspace import materialize
 
 
@@ -27,10 +27,14 @@ def blocks_to_read(rows: DataFrame, layouts: Sequence[str], blocks: int, batch:
         .groupBy("layout", "block_no")
         .agg(F.expr("count(*) AS row_count"), F.min(key).alias(low), F.max(key).alias(high))
     )
-    hits = range_join(batch.select(key).distinct(), key, spans, low, high, blocks * len(layouts))
+    # Keys that no bound parts lie in the same blocks, so one stands for all of them, with their number.
+    (ends,) = collect_bounds(spans.select(F.explode(F.array(low, high))))
+    keys = with_range(with_range(batch.select(key).distinct(), key, ends, "_below"), key, ends, "_at", inclusive=True)
+    alike = keys.groupBy("_below", "_at").agg(F.min(key).alias(key), F.count(key).alias("_keys"))
+    hits = range_join(alike, key, spans, low, high, blocks * len(layouts))
     return (
         hits.unionByName(spans, allowMissingColumns=True)
         .groupBy(*spans.columns)
-        .agg(F.count(key).alias("batch_keys"))
+        .agg(F.expr("coalesce(sum(_keys), 0) AS batch_keys"))
         .withColumn("must_read", F.expr("batch_keys > 0"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,16 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.arithmetic import ceil_div
-from evenkeel.functions.rows import row_bytes
-from evenkeel.plans.sizes import JOIN_BROADCAST_LIMIT, MB, measure
+from evenkeel.functions.rows import FIXED_WIDTHS, row_bytes
+from evenkeel.plans.sizes import JOIN_BROADCAST_LIMIT, MB, Sized, measure
 
 TASK_BYTES = 128 * MB
+SORTED_ROWS_SETTING = "spark.shuffle.spill.numElementsForceSpillThreshold"
 
 # Row overhead and compression can make a shuffle this much larger or smaller than the values in it.
 _MARGIN = 4
 # Beyond this width, keeping track of the partitions costs more than some spilling does.
 _WIDEST_START = 65_536
 
+# Spark keeps this much of the heap to itself.
+_RESERVED_HEAP = 300 * MB
+# In a sort, a row takes a word for each column and one for its nulls, apart from its strings. On top come a length,
+# and an entry of 32 bytes in an array that is held three times over while it doubles.
+_SORTED_WORD = 8
+_SORTED_ROW_OVERHEAD = 100
+# The average task is planned to use this share of its memory, which leaves room for uneven partitions.
+_PLANNED_LOAD = 0.75
+
 
 @dataclass(frozen=True)
 class ShufflePlan:
@@ -59,10 +70,37 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def plan_shuffle(*sides: DataFrame) -> ShufflePlan:
-    """The plan for shuffling all these DataFrames on the session's cores."""
-    cores = sides[0].sparkSession.sparkContext.defaultParallelism
-    return ShufflePlan(sum(measure(side).bytes for side in sides), cores)
+def plan_shuffle(*sides: DataFrame | Sized) -> ShufflePlan:
+    """The plan for shuffling and sorting these rows on the session's cores without a spill.
+
+    A task gets 128 MB of values, or less if their rows would not fit its memory or Spark's limit on rows in a sort.
+    """
+    sized = [side if isinstance(side, Sized) else Sized(side, measure(side)) for side in sides]
+    spark = sized[0].rows.sparkSession
+    total_bytes, total_rows = sum(side.size.bytes for side in sized), sum(side.size.rows for side in sized)
+    row_limit = int(spark.sparkContext.getConf().get(SORTED_ROWS_SETTING, str(2**31 - 1)))
+    tasks = max(sum(map(_sorted_bytes, sized)) / task_memory(spark), total_rows / row_limit) / _PLANNED_LOAD
+    task_bytes = min(TASK_BYTES, max(1, int(total_bytes / tasks))) if tasks else TASK_BYTES
+    return ShufflePlan(total_bytes, spark.sparkContext.defaultParallelism, task_bytes)
+
+
+def task_memory(spark: SparkSession) -> int:
+    """The bytes of heap that a task can sort in when all cores of its executor are busy."""
+    context, conf = spark.sparkContext, spark.sparkContext.getConf()
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        heap, cores = conf.get("spark.driver.memory", "1g"), context.defaultParallelism
+    else:
+        heap, cores = conf.get("spark.executor.memory", "1g"), int(conf.get("spark.executor.cores", "1"))
+    amount, unit = re.fullmatch(r"(\d+)([bkmgt]?)b?", heap.strip().lower()).groups()
+    usable = int(amount) * 1024 ** "bkmgt".index(unit or "m") - _RESERVED_HEAP
+    tasks = max(1, cores // int(conf.get("spark.task.cpus", "1")))
+    return int(usable * float(conf.get("spark.memory.fraction", "0.6")) / tasks)
+
+
+def _sorted_bytes(side: Sized) -> int:
+    schema = side.rows.schema
+    strings = side.size.bytes - side.size.rows * sum(FIXED_WIDTHS.get(field.dataType.typeName(), 0) for field in schema)
+    return strings + side.size.rows * (_SORTED_WORD * (len(schema) + 1) + _SORTED_ROW_OVERHEAD)
 
 
 def width_for_files(spark: SparkSession, file_bytes: int) -> int:

@@ -10,20 +10,25 @@ Each set for joins starts from ``untuned()`` and switches on one remedy, so that
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from evenkeel.plans.shuffle import TASK_BYTES
+from evenkeel.jvm import session_copy
+from evenkeel.plans.shuffle import TASK_BYTES, ShufflePlan
 from evenkeel.plans.sizes import JOIN_BROADCAST_LIMIT
+from evenkeel.sources.literals import literal_frame
 
 Settings = Mapping[str, str | int | bool]
 
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Settings) -> Iterator[None]:
-    """Put settings in force for the actions inside the block, and restore the session afterwards."""
+    """Put settings in force for the actions inside the block, and restore the session afterwards.
+
+    Other threads of the session see them meanwhile, so this is for whole jobs. No operator or table method uses it.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
@@ -37,6 +42,20 @@ def tuned(spark: SparkSession, settings: Settings) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def read_with(
+    spark: SparkSession, settings: Settings | None, load: Callable[[DataFrameReader], DataFrame]
+) -> DataFrame:
+    """A file scan that is divided into tasks under settings of its own, while the session stays as it is."""
+    if not settings:
+        return load(spark.read)
+    own = session_copy(spark)
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    scan = load(own.read)
+    # A scan asks the session that opened it. After a union with no rows, all other steps run in the caller's.
+    return literal_frame(spark, [], scan.schema).union(scan)
+
+
 def untuned() -> Settings:
     """A plain sort-merge join: no broadcast, no splitting and no merging of partitions."""
     return {
@@ -74,14 +93,18 @@ def runtime_broadcast(limit: int = JOIN_BROADCAST_LIMIT) -> Settings:
     return {**untuned(), "spark.sql.adaptive.autoBroadcastJoinThreshold": limit}
 
 
-def automatic_width(most_partitions: int, task_bytes: int = TASK_BYTES) -> Settings:
-    """Spark shuffles into many partitions and merges them into tasks of at most ``task_bytes``, for all cores."""
+def automatic_width(plan: ShufflePlan) -> Settings:
+    """Spark shuffles into many partitions and merges them by their real size, into tasks of at most 128 MB.
+
+    That size is compressed and says little about sort memory, so it may not merge below the plan's number of tasks.
+    """
     return {
         **untuned(),
-        **starting_width(most_partitions),
+        **starting_width(plan.generous_partitions),
         "spark.sql.adaptive.coalescePartitions.enabled": True,
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": True,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": plan.partitions,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
     }
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from evenkeel.jvm import array_as_strings, hadoop_configuration, java_class
+
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -20,10 +24,10 @@ class Storage:
     """The Hadoop file system that holds ``root``. Paths given to the methods are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._root = root
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._glob_class = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
-        self._fs = self._path_class(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark, self._root = spark, root
+        self._path_class = java_class(spark, "org.apache.hadoop.fs.Path")
+        self._glob_class = java_class(spark, "org.apache.hadoop.fs.GlobFilter")
+        self._fs = self._path_class(root).getFileSystem(hadoop_configuration(spark))
 
     def _path(self, name: str):
         return self._path_class(child(self._root, name))
@@ -36,6 +40,12 @@ class Storage:
         path = self._path(folder)
         return len(self._fs.listStatus(path, self._glob_class(pattern))) if self._fs.exists(path) else 0
 
+    def part_names(self, folder: str) -> Iterator[str]:
+        """The names of the data files that a Spark write has left in ``folder``."""
+        listing = self._fs.listStatus(self._path(folder), self._glob_class("part-*"))
+        paths = java_class(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        return map(posixpath.basename, array_as_strings(self._spark, paths))
+
     def total_bytes(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
 

@@ -19,11 +19,19 @@ from evenkeel.tables.versions import Delivery
 
 
 def keep_totals(
-    stream: DataFrame, keys: Sequence[str], totals: Sequence[Column], table: Table, every: str | None = None
+    stream: DataFrame,
+    keys: Sequence[str],
+    totals: Sequence[Column],
+    table: Table,
+    every: str | None = None,
+    target_file_size: int | None = None,
 ) -> StreamingQuery:
-    """Keep running aggregates per key in a table. Tasks pre-aggregate, so a hot key costs no more than any other."""
+    """Keep running aggregates per key in a table. Tasks pre-aggregate, so a hot key costs no more than any other.
+
+    The table is clustered by the keys, so an increment rewrites only the files whose totals it changes.
+    """
     running = stream.groupBy(*keys).agg(*totals)
-    table.declare(running.schema)
+    table.declare(running.schema, Layout(cluster_by=keys, target_file_size=target_file_size))
 
     def store(changed: DataFrame, delivery: Delivery) -> None:
         merge_into(table, changed, MergeRule(keys, nulls_match=True), delivery)

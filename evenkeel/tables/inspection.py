@@ -11,7 +11,9 @@ from evenkeel.functions.rows import row_hash
 from evenkeel.operators.joins import join
 from evenkeel.plans.sizes import stage
 from evenkeel.sources.literals import literal_frame
+from evenkeel.tables.file_sets import FileSet
 from evenkeel.tables.table import Table
+from evenkeel.tables.versions import Version
 
 
 def describe(table: Table, statistics: dict[str, str] | None = None) -> DataFrame:
@@ -64,19 +66,18 @@ def version_diff(table: Table, before: int, after: int, keys: Sequence[str]) ->
     old, new = table.version(before), table.version(after)
     if old.schema != new.schema:
         raise ValueError(f"versions {before} and {after} of {table.path} have different columns")
-    old_files, new_files = ({file for file, _ in table.file_sizes(version).collect()} for version in (old, new))
     columns = new.schema.names
 
-    def tally(files: set[str], in_before: int, in_after: int) -> DataFrame:
+    def tally(version: Version, files: FileSet, in_before: int, in_after: int) -> DataFrame:
         marks = {"_key": F.struct(*keys), "rows_before": F.lit(in_before), "rows_after": F.lit(in_after)}
-        return table.read(new, sorted(files)).withColumns(marks)
+        return table.read(version, files).withColumns(marks)
 
-    unshared = tally(old_files - new_files, 1, 0).union(tally(new_files - old_files, 0, 1))
+    unshared = tally(old, old.files - new.files, 1, 0).union(tally(new, new.files - old.files, 0, 1))
     # The hash is added up in three parts, so that trillions of rows cannot make a sum overflow.
     parts = (f"sum((rows_after - rows_before) * (shiftright(_hash, {at}) & {2**21 - 1})) != 0" for at in (0, 21, 42))
     checked = unshared.withColumn("_hash", row_hash(columns)).groupBy("_key")
     changed = stage(checked.agg(F.expr(" OR ".join(parts)).alias("differs")).where("differs"))
-    everything = unshared.union(tally(old_files & new_files, 1, 1))
+    everything = unshared.union(tally(new, old.files & new.files, 1, 1))
     return (
         join(everything, changed.rows, ["_key"], "left_semi", right_size=changed.size)
         .groupBy(*columns)

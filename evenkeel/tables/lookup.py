@@ -10,8 +10,9 @@ from pyspark.sql.types import IntegralType
 
 from evenkeel.functions.rows import any_null
 from evenkeel.operators.joins import join
-from evenkeel.operators.ranges import range_join
+from evenkeel.operators.ranges import spans_with_keys
 from evenkeel.plans.sizes import stage
+from evenkeel.tables.file_sets import FileSet
 from evenkeel.tables.table import Table
 from evenkeel.tables.versions import Version
 
@@ -35,20 +36,29 @@ def lookup(table: Table, wanted: DataFrame, keys: Sequence[str], version: int |
     return join(rows, distinct.rows, keys, "left_semi", right_size=distinct.size).select(*rows.columns)
 
 
+def keyless_rows(table: Table, key: str, version: int | None = None) -> DataFrame:
+    """The table's rows whose key is null, read from only the files that hold any."""
+    version = table.version(version)
+    recorded = key in version.layout.columns
+    files = FileSet.of(_with_nulls(table.files(version), key)) if recorded else version.files
+    return table.read(version, files).where(F.col(key).isNull())
+
+
 def candidate_files(
     table: Table, version: Version, wanted: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
-) -> list[str] | None:
-    """The files whose recorded bounds include a key of ``wanted``, however many keys that is.
+) -> FileSet:
+    """The files whose recorded bounds include a key of ``wanted``, however many keys and files there are.
 
-    Returns None, meaning all files, if the table is not laid out by any of the key columns.
+    That is all files if the table is not laid out by any of the key columns.
     """
     column = next((column for column in version.layout.columns if column in keys), None)
     if column is None or not version.folders:
-        return None
+        return version.files
     files = table.files(version)
     spans = files.selectExpr("file", f"`min_{column}` AS low", f"`max_{column}` AS high")
-    sought = wanted.select(column).toDF("key")
-    candidates = range_join(sought, "key", spans, "low", "high", version.file_count).select("file")
-    if nulls_match:
-        candidates = candidates.union(files.where(F.col(f"null_{column}") > 0).select("file"))
-    return sorted(file for (file,) in candidates.distinct().collect())
+    candidates = spans_with_keys(wanted.select(column), spans, version.file_count).select("file")
+    return FileSet.of(candidates.union(_with_nulls(files, column)) if nulls_match else candidates)
+
+
+def _with_nulls(files: DataFrame, column: str) -> DataFrame:
+    return files.where(F.col(f"null_{column}") > 0).select("file")

@@ -5,16 +5,19 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.layout import MOST_ROWS_PER_FILE, OVERSIZED, SMALL, FilePlan, Layout, files_needed
-from evenkeel.plans.tuning import file_tasks, tuned
-from evenkeel.tables.recluster import recluster
+from evenkeel.operators.layout import OVERSIZED, SMALL, FilePlan, Layout, files_needed
+from evenkeel.plans.tuning import file_tasks
+from evenkeel.tables.file_sets import FileSet
+from evenkeel.tables.recluster import file_health, recluster
 from evenkeel.tables.table import Table
 from evenkeel.tables.versions import Change, Version
 
-# File sizes are only known once written, so a rewrite may itself need correcting.
-_MOST_CORRECTIONS = 4
+
+class FileSizeError(RuntimeError):
+    """Rewriting does not bring the files to their target size. The table's rows are unharmed."""
 
 
 def cluster(table: Table, *columns: str) -> Version:
@@ -22,18 +25,24 @@ def cluster(table: Table, *columns: str) -> Version:
     base = table.version()
     layout = Layout(cluster_by=columns, z_order=len(columns) > 1, target_file_size=base.layout.target_file_size)
     laid_out = replace(base, layout=layout)
-    written = table.write_arranged(table.read(base), laid_out, laid_out.full_rewrite)
-    table.publish(laid_out.successor(Change("CLUSTER"), written, replaced=None))
+    written = table.write_arranged(table.read(base), laid_out.emptied())
+    table.publish(laid_out.successor(Change("CLUSTER"), written, base.files))
     return tidy(table)
 
 
-def tidy(table: Table) -> Version:
-    """Compact until nothing is left to correct. A table whose files are all sound gets no new version."""
+def tidy(table: Table, corrections: int = 4) -> Version:
+    """Compact until nothing is left to correct. A table whose files are all sound gets no new version.
+
+    File sizes are only known once written, so a rewrite may itself need correcting. If files are still at fault after
+    that many ``corrections``, this raises ``FileSizeError``.
+    """
     version = table.version()
-    for _ in range(_MOST_CORRECTIONS):
+    for _ in range(corrections):
         previous, version = version, compact(table)
         if version.number == previous.number:
-            break
+            return version
+    if at_fault := _misfits(table, version):
+        raise FileSizeError(f"{len(at_fault)} files of {table.path} do not settle near {version.file_size} bytes")
     return version
 
 
@@ -47,36 +56,50 @@ def compact(table: Table) -> Version:
     return _rearrange_misfits(table, base) if base.layout.columns else _pack_misfits(table, base)
 
 
+def _misfits(table: Table, base: Version) -> FileSet:
+    """The files for which ``compact`` would act."""
+    if base.layout.is_sorted:
+        return FileSet.of(file_health(table, base).where("at_fault"))
+    if base.layout.columns:
+        return FileSet.of(_wrongly_sized(table, base))
+    small, oversized = _small_and_oversized(table, base)
+    return small | oversized
+
+
 def _pack_misfits(table: Table, base: Version) -> Version:
     """Without a layout, small files need no shuffle: each task reads as many of them as fit in one new file."""
-    target = base.file_size
-    wrong_size = f"file_bytes NOT BETWEEN {SMALL * target} AND {OVERSIZED * target}"
-    misfits = table.file_sizes(base).where(wrong_size).collect()
-    small = [file for file, size in misfits if size < target]
-    oversized = {file: size for file, size in misfits if size > target}
-    if len(small) == 1:
-        small = []
+    small, oversized = _small_and_oversized(table, base)
     if not small and not oversized:
         return base
-    rows = table.read(base, small)
+    rows = table.read(base, small, file_tasks(base.file_size, combine=True))
     if oversized:
-        pieces = files_needed(sum(oversized.values()), target)
-        rows = rows.union(table.read(base, list(oversized)).repartition(pieces))
-    with tuned(table.spark, file_tasks(target, combine=True)):
-        written = table.write(rows, base)
-    return table.publish(base.successor(Change("COMPACT"), written, [*small, *oversized]))
+        (size,) = oversized.keep(table.file_sizes(base)).agg(F.sum("file_bytes")).first()
+        rows = rows.union(table.read(base, oversized).repartition(files_needed(size, base.file_size)))
+    return table.publish(base.successor(Change("COMPACT"), table.write(rows, base), small | oversized))
+
+
+def _small_and_oversized(table: Table, base: Version) -> tuple[FileSet, FileSet]:
+    """A lone small file does not count, as it has nothing to be combined with."""
+    sizes = table.file_sizes(base)
+    small = FileSet.of(sizes.where(F.col("file_bytes") < SMALL * base.file_size))
+    others = base.files - small
+    oversized = others and FileSet.of(sizes.where(F.col("file_bytes") > OVERSIZED * base.file_size))
+    return small if len(small) > 1 else FileSet(), oversized
 
 
 def _rearrange_misfits(table: Table, base: Version) -> Version:
-    """Lay out again the oversized files, and the small ones that have another to be combined with."""
-    peers = f"PARTITION BY `min_{base.layout.split_by}`" if base.layout.split_by else ""
-    wrong_size = F.expr(f"oversized OR (small AND count_if(small) OVER ({peers}) > 1)")
-    flagged = table.files(base).selectExpr("*", *base.size_flags).withColumn("wrong", wrong_size).where("wrong")
-    misfits = flagged.select("file", "row_count", "file_bytes").collect()
-    if not misfits:
+    flagged = _wrongly_sized(table, base)
+    files = FileSet.of(flagged)
+    if not files:
         return base
-    files, row_counts, sizes = zip(*misfits, strict=True)
-    rows_per_file = math.ceil(sum(row_counts) * base.file_size / sum(sizes))
-    plan = FilePlan(sum(row_counts), min(MOST_ROWS_PER_FILE, rows_per_file))
+    row_count, size = flagged.agg(F.sum("row_count"), F.sum("file_bytes")).first()
+    plan = FilePlan(row_count, math.ceil(row_count * base.file_size / size))
     written = table.write_arranged(table.read(base, files), base, plan)
     return table.publish(base.successor(Change("COMPACT"), written, files))
+
+
+def _wrongly_sized(table: Table, base: Version) -> DataFrame:
+    """The oversized files of a laid-out table, and the small ones that have another to be combined with."""
+    peers = f"PARTITION BY `min_{base.layout.split_by}`" if base.layout.split_by else ""
+    wrong_size = F.expr(f"oversized OR (small AND count_if(small) OVER ({peers}) > 1)")
+    return table.files(base).selectExpr("*", *base.size_flags).withColumn("wrong", wrong_size).where("wrong")

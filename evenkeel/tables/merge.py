@@ -3,13 +3,11 @@
 If the table is laid out by the key, it is first narrowed to the files whose bounds include a batch key. One pass
 over the key columns then finds the files with a match, and only those are rewritten. When the batch is small enough
 to broadcast, none of their rows is shuffled.
-
-A large batch reaches every file of a table without a layout anyway, so that case takes a single outer join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -19,33 +17,33 @@ from evenkeel.operators.dedup import keep_greatest
 from evenkeel.operators.layout import OVERSIZED, TARGET_FILE_SIZE, arrange
 from evenkeel.operators.upsert import INSERTED, UPDATED, matching_rows, new_rows, overlay, refuse_conflicts
 from evenkeel.plans.sizes import UPSERT_BROADCAST_LIMIT, Size, Sized, can_broadcast, stage
-from evenkeel.plans.tuning import file_tasks, tuned
+from evenkeel.plans.tuning import Settings, file_tasks
+from evenkeel.tables.file_sets import FileSet
 from evenkeel.tables.lookup import candidate_files
 from evenkeel.tables.table import FILE_ID, Table, conform
 from evenkeel.tables.versions import Change, Delivery, Version
 
-# Broadcasting pays for a batch of few rows, or for one that is a small fraction of the table.
-_FEW_ROWS = 100_000
-_SMALL_FRACTION = 0.25
-# Consulting the file bounds takes a few jobs, which is more than searching all of a table this small does.
-SEARCHED_WHOLE_ROWS = 5_000_000
-
 
 @dataclass(frozen=True)
 class MergeRule:
     """How batch rows meet table rows.
 
+    ``keys``: the columns that must be equal, or for each such column of the table its name in the batch.
+    ``condition``: SQL on a table row. A row that fails it matches nothing, so it is never overwritten.
     ``update``: matched table rows take the batch row's values. ``insert``: unmatched batch rows are added.
     ``prefer``: of several batch rows for a key, keep the greatest by these columns, which the table need not have.
     Without it such rows are refused if they would update something, and otherwise all inserted.
     ``nulls_match``: a null key equals a null key, as in grouping. By default it equals nothing, as in a join.
+    ``rewrite_all``: replace every file in one outer join. That spares the search if the batch reaches all files anyway.
     """
 
-    keys: Sequence[str]
+    keys: Sequence[str] | Mapping[str, str]
     prefer: Sequence[str] | None = None
     update: bool = True
     insert: bool = True
     nulls_match: bool = False
+    condition: str | None = None
+    rewrite_all: bool = False
 
 
 def merge_into(table: Table, batch: DataFrame, rule: MergeRule, delivery: Delivery | None = None) -> Version:
@@ -60,6 +58,8 @@ def write_merge(
     table: Table, base: Version, batch: DataFrame, rule: MergeRule, delivery: Delivery | None = None
 ) -> Version:
     """Do all the work of an upsert, and return the version that ``table.publish`` would make visible."""
+    if isinstance(rule.keys, Mapping):
+        batch = batch.withColumns({own: F.col(theirs) for own, theirs in rule.keys.items()})
     if rule.prefer is not None:
         batch = keep_greatest(batch, rule.keys, rule.prefer)
     # The batch is computed once, or the search and the rewrite might see different rows.
@@ -70,10 +70,7 @@ def write_merge(
     seen = Observation()
     counts = (f"count_if({UPDATED}) AS updated_rows", f"count_if({INSERTED}) AS inserted_rows")
     counted = rows.observe(seen, *map(F.expr, counts)).select(*base.schema.names)
-    # With one task per file, each file of a laid-out table is replaced by one with the same stretch of keys.
-    largest_file = int(OVERSIZED * max(base.file_size, TARGET_FILE_SIZE))
-    with tuned(rows.sparkSession, file_tasks(largest_file, combine=False) if base.layout.columns else {}):
-        written = table.write(counted, base, merge.row_limit)
+    written = table.write(counted, base, merge.row_limit)
     return base.successor(Change("MERGE", source_rows=staged.size.rows, **seen.get), written, replaced, delivery)
 
 
@@ -82,64 +79,76 @@ class _Merge:
 
     def __init__(self, table: Table, base: Version, batch: Sized, rule: MergeRule):
         self.table, self.base, self.rule = table, base, rule
-        self.batch, self.keys = batch, list(rule.keys)
-        if rule.nulls_match:
-            self.batch = Sized(self._keyed(batch.rows), Size(batch.size.rows, 2 * batch.size.bytes))
-            self.keys = ["_key"]
+        self.keys = ["_key"] if rule.nulls_match else list(rule.keys)
+        if rule.condition:
+            self.keys.append("_eligible")
+        keyed_size = Size(batch.size.rows, 2 * batch.size.bytes) if rule.nulls_match else batch.size
+        self.batch = Sized(self._keyed(batch.rows, "true"), keyed_size)
         self.insert_size, self.row_limit = batch.size, 0
-        self.broadcast = can_broadcast(table.spark, self.batch.size, UPSERT_BROADCAST_LIMIT)
-
-        self.files = None if base.total_rows else []
-        if base.total_rows and (base.total_rows > SEARCHED_WHOLE_ROWS or not self.broadcast):
-            self.files = candidate_files(table, base, batch.rows, rule.keys, nulls_match=rule.nulls_match)
+        self.broadcast = can_broadcast(table.spark, keyed_size, UPSERT_BROADCAST_LIMIT)
+        self.files = candidate_files(table, base, batch.rows, list(rule.keys), nulls_match=rule.nulls_match)
 
-    def rewrite(self) -> tuple[DataFrame, list[str] | None]:
-        """The flagged rows to write, and the files that they replace, None meaning all."""
-        if self.files == []:
-            return self._inserts(None), []
+    def rewrite(self) -> tuple[DataFrame, FileSet]:
+        """The flagged rows to write, and the files that they replace."""
+        if not self.files:
+            return self._inserts(None), FileSet()
         if self.rule.update and self.rule.prefer is None:
             refuse_conflicts(self._read(self.files), self.batch.rows, self.keys)
-        modest = self.batch.size.rows <= max(_FEW_ROWS, _SMALL_FRACTION * self.base.total_rows)
-        if self.rule.update and not self.base.layout.columns and not (modest and self.broadcast):
-            return overlay(self._read(None), self.batch, self.keys, "full" if self.rule.insert else "left"), None
+        if self.rule.update and self.rule.rewrite_all:
+            how = "full" if self.rule.insert else "left"
+            return self._rearranged(overlay(self._read(self.base.files), self.batch, self.keys, how)), self.base.files
         matched_keys, touched = self._search()
         inserts = self._inserts(matched_keys)
-        if not (self.rule.update and touched):
-            return inserts, []
-        return self._updated(touched).unionByName(inserts), touched
+        return self._updated(touched).unionByName(inserts) if touched else inserts, touched
 
-    def _search(self) -> tuple[Sized, list[str]]:
-        """The matched keys and the files with a match, from one pass that gives a row for each of either."""
-        places = self._keyed(self.table.scan(self.base, self.files)).select(*self.keys, "_path")
+    def _search(self) -> tuple[Sized, FileSet]:
+        """The matched keys and the files to update, from one pass that gives a row for each of either."""
+        places = self._keyed(self.table.scan(self.base, self.files), self.rule.condition).select(*self.keys, "_path")
         hits = matching_rows(places if self.broadcast else places.distinct(), self.batch, self.keys)
-        seen = Observation()
-        found = hits.groupingSets([self.keys, ["_path"]], *self.keys, "_path").count()
-        observed = found.observe(seen, F.expr(f"collect_set({FILE_ID}) AS files"))
-        return stage(observed.where("_path IS NULL").select(*self.keys)), sorted(seen.get["files"])
-
-    def _updated(self, touched: list[str]) -> DataFrame:
-        rows = overlay(self._read(touched), self.batch, self.keys, "left")
-        if self.broadcast and self.base.layout.split_by in (None, *self.rule.keys):
-            return rows
-        # A shuffle has mixed the rows, or an update may move one. Laying them out again reads them more than once.
-        mixed = stage(rows)
-        return self._arranged(mixed.rows, mixed.size)
+        found = stage(hits.groupingSets([self.keys, ["_path"]], *self.keys, "_path").count().drop("count"))
+        matched_keys = Sized(found.rows.where("_path IS NULL").select(*self.keys), found.size)
+        files = found.rows.where("_path IS NOT NULL").selectExpr(f"{FILE_ID} AS file")
+        return matched_keys, FileSet.of(files) if self.rule.update else FileSet()
+
+    def _updated(self, touched: FileSet) -> DataFrame:
+        # With one task per file, each file of a laid-out table is replaced by one with the same stretch of keys.
+        largest_file = int(OVERSIZED * max(self.base.file_size, TARGET_FILE_SIZE))
+        splits = file_tasks(largest_file, combine=False) if self.base.layout.columns else None
+        rows = overlay(self._read(touched, splits), self.batch, self.keys, "left")
+        # A shuffle mixes the rows, and an update of the split column moves one.
+        in_place = self.broadcast and self.base.layout.split_by in (None, *self.rule.keys)
+        return rows if in_place else self._rearranged(rows)
 
     def _inserts(self, matched_keys: Sized | None) -> DataFrame:
         rows = new_rows(self.batch.rows, matched_keys, self.keys)
         if not self.rule.insert:
             return rows.limit(0)
-        expected = self.insert_size.of_rows(self.insert_size.rows - (matched_keys.size.rows if matched_keys else 0))
-        return self._arranged(rows, expected)
+        if not self.base.layout.columns:
+            return rows
+        several_files = matched_keys and self.insert_size.bytes > self.base.file_size
+        return self._rearranged(rows) if several_files else self._arranged(rows, self.insert_size)
+
+    def _rearranged(self, rows: DataFrame) -> DataFrame:
+        """Lay out rows of unknown size. That reads them more than once, so they are staged."""
+        if not self.base.layout.columns:
+            return rows
+        mixed = stage(rows)
+        return self._arranged(mixed.rows, mixed.size)
 
     def _arranged(self, rows: DataFrame, size: Size) -> DataFrame:
-        plan = self.base.file_plan(size)
+        plan = self.table.file_plan(rows, self.base, size)
         self.row_limit = self.row_limit or plan.row_limit
         return arrange(rows, self.base.layout, plan)
 
-    def _read(self, files: list[str] | None) -> DataFrame:
-        return self._keyed(self.table.read(self.base, files))
+    def _read(self, files: FileSet, splits: Settings | None = None) -> DataFrame:
+        return self._keyed(self.table.read(self.base, files, splits), self.rule.condition)
+
+    def _keyed(self, rows: DataFrame, condition: str | None) -> DataFrame:
+        """Add the columns that turn the rule into a plain equi-join.
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        """Structs are equal when their fields are equal or both null, so a struct of the keys joins null to null."""
-        return rows.withColumn("_key", F.struct(*self.rule.keys)) if self.rule.nulls_match else rows
+        Structs are equal when their fields are equal or both null, so a struct of the keys joins null to null. A row
+        that fails the condition gets a null in a further key column, and so matches nothing.
+        """
+        if self.rule.nulls_match:
+            rows = rows.withColumn("_key", F.struct(*self.rule.keys))
+        return rows.withColumn("_eligible", F.when(F.expr(condition), True)) if self.rule.condition else rows

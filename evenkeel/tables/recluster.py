@@ -7,16 +7,15 @@ rewritten. A file of inserts with the lowest and the highest keys thus costs two
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import join_records
-from evenkeel.operators.layout import MOST_ROWS_PER_FILE, files_needed
+from evenkeel.operators.joins import join
 from evenkeel.operators.ordering import with_positions
 from evenkeel.operators.ranges import range_join
+from evenkeel.plans.sizes import Sized, stage
 from evenkeel.sources.workspace import materialize
+from evenkeel.tables.file_sets import FileSet
 from evenkeel.tables.table import FILE_ID, Table
 from evenkeel.tables.versions import Change, Version
 
@@ -25,7 +24,7 @@ def file_health(table: Table, version: Version | int | None = None) -> DataFrame
     """The files of a sorted table with the flags ``small``, ``oversized`` and ``overlapping``.
 
     Sharing a boundary key is no overlap, since a hot key has to fill several files. The files that are neither small
-    nor overlapping get a ``stretch`` number from 1.
+    nor overlapping get a ``stretch`` number from 1. Any flag puts a file ``at_fault``, but an only file may be small.
     """
     version = table.version(version)
     if not version.layout.is_sorted:
@@ -43,24 +42,25 @@ def file_health(table: Table, version: Version | int | None = None) -> DataFrame
     reaches_next = F.coalesce(F.col("high") > F.lead("low").over(in_order), F.lit(False))
     stays = F.expr("NOT small AND NOT overlapping")
     flagged = spans.withColumn("overlapping", ~F.col("small") & reaches_next)
-    return flagged.withColumn("stretch", F.when(stays, F.count_if(stays).over(in_order)))
+    at_fault = F.expr("oversized OR overlapping OR (small AND count(*) OVER () > 1)")
+    return flagged.withColumns({"stretch": F.when(stays, F.count_if(stays).over(in_order)), "at_fault": at_fault})
 
 
 def recluster(table: Table) -> Version:
     """Dissolve the small and overlapping files, and rewrite each stretch that is oversized or takes in their rows."""
     base = table.version()
     health = materialize(file_health(table, base))
-    at_fault = health.where("small OR oversized OR overlapping").select("file", "stretch").collect()
-    dissolved = [file for file, stretch in at_fault if stretch is None]
-    if not at_fault or (len(dissolved) == 1 and health.count() == 1):
+    if health.where("at_fault").isEmpty():
         return base
 
+    dissolved = FileSet.of(health.where("stretch IS NULL"))
     strays = _with_stretch(_rows_by_file(table, base, dissolved), health, base)
-    repairs = sorted(_repairs(strays, health).collect())
-    homes = {repair["file"]: repair["stretch"] for repair in repairs if repair["file"]}
-    residents = join_records(_rows_by_file(table, base, list(homes)), homes.items(), "_file string, _stretch bigint")
+    repairs = stage(_repairs(strays, health, base))
+    with_file = repairs.rows.where("file IS NOT NULL")
+    homes, stretches = FileSet.of(with_file), with_file.selectExpr("file AS _file", "_stretch")
+    residents = join(_rows_by_file(table, base, homes), stretches, ["_file"], "inner", right_size=repairs.size)
     written = table.write(_sorted_by_stretch(residents.unionByName(strays).drop("_file"), repairs, base), base)
-    return table.publish(base.successor(Change("RECLUSTER"), written, [*dissolved, *homes]))
+    return table.publish(base.successor(Change("RECLUSTER"), written, dissolved | homes))
 
 
 def repair_report(table: Table, before: Version, after: Version) -> DataFrame:
@@ -77,7 +77,7 @@ def repair_report(table: Table, before: Version, after: Version) -> DataFrame:
     return earlier.unionByName(written, allowMissingColumns=True)
 
 
-def _rows_by_file(table: Table, base: Version, files: list[str]) -> DataFrame:
+def _rows_by_file(table: Table, base: Version, files: FileSet) -> DataFrame:
     return table.scan(base, files).selectExpr("* EXCEPT (_path)", f"{FILE_ID} AS _file")
 
 
@@ -96,8 +96,8 @@ def _with_stretch(strays: DataFrame, health: DataFrame, base: Version) -> DataFr
     return placed.where("_next IS NULL OR _key < _next").select(*strays.columns, "_stretch")
 
 
-def _repairs(strays: DataFrame, health: DataFrame) -> DataFrame:
-    """For each ``stretch`` to be rewritten: its ``file``, if any, and the ``rows`` and ``bytes`` it will hold."""
+def _repairs(strays: DataFrame, health: DataFrame, base: Version) -> DataFrame:
+    """For each stretch to be rewritten: its ``file``, if any, and which of the new rows and files will be its own."""
     arrivals = (
         strays.groupBy("_file", "_stretch")
         .count()
@@ -116,21 +116,24 @@ def _repairs(strays: DataFrame, health: DataFrame) -> DataFrame:
             F.expr("any(file IS NULL OR oversized) AS needed"),
         )
         .where("needed")
+        .withColumn("files", F.expr(f"least(rows, greatest(1, bigint(round(bytes / {base.file_size}))))"))
+        .selectExpr(
+            "file",
+            "stretch AS _stretch",
+            "rows AS _rows",
+            "files AS _files",
+            "sum(rows) OVER (ORDER BY stretch) - rows + 1 AS _first_row",
+            "int(sum(files) OVER (ORDER BY stretch) - files) AS _file_no",
+        )
     )
 
 
-def _sorted_by_stretch(rows: DataFrame, repairs: list[Row], base: Version) -> DataFrame:
+def _sorted_by_stretch(rows: DataFrame, repairs: Sized, base: Version) -> DataFrame:
     """All repairs as one job. No new file takes rows from two stretches, or it would span the files between them."""
     order = base.layout.cluster_by
-    stretches, sizes = ([repair[name] for repair in repairs] for name in ("stretch", "rows"))
-    files = [_files_for(repair["rows"], repair["bytes"], base) for repair in repairs]
-    plan = zip(stretches, accumulate(files, initial=0), files, accumulate(sizes, initial=1), sizes)
-    rows = join_records(rows, plan, "_stretch bigint, _file_no int, _files int, _first_row bigint, _rows bigint")
-    if max(files) > 1:
+    files, most_in_a_stretch = repairs.rows.agg(F.sum("_files"), F.max("_files")).first()
+    rows = join(rows, repairs.rows.drop("file"), ["_stretch"], "inner", right_size=repairs.size)
+    if most_in_a_stretch > 1:
         numbered = with_positions(rows, ["_stretch", *order], "_position")
         rows = numbered.withColumn("_file_no", F.expr("_file_no + int((_position - _first_row) * _files div _rows)"))
-    return rows.repartitionById(sum(files), "_file_no").select(*base.schema.names).sortWithinPartitions(*order)
-
-
-def _files_for(rows: int, stored_bytes: float, base: Version) -> int:
-    return min(rows, max(files_needed(stored_bytes, base.file_size), files_needed(rows, MOST_ROWS_PER_FILE)))
+    return rows.repartitionById(files, "_file_no").select(*base.schema.names).sortWithinPartitions(*order)

@@ -11,8 +11,8 @@ that no reader looks at, so it can simply be run again. A table has one writer a
 from __future__ import annotations
 
 import logging
-import posixpath
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -21,17 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from evenkeel.operators.layout import FilePlan, Layout, arrange, key_bounds
-from evenkeel.plans.sizes import measure
+from evenkeel.plans.sizes import Size, measure
+from evenkeel.plans.tuning import Settings, read_with
 from evenkeel.sources.storage import Storage, child, unique_name
+from evenkeel.sources.workspace import new_folder
+from evenkeel.tables.file_sets import FileSet
 from evenkeel.tables.versions import Change, Delivery, Folder, Version
 
 log = logging.getLogger(__name__)
 
-# A data file is known as ``<write>/<name>``, which stays valid when the whole table is moved.
+# The name by which a ``FileSet`` knows the file at ``_path``.
 FILE_ID = "substring_index(_path, '/', -2)"
 
-# Beyond this many files, listing their folders is cheaper than looking up each path.
-_MOST_NAMED_FILES = 32
+# Files are read by their paths, unless they are so many and so much of their folder that listing it costs less.
+_FEW_FILES = 32
+_SMALL_SHARE = 0.1
 
 _BEFORE_CREATION = Version(-1, StructType(), Layout(), Change("NONE"))
 
@@ -70,28 +74,23 @@ class Table:
             raise UnknownVersionError(f"{self.path} has no version {number}")
         return Version.from_json(self._storage.read_text(_record_name(number)))
 
-    def read(self, version: Version | int | None = None, files: Sequence[str] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its ``files``. Later writes do not change what it returns."""
+    def read(
+        self, version: Version | int | None = None, files: FileSet | None = None, splits: Settings | None = None
+    ) -> DataFrame:
+        """The rows of a version, or of some of its ``files``. Later writes do not change what it returns.
+
+        ``splits`` are settings for dividing this one scan into tasks.
+        """
         version = self.version(version)
-        if files is None:
-            names = [folder.name for folder in version.folders]
-            retired = [name for folder in version.folders for name in folder.retired]
-            selection = f"NOT IN ({_quoted(retired)})" if retired else None
-        elif len(files) > _MOST_NAMED_FILES:
-            names = sorted({posixpath.dirname(file) for file in files})
-            selection = f"IN ({_quoted(map(posixpath.basename, files))})"
-        else:
-            names, selection = files, None
-        rows = self._parquet("data", names, version.schema)
-        # Spark applies a filter on the file name to its listing of the folders, and opens no other file.
-        return rows.where(f"_metadata.file_name {selection}") if selection else rows
+        paths, options = self._locate(version, version.files if files is None else files)
+        return read_with(self.spark, splits, lambda read: read.schema(version.schema).parquet(*paths, **options))
 
     def read_written(self, version: Version | int | None = None) -> DataFrame:
         """The rows that one version's operation wrote. After an append or an insert-only merge, the new rows."""
         version = self.version(version)
-        return self.read(version, [version.folders[-1].name] if version.change.rows_written else [])
+        return self.read(version, version.folders[-1].files if version.change.rows_written else FileSet())
 
-    def scan(self, version: Version | int | None = None, files: Sequence[str] | None = None) -> DataFrame:
+    def scan(self, version: Version | int | None = None, files: FileSet | None = None) -> DataFrame:
         """As ``read``, with the column ``_path`` from which ``FILE_ID`` tells each row's file."""
         return self.read(version, files).selectExpr("*", "_metadata.file_path AS _path")
 
@@ -103,16 +102,18 @@ class Table:
         version = self.version(version)
         if not version.layout.columns or key not in (None, *version.layout.columns):
             return _describe_files(self.scan(version), [key] if key else [])
-        described = self._parquet("bounds", [folder.name for folder in version.folders], _bounds_schema(version))
-        return _live(described, version)
+        folders = (child(self.path, "bounds", folder.name) for folder in version.folders)
+        described = self.spark.read.schema(_bounds_schema(version)).parquet(*folders)
+        intact = version.file_count == sum(folder.written for folder in version.folders)
+        return described if intact else version.files.keep(described)
 
     def file_sizes(self, version: Version | int | None = None) -> DataFrame:
         """``file`` and ``file_bytes`` of each file, from a listing that opens none of them."""
         version = self.version(version)
-        folders = [child(self.path, "data", folder.name) for folder in version.folders]
-        listing = self.spark.read.format("binaryFile").load(folders).withColumnRenamed("path", "_path")
+        paths, options = self._locate(version, version.files)
+        listing = self.spark.read.format("binaryFile").load(paths, **options).withColumnRenamed("path", "_path")
         sizes = listing.selectExpr(f"{FILE_ID} AS file", "length AS file_bytes")
-        return _live(sizes, version).coalesce(self.spark.sparkContext.defaultParallelism)
+        return sizes.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def history(self) -> DataFrame:
         """One row per version: its time, its operation and what that did to rows and files."""
@@ -133,13 +134,16 @@ class Table:
             raise VersionTakenError(f"{self.path} already holds a table")
         return self.overwrite(rows, layout)
 
-    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> Version:
-        """Make ``rows`` the whole content. They may be read from this table, as its old files stay."""
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None, size: Size | None = None) -> Version:
+        """Make ``rows`` the whole content. They may be read from this table, as its old files stay.
+
+        A layout needs the ``size`` of the rows, which is measured unless it is given.
+        """
         base = self.version() if self.exists() else _BEFORE_CREATION
         base = replace(base, schema=rows.schema.toNullable(), layout=layout or base.layout, total_rows=0)
-        written = self.write_arranged(rows, base)
+        written = self.write_arranged(rows, base.emptied(), size and self.file_plan(rows, base.emptied(), size))
         change = Change("WRITE", source_rows=written.rows, inserted_rows=written.rows)
-        return self.publish(base.successor(change, written, replaced=None))
+        return self.publish(base.successor(change, written, base.files))
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> Version:
         """Add rows. A ``delivery`` that the table already has is ignored."""
@@ -171,9 +175,19 @@ class Table:
         """``write`` in the layout of ``base``. Without a layout, rows are written as they come."""
         if not base.layout.columns:
             return self.write(rows, base)
-        plan = plan or base.file_plan(measure(rows))
+        plan = plan or self.file_plan(rows, base, measure(rows))
         return self.write(arrange(rows, base.layout, plan), base, plan.row_limit)
 
+    def file_plan(self, rows: DataFrame, base: Version, size: Size) -> FilePlan:
+        """How to write rows of this size so that the files come out near the target size at the first attempt.
+
+        The files of ``base`` tell how well the rows compress. If it has none, a trial file is written to find out.
+        """
+        if size.bytes <= base.file_size or not base.layout.columns:
+            return FilePlan(size.rows, max(size.rows, 1))
+        bytes_per_row = base.bytes_per_row or _trial_bytes_per_row(rows, base, size.rows, size.bytes / size.rows)
+        return FilePlan(size.rows, math.ceil(base.file_size / bytes_per_row))
+
     def write(self, rows: DataFrame, base: Version, row_limit: int = 0) -> Folder:
         """Write rows to a new folder, which no reader sees until a version that lists it is published."""
         name = unique_name()
@@ -181,12 +195,12 @@ class Table:
         options = {"maxRecordsPerFile": row_limit} if row_limit else {}
         writer = rows.observe(seen, F.expr("count(*) AS rows")).write.options(**options)
         writer.parquet(child(self.path, "data", name))
-        row_count = seen.get["rows"]
-        if row_count and base.layout.columns:
-            stored = self.scan(base, [name])
+        files = FileSet.named(child(name, part) for part in self._storage.part_names(child("data", name)))
+        folder = Folder(name, files, len(files), seen.get["rows"], self._storage.total_bytes(child("data", name)))
+        if folder.rows and base.layout.columns:
+            stored = self.scan(replace(base, folders=(folder,)))
             _describe_files(stored, base.layout.columns).write.parquet(child(self.path, "bounds", name))
-        folder = child("data", name)
-        return Folder(name, self._storage.count_files(folder, "part-*"), row_count, self._storage.total_bytes(folder))
+        return folder
 
     def publish(self, version: Version) -> Version:
         """Make a version visible, whole or not at all."""
@@ -198,8 +212,17 @@ class Table:
         log.info("%s version %d: %s, %d rows", self.path, version.number, version.change.operation, version.total_rows)
         return stamped
 
-    def _parquet(self, area: str, names: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(child(self.path, area, name) for name in names))
+    def _locate(self, version: Version, files: FileSet) -> tuple[list[str], dict[str, str]]:
+        """The paths and options with which a reader opens just these files."""
+        names, sifted = [], False
+        for folder in version.folders:
+            chosen = folder.files & files
+            if len(chosen) < folder.written and len(chosen) <= max(_FEW_FILES, _SMALL_SHARE * folder.written):
+                names += chosen
+            else:
+                names.append(folder.name)
+                sifted |= len(chosen) < folder.written
+        return [child(self.path, "data", name) for name in names], {"pathGlobFilter": files.glob()} if sifted else {}
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -217,9 +240,23 @@ def _describe_files(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     return described.select("*", "_file._path").selectExpr(f"{FILE_ID} AS file", "* EXCEPT (_file, _path)")
 
 
-def _live(files: DataFrame, version: Version) -> DataFrame:
-    retired = [f"{folder.name}/{name}" for folder in version.folders for name in folder.retired]
-    return files.where(f"file NOT IN ({_quoted(retired)})") if retired else files
+def _trial_bytes_per_row(rows: DataFrame, base: Version, row_count: int, assumed: float) -> float:
+    """Write, in the table's order, as many random rows as would fill one file at the ``assumed`` bytes per row.
+
+    A file that comes out far smaller is mostly dictionaries and footer, so the trial is repeated with its result.
+    """
+    share = base.file_size / (assumed * row_count)
+    if share >= 1:
+        return assumed
+    folder, seen = new_folder(rows.sparkSession), Observation()
+    drawn = rows.select(*base.schema.names).sample(share, seed=0).repartition(1)
+    layout = base.layout
+    ordered = drawn.sortWithinPartitions(*filter(None, [layout.split_by, *layout.cluster_by, *layout.skip_by]))
+    ordered.observe(seen, F.expr("count(*) AS rows")).write.parquet(folder)
+    if not seen.get["rows"]:
+        return assumed
+    measured = Storage(rows.sparkSession, folder).total_bytes("") / seen.get["rows"]
+    return measured if measured > assumed / 4 else _trial_bytes_per_row(rows, base, row_count, measured)
 
 
 def _bounds_schema(version: Version) -> StructType:
@@ -232,7 +269,3 @@ def _bounds_schema(version: Version) -> StructType:
 
 def _record_name(number: int) -> str:
     return f"versions/{number:010d}.json"
-
-
-def _quoted(file_names: Iterable[str]) -> str:
-    return ", ".join(f"'{name}'" for name in file_names)

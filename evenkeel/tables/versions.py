@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 import json
-import math
-from collections import defaultdict
-from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
-from evenkeel.operators.layout import MOST_ROWS_PER_FILE, OVERSIZED, SMALL, FilePlan, Layout
-from evenkeel.plans.sizes import Size
-
-# Stored size of rows relative to their values, assumed until the table has files to go by.
-_ASSUMED_COMPRESSION = 0.5
+from evenkeel.operators.layout import OVERSIZED, SMALL, Layout
+from evenkeel.tables.file_sets import FileSet
 
 
 @dataclass(frozen=True)
@@ -25,15 +19,19 @@ class Delivery:
     batch_no: int
 
 
+class LateBatchError(ValueError):
+    """A batch that the table lacks has arrived after a later one, whose changes it would overwrite."""
+
+
 @dataclass(frozen=True)
 class Folder:
-    """The output of one Spark write, and the names of those of its files that later writes have replaced."""
+    """The output of one Spark write: the ``files`` still in use, and how many files, rows and bytes were written."""
 
     name: str
-    files: int
+    files: FileSet
+    written: int
     rows: int
     bytes: int
-    retired: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,7 @@ class Change:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``applied`` holds the last batch number taken from each sender."""
+    """One state of a table. ``applied`` holds the batch numbers taken from each sender, as [first, last] runs."""
 
     number: int
     schema: StructType
@@ -61,12 +59,16 @@ class Version:
     change: Change
     folders: tuple[Folder, ...] = ()
     total_rows: int = 0
-    applied: dict[str, int] = field(default_factory=dict)
+    applied: dict[str, list[list[int]]] = field(default_factory=dict)
     published_at: str | None = None
 
+    @property
+    def files(self) -> FileSet:
+        return FileSet({name: bits for folder in self.folders for name, bits in folder.files.series.items()})
+
     @property
     def file_count(self) -> int:
-        return sum(folder.files - len(folder.retired) for folder in self.folders)
+        return len(self.files)
 
     @property
     def bytes_per_row(self) -> float | None:
@@ -74,82 +76,83 @@ class Version:
         rows = sum(folder.rows for folder in self.folders)
         return sum(folder.bytes for folder in self.folders) / rows if rows else None
 
-    @property
-    def stored_bytes(self) -> int:
-        """Size of the live files, estimated from the average row."""
-        return int(self.total_rows * (self.bytes_per_row or 0))
-
     @property
     def file_size(self) -> int:
         """The size in bytes that the files should have."""
-        return self.layout.file_size(self.stored_bytes)
-
-    def file_plan(self, size: Size) -> FilePlan:
-        """How to write rows of this size to the table."""
-        bytes_per_row = self.bytes_per_row or max(1.0, _ASSUMED_COMPRESSION * size.bytes / max(size.rows, 1))
-        file_size = self.layout.file_size(bytes_per_row * max(size.rows, self.total_rows))
-        return FilePlan(size.rows, min(MOST_ROWS_PER_FILE, math.ceil(file_size / bytes_per_row)))
-
-    @property
-    def full_rewrite(self) -> FilePlan:
-        """How to write all rows of this version anew."""
-        return self.file_plan(Size(self.total_rows, self.stored_bytes))
+        return self.layout.file_size
 
     @property
     def size_flags(self) -> tuple[str, str]:
         """SQL for ``small`` and ``oversized`` on a list of files. Many rows that compress well are not small."""
-        usual_rows = self.full_rewrite.rows_per_file
+        usual_rows = self.file_size / (self.bytes_per_row or 1)
         return (
             f"file_bytes < {SMALL * self.file_size} AND row_count < {SMALL * usual_rows} AS small",
             f"file_bytes > {OVERSIZED * self.file_size} AND row_count > 1 AS oversized",
         )
 
+    def emptied(self) -> Version:
+        """The same columns and layout without rows, to plan a write that the present files say nothing about."""
+        return replace(self, folders=(), total_rows=0)
+
+    def last_batch(self, sender: str) -> int | None:
+        """The highest batch number taken from a sender, if any."""
+        return self.applied[sender][-1][1] if sender in self.applied else None
+
     def has_applied(self, delivery: Delivery | None) -> bool:
-        return delivery is not None and delivery.batch_no <= self.applied.get(delivery.sender, -math.inf)
+        """Whether the table has the batch. Raises ``LateBatchError`` if it has only a later one of that sender."""
+        runs = self.applied.get(delivery.sender, []) if delivery else []
+        if any(first <= delivery.batch_no <= last for first, last in runs):
+            return True
+        if runs and delivery.batch_no < runs[-1][1]:
+            following = next(first for first, _ in runs if first > delivery.batch_no)
+            raise LateBatchError(
+                f"batch {delivery.batch_no} of {delivery.sender} comes after batch {following}; "
+                "restore the version before that one and deliver the batches in order"
+            )
+        return False
 
     def successor(
         self,
         change: Change,
         written: Folder | None = None,
-        replaced: Iterable[str] | None = (),
+        replaced: FileSet = FileSet(),
         delivery: Delivery | None = None,
     ) -> Version:
-        """The next version: ``written`` in place of the ``replaced`` files, or of all files if that is None."""
-        kept = () if replaced is None else _without_files(self.folders, replaced)
-        details = {"files_replaced": self.file_count - replace(self, folders=kept).file_count}
+        """The next version: ``written`` in place of the ``replaced`` files. A folder with none left is not listed."""
+        thinned = (replace(folder, files=folder.files - replaced) for folder in self.folders)
+        kept = tuple(folder for folder in thinned if folder.files)
+        details = {"files_replaced": len(replaced)}
         if written and written.rows:
             kept = (*kept, written)
-            details |= {"files_written": written.files, "rows_written": written.rows, "bytes_written": written.bytes}
+            details |= {"files_written": written.written, "rows_written": written.rows, "bytes_written": written.bytes}
         return replace(
             self,
             number=self.number + 1,
             change=replace(change, batch_no=delivery.batch_no if delivery else None, **details),
             folders=kept,
             total_rows=self.total_rows + change.inserted_rows,
-            applied=self.applied | ({delivery.sender: delivery.batch_no} if delivery else {}),
+            applied=self._applied_with(delivery) if delivery else self.applied,
             published_at=None,
         )
 
+    def _applied_with(self, delivery: Delivery) -> dict[str, list[list[int]]]:
+        runs, first = list(self.applied.get(delivery.sender, [])), delivery.batch_no
+        if runs and runs[-1][1] == delivery.batch_no - 1:
+            first, _ = runs.pop()
+        return self.applied | {delivery.sender: [*runs, [first, delivery.batch_no]]}
+
     def to_json(self) -> str:
-        return json.dumps({**asdict(self), "schema": self.schema.jsonValue()})
+        folders = [{**vars(folder), "files": folder.files.to_json()} for folder in self.folders]
+        return json.dumps({**asdict(self), "schema": self.schema.jsonValue(), "folders": folders})
 
     @classmethod
     def from_json(cls, text: str) -> Version:
         record = json.loads(text)
+        folders = ({**folder, "files": FileSet.from_json(folder["files"])} for folder in record["folders"])
         parsed = {
             "schema": StructType.fromJson(record["schema"]),
             "layout": Layout(**record["layout"]),
             "change": Change(**record["change"]),
-            "folders": tuple(Folder(**{**folder, "retired": tuple(folder["retired"])}) for folder in record["folders"]),
+            "folders": tuple(Folder(**folder) for folder in folders),
         }
         return cls(**{**record, **parsed})
-
-
-def _without_files(folders: Iterable[Folder], files: Iterable[str]) -> tuple[Folder, ...]:
-    """Retire files, given as ``folder/name``. A folder with no file left is no longer listed."""
-    names = defaultdict(list)
-    for file in sorted(files):
-        folder, name = file.split("/")
-        names[folder].append(name)
-    thinned = (replace(folder, retired=(*folder.retired, *names[folder.name])) for folder in folders)
-    return tuple(folder for folder in thinned if len(folder.retired) < folder.files)

@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,3 +78,14 @@ def frame(spark):
 def table(spark, tmp_path) -> Table:
     """A table yet to be created, at a path that needs escaping as a URI."""
     return Table(spark, str(tmp_path / "my tablé"))
+
+
+@pytest.fixture
+def one_file(spark, tmp_path):
+    """Stores rows as a single Parquet file and reads them back."""
+
+    def store(rows):
+        rows.coalesce(1).write.parquet(str(tmp_path / "one file"))
+        return spark.read.parquet(str(tmp_path / "one file"))
+
+    return store

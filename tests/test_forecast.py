@@ -4,6 +4,7 @@ import math
 from datetime import date, timedelta
 
 from evenkeel.jobs.profiling import customer_load_forecast
+from evenkeel.models.load_forecast import forecast_load
 from tests.support import bag, query, rows_of, write_input
 
 COUNTS = """
@@ -44,3 +45,20 @@ def test_steady_customers_are_predicted_exactly_whoever_buys_later(spark, tmp_pa
 def test_a_history_shorter_than_a_period_is_scaled_up(spark, tmp_path):
     forecast = customer_load_forecast(spark, write_loads(tmp_path, [(1, day) for day in range(21)]))
     assert rows_of(forecast) == [(1, 7, 14, 14.0)]
+
+
+def test_the_oldest_periods_count_too(frame):
+    # Most customers alternate between busy and idle days, so that a plain mean over all days forecasts best.
+    loads = [(who, day) for who in range(20) for day in range(21) for _ in range(20 * ((who + day) % 2))]
+    history = frame(loads + [(99, 0), (99, 1)] * 20, "who int, day int")
+    forecast = forecast_load(history, frame([], "who int, segment string"), 0, 20, 1)
+    assert forecast.where("who = 99").first()["predicted_rows"] > 0
+
+
+def test_a_segments_growth_counts_with_its_size(frame):
+    counts = {who: (100, 120) if who < 4 else (100, 100) for who in range(12)}
+    loads = [(who, day) for who in counts for day in (0, 1) for _ in range(counts[who][day])]
+    history = frame(loads, "who int, day int")
+    segments = frame([(who, "growing") for who in range(4)], "who int, segment string")
+    forecasts = (forecast_load(history, segments, 0, 1, 1, prior_keys=prior) for prior in (0, 4, 10**6))
+    assert [rows.where("who = 0").first()["predicted_rows"] for rows in forecasts] == [144, 132, 120]

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from evenkeel.jobs.enrichment_sql import BOTH_FEEDS
@@ -12,8 +13,8 @@ from evenkeel.models.lookalike import describe_sales, generate_lookalike
 from evenkeel.operators.sampling import sample_per_key
 from evenkeel.sources import synthetic
 from evenkeel.sources.generator import constant, cycle, expression, generate, levels, repeated
-from evenkeel.sources.inputs import read_input
-from tests.support import bag, query, rows_of
+from evenkeel.sources.inputs import SALES_FEEDS, read_input
+from tests.support import bag, query, rows_of, rows_per_task
 
 
 def test_rules_describe_the_columns(spark):
@@ -77,6 +78,18 @@ def test_a_stand_in_depends_on_the_seed_alone(spark, small_dir):
     assert first == again != other
 
 
+@pytest.mark.parametrize("job", [lookalike_sales_generation, skew_preserving_sample])
+def test_seeded_jobs_depend_on_neither_files_nor_tasks(spark, medium_dir, tmp_path, job):
+    for name in SALES_FEEDS:
+        feed = pq.read_table(f"{medium_dir}/{name}.parquet")
+        (tmp_path / f"{name}.parquet").mkdir()
+        for part in range(7):
+            backwards = feed.take(np.arange(part, len(feed), 7)[::-1])
+            pq.write_table(backwards, tmp_path / f"{name}.parquet" / f"other-{part}.parquet")
+    assert len(rows_per_task(read_input(spark, tmp_path, "retail_sales"))) > 1
+    assert bag(job(spark, tmp_path)) == bag(job(spark, medium_dir))
+
+
 def assert_proportional(sample: Counter, whole: Counter, key: int, one_in: int):
     assert sample <= whole
     taken, present = (Counter(row[key] for row in rows.elements()) for rows in (sample, whole))
@@ -104,6 +117,12 @@ def test_identical_rows_in_files_are_drawn_one_by_one(spark, tmp_path):
     assert sample[(1, 0)] == pytest.approx(2000, abs=200)
 
 
+def test_very_many_copies_keep_their_share_and_a_zero_its_sign(spark):
+    rows = spark.range(400_000).selectExpr("1 AS key", "0F * if(id % 4 = 0, 1F, -1F) AS value")
+    signs = bag(sample_per_key(rows, "key", 100).selectExpr("string(value)"))
+    assert signs.total() == 4000 and signs[("-0.0",)] == pytest.approx(3000, abs=150)
+
+
 def test_rows_that_cannot_be_told_apart_are_refused(spark):
     with pytest.raises(Exception, match="must tell all rows apart"):
         sample_per_key(spark.range(60_000).selectExpr("1 AS key"), "key", 10, identity=[]).collect()

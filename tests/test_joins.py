@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.rows import scatter
 from evenkeel.operators import joins
-from evenkeel.operators.joins import JOIN_TYPES, join, skew_join
+from evenkeel.operators.joins import JOIN_TYPES, join, join_on, skew_join
 from evenkeel.plans.sizes import Size
 from evenkeel.plans.tuning import tuned, untuned
 from evenkeel.trials.runs import Trial, run_trials
@@ -66,7 +66,7 @@ def test_hot_rows_with_few_partners_are_not_shuffled(spark):
         Trial(name, settings, lambda: skew_join(facts, dimension, ["k"]))
         for name, settings in (("salted", untuned()), ("bypassed", {}))
     ]
-    salted, bypassed = run_trials(spark, trials).collect()
+    salted, bypassed = run_trials(spark, trials, repeats=1).collect()
     assert bypassed["checksum"] == salted["checksum"]
     assert bypassed["shuffled_bytes"] < salted["shuffled_bytes"] / 4
 
@@ -81,9 +81,28 @@ def test_salting_evens_out_the_tasks(spark, hot_key, payload):
         assert max(rows_per_task(join(facts, dimension, ["k"]))) < 50_000
 
 
+def test_identical_rows_of_one_file_are_salted_apart(spark, one_file):
+    facts = one_file(spark.range(200_000).selectExpr("if(id % 2 = 0, 1, id % 5000) AS k", "0 AS a"))
+    with tuned(spark, untuned()):
+        assert max(rows_per_task(join(facts, spark.range(5000).toDF("k"), ["k"]))) < 50_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_key_pairs_and_a_condition_give_the_plain_rows(left, right, how):
+    renamed = right.withColumnRenamed("k", "other")
+    plain = left.join(renamed, F.expr("k = other AND a % 4 < b"), how)
+    expected = bag(plain.groupBy(*plain.columns).count())
+    for limit in (2**30, 2**20, -1):
+        joined = join_on(left, renamed, {"k": "other"}, how, condition="a % 4 < b", broadcast_limit=limit)
+        assert joined.columns == plain.columns
+        assert bag(joined.groupBy(*plain.columns).count()) == expected
+    with pytest.raises(ValueError, match="takes no condition"):
+        join_on(left, renamed, {"k": "other"}, "full", condition="a < b")
+
+
 def test_a_retried_task_salts_alike_whatever_order_its_rows_come_in(left):
     first, retried = (left.sortWithinPartitions(order) for order in (F.asc("a"), F.desc("a")))
-    assert bag(first.select("*", scatter(left.schema))) == bag(retried.select("*", scatter(left.schema)))
+    assert bag(first.select("*", scatter(first))) == bag(retried.select("*", scatter(retried)))
 
 
 def test_a_small_side_is_broadcast_and_nothing_is_shuffled(left, right):

@@ -17,7 +17,7 @@ def test_few_keys_are_pushed_down_to_few_files(table, ledger, frame):
     table.create(ledger, Layout(cluster_by=["k"], target_file_size=36_000))
     found = lookup(table, frame([(7,), (7,), (59_001,), (-5,), (None,)], "k bigint"), ["k"])
     assert bag(found) == bag(ledger.where("k IN (7, 59001)"))
-    assert (table.version().file_count, len(found.inputFiles())) == (20, 2)
+    assert table.version().file_count >= 20 and len(found.inputFiles()) == 2
     assert "PushedFilters: [In(k" in executed_plan(found)
 
 

@@ -8,8 +8,9 @@ from evenkeel.jobs.layout import clustered_file_report, daily_load_compaction, r
 from evenkeel.jobs.upserts import partial_rewrite_upsert
 from evenkeel.jobs.versioning_sql import CHANGE_BATCH_REPLAY
 from evenkeel.operators.layout import FilePlan, Layout, arrange
+from evenkeel.plans.sizes import measure
 from evenkeel.tables.inspection import file_report
-from evenkeel.tables.maintenance import cluster, compact, tidy
+from evenkeel.tables.maintenance import FileSizeError, cluster, compact, tidy
 from evenkeel.tables.recluster import file_health, recluster
 from evenkeel.tables.table import Table
 from tests.support import assert_matches_sql, bag, query, rows_of, rows_per_task
@@ -84,14 +85,45 @@ def test_with_too_many_files_for_one_task_each_tasks_write_several(spark, table,
     rows = spark.range(60_000).selectExpr("xxhash64(id) AS k", "0L AS v")
     table.create(rows, Layout(cluster_by=["k"], split_by=split_by, target_file_size=20_000))
     assert len({name.split("-")[1] for name in file_names(table)}) == 3
-    assert table.files().where("row_count = 2500").count() >= 21
+    assert table.files().where("file_bytes BETWEEN 16000 AND 24000").count() >= 21
     assert bag(table.read()) == bag(rows)
 
 
-def test_rows_that_compress_to_nothing_still_fill_several_files(spark, table, monkeypatch):
-    monkeypatch.setattr("evenkeel.tables.versions.MOST_ROWS_PER_FILE", 10_000)
-    table.create(spark.range(0, 60_000, 1, 24).selectExpr("1 AS k"), Layout(target_file_size=TARGET))
-    assert cluster(table, "k").file_count == 6
+def test_the_target_size_decides_for_rows_that_compress_to_nothing(spark, table, tmp_path):
+    same = ("1L AS customer_id", "2L AS transaction_id", "3L AS order_id", "4F AS amount")
+    spark.range(300_000).selectExpr(*same).write.parquet(str(tmp_path / "sales_ledger.parquet"))
+    report = clustered_file_report(spark, tmp_path, target_file_size=TARGET)
+    assert rows_of(report.select("row_count")) == [(300_000,)]
+    many = spark.range(50_000_000).selectExpr(*same)
+    assert table.file_plan(many, table.declare(many.schema, Layout(["customer_id"])), measure(many)).files == 1
+
+
+@pytest.mark.parametrize("job", [clustered_file_report, two_key_zorder])
+def test_compressible_rows_are_written_once(spark, tmp_path, job):
+    columns = ("id % 5 AS customer_id", "xxhash64(id) & 255 AS transaction_id", "id % 3 AS order_id", "1F AS amount")
+    spark.range(0, 1_500_000, 1, 1).selectExpr(*columns).write.parquet(str(tmp_path / "sales_ledger.parquet"))
+    job(spark, tmp_path, tmp_path / "out", target_file_size=TARGET)
+    stored = Table(spark, tmp_path / "out" / "ledger")
+    sizes = [size for _, size in stored.file_sizes().collect()]
+    assert stored.version().number == 0
+    assert len(sizes) > 20 and TARGET / 2 <= min(sizes) <= max(sizes) <= 2 * TARGET
+
+
+def test_files_that_stay_at_fault_are_an_error(spark, table):
+    table.create(noisy(spark, 0, 60_000, partitions=1), Layout(target_file_size=TARGET))
+    with pytest.raises(FileSizeError, match="1 files"):
+        tidy(table, corrections=0)
+    assert tidy(table, corrections=1).number == 1
+
+
+def test_the_default_file_size_does_not_depend_on_the_table(spark, table):
+    assert table.create(noisy(spark, 0, 200_000), Layout(cluster_by=["k"])).file_count == 1
+    assert table.version().file_size == 64 * 2**20
+
+
+def test_a_column_with_too_many_values_to_split_by_is_refused(spark):
+    with pytest.raises(ValueError, match="too many to split by"):
+        arrange(spark.range(40_000), Layout(split_by="id"), FilePlan(40_000, 1000))
 
 
 def test_stray_rows_go_home_and_the_files_between_stay(spark, table, frame):
@@ -125,7 +157,8 @@ def test_overlapping_files_are_sorted_together(spark, table):
     before = table.append(noisy(spark, 150_001, 166_001, step=2))
     assert file_health(table).where("overlapping").count() >= 4
     recluster(table)
-    assert len(sound & file_names(table)) >= len(sound) - 6
+    # Each append lies across three of the 25 files, whose rows then join the file before them.
+    assert len(sound) == 25 and len(sound - file_names(table)) <= 8
     assert_well_clustered(file_report(table, "k"), "k", TARGET)
     assert bag(table.read()) == bag(table.read(before))
 
@@ -180,7 +213,7 @@ def test_an_upsert_leaves_the_files_of_untouched_ranges_alone(spark, small_dir,
 
 
 def test_reclustering_after_upserts_repairs_only_what_suffered(spark, data_dir, tmp_path):
-    report = recluster_after_upserts(spark, data_dir / "sf0.1", tmp_path)
+    report = recluster_after_upserts(spark, data_dir / "sf0.1", tmp_path, target_file_size=300_000)
     rows = dict(report.groupBy("action").sum("row_count").collect())
     assert rows["replaced"] == rows["written"] and rows["kept"] > 0
     assert report.where("(action = 'replaced') != (reason IS NOT NULL)").isEmpty()

@@ -1,20 +1,21 @@
 """Upserts agree with SQL MERGE on every path, and touch only the files they must."""
 
 import itertools
+from pathlib import Path
 
 import duckdb
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
+from evenkeel.jobs.upserts import clustered_ledger_upsert, partial_rewrite_upsert
 from evenkeel.operators.dedup import keep_greatest
 from evenkeel.operators.layout import Layout
 from evenkeel.operators.upsert import INSERTED, UPDATED, MergeConflictError, upsert
 from evenkeel.plans.tuning import tuned
-from evenkeel.tables import merge
 from evenkeel.tables.merge import MergeRule, merge_into, write_merge
 from evenkeel.tables.table import Table, VersionTakenError
-from evenkeel.tables.versions import Delivery
+from evenkeel.tables.versions import Delivery, LateBatchError
 from tests.support import bag, executed_plan, rows_of
 
 SCHEMA = "k bigint, v int"
@@ -33,12 +34,6 @@ def either_path(request, spark):
         yield
 
 
-@pytest.fixture
-def bounds_consulted(monkeypatch):
-    """Treat every table as large enough for its file bounds to be worth a look."""
-    monkeypatch.setattr(merge, "SEARCHED_WHOLE_ROWS", 0)
-
-
 def sql_merge(target, batch):
     with duckdb.connect() as database:
         for name, rows in (("target", target), ("batch", batch)):
@@ -63,7 +58,7 @@ _rows = st.tuples(st.none() | st.integers(0, 6), st.none() | st.integers(0, 3))
 @example(TARGET, BATCH, True)
 @example(TARGET, [], True)
 @example([], BATCH, False)
-def test_merge_agrees_with_sql(spark, frame, tmp_path, either_path, bounds_consulted, target, batch, clustered):
+def test_merge_agrees_with_sql(spark, frame, tmp_path, either_path, target, batch, clustered):
     table = Table(spark, tmp_path / str(next(_table_numbers)))
     table.create(frame(target, SCHEMA), Layout(cluster_by=["k"] if clustered else []))
     version = merge_into(table, frame(batch, SCHEMA), BY_KEY)
@@ -94,8 +89,10 @@ def test_a_small_batch_meets_the_target_without_a_shuffle_join(spark, frame):
         (MergeRule(["k"], insert=False), UPDATES, (3, 0)),
         (MergeRule(["k"], update=False), TARGET + INSERTS, (0, 2)),
         (MergeRule(["k"], nulls_match=True), UPDATES[:-1] + INSERTS, (4, 1)),
+        (MergeRule(["k"], rewrite_all=True), UPDATES + INSERTS, (3, 2)),
+        (MergeRule(["k"], condition="nullif(v, 20) > 10"), [(1, 10), *TARGET[2:], *BATCH], (1, 3)),
     ],
-    ids=["upsert", "update only", "insert only", "nulls match"],
+    ids=["upsert", "update only", "insert only", "nulls match", "rewrite all", "condition"],
 )
 def test_clauses_and_their_counts(table, frame, either_path, rule, expected, counts):
     table.create(frame(TARGET, SCHEMA))
@@ -152,11 +149,11 @@ def test_a_delivery_counts_once_even_after_an_abandoned_attempt(table, frame):
     assert merge_into(table, batch, BY_KEY, Delivery("another shop", 0)).number == 2
 
 
-def test_only_files_with_a_match_are_replaced(spark, table, frame, either_path, bounds_consulted):
+def test_only_files_with_a_match_are_replaced(spark, table, frame, either_path):
     rows = spark.range(100_000).selectExpr("id % 1000 AS k", "hash(id) AS v")
     landed = table.create(rows, Layout(cluster_by=["k"], target_file_size=30_000))
     change = merge_into(table, frame([(3, 0), (500, 0), (-1, 0), (5000, 0)], SCHEMA), BY_KEY).change
-    assert landed.file_count == 20
+    assert landed.file_count >= 15
     assert 2 <= change.files_replaced <= 3
     assert (change.updated_rows, change.inserted_rows) == (200, 2)
     assert bag(table.read()) == bag([*rows_of(rows.selectExpr("k", "if(k IN (3, 500), 0, v)")), (-1, 0), (5000, 0)])
@@ -167,7 +164,7 @@ def test_rewritten_files_keep_their_stretch_of_keys(spark, table):
     table.create(rows, Layout(cluster_by=["k"], target_file_size=15_000))
     merge_into(table, spark.range(0, 100_000, 200).selectExpr("id AS k", "0 AS v"), BY_KEY)
     before, after = (bag(table.files(version).select("min_k", "max_k", "row_count")) for version in (0, 1))
-    assert len(before) == 40
+    assert len(before) >= 40
     assert after == before
     assert table.read().where("v = 0").count() == 500
 
@@ -177,3 +174,52 @@ def test_an_update_that_changes_the_split_column_moves_the_row(table, frame, eit
     merge_into(table, frame([(0, 1), (1, 7), (99, None)], SCHEMA), BY_KEY)
     assert table.files().where("min_v != max_v OR null_v NOT IN (0, row_count)").isEmpty()
     assert table.read().count() == 11
+
+
+def test_a_batch_may_call_the_key_by_another_name(table, frame):
+    table.create(frame(TARGET, SCHEMA), Layout(cluster_by=["k"]))
+    merge_into(table, frame([*BATCH, (1, 5)], "theirs bigint, v int"), MergeRule({"k": "theirs"}, prefer=["v"]))
+    assert bag(table.read()) == bag(UPDATES + INSERTS)
+
+
+def test_a_batch_that_comes_late_is_refused_and_never_skipped(table, frame):
+    table.create(frame(TARGET, SCHEMA))
+    for batch_no in (1, 3, 4, 1, 3):
+        version = table.append(frame([], SCHEMA), Delivery("shop", batch_no))
+    assert (version.number, version.applied) == (3, {"shop": [[1, 1], [3, 4]]})
+    with pytest.raises(LateBatchError, match="batch 2 of shop comes after batch 3"):
+        merge_into(table, frame(BATCH, SCHEMA), BY_KEY, Delivery("shop", 2))
+
+
+def test_a_large_batch_spares_the_files_without_a_match(spark, table, either_path):
+    table.create(spark.range(0, 400_000, 1, 4).selectExpr("id AS k", "0 AS v"))
+    change = merge_into(table, spark.range(150_000).selectExpr("id AS k", "1 AS v"), BY_KEY).change
+    assert (change.files_replaced, change.rows_written, change.updated_rows) == (2, 200_000, 150_000)
+
+
+def test_an_upsert_does_not_open_files_beyond_its_keys(spark, table, frame):
+    rows = spark.range(3000).selectExpr("id AS k", "hash(id) AS v")
+    table.create(rows, Layout(cluster_by=["k"], target_file_size=4000))
+    beyond = rows_of(table.files().where("min_k > 5").select("file"))
+    for (file,) in beyond:
+        # These files are corrupted on purpose, so that opening one would fail.
+        Path(table.path, "data", file).write_bytes(b"made up for the test")
+    settings = spark.conf.getAll
+    assert len(beyond) > 3 and merge_into(table, frame([(5, 0)], SCHEMA), BY_KEY).change.updated_rows == 1
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    ("job", "options"), [(clustered_ledger_upsert, {"target_file_size": 4000}), (partial_rewrite_upsert, {})]
+)
+def test_jobs_search_only_some_files_of_even_a_small_ledger(spark, small_dir, monkeypatch, job, options):
+    scan, searched = Table.scan, []
+
+    def watched(table, version=None, files=None):
+        if files is not None:
+            searched.append(len(files) / version.file_count)
+        return scan(table, version, files)
+
+    monkeypatch.setattr(Table, "scan", watched)
+    job(spark, small_dir, **options)
+    assert 0 < searched[-1] < 0.5

@@ -8,9 +8,9 @@ import pytest
 
 from evenkeel.functions.arithmetic import interleave_bits
 from evenkeel.jobs.layout import recursive_layout_split, sorted_sales_export
-from evenkeel.operators.halving import plan_cells, with_cell
+from evenkeel.operators.halving import plan_cells, weighted_points, with_cell
 from evenkeel.operators.ordering import sort_globally, with_positions
-from evenkeel.operators.ranges import collect_bounds, quantile_bounds, range_join, with_range
+from evenkeel.operators.ranges import collect_bounds, quantile_bounds, range_join, spans_with_keys, with_range
 from evenkeel.plans.tuning import tuned, untuned
 from tests.support import bag, executed_plan, query, rows_of, rows_per_task, sort_key
 
@@ -62,6 +62,17 @@ def test_a_range_join_finds_all_pairs_with_an_equi_join(frame):
     assert "NestedLoop" not in executed_plan(joined)
 
 
+@pytest.mark.parametrize("buckets", [8, 1000], ids=["more spans than buckets", "a bucket for each span"])
+def test_spans_are_chosen_exactly_without_pairing_them_with_keys(frame, buckets):
+    chance = random.Random(5)
+    spans = list({(low, low + chance.choice([0, 2, 9, 900])) for low in chance.choices(range(1000), k=300)})
+    keys = chance.choices(range(-10, 800), k=60) * 3
+    key_rows = frame([(key,) for key in [*keys, None]], "key int")
+    chosen = spans_with_keys(key_rows, frame([*spans, (None, None)], "low int, high int"), len(spans), buckets)
+    assert bag(chosen) == bag((low, high) for low, high in spans if any(low <= key <= high for key in keys))
+    assert ("Join" in executed_plan(chosen)) == (buckets < len(spans))
+
+
 def test_positions_run_on_across_partitions(spark):
     rows = spark.range(0, 20_000, 1, 10).selectExpr("if(id % 2 = 0, 500, nullif(id % 1001, 7)) AS key")
     with tuned(spark, untuned()):
@@ -75,8 +86,13 @@ def test_identical_rows_are_sorted_by_several_tasks(spark):
     assert max(rows_per_task(sort_globally(rows, ["key"], 8))) < 15_000
 
 
+def test_identical_rows_of_one_file_are_sorted_by_several_tasks(spark, one_file):
+    rows = one_file(spark.range(80_000).selectExpr("7 AS key"))
+    assert max(rows_per_task(sort_globally(rows, ["key"], 8))) < 15_000
+
+
 def test_exported_files_are_in_order_when_read_by_name(spark, medium_dir, tmp_path):
-    numbered = sorted_sales_export(spark, medium_dir, tmp_path)
+    numbered = sorted_sales_export(spark, medium_dir, tmp_path, target_file_size=100_000)
     files = sorted(tmp_path.glob("sales/data/*/*.parquet"))
     assert len(files) > 1
     exported = [row for file in files for row in rows_of(pq.read_table(file))]
@@ -104,6 +120,6 @@ def test_halving_is_exact_with_many_values_in_each_bucket(spark):
     rows = spark.range(260_000).selectExpr(
         "if(id % 3 = 0, 500, nullif(id % 997, 3)) AS a", "if(id % 50 = 0, NULL, hash(id)) AS b"
     )
-    placed = with_cell(rows, ["a", "b"], plan_cells(rows, ["a", "b"], 10))
+    placed = with_cell(rows, ["a", "b"], plan_cells(weighted_points(rows, ["a", "b"]), ["a", "b"], 10))
     expected = {path: len(cell) for path, cell in halve(rows_of(rows), 26_000).items()}
     assert dict(placed.groupBy("path").count().collect()) == expected

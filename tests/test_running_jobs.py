@@ -1,5 +1,6 @@
 """Jobs as they are operated: from the command line, run again, resumed, and on a cluster's shared folder."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from evenkeel import cli
 from evenkeel.jobs import enrichment, enrichment_sql, upserts, versioning, versioning_sql
 from evenkeel.sources.workspace import new_folder, shared_folder
 from evenkeel.tables.table import Table, UnknownVersionError, VersionTakenError
+from evenkeel.tables.versions import LateBatchError
 from tests.support import assert_matches_sql, bag, rows_of, write_input
 
 
@@ -95,6 +97,23 @@ def test_a_replay_resumes_with_the_first_missing_batch(spark, odd_dir, tmp_path,
         versioning.ledger_version_read(spark, odd_dir, tmp_path, version=99)
 
 
+def test_a_batch_that_arrives_late_stops_the_replay_until_the_ledger_is_restored(spark, tmp_path):
+    def deliver(batch_no, *customers):
+        changes = [(9 * batch_no + who, batch_no, datetime(2025, 3, 3), who, batch_no, None, None) for who in customers]
+        write_input(tmp_path, "sales_changes", changes, f"batch-{batch_no}")
+
+    write_input(tmp_path, "sales_ledger", [(1, 0, None, None)])
+    deliver(1, 1)
+    deliver(3, 1)
+    versioning.change_batch_replay(spark, tmp_path, tmp_path / "out")
+    deliver(2, 1, 2)
+    with pytest.raises(LateBatchError, match="batch 2"):
+        versioning.change_batch_replay(spark, tmp_path, tmp_path / "out")
+    Table(spark, tmp_path / "out" / "ledger").restore(1)
+    repaired = versioning.change_batch_replay(spark, tmp_path, tmp_path / "out")
+    assert bag(repaired) == bag([(1, 3, None, None), (2, 2, None, None)])
+
+
 def test_working_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert new_folder(spark) != new_folder(spark)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from evenkeel.jobs import streams, streams_sql
 from evenkeel.sources.inputs import stream_input
 from evenkeel.streaming.monitor import keep_totals
-from evenkeel.tables import merge
 from evenkeel.tables.table import Table
 from tests.odd_inputs import odd_tables
 from tests.support import assert_matches_sql, write_input
@@ -25,7 +24,6 @@ STREAMED = {
 def test_stops_before_and_after_publishing_lose_and_double_nothing(spark, tmp_path, monkeypatch, name):
     job, sql = getattr(streams, name), getattr(streams_sql, name.upper())
     inputs, outputs, tables = tmp_path / "in", tmp_path / "out", odd_tables()
-    monkeypatch.setattr(merge, "SEARCHED_WHOLE_ROWS", 0)
     for fixed in tables.keys() - STREAMED[name]:
         write_input(inputs, fixed, tables[fixed])
 
@@ -64,6 +62,17 @@ def test_delivering_everything_again_adds_no_sale(spark, tmp_path):
     assert (repeated.number, repeated.change.rows_written) == (2, 0)
 
 
+def test_an_increment_rewrites_only_the_totals_near_its_keys(spark, tmp_path):
+    inputs, outputs, sale = tmp_path / "in", tmp_path / "out", odd_tables()["retail_sales"][0]
+    write_input(inputs, "key_account_sales", [])
+    for delivery, customers in (("all", range(20_000)), ("few", range(7000, 7025))):
+        write_input(inputs, "retail_sales", [(1, customer, *sale[2:]) for customer in customers], delivery)
+        totals = streams.stream_customer_counts(spark, inputs, outputs, target_file_size=8000)
+    assert_matches_sql(totals, streams_sql.STREAM_CUSTOMER_COUNTS, inputs)
+    last = Table(spark, outputs / "customer_counts").version()
+    assert last.change.updated_rows == 25 and last.change.files_replaced <= 2 and last.file_count >= 10
+
+
 def test_a_stream_that_stays_up_takes_files_as_they_come(spark, tmp_path, table):
     sales = odd_tables()["retail_sales"]
     write_input(tmp_path, "retail_sales", sales[:50], "first")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from evenkeel.operators.layout import Layout
+from evenkeel.tables.file_sets import FileSet
 from evenkeel.tables.inspection import describe, version_diff
 from evenkeel.tables.merge import MergeRule, merge_into
 from evenkeel.tables.table import Table, UnknownVersionError, VersionTakenError
@@ -103,13 +104,12 @@ def test_a_table_still_works_at_another_path(spark, table, frame, tmp_path):
 
 
 def test_files_that_are_not_asked_for_are_not_opened(spark, table, frame):
-    table.create(spark.range(0, 40, 1, 40).selectExpr("id AS k", "'a' AS v"))
+    landed = table.create(spark.range(0, 40, 1, 40).selectExpr("id AS k", "'a' AS v"))
     merged = merge_into(table, frame([(7, "b")], SCHEMA), MergeRule(["k"]))
-    first = merged.folders[0]
     # The replaced file is corrupted on purpose, so that opening it would fail.
-    Path(table.path, "data", first.name, *first.retired).write_bytes(b"made up for the test")
+    Path(table.path, "data", *(landed.files - merged.files)).write_bytes(b"made up for the test")
     assert table.read().where("v = 'a'").count() == 39
-    assert table.read(files=[file for file, _ in table.file_sizes().collect()]).count() == 40
+    assert FileSet.of(table.file_sizes()) == merged.files and table.read(files=merged.files).count() == 40
 
 
 def test_a_plain_read_is_a_plain_scan(table, frame):

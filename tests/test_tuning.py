@@ -1,5 +1,7 @@
 """Shuffle plans, scoped settings, and proof that each remedy takes effect without changing a row."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +13,26 @@ from evenkeel.jobs.comparisons import (
     synthetic_width_comparison,
     upsert_tuning_comparison,
 )
-from evenkeel.plans.shuffle import ShufflePlan, Workload, plan_workloads, shuffle_width, width_for_files
-from evenkeel.plans.sizes import MB, Size, measure, stage
-from evenkeel.plans.tuning import automatic_width, fixed_width, skew_split, tuned, untuned
+from evenkeel.jobs.enrichment_sql import JOIN_DRY_RUN_TOTALS
+from evenkeel.jobs.shuffled import adaptive_shuffle_enrichment, measured_shuffle_sizing, sized_shuffle_enrichment
+from evenkeel.plans.shuffle import (
+    SORTED_ROWS_SETTING,
+    ShufflePlan,
+    Workload,
+    plan_shuffle,
+    plan_workloads,
+    shuffle_width,
+    task_memory,
+    width_for_files,
+)
+from evenkeel.plans.sizes import MB, Size, Sized, measure, stage
+from evenkeel.plans.tuning import automatic_width, file_tasks, fixed_width, read_with, skew_split, tuned, untuned
 from evenkeel.sources import synthetic
+from evenkeel.sources.inputs import read_input
 from evenkeel.sources.sinks import drain
-from evenkeel.trials.runs import Trial, fingerprint, run_trials
-from tests.support import bag
+from evenkeel.trials.comparisons import compare_skew_remedies
+from evenkeel.trials.runs import Trial, fingerprint, run_trials, time_in_turn
+from tests.support import bag, query, rows_of, rows_per_task
 
 
 def by_variant(report):
@@ -28,7 +43,7 @@ def by_variant(report):
 
 def run_under(rows, **variants):
     trials = [Trial(name, settings, lambda: rows) for name, settings in variants.items()]
-    return by_variant(run_trials(rows.sparkSession, trials))
+    return by_variant(run_trials(rows.sparkSession, trials, repeats=1))
 
 
 @pytest.mark.parametrize(("megabytes", "waves"), [(0, 1), (128 * 128, 1), (128 * 128 + 1, 2), (167_000, 11)])
@@ -86,9 +101,8 @@ def test_a_fingerprint_notices_changed_values_but_not_order(spark):
 def test_spark_splits_the_hot_partition_and_takes_the_widths_asked_for(spark):
     sales = synthetic.even_sales(spark, 40_000).union(synthetic.hot_sales(spark, 400_000))
     joined = sales.repartition(8).join(synthetic.customer_profiles(spark), "customer_id", "left")
-    report = run_under(
-        joined, untuned=untuned(), split=skew_split(200_000), fixed=fixed_width(12), automatic=automatic_width(64)
-    )
+    automatic = automatic_width(ShufflePlan(0, cores=16))
+    report = run_under(joined, untuned=untuned(), split=skew_split(200_000), fixed=fixed_width(12), automatic=automatic)
     assert report["untuned"]["largest_task_rows"] > 400_000 > 4 * report["split"]["largest_task_rows"]
     assert report["split"]["join_operator"] == "SortMergeJoin(skew=true)"
     assert report["fixed"]["tasks"] == 12 and report["automatic"]["tasks"] < 64
@@ -107,7 +121,7 @@ def test_spills_are_reported(spark):
 
 
 def test_skew_remedies_use_their_own_operators(spark, medium_dir):
-    report = by_variant(skew_tuning_comparison(spark, medium_dir))
+    report = by_variant(skew_tuning_comparison(spark, medium_dir, repeats=1))
     assert report["untuned"]["join_operator"] == "SortMergeJoin"
     assert report["salted"]["largest_task_rows"] < 0.6 * report["untuned"]["largest_task_rows"]
     for variant in ("runtime_broadcast", "planned_broadcast", "hinted_broadcast"):
@@ -116,18 +130,19 @@ def test_skew_remedies_use_their_own_operators(spark, medium_dir):
 
 
 def test_shuffle_widths_give_the_same_rows(spark, any_dir):
-    assert list(by_variant(shuffle_width_comparison(spark, any_dir))) == ["default", "automatic", "calculated"]
+    report = by_variant(shuffle_width_comparison(spark, any_dir, repeats=1))
+    assert list(report) == ["default", "automatic", "calculated"]
 
 
 def test_clustering_shrinks_what_an_upsert_rewrites(spark, data_dir):
-    report = by_variant(upsert_tuning_comparison(spark, data_dir / "sf0.1"))
+    report = by_variant(upsert_tuning_comparison(spark, data_dir / "sf0.1", repeats=1, target_file_size=300_000))
     assert report["unclustered_shuffle"]["rows_written"] == report["unclustered_shuffle"]["row_count"]
     assert report["clustered_broadcast"]["rows_written"] < report["unclustered_broadcast"]["rows_written"] / 2
 
 
 @pytest.mark.parametrize("comparison", [skew_tuning_comparison, upsert_tuning_comparison])
 def test_comparisons_run_on_empty_tables(spark, empty_dir, comparison):
-    assert all(row["row_count"] == 0 for row in by_variant(comparison(spark, empty_dir)).values())
+    assert all(row["row_count"] == 0 for row in by_variant(comparison(spark, empty_dir, repeats=1)).values())
 
 
 @pytest.mark.parametrize(
@@ -135,4 +150,81 @@ def test_comparisons_run_on_empty_tables(spark, empty_dir, comparison):
     [(synthetic_skew_comparison, 22_000), (synthetic_width_comparison, 20_000), (synthetic_upsert_comparison, 20_000)],
 )
 def test_comparisons_run_on_generated_tables(spark, comparison, row_count):
-    assert all(row["row_count"] == row_count for row in by_variant(comparison(spark, rows=20_000)).values())
+    assert all(row["row_count"] == row_count for row in by_variant(comparison(spark, rows=20_000, repeats=1)).values())
+
+
+@pytest.fixture
+def cramped_dir(spark, tmp_path):
+    """Wholesale tables, in a session whose sorts must spill at an eighth of what one core's share of them holds."""
+    sales = synthetic.bulk_sales(spark, 80_000 * spark.sparkContext.defaultParallelism)
+    sales.write.parquet(str(tmp_path / "bulk_sales.parquet"))
+    synthetic.bulk_customers(spark).write.parquet(str(tmp_path / "bulk_customers.parquet"))
+    live_settings = spark.sparkContext._conf._jconf
+    live_settings.set(SORTED_ROWS_SETTING, "10000")
+    yield str(tmp_path)
+    live_settings.remove(SORTED_ROWS_SETTING)
+
+
+def test_the_planned_widths_end_the_spill(spark, cramped_dir):
+    report = by_variant(shuffle_width_comparison(spark, cramped_dir, repeats=1))
+    assert report["default"]["spilled_bytes"] > 0
+    assert report["calculated"]["spilled_bytes"] == report["automatic"]["spilled_bytes"] == 0
+
+
+def test_the_shuffled_enrichments_run_in_the_planned_tasks(spark, cramped_dir):
+    plan = plan_shuffle(*(read_input(spark, cramped_dir, name) for name in ("bulk_sales", "bulk_customers")))
+    assert plan.waves > 8
+    assert len(sized_shuffle_enrichment(spark, cramped_dir).inputFiles()) == plan.partitions
+    assert plan.partitions <= len(adaptive_shuffle_enrichment(spark, cramped_dir).inputFiles()) < 2 * plan.partitions
+
+
+def test_narrow_rows_are_planned_by_their_size_in_a_sort(spark):
+    rows = 10**10
+    plan = plan_shuffle(Sized(synthetic.bulk_sales(spark, 0), Size(rows, 16 * rows)))
+    assert 0.6 < 140 * rows / plan.partitions / task_memory(spark) < 0.8
+    assert plan.partitions > 2 * ShufflePlan(plan.total_bytes, plan.cores).partitions
+
+
+def test_the_second_run_takes_the_width_that_the_first_measured(spark, any_dir, monkeypatch):
+    outcomes, run = [], Trial.run
+    monkeypatch.setattr(Trial, "run", lambda *given: outcomes.append(run(*given)) or outcomes[-1])
+    [(measured, waves, partitions, *counts)] = rows_of(measured_shuffle_sizing(spark, any_dir, cores=3))
+    assert [tuple(counts)] == [row[:2] for row in rows_of(query(JOIN_DRY_RUN_TOTALS, any_dir))]
+    assert (measured > 0, waves, partitions) == (counts[1] > 0, 1, 3)
+    assert measured == outcomes[0].shuffled_bytes and outcomes[1].totals["tasks"] == min(3, counts[0])
+
+
+def test_more_measured_bytes_give_more_waves(spark, data_dir):
+    sized = measured_shuffle_sizing(spark, data_dir / "sf0.1", cores=2, task_mb=1).first()
+    assert sized["waves"] == -(-sized["measured_bytes"] // (2 * MB)) == sized["partitions"] / 2 > 1
+
+
+def test_a_dimension_too_large_to_broadcast_still_gives_every_variant(spark):
+    sales, profiles = synthetic.even_sales(spark, 20_000), synthetic.customer_profiles(spark)
+    report = by_variant(compare_skew_remedies(sales, profiles, ["customer_id"], repeats=1, broadcast_limit=1000))
+    assert len(report) == 7
+    assert all(row["join_operator"].startswith("SortMergeJoin") for row in report.values())
+
+
+def test_timings_leave_out_the_first_run_and_take_turns():
+    calls = []
+
+    def work(name):
+        calls.append(name)
+        time.sleep(0.5 if len(calls) in (1, 3) else 0)
+        return len(calls)
+
+    (first, last_result), _ = time_in_turn([lambda: work("a"), lambda: work("b")], repeats=3)
+    assert "".join(calls) == "ababbaab" and last_result == 7
+    assert first.median < 0.25 < first.slowest
+
+
+def test_one_scan_has_its_own_splits_while_the_session_stays_as_it_is(spark, tmp_path):
+    folder, settings = str(tmp_path / "rows"), spark.conf.getAll
+    spark.range(0, 30, 1, 30).write.parquet(folder)
+    apart, combined = (
+        read_with(spark, file_tasks(MB, combine=combine), lambda read: read.parquet(folder))
+        for combine in (False, True)
+    )
+    assert spark.conf.getAll == settings and apart.sparkSession is spark
+    assert (len(rows_per_task(apart)), len(rows_per_task(combined))) == (30, 1)
