@@ -5,19 +5,21 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.jobs import (
     comparisons,
     enrichment,
     estimates,
+    existing,
     generation,
     layout,
     profiling,
     shuffled,
     streams,
+    summaries,
     upserts,
     versioning,
 )
@@ -33,7 +35,9 @@ _JOB_MODULES = (
     profiling,
     estimates,
     upserts,
+    existing,
     versioning,
+    summaries,
     layout,
     streams,
     generation,
@@ -58,6 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         if "input_dir" in parameters:
             command.add_argument("--input", dest="input_dir", required=True, help="folder with the input tables")
+        if "table_path" in parameters:
+            command.add_argument("--table", dest="table_path", required=True, help="path of the stored table")
         if "output_dir" in parameters:
             command.add_argument("--output", dest="output_dir", help="folder for the job's tables and reports")
         command.add_argument("--result", help="store the returned rows as a table at this path instead of showing some")
@@ -65,10 +71,18 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 option, default = "--" + parameter.name.replace("_", "-"), parameter.default
                 kind = int if default is None else type(default)
-                command.add_argument(option, type=kind, default=default, help=f"default: {default}")
+                reading = {"action": "store_true"} if kind is bool else {"type": kind}
+                command.add_argument(option, default=default, help=f"default: {default}", **reading)
     return parser
 
 
+def _stored_bytes(spark: SparkSession, options: Mapping[str, str]) -> int:
+    """The size of the tables that a job is given."""
+    inputs = input_bytes(spark, options["input_dir"]) if "input_dir" in options else 0
+    folders = Table(spark, options["table_path"]).version().folders if "table_path" in options else ()
+    return inputs + sum(folder.bytes for folder in folders)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, result_path = JOBS[options.pop("job")], options.pop("result")
@@ -79,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     # Comparisons have to start from the session as it is. Any other job gets shuffles wide enough for its input.
     settings = {}
     if job.__module__ != comparisons.__name__:
-        settings = starting_width(width_for_files(spark, input_bytes(spark, options["input_dir"])))
+        settings = starting_width(width_for_files(spark, _stored_bytes(spark, options)))
     with tuned(spark, settings):
         result = job(spark, **options)
         if result_path:

@@ -10,6 +10,7 @@ from evenkeel.jobs import (
     profiling_sql,
     shuffled_sql,
     streams_sql,
+    summaries_sql,
     upserts_sql,
     versioning_sql,
 )
@@ -23,6 +24,7 @@ SQL_MODULES = [
     profiling_sql,
     shuffled_sql,
     streams_sql,
+    summaries_sql,
     upserts_sql,
     versioning_sql,
 ]
