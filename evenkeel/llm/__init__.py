@@ -5,9 +5,9 @@ other columns are ignored whatever their names, every input row gives one result
 without an id), and an empty table gives an empty result.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import evenkeel
+
 # Tasks carry the few functions they run, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(evenkeel)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from evenkeel.plans.shuffle import width_for_files
+from evenkeel.plans.tuning import starting_width, tuned
 from evenkeel.sources.inputs import input_path
+from evenkeel.sources.storage import Storage
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -23,6 +27,13 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(input_dir, name))
 
 
+def wide_shuffles(spark: SparkSession, input_dir: str) -> AbstractContextManager:
+    """Inside the block, shuffles start wide enough for the corpus, and Spark merges the partitions that stay small."""
+    storage, files = Storage(spark, input_dir), [f"{name}.parquet" for name in SCHEMAS]
+    stored_bytes = sum(storage.total_bytes(file) for file in files if storage.exists(file))
+    return tuned(spark, starting_width(width_for_files(spark, stored_bytes)))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
