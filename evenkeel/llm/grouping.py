@@ -1,12 +1,13 @@
-"""Values and ranks within groups of any size, and results joined back to their documents. All native Spark."""
+"""Values and ranks within groups of any size, samples, and results joined back to documents. All native Spark."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenkeel.functions.draws import uniform
 from evenkeel.plans.shuffle import shuffle_width
 from evenkeel.plans.sizes import MB, can_broadcast, stage
 
@@ -48,6 +49,12 @@ def with_rank(rows: DataFrame, key: str, identity: Sequence[str], name: str) ->
     return ranked.drop("_cell", "_before")
 
 
+def bounded_sample(rows: DataFrame, identity: Sequence[str], most: int) -> DataFrame:
+    """At most ``most`` rows, chosen and ordered by a hash of their ``identity``. Those out of reach are not sorted."""
+    draw = uniform("sample", *identity)
+    return rows.where(draw < (2 * most + 50) / max(rows.count(), 1)).orderBy(draw, *identity).limit(most)
+
+
 def document_key() -> Column:
     """Tells documents apart, and orders them by id, even where ids are null or repeat. Repeated rows share a key."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("document")
@@ -64,6 +71,6 @@ def join_to_documents(docs: DataFrame, results: DataFrame, how: str) -> DataFram
     return keyed.join(staged.rows.hint("broadcast" if small else "merge"), "document", how)
 
 
-def once(value: Column, use) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once per row even if it is used inside a function over an array."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

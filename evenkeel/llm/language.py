@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from evenkeel.functions.draws import uniform
 from evenkeel.llm.batches import bounds_of, lists, over_texts, prefer_small_batches, ranges
 
 UNDETERMINED = "und"
@@ -63,8 +64,7 @@ def learn_profiles(
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
     shares = F.create_map(*(F.lit(part) for name, size in sizes for part in (name, training_documents / size)))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
-    chosen = labelled.where(draw < shares.cast("map<string, double>")[F.col("lang")])
+    chosen = labelled.where(uniform("language", "doc_id") < shares.cast("map<string, double>")[F.col("lang")])
 
     counted = chosen.select("lang", over_texts("text", "gram array<long>, n array<long>", _counter).alias("counted"))
     grams = counted.select("lang", F.inline(F.arrays_zip("counted.gram", "counted.n")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.batches import count_between, over_texts, prefer_small_batches, text_bytes
 from evenkeel.llm.decision_list import DecisionList, learn_decision_list
+from evenkeel.llm.grouping import bounded_sample
 from evenkeel.llm.words import Words, byte_class
 
 TRAINING_ROWS = 30_000
@@ -70,15 +71,14 @@ def learn_rules(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
     ignored, and of several labels for one document the lowest counts. Without examples of junk there are no rules.
     """
     prefer_small_batches(docs.sparkSession)
-    scrambled = (F.xxhash64("doc_id"), "doc_id")
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") == 0).alias("junk"))
-    chosen = F.broadcast(verdicts.orderBy(*scrambled).limit(training_rows))
+    chosen = F.broadcast(bounded_sample(verdicts, ["doc_id"], training_rows))
     measured = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("statistics", text_statistics("text"))
 
     statistics = F.col("statistics")
     columns = {**features(statistics), "junk": F.col("junk"), "base_failed": fails_base_rules(statistics)}
     described = measured.select("doc_id", *(column.alias(name) for name, column in columns.items()))
-    table = described.orderBy(*scrambled, *columns).limit(training_rows).toArrow()
+    table = described.orderBy(F.xxhash64("doc_id"), *columns).limit(training_rows).toArrow()
     undecided = ~table["base_failed"].to_numpy()
     examples = {name: table[name].to_numpy()[undecided] for name in features(statistics)}
     return learn_decision_list(examples, table["junk"].to_numpy()[undecided])

@@ -30,6 +30,7 @@ _SHAPES = 64 * (len(_LENGTH_STEPS) + 1)
 _EDGE, _FIRST_CUE = 1, 128
 _NEIGHBOURS = _FIRST_CUE + len(CUES)
 _OFFSETS = (-3, -2, -1, 0, 1)
+_SEQUENCE_TOKENS = 128
 
 
 def _class_of(character: str) -> int:
@@ -47,8 +48,8 @@ _CLASSES = np.array([*(_class_of(chr(point)) for point in range(_ALPHABETS_END))
 class Tokens:
     """Runs of letters and digits, and single marks, as code point ranges of the texts joined by line breaks.
 
-    Text ``i`` begins at ``text_starts[i]``. ``line_lengths`` counts the tokens of each line that has any, and
-    ``glued`` says whether a token touches the one before it.
+    Text ``i`` begins at ``text_starts[i]``. ``glued`` says whether a token touches the one before it.
+    ``sequence_lengths`` cuts the tokens into what is decoded as one: a line, or a stretch of a long one.
     """
 
     def __init__(self, texts: Sequence[str]):
@@ -61,7 +62,11 @@ class Tokens:
         self.ends = np.flatnonzero(visible & ~np.roll(continues, -1)) + 1
         self.glued = self.starts == np.roll(self.ends, 1)
         per_line = np.diff(np.searchsorted(self.starts, np.flatnonzero(self._points == ord("\n"))), prepend=0)
-        self.line_lengths = per_line[per_line > 0]
+        self._place = np.arange(len(self.starts)) - np.repeat(bounds_of(per_line)[:-1], per_line)
+        # A secret holds no white space, so a long line is cut only where there is some.
+        heads = np.flatnonzero(~self.glued)
+        opens = (self._place[heads] == 0) | (np.diff(self._place[heads] // _SEQUENCE_TOKENS, prepend=0) > 0)
+        self.sequence_lengths = np.diff(heads[opens], append=len(self.starts))
 
     def features(self) -> tuple[np.ndarray, int]:
         """One line of feature numbers per template, and how many features there are."""
@@ -87,8 +92,7 @@ class Tokens:
         chunk_shape = np.repeat(_shape(np.bitwise_or.reduceat(mix, heads), chunk_length), sizes)
         chunk_switches = np.repeat(_step(np.add.reduceat(switches, heads), _SWITCH_STEPS), sizes)
 
-        word = self._words(mix)
-        place = np.arange(len(mix)) - np.repeat(bounds_of(self.line_lengths)[:-1], self.line_lengths)
+        word, place = self._words(mix), self._place
         near = {offset: np.roll(word, -offset) for offset in _OFFSETS}
         for offset in _OFFSETS:
             near[offset][place < -offset if offset <= 0 else np.roll(place, -offset) < offset] = _EDGE

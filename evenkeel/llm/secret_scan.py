@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import bounds_of, over_texts, prefer_small_batches
+from evenkeel.llm.batches import over_texts, prefer_small_batches
 from evenkeel.llm.crf import Crf, train_crf
+from evenkeel.llm.grouping import bounded_sample
 from evenkeel.llm.secret_examples import Planter
 from evenkeel.llm.secret_features import Tokens
 
@@ -31,6 +33,9 @@ BASE_PATTERNS = {
 Span = tuple[str, int, int]
 
 _EXCERPT_CHARS = 120
+# A section is the rest of a text, or else as much as ends with white space, or else just its greatest length.
+_SECTION = re.compile(r"(?s).{1,250000}+\Z|.{0,250000}\s|.{250000}")
+_BATCH_CHARS = 2**20
 
 
 def train_tagger(
@@ -38,13 +43,12 @@ def train_tagger(
 ) -> Crf:
     """Fit the tagger on random secrets planted in excerpts of the corpus, which teach it what ordinary text is like.
 
-    One excerpt each is taken from at most ``training_documents`` texts, chosen by their hash. Excerpts that hold a
-    base secret are left out. An empty corpus gives a tagger that has seen only a stock sentence.
+    One excerpt each is taken from at most ``training_documents`` texts, chosen by a hash of their id. Excerpts that
+    hold a base secret are left out. An empty corpus gives a tagger that has seen only a stock sentence.
     """
-    drawn = docs.select(F.xxhash64("text").alias("draw"), "text").where(F.col("text").isNotNull())
-    start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = drawn.select("draw", F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")).distinct()
-    lines = [row.excerpt for row in excerpts.orderBy("draw", "excerpt").limit(training_documents).collect()]
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
+    excerpts = docs.select("doc_id", F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
+    lines = sorted({row.excerpt or "" for row in bounded_sample(excerpts, ["doc_id"], training_documents).collect()})
     planter = Planter([line for line in lines if not base_spans(line)])
     return fit_tagger([planter.example() for _ in range(training_examples)])
 
@@ -59,7 +63,7 @@ def fit_tagger(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]]) -> Crf
             tags[first:end] = INSIDE
             tags[first:end][:1] = BEGIN
     features, n_features = tokens.features()
-    return train_crf(features, tokens.line_lengths, tags, n_features, 3)
+    return train_crf(features, tokens.sequence_lengths, tags, n_features, 3)
 
 
 def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
@@ -92,17 +96,28 @@ def base_spans(text: str) -> list[Span]:
     ]
 
 
-def tagged_spans(texts: Sequence[str], tagger: Crf) -> list[tuple[int, int, int]]:
-    """The text number, start and end of each run of tokens that is tagged as a secret. Each line is a sequence."""
-    tokens = Tokens(texts)
-    tags = tagger.decode(tokens.features()[0], tokens.line_lengths)
-    continues = (tags == INSIDE) & (np.roll(tags, 1) != OUTSIDE)
-    continues[bounds_of(tokens.line_lengths)[:-1]] = False
+def tagged_spans(texts: Sequence[str], tagger: Crf) -> Iterator[tuple[int, int, int]]:
+    """The text number, start and end of each run of tokens that is tagged as a secret.
+
+    A very long text is tagged whole, but section by section, which bounds the memory that its features take.
+    """
+    sections = [(number, match) for number, text in enumerate(texts) for match in _SECTION.finditer(text)]
+    batches = np.cumsum([match.end() - match.start() for _, match in sections]) // _BATCH_CHARS
+    for _, batch in groupby(zip(batches, sections), key=lambda entry: entry[0]):
+        owners = [section for _, section in batch]
+        for place, start, end in _tag(Tokens([match[0] for _, match in owners]), tagger):
+            number, match = owners[place]
+            yield number, match.start() + start, match.start() + end
+
+
+def _tag(tokens: Tokens, tagger: Crf) -> Iterator[tuple[int, int, int]]:
+    tags = tagger.decode(tokens.features()[0], tokens.sequence_lengths)
+    continues = (tags == INSIDE) & (np.roll(tags, 1) != OUTSIDE) & tokens.glued
     starts = tokens.starts[(tags != OUTSIDE) & ~continues]
     ends = tokens.ends[(tags != OUTSIDE) & ~np.roll(continues, -1)]
     numbers = np.searchsorted(tokens.text_starts, starts, side="right") - 1
     offsets = tokens.text_starts[numbers]
-    return list(zip(numbers.tolist(), (starts - offsets).tolist(), (ends - offsets).tolist()))
+    return zip(numbers.tolist(), (starts - offsets).tolist(), (ends - offsets).tolist())
 
 
 def _without_known(spans: Sequence[Span]) -> Iterator[Span]:

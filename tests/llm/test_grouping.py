@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.llm.grouping import with_group_values, with_rank
+from evenkeel.llm.grouping import bounded_sample, with_group_values, with_rank
 from evenkeel.plans.tuning import tuned, untuned
 from tests.support import rows_of, rows_per_task
 
@@ -26,3 +26,8 @@ def test_ranks_are_gapless_within_a_hot_group(rows):
     gapless = F.expr("min(rank) = 0 AND max(rank) = count(*) - 1 AND count(DISTINCT rank) = count(*)")
     assert set(rows_of(ranked.groupBy("key").agg(gapless).drop("key"))) == {(True,)}
     assert max(rows_per_task(ranked)) < 12_000
+
+
+def test_a_sample_is_bounded_and_ignores_the_partitioning(rows):
+    sample = rows_of(bounded_sample(rows, ["id"], 40))
+    assert len(sample) == 40 and sample == rows_of(bounded_sample(rows.repartition(3), ["id"], 40))

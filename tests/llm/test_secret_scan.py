@@ -67,6 +67,12 @@ def test_secrets_that_no_pattern_knows_are_found_whole(docs_of, tagger):
     assert found[4] == []
 
 
+def test_a_very_long_line_is_tagged_to_its_end(tagger):
+    key, filler = "ghp_" + "a1B2c3D4" * 4, prose(0, 70_000).replace("\n", " ")
+    text = f"{filler} {key} " * 4
+    assert [text[start:end] for _, start, end in tagged_spans(["", text], tagger)] == [key] * 4
+
+
 def test_precision_and_recall_on_held_out_examples(medium_dir, tagger):
     lines = [text[:150] for _, text, *_ in read_rows(medium_dir, "documents") if not base(text)]
     planter = Planter(lines, seed=99)
