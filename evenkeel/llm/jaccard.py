@@ -8,16 +8,22 @@ The work shrinks in steps, none of which can lose a link:
 
 1. A document that alone holds a prefix's worth of shingles has no partner. That settles most of a corpus.
 2. The others are merged into one *node* per distinct set.
-3. Each node is compared with one central *hub* that it shares a prefix token with.
+3. Each node is compared with one central *hub* that it shares a prefix token with. While that pays, the nodes that
+   remain alone try again among themselves.
 4. The remaining candidates are compared, except those that step 3 has already connected. A large group of near copies
    therefore costs one comparison for each member, not for each pair.
 
+Only a large group whose members narrowly miss one another still takes quadratic time, as in any exact join. Its
+pairs are spread over tasks and mostly ruled out inside the join by a bitmap, without becoming rows.
+
 Shingles are compared as 64-bit hashes, and whole sets as 128-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +31,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.arithmetic import floor_div
 from evenkeel.llm.batches import bounds_of, lists, over_texts, prefer_small_batches
 from evenkeel.llm.components import connected_components
-from evenkeel.llm.grouping import document_key, join_to_documents, with_group_values
+from evenkeel.llm.grouping import BROADCAST_LIMIT, document_key, join_to_documents, with_group_values
 from evenkeel.llm.words import Words
+from evenkeel.operators.joins import skew_join
 from evenkeel.sources.workspace import materialize
 
 # Private shingles are looked for in a share of the hashes that exceeds the share of a prefix by this many percent.
 _SPARE_PERCENT = 10
+# Each shingle flips one of this many bits, so two sets differ in at least as many shingles as their bitmaps in bits.
+_PARITY_BITS = 1024
+# Hubs are not tried again once an unlinked node shares a prefix token with no more than this many others on average.
+_FEW_NEIGHBOURS = 50
 
 
 @dataclass(frozen=True)
@@ -60,21 +72,13 @@ class Similarity:
             sets.append(whole[is_new])
         return sets
 
-    def shingles(self, text: Column | str) -> Column:
-        """The set of a text as the column ``tokens``."""
-
-        def compute(texts: pa.Array) -> list[pa.ListArray]:
-            return [_listed(self.shingle_sets(texts))]
-
-        return over_texts(text, "tokens array<long>", lambda: compute)["tokens"].alias("tokens")
-
     def prefix_length(self, size: Column) -> Column:
         """One more than the number of its shingles that a set can lack in a partner."""
-        return (_div(size.cast("long") * (100 - self.percent), 100) + 1).cast("int")
+        return (floor_div(size.cast("long") * (100 - self.percent), 100) + 1).cast("int")
 
     def largest_partner(self, size: Column, position: Column) -> Column:
         """The positional bound: how large a partner can be if it shares none of the first ``position`` shingles."""
-        return _div((size - position).cast("long") * (100 + self.percent), self.percent) - size
+        return floor_div((size - position).cast("long") * (100 + self.percent), self.percent) - size
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -85,12 +89,12 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     greatest, and other columns are ignored.
     """
     index = _Index.build(docs, similarity)
-    spokes = materialize(index.verify(_nearest_hubs(index.postings)))
+    spokes = index.link_to_hubs()
     labelled = index.postings.join(spokes.toDF("node", "hub").hint("merge"), "node", "left")
-    bridges = index.verify(_candidates(materialize(labelled.withColumn("label", F.coalesce("hub", "node")))))
+    bridges = index.verify(index.candidates(materialize(labelled.withColumn("label", F.coalesce("hub", "node")))))
     roots = connected_components(spokes.union(bridges))
 
-    rooted = index.members.join(roots.hint("merge"), "node", "left")
+    rooted = _spread_join(index.members, roots, "node", "left", right_unique=True)
     rooted = materialize(rooted.select("row", "document", "size", F.coalesce("root", "node").alias("root")))
     first = F.min(F.struct(F.isnull("document.doc_id"), "document"))["document"].alias("first")
     return with_group_values(rooted, ["root"], [first], spread=["row"]).select(
@@ -120,7 +124,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     prefer ``near_duplicate_components`` unless each link matters.
     """
     index = _Index.build(docs, similarity)
-    links = index.verify(_candidates(index.postings.withColumn("label", F.col("node"))))
+    links = index.verify(index.candidates(index.postings.withColumn("label", F.col("node"))))
     return links, index.members.select("document.doc_id", "node")
 
 
@@ -137,23 +141,72 @@ class _Index:
     def build(docs: DataFrame, similarity: Similarity) -> _Index:
         prefer_small_batches(docs.sparkSession)
         docs = docs.select("doc_id", "text")
-        surveyed = _survey(docs, similarity)
+        screened = _screened(docs, similarity)
         first = F.min(F.struct("document", "row")).alias("first")
-        copies = with_group_values(surveyed.where("open"), ["fingerprint"], [first], spread=["row"])
+        copies = with_group_values(screened.where("open"), ["fingerprint"], [first], spread=["row"])
         members = materialize(
             copies.select("row", "document", "size", "open", F.col("first.row").alias("node")).union(
-                surveyed.where("NOT open").select("row", "document", "size", "open", "row")
+                screened.where("NOT open").select("row", "document", "size", "open", "row")
             )
         )
 
         chosen = join_to_documents(docs, members.where("open AND row = node").select("document", "node"), "inner")
-        sets = materialize(chosen.select("node", similarity.shingles("row.text")).dropDuplicates(["node"]))
+        described = chosen.select("node", _whole_set("row.text", similarity).alias("set"))
+        sets = materialize(described.select("node", "set.*").dropDuplicates(["node"]))
         return _Index(similarity, members, sets, materialize(_rare_prefixes(sets, similarity)))
 
+    def link_to_hubs(self) -> DataFrame:
+        """Links from a ``node`` to a central ``partner``, at most one for each node."""
+        unlinked, spokes, pairs = self.postings, [], math.inf
+        while True:
+            choices = materialize(_nearest_hubs(unlinked))
+            spokes.append(materialize(self.verify(choices.where("node != partner"))))
+            done = spokes[-1].select("node").union(choices.select("partner").distinct())
+            unlinked = materialize(unlinked.join(done.hint("merge"), "node", "left_anti"))
+            holders = unlinked.groupBy("token").count()
+            before, (postings, pairs) = pairs, holders.selectExpr("sum(count)", "sum(pow(count, 2))").first()
+            if not postings or pairs <= _FEW_NEIGHBOURS * postings or pairs > 0.9 * before:
+                return reduce(DataFrame.union, spokes)
+
+    def candidates(self, labelled: DataFrame) -> DataFrame:
+        """The pairs of postings with different ``label`` that share a token at which each has room for the other.
+
+        One of any such pair lies outside the token's main label, so the pairs inside that label are never formed.
+        """
+        per_label = labelled.groupBy("token", "label").agg(
+            F.count("*").alias("nodes"), F.min("size").alias("size"), F.max("room").alias("room")
+        )
+        per_token = per_label.groupBy("token").agg(
+            F.max(F.struct("nodes", "label"))["label"].alias("main"),
+            F.min("size").alias("least_size"),
+            F.max("room").alias("most_room"),
+            F.count("*").alias("labels"),
+        )
+        mixed = _spread_join(labelled, materialize(per_token.where("labels > 1")), "token", right_unique=True)
+        hopeful = mixed.where("room >= least_size AND size <= most_room")
+        postings = materialize(hopeful.join(self.sets.select("node", "parity").hint("merge"), "node"))
+
+        posting = F.struct("node", "label", "main", "size", "room", "parity")
+        percent = self.similarity.percent
+        differing = " + ".join(f"bit_count(one.parity[{n}] ^ other.parity[{n}])" for n in range(_PARITY_BITS // 64))
+        pairs = _spread_join(
+            postings.select("token", posting.alias("other")),
+            postings.where("label != main").select("token", posting.alias("one")),
+            "token",
+            condition=f"""
+                (other.label = other.main OR one.label < other.label)
+                AND one.size <= other.room AND other.size <= one.room
+                AND ({differing}) * {100 + percent} <= (bigint(one.size) + other.size) * {100 - percent}
+            """,
+        )
+        ends = "one.node", "other.node"
+        return materialize(pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("partner")).distinct())
+
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix token under both orders of hashes as well, and then reach the threshold."""
-        for end in ("node", "partner"):
-            pairs = pairs.join(self.sets.toDF(end, f"{end}_tokens").hint("merge"), end)
+        sets = self.sets.select("node", "tokens")
+        pairs = _spread_join(pairs, sets.toDF("partner", "partner_tokens"), "partner", right_unique=True)
+        pairs = pairs.join(sets.toDF("node", "node_tokens").hint("merge"), "node")
         both = F.col("node_tokens"), F.col("partner_tokens")
         lengths = [self.similarity.prefix_length(F.size(tokens)) for tokens in both]
         ascending = [F.slice(tokens, 1, length) for tokens, length in zip(both, lengths)]
@@ -168,7 +221,18 @@ class _Index:
         return pairs.where(linked).select("node", "partner")
 
 
-def _survey(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _whole_set(text: str, similarity: Similarity) -> Column:
+    """The ``tokens`` of a text in ascending order, and their ``parity`` bitmap."""
+
+    def describe(texts: pa.Array) -> list[pa.ListArray]:
+        sets = similarity.shingle_sets(texts)
+        flips = (np.bincount(tokens % _PARITY_BITS, minlength=_PARITY_BITS) for tokens in sets)
+        return [_listed(sets), _listed([np.packbits(counts % 2).view(np.int64) for counts in flips])]
+
+    return over_texts(text, "tokens array<long>, parity array<long>", lambda: describe)
+
+
+def _screened(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``row``, the ``size`` and ``fingerprint`` of its set, and whether it is still ``open`` to a partner.
 
     Shingles that no other document holds come first in the order of rarity. To show that they fill a prefix it is
@@ -209,43 +273,21 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return listed.select("token", "node", "size", room.alias("room"))
 
 
-def _centrality() -> Column:
-    """A set with few rare shingles of its own is likely the original of a group, and close to all its copies."""
-    return F.col("room") / F.col("size")
-
-
 def _nearest_hubs(postings: DataFrame) -> DataFrame:
-    """For each ``node``, as its ``partner``, the most central node that it shares a prefix token with, if another."""
-    ranks = postings.groupBy("node").agg(F.struct(F.max(_centrality()), "node").alias("rank"))
+    """For each ``node``, as its ``partner``, the most central node that it shares a prefix token with, maybe itself.
+
+    A set with few rare shingles of its own is likely the original of a group, and close to all its copies.
+    """
+    ranks = postings.groupBy("node").agg(F.struct(F.expr("max(room / size)"), "node").alias("rank"))
     ranked = postings.select("token", "node").join(ranks.hint("merge"), "node")
     offered = with_group_values(ranked, ["token"], [F.max("rank").alias("hub")], spread=["node"])
-    return offered.groupBy("node").agg(F.max("hub")["node"].alias("partner")).where("node != partner")
+    return offered.groupBy("node").agg(F.max("hub")["node"].alias("partner"))
 
 
-def _candidates(postings: DataFrame) -> DataFrame:
-    """The pairs with different ``label`` that share a prefix token at which each has room for the other.
-
-    One of any such pair lies outside the token's main label, so the pairs inside that label are never formed.
-    """
-    summary = [
-        F.max(F.struct(_centrality(), "label"))["label"].alias("main"),
-        F.min("size").alias("least_size"),
-        F.max("room").alias("most_room"),
-    ]
-    mixed = (F.min("label") != F.max("label")).alias("mixed")
-    postings = with_group_values(postings, ["token"], [*summary, mixed], spread=["node"], having=F.col("mixed"))
-    postings = materialize(postings.where("room >= least_size AND size <= most_room"))
-    one, other = postings.where("label != main").alias("one"), postings.alias("other")
-    pairs = one.join(other.hint("merge"), "token").where(
-        "(other.label = other.main OR one.label < other.label) AND one.size <= other.room AND other.size <= one.room"
-    )
-    ends = "one.node", "other.node"
-    return pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("partner")).distinct()
+def _spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", **options: object) -> DataFrame:
+    """A large group of copies makes its node, its hub and its tokens hot keys, which this spreads over tasks."""
+    return skew_join(left, right, [key], how, broadcast_limit=BROADCAST_LIMIT, **options)
 
 
 def _listed(sets: list[np.ndarray]) -> pa.ListArray:
     return lists(bounds_of(list(map(len, sets))), np.concatenate(sets))
-
-
-def _div(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))

@@ -1,7 +1,7 @@
 """Counts tokens without making ids: pieces once per distinct pre-token, times its frequency in each document.
 
 The join of frequencies to piece counts has two parts. A bounded table of the commonest pre-tokens is broadcast and
-joined where the text is read, which also keeps hot keys out of the shuffle. All other pre-tokens are shuffled.
+joined where the text is read, and all other pre-tokens are shuffled, under a salt if one is still hot.
 """
 
 from collections import Counter
@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from evenkeel.llm.batches import bounds_of, lists, over_texts, prefer_small_batches
+from evenkeel.llm.grouping import BROADCAST_LIMIT
 from evenkeel.llm.inputs import share_tokenizer
 from evenkeel.llm.tokenizing import PreTokenizer
+from evenkeel.operators.joins import skew_join
 from evenkeel.sources.workspace import materialize
 
 COMMON_PRE_TOKENS = 400_000
 
 # The commonest pre-tokens are looked for in about this many documents. That steers the join, never its result.
-_SURVEYED_DOCUMENTS = 20_000
+_SCOUTED_DOCUMENTS = 20_000
 _LONGEST_COMMON_BYTES = 48
 
 
@@ -42,7 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_pre_tokens: int =
     rare = counted.select("row", F.inline(F.arrays_zip("pre_token", "frequency")))
     pieces = materialize(_with_pieces(rare.select("pre_token").distinct(), definition))
     rare_tokens = (
-        rare.join(pieces.hint("merge"), "pre_token")
+        skew_join(rare, pieces, ["pre_token"], "inner", right_unique=True, broadcast_limit=BROADCAST_LIMIT)
         .groupBy("row")
         .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_tokens"))
     )
@@ -92,8 +94,8 @@ def _with_pieces(pre_tokens: DataFrame, definition: Broadcast) -> DataFrame:
 
 def _commonest(docs: DataFrame, definition: Broadcast, most: int) -> dict[str, int]:
     """The pieces of at most ``most`` short pre-tokens that many documents hold."""
-    surveyed = docs.select("text").sample(min(1.0, _SURVEYED_DOCUMENTS / max(docs.count(), 1)), seed=0)
-    seen = surveyed.select(F.explode(_frequencies(definition, None)["pre_token"]).alias("pre_token"))
+    scouted = docs.select("text").sample(min(1.0, _SCOUTED_DOCUMENTS / max(docs.count(), 1)), seed=0)
+    seen = scouted.select(F.explode(_frequencies(definition, None)["pre_token"]).alias("pre_token"))
     counts = seen.where(F.octet_length("pre_token") <= _LONGEST_COMMON_BYTES).groupBy("pre_token").count()
     ranked = _with_pieces(counts, definition).orderBy(F.desc("count"), "pieces", "pre_token")
     table = ranked.limit(most).select("pre_token", "pieces").toArrow()

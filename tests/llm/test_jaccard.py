@@ -77,18 +77,39 @@ def test_every_link_between_different_sets_is_listed_once(docs_of):
     assert len(found) == len(expected) and set(found) == set(expected)
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(docs_of, monkeypatch):
-    compared, verify = [], jaccard._Index.verify
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs that each verification is given."""
+    counts, verify = [], jaccard._Index.verify
 
     def counting(index, pairs):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(index, pairs)
 
     monkeypatch.setattr(jaccard._Index, "verify", counting)
-    texts = [(seed, edited(prose(0, 200), seed, seed % 3)) for seed in range(1500)]
+    return counts
+
+
+def test_large_groups_of_near_copies_are_not_compared_pair_by_pair(docs_of, compared):
+    # The second original is the first with an ending that keeps them just apart.
+    originals = [prose(0, 300), f"{prose(0, 300)} {prose(1, 36)}"]
+    texts = [(seed, edited(originals[seed % 2], seed, seed % 3)) for seed in range(1500)]
+    found = near_duplicate_components(docs_of(texts), Similarity(3, 90))
+    assert bag(found.groupBy("component_id").count()) == bag([(0, 750), (1, 750)])
+    assert sum(compared) < 3000
+
+
+def test_a_group_that_narrowly_misses_the_threshold_is_ruled_out_before_verification(docs_of, compared):
+    def variant(seed):
+        words = prose(0, 240).split()
+        for place in random.Random(seed).sample(range(240), 3):
+            words[place] += str(seed)
+        return " ".join(words)
+
+    texts = [(seed, variant(seed)) for seed in range(500)]
     found = near_duplicate_components(docs_of(texts), Similarity(3, 90))
-    assert rows_of(found.groupBy("component_id").count()) == [(0, 1500)]
-    assert sum(compared) < 1500
+    assert bag(found.select("doc_id", "n_shingles", "component_id")) == bag(compare_all(texts, Similarity(3, 90)))
+    assert sum(compared) < 500**2 / 2 / 20
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_counts(docs_of):
