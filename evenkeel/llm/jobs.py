@@ -11,7 +11,7 @@ from evenkeel.llm.inputs import read_table, tokenizer_file
 from evenkeel.llm.jaccard import Similarity, near_duplicate_components
 from evenkeel.llm.language import identify_language, learn_profiles
 from evenkeel.llm.line_dedup import remove_repeated_lines
-from evenkeel.llm.packing import cut_documents, place_pieces
+from evenkeel.llm.packing import pack_documents
 from evenkeel.llm.quality import BASE_STATISTICS, apply_rules, learn_rules
 from evenkeel.llm.secret_scan import BASE_PATTERNS, LEARNED, find_secrets, train_tagger
 from evenkeel.llm.sharding import assign_shards
@@ -80,14 +80,14 @@ def benchmark_decontamination(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``packing_manifest`` of all documents."""
+    """Pack all documents into sequences of 2,048 tokens, and list the place of each piece."""
     return packing_manifest(read_table(spark, input_dir, "documents"), tokenizer_dir)
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = cut_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_ID)
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    placed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_ID, digest=F.crc32)
+    return placed.withColumnRenamed("ids", "ids_crc32")
 
 
 def language_identification(spark: SparkSession, input_dir: str) -> DataFrame:

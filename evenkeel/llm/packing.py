@@ -1,44 +1,101 @@
 """Packs tokenized documents into training sequences with little padding.
 
-``cut_documents`` makes pieces, ``place_pieces`` gives each a place, and ``build_sequences`` writes the ids out. Only a
-histogram of a few hundred lengths leaves Spark, to be solved by ``packing_plan``.
+``pack_documents`` cuts documents into pieces and gives each a place, and ``build_sequences`` writes the ids out. Only
+a histogram of a few hundred lengths leaves Spark, to be solved by ``packing_plan``.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.llm.batches import over_texts, prefer_small_batches
-from evenkeel.llm.grouping import once, with_rank
+from evenkeel.llm.grouping import document_key, join_to_documents, once, with_rank
 from evenkeel.llm.inputs import share_tokenizer
-from evenkeel.llm.packing_plan import Pattern, plan_packing
+from evenkeel.llm.packing_plan import Pattern, plan_packing, release_wasteful
 from evenkeel.llm.tokenizing import Encoder
 from evenkeel.operators.joins import join_records
 from evenkeel.sources.workspace import materialize
 
 WINDOW = 2048
+MOST_PADDING = 0.01
 ID_BYTES = 4
 
-# Lengths are planned in this many units to a window, which keeps the patterns to some thousands.
+# Lengths are planned in at most this many units to a window, which keeps the patterns to some thousands.
 _UNITS = 256
 _SLICE_BYTES = 2 * 2**20
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW) -> DataFrame:
-    """Encode each whole text, add ``end_id``, and cut the ids into full windows and one shorter piece at most.
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    window: int = WINDOW,
+    most_padding: float = MOST_PADDING,
+    digest: Callable[[Column], Column] = lambda ids: ids,
+) -> DataFrame:
+    """Encode each whole text, add ``end_id``, and put every id into exactly one sequence of at most ``window``.
+
+    A document is cut into full windows and one shorter piece, and those pieces are fitted together whole. Only where
+    their lengths leave more than ``most_padding`` of the room empty, as many copies of one text can, are the pieces of
+    the emptiest sequences run together and cut once more. A null or empty text is the end id alone. Repeated rows
+    are each packed, other columns are ignored, and the result does not depend on the partitioning.
+
+    Returns per piece ``doc_id``, ``start`` (its document's ids before it), ``length``, ``ids`` (little-endian unsigned
+    32-bit integers), ``doc_tokens``, and ``sequence_id`` and ``offset``, both gapless from 0. The ids go through two
+    shuffles; a ``digest`` such as ``crc32`` replaces them beforehand if only the places are needed.
+    """
+    prefer_small_batches(docs.sparkSession)
+    docs, ids = docs.select("doc_id", "text"), _encoded(share_tokenizer(docs.sparkSession, tokenizer_path), end_id)
+    tokens = (F.octet_length("ids") / ID_BYTES).cast("int")
+
+    def piece(start: Column, length: Column) -> list[Column]:
+        own = digest(F.substring("ids", start * ID_BYTES + 1, length * ID_BYTES))
+        return [start.alias("start"), length.alias("length"), own.alias("ids"), tokens.alias("doc_tokens")]
+
+    def in_windows(start: Column) -> Column:
+        return F.struct(*piece(start, F.least(tokens - start, F.lit(window))))
+
+    cuts = F.transform(F.sequence(F.lit(0), tokens - 1, F.lit(window)), in_windows)
+    pieces = materialize(docs.select(document_key(), ids).select("document", F.inline(cuts)))
+    placed, cuts_again = _place(pieces, window, most_padding)
+    if cuts_again:
+        # Only these documents are encoded a second time, since their ids may not have been kept.
+        placed = materialize(placed)
+        parts = F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("parts")
+        texts = join_to_documents(docs, placed.where("cut_again").groupBy("document").agg(parts), "inner")
+        cuts = F.transform("parts", lambda at: F.struct(*piece(at.start, at["length"]), at.sequence_id, at.offset))
+        again = texts.select("document", "parts", "row.text").select("document", "parts", ids)
+        placed = placed.where("NOT cut_again").drop("cut_again").union(again.select("document", F.inline(cuts)))
+    longs = {name: F.col(name).cast("long") for name in ("start", "length", "doc_tokens")}
+    return placed.withColumns(longs).select("document.doc_id", *pieces.columns[1:], "sequence_id", "offset")
 
-    A null or empty text is the end id alone. Repeated rows are each cut, and other columns are ignored.
 
-    Returns per piece ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens`` and ``ids``, as
-    little-endian unsigned 32-bit integers.
+def build_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
+    """Per ``sequence_id`` its ``n_tokens``, the ``offsets`` of its pieces, and its ``ids``.
+
+    A sequence is padded to the window unless its length is a power of two.
     """
-    prefer_small_batches(docs.sparkSession)
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    gathered = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+
+    def padded(ids):
+        return F.when(F.bit_count("n_tokens") == 1, ids).otherwise(F.rpad(ids, window * ID_BYTES, padding))
+
+    offsets = F.col("pieces.offset").alias("offsets")
+    return gathered.select("sequence_id", "n_tokens", offsets, once(joined, padded).alias("ids"))
+
+
+def _encoded(definition: Broadcast, end_id: int) -> Column:
+    """The ``ids`` of the column ``text``."""
 
     def prepare():
         encoder = Encoder(definition.value)
@@ -52,72 +109,53 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
 
         return encode
 
-    encoded = docs.select("doc_id", over_texts("text", "ids binary", prepare, _SLICE_BYTES)["ids"].alias("ids"))
-    tokens = (F.octet_length("ids") / ID_BYTES).cast("int")
-
-    def piece(start):
-        length = F.least(tokens - start, F.lit(window))
-        sizes = {"start": start, "length": length, "doc_tokens": tokens}
-        ids = F.substring("ids", start * ID_BYTES + 1, length * ID_BYTES)
-        return F.struct(*(size.cast("long").alias(name) for name, size in sizes.items()), ids.alias("ids"))
-
-    return encoded.select("doc_id", F.inline(F.transform(F.sequence(F.lit(0), tokens - 1, F.lit(window)), piece)))
+    return over_texts("text", "ids binary", prepare, _SLICE_BYTES)["ids"].alias("ids")
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces with a ``doc_id``, ``start`` and ``length``.
+def _place(pieces: DataFrame, window: int, most_padding: float) -> tuple[DataFrame, bool]:
+    """The pieces with their places, and whether any may have been ``cut_again``, which leaves its ``ids`` stale.
 
-    No piece is cut again and no sequence exceeds the window. Pieces of like length are interchangeable and are told
-    apart by id and start, so the result does not depend on the partitioning. Other columns are carried along, through
-    two shuffles; drop ``ids`` first if only the places are needed. A length outside the window is refused.
+    Pieces of like length are interchangeable, so the plan gives seats to ranks and Spark ranks the pieces.
     """
-    unit = next(size for size in range(-(-window // _UNITS), window + 1) if window % size == 0)
-    units = F.ceil(F.col("length") / unit)
-    stored = materialize(pieces.select(F.struct("*").alias("piece"), "doc_id", "start", "length", units.alias("units")))
-
-    histogram = np.zeros(window // unit + 1, np.int64)
-    in_window = F.when(F.col("length").between(1, window), F.col("units"))
-    for length, count in stored.groupBy(in_window).count().collect():
-        if length is None:
-            raise ValueError(f"{count} pieces do not have 1 to {window} tokens")
-        histogram[length] = count
+    unit = -(-window // _UNITS)
+    width = window // unit
+    sized = pieces.withColumn("units", F.least(F.ceil(F.col("length") / unit), F.lit(width)))
+    histogram = np.zeros(width + 1, np.int64)
+    for units, count in sized.groupBy("units").count().collect():
+        histogram[units] = count
+    plan, loose = release_wasteful(plan_packing(histogram), width, most_padding)
 
     seats = join_records(
-        with_rank(stored, "units", ["doc_id", "start", "length"], "rank"),
-        _seats(plan_packing(histogram)),
-        "units long, first_rank long, end_rank long, first_sequence long, per_sequence long",
+        with_rank(sized, "units", ["document", "start"], "rank"),
+        _seats(plan, loose, width),
+        "units long, first_rank long, end_rank long, first_place long, together long, stride long",
     )
-    seated = seats.where("rank >= first_rank AND rank < end_rank").withColumn(
-        "sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
+    place = "first_place + (rank - first_rank) DIV together * stride"
+    seated = seats.where("rank >= first_rank AND rank < end_rank").withColumn("place", F.expr(place))
+    fitting = f"int(if(place % {width} + units > {width}, ({width} - place % {width}) * {unit}, length))"
+    parts = seated.withColumn("fitting", F.expr(fitting)).selectExpr(
+        "* EXCEPT (start, length)",
+        "fitting < length AS cut_again",
+        f"""stack(2, start, fitting, place DIV {width},
+                     start + fitting, length - fitting, place DIV {width} + 1) AS (start, length, sequence_id)""",
     )
-    so_far = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("units"), "rank"))
-    carried = [F.col("piece")[name].alias(name) for name in pieces.columns if name not in ("sequence_id", "offset")]
-    return seated.select(*carried, "sequence_id", (so_far - F.col("length")).alias("offset"))
+    so_far = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("place", F.desc("units"), "rank"))
+    offset = (so_far - F.col("length")).alias("offset")
+    return parts.where("length > 0").select(*pieces.columns, "sequence_id", offset, "cut_again"), bool(loose)
 
 
-def build_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """Per ``sequence_id`` its ``n_tokens``, the ``offsets`` of its pieces, and its ``ids``.
+def _seats(plan: Counter[Pattern], loose: Counter[int], width: int) -> list[tuple[int, ...]]:
+    """For stretches of ranks of one length: the place of the first, how many share a place, and the step to the next.
 
-    A sequence is padded to the window unless its length is a power of two.
+    Places count units along all sequences. Planned pieces name the start of their sequence; loose ones follow on.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    gathered = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
-    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
-
-    def padded(ids):
-        return F.when(F.bit_count("n_tokens") == 1, ids).otherwise(F.rpad(ids, window * ID_BYTES, padding))
-
-    offsets = F.col("pieces.offset").alias("offsets")
-    return gathered.select("sequence_id", "n_tokens", offsets, once(joined, padded).alias("ids"))
-
-
-def _seats(plan: Counter[Pattern]) -> list[tuple[int, int, int, int, int]]:
-    """For each pattern and length in it, the ranks of the pieces that it takes and where its sequences begin."""
-    seats, taken, sequences = [], Counter(), 0
+    seats, taken, place = [], Counter(), 0
     for pattern, repeats in sorted(plan.items(), reverse=True):
-        for length, per_sequence in Counter(pattern).items():
-            seats.append((length, taken[length], taken[length] + repeats * per_sequence, sequences, per_sequence))
-            taken[length] += repeats * per_sequence
-        sequences += repeats
+        for length, together in Counter(pattern).items():
+            seats.append((length, taken[length], taken[length] + repeats * together, place, together, width))
+            taken[length] += repeats * together
+        place += repeats * width
+    for length, count in sorted(loose.items(), reverse=True):
+        seats.append((length, taken[length], taken[length] + count, place, 1, length))
+        place += count * length
     return seats

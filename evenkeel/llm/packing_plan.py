@@ -38,6 +38,26 @@ def plan_packing(histogram: np.ndarray) -> Counter[Pattern]:
     return plan + _pack_greedily(left, window)
 
 
+def release_wasteful(plan: Counter[Pattern], window: int, most_padding: float) -> tuple[Counter[Pattern], Counter[int]]:
+    """Give up the emptiest sequences until the rest waste at most that share of all room, or less than one window.
+
+    Returns the remaining plan and the number of released pieces of each length.
+    """
+    kept, loose = plan.copy(), Counter()
+    wasted = sum((window - sum(pattern)) * repeats for pattern, repeats in plan.items())
+    excess = wasted - max(int(most_padding * window * plan.total()), window - 1)
+    for pattern in sorted(plan, key=lambda pattern: (sum(pattern), pattern)):
+        if excess <= 0:
+            break
+        gap = window - sum(pattern)
+        released = min(plan[pattern], -(-excess // gap))
+        kept[pattern] -= released
+        excess -= released * gap
+        for length in pattern:
+            loose[length] += released
+    return +kept, loose
+
+
 def full_patterns(window: int) -> list[Pattern]:
     """Every way to fill the window exactly with one, two or three lengths."""
     return [
