@@ -2,20 +2,26 @@
 
 Each stage takes the documents that the one before it kept, and the folder with the other tables. All but the last
 return documents with the columns that they were given. An empty table passes through every stage.
+
+    python corpus_pipeline.py --input <folder with the tables> --output <new folder>
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm.decontamination import find_contamination
 from evenkeel.llm.grouping import join_to_documents
-from evenkeel.llm.inputs import read_table
+from evenkeel.llm.inputs import read_table, wide_shuffles
 from evenkeel.llm.jaccard import Similarity, drop_near_duplicates
 from evenkeel.llm.jobs import packing_manifest
 from evenkeel.llm.line_dedup import remove_repeated_lines
 from evenkeel.llm.quality import apply_rules, learn_rules
+from evenkeel.session import build_session
 from evenkeel.sources.storage import child
 from evenkeel.sources.workspace import new_folder
 
@@ -70,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
         kept.write.parquet(child(work_dir, name))
         docs = spark.read.schema(kept.schema).parquet(child(work_dir, name))
     return last_stage(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the result of each stage, as Parquet")
+    options = parser.parse_args(argv)
+    spark = build_session()
+    with wide_shuffles(spark, options.input):
+        run(spark, options.input, options.output).write.parquet(child(options.output, "packing"))
+
+
+if __name__ == "__main__":
+    main()
