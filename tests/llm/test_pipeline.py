@@ -32,7 +32,7 @@ def planted(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases(spark, planted, tmp_path):
-    packed = corpus_pipeline.run(spark, planted, str(tmp_path))
+    corpus_pipeline.main(["--input", planted, "--output", str(tmp_path)])
     left = {*CLEAN, *JUNK, SHORT, COPY, QUOTING, NEAR_COPY, LEAKED}
     for (name, _), removed in zip(corpus_pipeline.STAGES, [{*JUNK, SHORT}, {COPY}, {NEAR_COPY}, {LEAKED}]):
         left -= removed
@@ -41,7 +41,7 @@ def test_each_stage_removes_its_own_cases(spark, planted, tmp_path):
         assert sorted(doc_id for doc_id, *_ in rows_of(kept)) == sorted(left)
     texts = {n: prose(n, 150) for n in CLEAN} | {QUOTING: prose(QUOTING, 96)}
     assert bag(kept) == bag((n, text, "en", "web", len(text)) for n, text in texts.items())
-    assert {doc_id for doc_id, *_ in rows_of(packed)} == left
+    assert {doc_id for doc_id, *_ in rows_of(spark.read.parquet(str(tmp_path / "packing")))} == left
 
 
 def test_an_empty_corpus_gives_no_sequence(spark, empty_corpus):
