@@ -36,7 +36,8 @@ def describe_sales(sales: DataFrame) -> DataFrame:
     )
     amounts = sales.selectExpr("if(abs(amount) < double('inf'), double(amount), NULL) AS amount")
     # Exact quantiles, at the middle of each step. Approximate ones would depend on how the input is split.
-    cuts = exact_cuts(stack_axes(with_buckets(amounts, ["amount"], sales.count()), ["amount"]), 2 * _QUANTILES)
+    row_count = sales.count()
+    cuts = exact_cuts(stack_axes(with_buckets(amounts, ["amount"], row_count), ["amount"]), row_count, 2 * _QUANTILES)
     quantiles = cuts.where("cut_no % 2 = 1").agg(F.expr("sort_array(collect_list(value))"))
     counts = amounts.selectExpr("count(*) AS row_count", "count(amount) AS amount_rows")
     return counts.withColumns({"amount_quantiles": quantiles.scalar(), "tiers": tiers.scalar()})

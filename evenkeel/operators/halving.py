@@ -74,7 +74,8 @@ def plan_cells(points: DataFrame, keys: Sequence[str], parts: int) -> list[Cell]
             points = in_play = materialize(in_play)
             steps = 0
         is_measured = F.get(constant_array(measured, "boolean"), F.col("_cell") * len(keys) + F.col("axis"))
-        found = exact_cuts(stack_axes(in_play, keys, "_cell", WEIGHT).where(is_measured), 2, ["_cell"], WEIGHT)
+        stacked = stack_axes(in_play, keys, "_cell", WEIGHT).where(is_measured)
+        found = exact_cuts(stacked, point_count, 2, ["_cell"], WEIGHT)
         medians = {(row["_cell"], row["axis"]): (row["value"], row["rows_above"]) for row in found.collect()}
         for number, axes in wanted.items():
             _split(cells, cells[number], {axis: medians.get((number, axis), (None, 0)) for axis in axes})

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from evenkeel.operators.joins import join
+from evenkeel.plans.sizes import stage
 
 # Bounds travel inside the query plan, so their number stays modest however large the table is.
 MOST_BOUNDS = 8191
+# A bucket is sorted by one task. Buckets with more rows than this are divided again first.
+MOST_SORTED_ROWS = 10_000_000
 
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -60,50 +63,63 @@ def with_buckets(rows: DataFrame, columns: Sequence[str], row_count: int) -> Dat
 
     The bounds are about ``sqrt(row_count)`` values drawn at random, which gives buckets of similar size.
     """
-    share = min(MOST_BOUNDS, math.isqrt(row_count)) / max(row_count, 1)
-    for axis, bounds in enumerate(collect_bounds(rows.select(*columns).sample(share, seed=0))):
+    for axis, bounds in enumerate(collect_bounds(rows.select(*columns).sample(1 / _bucket_rows(row_count), seed=0))):
         rows = with_range(rows, columns[axis], bounds, f"_bucket_{axis}")
     return rows
 
 
+def _bucket_rows(row_count: int) -> float:
+    return max(1.0, math.sqrt(row_count), row_count / MOST_BOUNDS)
+
+
 def stack_axes(bucketed: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """One row for each of some bucketed columns of one type: its place as ``axis``, its ``bucket`` and ``value``."""
     axes = ", ".join(f"{axis}, _bucket_{axis}, `{column}`" for axis, column in enumerate(columns))
     return bucketed.select(*kept, F.expr(f"stack({len(columns)}, {axes}) AS (axis, bucket, value)"))
 
 
-def exact_cuts(stacked: DataFrame, parts: int, groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """Exact quantiles of stacked axes: cut ``c`` of ``n`` values is the ``ceil(c * n / parts)``-th smallest.
+def exact_cuts(
+    stacked: DataFrame,
+    row_count: int,
+    parts: int,
+    groups: Sequence[str] = (),
+    weight: str | None = None,
+    most_sorted: int = MOST_SORTED_ROWS,
+) -> DataFrame:
+    """Exact quantiles of the stacked axes of ``row_count`` rows: cut ``c`` of ``n`` is the ``ceil(c * n / parts)``-th.
 
-    A first pass counts the buckets; the second sorts only those that hold a cut, each in its own task. They are
-    broadcast, one row per cut, so the groups must be few. Nulls are ignored. A row counts ``weight`` times.
+    A first pass counts the buckets, and the second keeps only those that hold a cut. They are broadcast, one row per
+    cut, so the groups must be few. Buckets above ``most_sorted`` rows are narrowed in the same way until each can be
+    sorted by one task. Nulls are ignored, and a row counts ``weight`` times.
 
     Returns the group columns, ``axis``, ``cut_no``, ``value``, and the ``rows_above`` it.
     """
-    values = stacked.where("value IS NOT NULL")
-    count = F.sum(weight or F.lit(1)).alias("count")
     series = [*groups, "axis"]
-    whole, in_bucket = Window.partitionBy(*series), Window.partitionBy(*series, "bucket")
     first_cut = f"before * {parts} div total + 1"
     last_cut = f"least((before + count) * {parts} div total, {parts - 1})"
 
-    buckets_with_cuts = (
-        values.groupBy(*series, "bucket")
-        .agg(count)
-        .withColumn("before", F.sum("count").over(whole.orderBy("bucket")) - F.col("count"))
-        .withColumn("total", F.sum("count").over(whole))
-        .where(f"{first_cut} <= {last_cut}")
-        .drop("count")
-    )
-    return (
-        values.join(F.broadcast(buckets_with_cuts), [*series, "bucket"])
-        .groupBy(*buckets_with_cuts.columns, "value")
-        .agg(count)
-        .withColumn("before", F.expr("before - count") + F.sum("count").over(in_bucket.orderBy("value")))
-        .where(f"{first_cut} <= {last_cut}")
-        .withColumn("cut_no", F.expr(f"explode(sequence({first_cut}, {last_cut}))"))
-        .select(*series, "cut_no", "value", F.expr("total - before - count AS rows_above"))
-    )
+    def holding_cuts(values: DataFrame, part: str) -> DataFrame:
+        """Of the parts of each stretch, known by the rows ``ahead`` of it, those with a cut and the rows ``before``."""
+        counts = values.groupBy(*series, "ahead", "total", part).agg(F.sum("count").alias("count"))
+        stretch = Window.partitionBy(*series, "ahead")
+        before = F.expr("ahead - count") + F.sum("count").over(stretch.orderBy(part))
+        placed = counts.withColumns({"before": before, "total": F.coalesce("total", F.sum("count").over(stretch))})
+        return placed.where(f"{first_cut} <= {last_cut}")
+
+    def narrowed(values: DataFrame) -> DataFrame:
+        buckets = F.broadcast(holding_cuts(values, "bucket").drop("count"))
+        kept = values.drop("total").join(buckets, [*series, "ahead", "bucket"])
+        return kept.selectExpr(*series, "before AS ahead", "total", "value", "count")
+
+    whole_series = {"ahead": F.lit(0), "total": F.lit(None).cast("bigint"), "count": F.expr(weight or "1")}
+    values = narrowed(stacked.where("value IS NOT NULL").withColumns(whole_series))
+    while _bucket_rows(row_count) > most_sorted:
+        distinct = stage(values.groupBy(*series, "ahead", "total", "value").agg(F.sum("count").alias("count")))
+        rebucketed = with_buckets(distinct.rows, ["value"], distinct.size.rows)
+        values = narrowed(rebucketed.withColumnRenamed("_bucket_0", "bucket"))
+        row_count = min(distinct.size.rows, row_count // 2)
+    cuts = holding_cuts(values, "value").withColumn("cut_no", F.expr(f"explode(sequence({first_cut}, {last_cut}))"))
+    return cuts.select(*series, "cut_no", "value", F.expr("total - before - count AS rows_above"))
 
 
 def quantile_bounds(rows: DataFrame, columns: Sequence[str], parts: int, row_count: int | None = None) -> list[Bounds]:
@@ -115,7 +131,7 @@ def quantile_bounds(rows: DataFrame, columns: Sequence[str], parts: int, row_cou
     row_count = rows.count() if row_count is None else row_count
     if len({rows.schema[column].dataType for column in columns}) > 1:
         return [quantile_bounds(rows, [column], parts, row_count)[0] for column in columns]
-    cuts = exact_cuts(stack_axes(with_buckets(rows.select(*columns), columns, row_count), columns), parts)
+    cuts = exact_cuts(stack_axes(with_buckets(rows.select(*columns), columns, row_count), columns), row_count, parts)
     by_column = (f"if(axis = {axis}, value, NULL) AS `{column}`" for axis, column in enumerate(columns))
     return collect_bounds(cuts.selectExpr(*by_column))
 

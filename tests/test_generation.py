@@ -118,7 +118,7 @@ def test_identical_rows_in_files_are_drawn_one_by_one(spark, tmp_path):
 
 
 def test_very_many_copies_keep_their_share_and_a_zero_its_sign(spark):
-    rows = spark.range(400_000).selectExpr("1 AS key", "0F * if(id % 4 = 0, 1F, -1F) AS value")
+    rows = spark.range(400_000).selectExpr("1 AS key", "0F * float(0.5 - id % 4) AS value")
     signs = bag(sample_per_key(rows, "key", 100).selectExpr("string(value)"))
     assert signs.total() == 4000 and signs[("-0.0",)] == pytest.approx(3000, abs=150)
 

@@ -10,7 +10,16 @@ from evenkeel.functions.arithmetic import interleave_bits
 from evenkeel.jobs.layout import recursive_layout_split, sorted_sales_export
 from evenkeel.operators.halving import plan_cells, weighted_points, with_cell
 from evenkeel.operators.ordering import sort_globally, with_positions
-from evenkeel.operators.ranges import collect_bounds, quantile_bounds, range_join, spans_with_keys, with_range
+from evenkeel.operators.ranges import (
+    collect_bounds,
+    exact_cuts,
+    quantile_bounds,
+    range_join,
+    spans_with_keys,
+    stack_axes,
+    with_buckets,
+    with_range,
+)
 from evenkeel.plans.tuning import tuned, untuned
 from tests.support import bag, executed_plan, query, rows_of, rows_per_task, sort_key
 
@@ -46,6 +55,14 @@ def test_quantile_ranges_are_exact(spark, size):
     assert found == {None: 0} | {value: 100 * bisect_left(ordered, value) // len(ordered) for value in ordered}
 
 
+def test_buckets_too_large_to_sort_are_narrowed_again(spark):
+    rows = spark.range(40_000).selectExpr("if(id % 3 = 0, 0, hash(id)) AS value")
+    ordered = sorted(value for (value,) in rows_of(rows))
+    cuts = exact_cuts(stack_axes(with_buckets(rows, ["value"], 40_000), ["value"]), 40_000, 8, most_sorted=20)
+    assert bag(cuts.select("cut_no", "value")) == bag((cut, ordered[5000 * cut - 1]) for cut in range(1, 8))
+    assert "Range" not in executed_plan(cuts).replace("RangeFrame", "")
+
+
 def test_columns_of_different_types_are_cut_alike(spark):
     rows = spark.range(1000).selectExpr("id", "format_string('%04d', id) AS label")
     for column, cuts in zip(rows.columns, quantile_bounds(rows, rows.columns, 10)):
