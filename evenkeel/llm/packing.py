@@ -53,26 +53,31 @@ def pack_documents(
     """
     prefer_small_batches(docs.sparkSession)
     docs, ids = docs.select("doc_id", "text"), _encoded(share_tokenizer(docs.sparkSession, tokenizer_path), end_id)
-    tokens = (F.octet_length("ids") / ID_BYTES).cast("int")
 
-    def piece(start: Column, length: Column) -> list[Column]:
-        own = digest(F.substring("ids", start * ID_BYTES + 1, length * ID_BYTES))
-        return [start.alias("start"), length.alias("length"), own.alias("ids"), tokens.alias("doc_tokens")]
+    def piece(encoded: Column, start: Column, most: Column, *place: Column) -> Column:
+        length = F.least(most, _tokens(encoded) - start)
+        own = digest(F.substring(encoded, start * ID_BYTES + 1, length * ID_BYTES))
+        columns = {"start": start, "length": length, "ids": own, "doc_tokens": _tokens(encoded)}
+        return F.struct(*(column.alias(name) for name, column in columns.items()), *place)
 
-    def in_windows(start: Column) -> Column:
-        return F.struct(*piece(start, F.least(tokens - start, F.lit(window))))
+    def in_windows(encoded: Column) -> Column:
+        starts = F.sequence(F.lit(0), _tokens(encoded) - 1, F.lit(window))
+        return F.transform(starts, lambda start: piece(encoded, start, F.lit(window)))
 
-    cuts = F.transform(F.sequence(F.lit(0), tokens - 1, F.lit(window)), in_windows)
-    pieces = materialize(docs.select(document_key(), ids).select("document", F.inline(cuts)))
+    def in_parts(encoded: Column) -> Column:
+        return F.transform("parts", lambda at: piece(encoded, at["start"], at["length"], at.sequence_id, at.offset))
+
+    pieces = docs.select(document_key(), ids).select("document", F.inline(once(F.col("ids"), in_windows)))
+    pieces = materialize(pieces)
     placed, cuts_again = _place(pieces, window, most_padding)
     if cuts_again:
         # Only these documents are encoded a second time, since their ids may not have been kept.
         placed = materialize(placed)
         parts = F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("parts")
         texts = join_to_documents(docs, placed.where("cut_again").groupBy("document").agg(parts), "inner")
-        cuts = F.transform("parts", lambda at: F.struct(*piece(at.start, at["length"]), at.sequence_id, at.offset))
         again = texts.select("document", "parts", "row.text").select("document", "parts", ids)
-        placed = placed.where("NOT cut_again").drop("cut_again").union(again.select("document", F.inline(cuts)))
+        again = again.select("document", F.inline(once(F.col("ids"), in_parts)))
+        placed = placed.where("NOT cut_again").drop("cut_again").union(again)
     longs = {name: F.col(name).cast("long") for name in ("start", "length", "doc_tokens")}
     return placed.withColumns(longs).select("document.doc_id", *pieces.columns[1:], "sequence_id", "offset")
 
@@ -112,6 +117,10 @@ def _encoded(definition: Broadcast, end_id: int) -> Column:
     return over_texts("text", "ids binary", prepare, _SLICE_BYTES)["ids"].alias("ids")
 
 
+def _tokens(ids: Column) -> Column:
+    return (F.octet_length(ids) / ID_BYTES).cast("int")
+
+
 def _place(pieces: DataFrame, window: int, most_padding: float) -> tuple[DataFrame, bool]:
     """The pieces with their places, and whether any may have been ``cut_again``, which leaves its ``ids`` stale.
 
