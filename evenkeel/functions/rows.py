@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from evenkeel.jvm import main_steps
+
 # Bytes of one value of each fixed-width type, by the type's name.
 FIXED_WIDTHS = {
     "void": 0,
@@ -27,6 +29,8 @@ FIXED_WIDTHS = {
     "decimal": 16,
 }
 
+_ROW_BY_ROW = {"Project", "Filter", "Generate", "Join", "SubqueryAlias", "ResolvedHint"}
+
 
 def row_bytes(schema: T.StructType) -> Column:
     """Uncompressed weight of a row. Fixed-width values count even when null; arrays and maps count as their JSON."""
@@ -58,8 +62,15 @@ def scatter(rows: DataFrame) -> Column:
     there. Since the order in which rows arrive plays no part, a retried task sends every row where it went before.
     """
     plain = [f"`{field.name}`" for field in rows.schema if field.dataType.typeName() in {*FIXED_WIDTHS, "string"}]
+    return F.xxhash64(F.spark_partition_id(), *_place_in_file(rows), *plain)
+
+
+def _place_in_file(rows: DataFrame) -> list[Column]:
+    """Nothing after a step such as ``distinct``, which may keep another of several places when it is retried."""
+    *steps, source = main_steps(rows)
+    if source != "LogicalRelation" or not _ROW_BY_ROW.issuperset(steps):
+        return []
     try:
-        place = [rows["_metadata.row_index"]]
+        return [rows["_metadata.row_index"]]
     except AnalysisException:
-        place = []
-    return F.xxhash64(F.spark_partition_id(), *place, *plain)
+        return []

@@ -29,6 +29,15 @@ def session_copy(spark: SparkSession) -> SparkSession:
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
 
+def main_steps(rows: DataFrame) -> Iterator[str]:
+    """The names of the logical operators from the result down to the source, along the left side of joins."""
+    node = rows._jdf.queryExecution().analyzed()
+    yield node.nodeName()
+    while (children := node.children()).nonEmpty():
+        node = children.head()
+        yield node.nodeName()
+
+
 def executed_nodes(collected: DataFrame, metrics: tuple[str, ...]) -> list[tuple[str, dict[str, int]]]:
     """The name and these metrics of each operator that ran for a ``collect``, top down."""
 

@@ -36,10 +36,12 @@ class FileSet:
 
     @classmethod
     def named(cls, files: Iterable[str]) -> FileSet:
-        series = defaultdict(int)
+        series = defaultdict(bytearray)
         for file in files:
-            series[re.sub(_TASK_NUMBER, "*", file)] |= 1 << int(re.search(_TASK_NUMBER, file)[0])
-        return cls(series)
+            bitmap, number = series[re.sub(_TASK_NUMBER, "*", file)], int(re.search(_TASK_NUMBER, file)[0])
+            bitmap += bytes(max(0, number // 8 + 1 - len(bitmap)))
+            bitmap[number // 8] |= 1 << number % 8
+        return cls({name: int.from_bytes(bitmap, "little") for name, bitmap in series.items()})
 
     @classmethod
     def of(cls, rows: DataFrame) -> FileSet:

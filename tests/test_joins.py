@@ -85,6 +85,7 @@ def test_identical_rows_of_one_file_are_salted_apart(spark, one_file):
     facts = one_file(spark.range(200_000).selectExpr("if(id % 2 = 0, 1, id % 5000) AS k", "0 AS a"))
     with tuned(spark, untuned()):
         assert max(rows_per_task(join(facts, spark.range(5000).toDF("k"), ["k"]))) < 50_000
+    assert "row_index" not in str(scatter(facts.distinct()))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
