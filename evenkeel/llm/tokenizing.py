@@ -27,7 +27,7 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Printable Latin, Cyrillic and common Han: already composed, and of one class and case in every Unicode version.
-_SETTLED_WORD = r"[!-~¡-ſЀ-џ一-龥]+"
+_SETTLED = (range(0x21, 0x7F), range(0xA1, 0x180), range(0x400, 0x460), range(0x4E00, 0x9FA6))
 
 # A byte-level vocabulary spells the bytes that are not printable as the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
@@ -92,7 +92,8 @@ class Encoder:
             and _has_plain_specials(config)
         )
         self._split = regex.compile(_WORD_SPLIT).findall
-        self._is_settled = regex.compile(f"(?!.*?{_specials_pattern(config).pattern}){_SETTLED_WORD}").fullmatch
+        special_starts = {token["content"][0] for token in config["added_tokens"]}
+        self._settled = {chr(point) for points in _SETTLED for point in points} - special_starts
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,10 +109,12 @@ class Encoder:
         return ids[ranges(bounds[words.codes], lengths)], bounds_of(lengths)[words.bounds]
 
     def _learn(self, word: str) -> bytes:
-        if self._is_settled(word):
-            ids = b"".join([self._remembered.get(part) or self._merge(part) for part in self._split(word.lower())])
-        else:
+        if not self._settled.issuperset(word):
             ids = self._by_library(word)
+        elif (lowered := word.lower()).isalpha():
+            ids = self._remembered.get(lowered) or self._merge(lowered)
+        else:
+            ids = b"".join([self._remembered.get(part) or self._merge(part) for part in self._split(lowered)])
         self._remembered[word] = ids
         return ids
 
