@@ -20,6 +20,7 @@ from evenkeel.plans.sizes import UPSERT_BROADCAST_LIMIT, Size, Sized, can_broadc
 from evenkeel.plans.tuning import Settings, file_tasks
 from evenkeel.tables.file_sets import FileSet
 from evenkeel.tables.lookup import candidate_files
+from evenkeel.tables.sizing import plan_files
 from evenkeel.tables.table import FILE_ID, Table, conform
 from evenkeel.tables.versions import Change, Delivery, Version
 
@@ -136,7 +137,7 @@ class _Merge:
         return self._arranged(mixed.rows, mixed.size)
 
     def _arranged(self, rows: DataFrame, size: Size) -> DataFrame:
-        plan = self.table.file_plan(rows, self.base, size)
+        plan = plan_files(rows, self.base, size)
         self.row_limit = self.row_limit or plan.row_limit
         return arrange(rows, self.base.layout, plan)
 

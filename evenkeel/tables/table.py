@@ -11,7 +11,6 @@ that no reader looks at, so it can simply be run again. A table has one writer a
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -24,8 +23,8 @@ from evenkeel.operators.layout import FilePlan, Layout, arrange, key_bounds
 from evenkeel.plans.sizes import Size, measure
 from evenkeel.plans.tuning import Settings, read_with
 from evenkeel.sources.storage import Storage, child, unique_name
-from evenkeel.sources.workspace import new_folder
 from evenkeel.tables.file_sets import FileSet
+from evenkeel.tables.sizing import plan_files
 from evenkeel.tables.versions import Change, Delivery, Folder, Version
 
 log = logging.getLogger(__name__)
@@ -141,7 +140,7 @@ class Table:
         """
         base = self.version() if self.exists() else _BEFORE_CREATION
         base = replace(base, schema=rows.schema.toNullable(), layout=layout or base.layout, total_rows=0)
-        written = self.write_arranged(rows, base.emptied(), size and self.file_plan(rows, base.emptied(), size))
+        written = self.write_arranged(rows, base.emptied(), size and plan_files(rows, base.emptied(), size))
         change = Change("WRITE", source_rows=written.rows, inserted_rows=written.rows)
         return self.publish(base.successor(change, written, base.files))
 
@@ -175,19 +174,9 @@ class Table:
         """``write`` in the layout of ``base``. Without a layout, rows are written as they come."""
         if not base.layout.columns:
             return self.write(rows, base)
-        plan = plan or self.file_plan(rows, base, measure(rows))
+        plan = plan or plan_files(rows, base, measure(rows))
         return self.write(arrange(rows, base.layout, plan), base, plan.row_limit)
 
-    def file_plan(self, rows: DataFrame, base: Version, size: Size) -> FilePlan:
-        """How to write rows of this size so that the files come out near the target size at the first attempt.
-
-        The files of ``base`` tell how well the rows compress. If it has none, a trial file is written to find out.
-        """
-        if size.bytes <= base.file_size or not base.layout.columns:
-            return FilePlan(size.rows, max(size.rows, 1))
-        bytes_per_row = base.bytes_per_row or _trial_bytes_per_row(rows, base, size.rows, size.bytes / size.rows)
-        return FilePlan(size.rows, math.ceil(base.file_size / bytes_per_row))
-
     def write(self, rows: DataFrame, base: Version, row_limit: int = 0) -> Folder:
         """Write rows to a new folder, which no reader sees until a version that lists it is published."""
         name = unique_name()
@@ -240,25 +229,6 @@ def _describe_files(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     return described.select("*", "_file._path").selectExpr(f"{FILE_ID} AS file", "* EXCEPT (_file, _path)")
 
 
-def _trial_bytes_per_row(rows: DataFrame, base: Version, row_count: int, assumed: float) -> float:
-    """Write, in the table's order, as many random rows as would fill one file at the ``assumed`` bytes per row.
-
-    A file that comes out far smaller is mostly dictionaries and footer, so the trial is repeated with its result.
-    """
-    share = base.file_size / (assumed * row_count)
-    if share >= 1:
-        return assumed
-    folder, seen = new_folder(rows.sparkSession), Observation()
-    drawn = rows.select(*base.schema.names).sample(share, seed=0).repartition(1)
-    layout = base.layout
-    ordered = drawn.sortWithinPartitions(*filter(None, [layout.split_by, *layout.cluster_by, *layout.skip_by]))
-    ordered.observe(seen, F.expr("count(*) AS rows")).write.parquet(folder)
-    if not seen.get["rows"]:
-        return assumed
-    measured = Storage(rows.sparkSession, folder).total_bytes("") / seen.get["rows"]
-    return measured if measured > assumed / 4 else _trial_bytes_per_row(rows, base, row_count, measured)
-
-
 def _bounds_schema(version: Version) -> StructType:
     schema = StructType().add("file", StringType()).add("row_count", LongType()).add("file_bytes", LongType())
     for column in version.layout.columns:

@@ -12,6 +12,7 @@ from evenkeel.plans.sizes import measure
 from evenkeel.tables.inspection import file_report
 from evenkeel.tables.maintenance import FileSizeError, cluster, compact, tidy
 from evenkeel.tables.recluster import file_health, recluster
+from evenkeel.tables.sizing import plan_files
 from evenkeel.tables.table import Table
 from tests.support import assert_matches_sql, bag, query, rows_of, rows_per_task
 
@@ -95,18 +96,23 @@ def test_the_target_size_decides_for_rows_that_compress_to_nothing(spark, table,
     report = clustered_file_report(spark, tmp_path, target_file_size=TARGET)
     assert rows_of(report.select("row_count")) == [(300_000,)]
     many = spark.range(50_000_000).selectExpr(*same)
-    assert table.file_plan(many, table.declare(many.schema, Layout(["customer_id"])), measure(many)).files == 1
+    assert plan_files(many, table.declare(many.schema, Layout(["customer_id"])), measure(many)).files == 1
 
 
 @pytest.mark.parametrize("job", [clustered_file_report, two_key_zorder])
 def test_compressible_rows_are_written_once(spark, tmp_path, job):
     columns = ("id % 5 AS customer_id", "xxhash64(id) & 255 AS transaction_id", "id % 3 AS order_id", "1F AS amount")
-    spark.range(0, 1_500_000, 1, 1).selectExpr(*columns).write.parquet(str(tmp_path / "sales_ledger.parquet"))
+    spark.range(0, 600_000, 1, 1).selectExpr(*columns).write.parquet(str(tmp_path / "sales_ledger.parquet"))
     job(spark, tmp_path, tmp_path / "out", target_file_size=TARGET)
     stored = Table(spark, tmp_path / "out" / "ledger")
     sizes = [size for _, size in stored.file_sizes().collect()]
     assert stored.version().number == 0
-    assert len(sizes) > 20 and TARGET / 2 <= min(sizes) <= max(sizes) <= 2 * TARGET
+    assert len(sizes) > 10 and TARGET / 2 <= min(sizes) <= max(sizes) <= 2 * TARGET
+
+
+def test_rows_that_repeat_only_within_their_key_are_sized_right(spark, table):
+    table.create(spark.range(600_000).selectExpr("id % 20000 AS k", "xxhash64(id % 20000) AS v"), BY_KEY)
+    assert file_health(table).where(f"file_bytes NOT BETWEEN {TARGET / 2} AND {2 * TARGET}").isEmpty()
 
 
 def test_files_that_stay_at_fault_are_an_error(spark, table):
