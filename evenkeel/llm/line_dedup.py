@@ -23,8 +23,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     """
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
-    # Only hashes and positions are shuffled. The texts are read again to be cut.
-    windows = materialize(docs.select(document_key(), F.inline(_windows(F.col("text"), window_lines))))
+    # The key is made in a step of its own, or every window would carry its whole text along to have it hashed.
+    keyed = docs.select(document_key(), "text")
+    windows = materialize(keyed.select("document", F.inline(_windows(F.col("text"), window_lines))))
     place = F.struct("document", "start")
     repeated = with_group_values(
         windows,

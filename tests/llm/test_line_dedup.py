@@ -43,6 +43,11 @@ def test_overlapping_windows_merge_by_hand(docs_of):
     assert bag(cleaned.select("row.*")) == bag(docs)
 
 
+def test_a_text_of_very_many_lines(docs_of):
+    cleaned = remove_repeated_lines(docs_of([(1, "the same line\n" * 100_000 + "end")]))
+    assert rows_of(cleaned.select("text", "n_removed_lines")) == [("the same line\nend", 99_999)]
+
+
 @pytest.mark.parametrize("width", [1, 3])
 def test_hot_windows_when_nothing_can_be_broadcast(docs_of, without_broadcasts, width):
     draw = random.Random(2)
