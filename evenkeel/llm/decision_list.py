@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 Examples = Mapping[str, np.ndarray]
 
-# A rule is accepted if it is right more often than not, with this many standard errors to spare.
+# A rule is accepted if it is right more often than not, with this many standard errors to spare for each threshold.
 _CONFIDENCE = 1.64
 
 
@@ -65,7 +65,7 @@ def learn_decision_list(features: Examples, positive: np.ndarray) -> DecisionLis
             growing = place_in_class % 3 != fold
             grown = _grow(_subset(features, growing), positive[growing])
             rule = _prune(grown, _subset(features, ~growing), positive[~growing])
-            if rule and _credible(positive[covered := _covers(rule, features)]):
+            if rule and _credible(rule, positive[covered := _covers(rule, features)]):
                 break
         else:
             break
@@ -114,9 +114,9 @@ def _prune(rule: Rule, features: Examples, positive: np.ndarray) -> Rule:
     return rule[: min(range(1, len(rule) + 1), key=errors, default=0)]
 
 
-def _credible(outcomes: np.ndarray) -> bool:
-    """A one-sided sign test of the covered examples."""
-    return len(outcomes) > 0 and 2 * outcomes.sum() - len(outcomes) > _CONFIDENCE * math.sqrt(len(outcomes))
+def _credible(rule: Rule, outcomes: np.ndarray) -> bool:
+    """A one-sided sign test of the covered examples. A longer rule had more ways to fit noise, so it needs more."""
+    return 2 * outcomes.sum() - len(outcomes) > _CONFIDENCE * len(rule) * math.sqrt(len(outcomes))
 
 
 def _covers(rule: Rule, features: Mapping):

@@ -55,7 +55,7 @@ def test_conjunctions_are_found_despite_noisy_labels(frame):
 
 def test_pure_noise_and_ties_give_no_rule():
     draw = np.random.default_rng(1)
-    assert not learn_decision_list({"a": draw.random(2000)}, draw.random(2000) < 0.05).rules
+    assert not learn_decision_list({name: draw.random(30_000) for name in "abcdefgh"}, draw.random(30_000) < 0.1).rules
     assert not learn_decision_list({"a": np.ones(90)}, np.arange(90) % 2 == 0).rules
 
 
