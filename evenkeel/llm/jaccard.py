@@ -266,10 +266,11 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     by_rarity = shared.groupBy("node").agg(rarest_first["token"].alias("shared"))
     sized = by_rarity.join(sets.select("node", F.size("tokens").alias("size")).hint("merge"), "node")
 
-    size, private = F.col("size"), F.col("size") - F.size("shared")
+    size, private = F.col("size"), F.col("private")
     in_prefix = F.slice("shared", 1, F.greatest(similarity.prefix_length(size) - private, F.lit(0)))
-    listed = sized.select("node", "size", private.alias("private"), F.posexplode(in_prefix).alias("place", "token"))
-    room = similarity.largest_partner(size, F.col("private") + F.col("place"))
+    counted = sized.withColumn("private", size - F.size("shared"))
+    listed = counted.select("node", "size", "private", F.posexplode(in_prefix).alias("place", "token"))
+    room = similarity.largest_partner(size, private + F.col("place"))
     return listed.select("token", "node", "size", room.alias("room"))
 
 

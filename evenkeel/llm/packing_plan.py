@@ -83,7 +83,7 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
         columns, trial = np.append(active, slopes.argmax()), np.append(values, 0)
         while (free := _least_squares(matrix[:, columns], target)).min(initial=1) <= 0:
             # Go towards the free solution until a weight reaches zero, and drop that column.
-            steps = np.where(free <= 0, trial / np.maximum(trial - free, 1e-300), np.inf)
+            steps = np.divide(trial, np.maximum(trial - free, 1e-300), np.full(len(free), np.inf), where=free <= 0)
             trial = trial + steps.min() * (free - trial)
             staying = (trial > 0) & (steps > steps.min())
             columns, trial = columns[staying], trial[staying]
