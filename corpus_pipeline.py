@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes the documents that the one before it kept, and the folder with the other tables. All but the last
-return documents with the columns that they were given. An empty table passes through every stage.
+return documents with the columns that they were given, extra ones included. An empty table passes through every
+stage. Repeated rows share their fate until the stage for near duplicates keeps one, and ties go to the least
+``doc_id``. Nulls outside ``text`` are carried along.
 
     python corpus_pipeline.py --input <folder with the tables> --output <new folder>
 """
