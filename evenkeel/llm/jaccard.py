@@ -41,6 +41,8 @@ from evenkeel.sources.workspace import materialize
 
 # Private shingles are looked for in a share of the hashes that exceeds the share of a prefix by this many percent.
 _SPARE_PERCENT = 10
+# A rarity key keeps this many bits of a hash, which leaves the sign and eight bits for any number of holders.
+_KEY_HASH_BITS = 55
 # Each shingle flips one of this many bits, so two sets differ in at least as many shingles as their bitmaps in bits.
 _PARITY_BITS = 1024
 # Hubs are not tried again once an unlinked node shares a prefix token with no more than this many others on average.
@@ -260,10 +262,10 @@ def _screened(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``node`` and shared ``token`` in its prefix by rarity: its ``size``, and its ``room`` for a partner there."""
     tokens = sets.select("node", F.explode("tokens").alias("token"))
-    holders = F.count("*").alias("holders")
-    shared = with_group_values(tokens, ["token"], [holders], spread=["node"], having=F.col("holders") > 1)
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))
-    by_rarity = shared.groupBy("node").agg(rarest_first["token"].alias("shared"))
+    holders = tokens.groupBy("token").agg(F.count("*").alias("holders"))
+    shared = _spread_join(tokens, holders.where("holders > 1"), "token", right_unique=True)
+    rarest_first = F.sort_array(F.collect_list(_rarity_key(F.col("token"), F.col("holders"))))
+    by_rarity = shared.groupBy("node").agg(rarest_first.alias("shared"))
     sized = by_rarity.join(sets.select("node", F.size("tokens").alias("size")).hint("merge"), "node")
 
     size, private = F.col("size"), F.col("private")
@@ -274,6 +276,15 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return listed.select("token", "node", "size", room.alias("room"))
 
 
+def _rarity_key(token: Column, holders: Column) -> Column:
+    """One long that stands for a token and sorts rare ones first: four steps to a doubling of holders, then the hash.
+
+    Two tokens with the same key are neighbours in that order. They can add a candidate, but never hide one.
+    """
+    rarity = F.floor(4 * F.log2(holders))
+    return F.shiftleft(rarity, _KEY_HASH_BITS).bitwiseOR(F.shiftrightunsigned(token, 64 - _KEY_HASH_BITS))
+
+
 def _nearest_hubs(postings: DataFrame) -> DataFrame:
     """For each ``node``, as its ``partner``, the most central node that it shares a prefix token with, maybe itself.
 

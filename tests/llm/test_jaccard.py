@@ -77,6 +77,14 @@ def test_every_link_between_different_sets_is_listed_once(docs_of):
     assert len(found) == len(expected) and set(found) == set(expected)
 
 
+def test_rarity_keys_sort_by_holders_whatever_the_hash(frame):
+    holders = [2, 3, 4, 8, 10**6, 2**63 - 1]
+    tokens = frame([(token, n) for n in holders for token in (-(2**63), -1, 0, 2**63 - 1)], "token long, holders long")
+    keyed = sorted(rows_of(tokens.select(jaccard._rarity_key(tokens.token, tokens.holders).alias("key"), "holders")))
+    assert [n for _, n in keyed] == sorted(holders * 4)
+    assert len({key for key, _ in keyed}) == len(keyed)
+
+
 @pytest.fixture
 def compared(monkeypatch):
     """The number of pairs that each verification is given."""
