@@ -7,7 +7,8 @@ ascending and the descending order of hashes, and only then are their sets inter
 The work shrinks in steps, none of which can lose a link:
 
 1. A document that alone holds a prefix's worth of shingles has no partner. That settles most of a corpus.
-2. The others are merged into one *node* per distinct set.
+2. The others are merged into one *node* per distinct set, and step 1 is repeated among the nodes. That settles those
+   which shared their shingles only with their own copies, or with documents that have no partner.
 3. Each node is compared with one central *hub* that it shares a prefix token with. While that pays, the nodes that
    remain alone try again among themselves.
 4. The remaining candidates are compared, except those that step 3 has already connected. A large group of near copies
@@ -36,7 +37,7 @@ from evenkeel.llm.batches import bounds_of, lists, over_texts, prefer_small_batc
 from evenkeel.llm.components import connected_components
 from evenkeel.llm.grouping import BROADCAST_LIMIT, document_key, join_to_documents, with_group_values
 from evenkeel.llm.words import Words
-from evenkeel.operators.joins import skew_join
+from evenkeel.operators.joins import join, skew_join
 from evenkeel.sources.workspace import materialize
 
 # Private shingles are looked for in a share of the hashes that exceeds the share of a prefix by this many percent.
@@ -143,7 +144,8 @@ class _Index:
     def build(docs: DataFrame, similarity: Similarity) -> _Index:
         prefer_small_batches(docs.sparkSession)
         docs = docs.select("doc_id", "text")
-        screened = _screened(docs, similarity)
+        outlines = _outlines(docs, similarity)
+        screened = materialize(_screened(outlines, similarity))
         first = F.min(F.struct("document", "row")).alias("first")
         copies = with_group_values(screened.where("open"), ["fingerprint"], [first], spread=["row"])
         members = materialize(
@@ -152,7 +154,8 @@ class _Index:
             )
         )
 
-        chosen = join_to_documents(docs, members.where("open AND row = node").select("document", "node"), "inner")
+        nodes = _screened(_among(outlines, members.where("open AND row = node").select("row")), similarity)
+        chosen = join_to_documents(docs, nodes.where("open").selectExpr("document", "row AS node"), "inner")
         described = chosen.select("node", _whole_set("row.text", similarity).alias("set"))
         sets = materialize(described.select("node", "set.*").dropDuplicates(["node"]))
         return _Index(similarity, members, sets, materialize(_rare_prefixes(sets, similarity)))
@@ -234,12 +237,8 @@ def _whole_set(text: str, similarity: Similarity) -> Column:
     return over_texts(text, "tokens array<long>, parity array<long>", lambda: describe)
 
 
-def _screened(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``row``, the ``size`` and ``fingerprint`` of its set, and whether it is still ``open`` to a partner.
-
-    Shingles that no other document holds come first in the order of rarity. To show that they fill a prefix it is
-    enough to count them in one stretch of the hashes, the same for all documents. Where that fails the row stays open.
-    """
+def _outlines(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``row``, the ``size`` and ``fingerprint`` of its set, and its shingles in one ``stretch`` of the hashes."""
     share = min(100 - similarity.percent + _SPARE_PERCENT, 100)
     highest = -(2**63) + (2**64 - 1) * share // 100
 
@@ -250,13 +249,21 @@ def _screened(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     described = over_texts("text", "size long, fingerprint binary, stretch array<long>", lambda: describe)
     rows = docs.select(document_key(), described.alias("set")).select("document", "set.*")
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    tokens = rows.select("row", F.explode("stretch").alias("token"))
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _screened(outlines: DataFrame, similarity: Similarity) -> DataFrame:
+    """In place of its stretch, whether each of the ``outlines`` is still ``open`` to a partner among the others.
+
+    Shingles that no other set holds come first in the order of rarity. To show that they fill a prefix it is enough to
+    count them in one stretch of the hashes, the same for all sets. Where that fails the row stays open.
+    """
+    tokens = outlines.select("row", F.explode("stretch").alias("token"))
     holders = tokens.groupBy("token").agg(F.min("row").alias("row"), F.count("*").alias("holders"))
     private = holders.where("holders = 1").groupBy("row").agg(F.count("*").alias("private"))
     is_open = (F.col("size") > 0) & (F.coalesce("private", F.lit(0)) < similarity.prefix_length(F.col("size")))
-    settled = rows.drop("stretch").join(private.hint("merge"), "row", "left")
-    return materialize(settled.withColumn("open", is_open).drop("private"))
+    settled = outlines.drop("stretch").join(private.hint("merge"), "row", "left")
+    return settled.withColumn("open", is_open).drop("private")
 
 
 def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -296,6 +303,11 @@ def _nearest_hubs(postings: DataFrame) -> DataFrame:
     return offered.groupBy("node").agg(F.max("hub")["node"].alias("partner"))
 
 
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the ``keys``. Those are measured, and if they are few no row is shuffled."""
+    return join(rows, keys, keys.columns, "left_semi", broadcast_limit=BROADCAST_LIMIT)
+
+
 def _spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", **options: object) -> DataFrame:
     """A large group of copies makes its node, its hub and its tokens hot keys, which this spreads over tasks."""
     return skew_join(left, right, [key], how, broadcast_limit=BROADCAST_LIMIT, **options)

@@ -77,6 +77,18 @@ def test_every_link_between_different_sets_is_listed_once(docs_of):
     assert len(found) == len(expected) and set(found) == set(expected)
 
 
+def test_only_sets_that_can_have_a_partner_are_indexed(docs_of):
+    copies = [prose(seed % 10, 400) for seed in range(30)]
+    # All shingles of the excerpt are shared, but with a document that is far too long for it.
+    excerpt = prose(10, 400)
+    quoting = f"{excerpt} {prose(11, 2000)}"
+    original = prose(12, 400)
+    texts = list(enumerate([*copies, excerpt, quoting, original, f"{original} ending"]))
+    index = jaccard._Index.build(docs_of(texts), Similarity(3, 90))
+    assert bag(index.members.join(index.sets, "node", "left_semi").select("document.doc_id")) == bag([(32,), (33,)])
+    assert index.members.select("node").distinct().count() == 14
+
+
 def test_rarity_keys_sort_by_holders_whatever_the_hash(frame):
     holders = [2, 3, 4, 8, 10**6, 2**63 - 1]
     tokens = frame([(token, n) for n in holders for token in (-(2**63), -1, 0, 2**63 - 1)], "token long, holders long")
