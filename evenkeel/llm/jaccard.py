@@ -209,7 +209,8 @@ class _Index:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix token under both orders of hashes as well, and then reach the threshold."""
-        sets = self.sets.select("node", "tokens")
+        paired = pairs.select(F.explode(F.array("node", "partner")).alias("node"))
+        sets = _among(self.sets.select("node", "tokens"), paired)
         pairs = _spread_join(pairs, sets.toDF("partner", "partner_tokens"), "partner", right_unique=True)
         pairs = pairs.join(sets.toDF("node", "node_tokens").hint("merge"), "node")
         both = F.col("node_tokens"), F.col("partner_tokens")
