@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.draws import uniform
+from evenkeel.operators.joins import join
 from evenkeel.plans.shuffle import shuffle_width
-from evenkeel.plans.sizes import MB, can_broadcast, stage
+from evenkeel.plans.sizes import MB, Size, can_broadcast, stage
+from evenkeel.sources.literals import as_arrow
 
 BROADCAST_LIMIT = 32 * MB
 
@@ -49,6 +51,30 @@ def with_rank(rows: DataFrame, key: str, identity: Sequence[str], name: str) ->
     return ranked.drop("_cell", "_before")
 
 
+def join_by_rank(ranked: DataFrame, runs: Sequence[Sequence[int]], schema: str) -> DataFrame:
+    """Join each row to the run of its key that holds its ``rank``. Runs begin with key, ``first_rank``, ``end_rank``.
+
+    Ranks are cut into blocks as long as the average run, and the join is on key and block. A row therefore meets at
+    most three runs on average, however many its key has.
+    """
+    block = max(1, sum(end - first for _, first, end, *_ in runs) // max(len(runs), 1))
+    records = [
+        (key, first, end, *rest, number)
+        for key, first, end, *rest in runs
+        for number in range(first // block, (end - 1) // block + 1)
+    ]
+    table, fields = as_arrow(records, f"{schema}, _block long")
+    near = join(
+        ranked.withColumn("_block", F.expr(f"rank DIV {block}")),
+        ranked.sparkSession.createDataFrame(table, fields),
+        [fields.names[0], "_block"],
+        "inner",
+        right_size=Size(table.num_rows, table.nbytes),
+        broadcast_limit=BROADCAST_LIMIT,
+    )
+    return near.where("rank >= first_rank AND rank < end_rank").drop("_block")
+
+
 def bounded_sample(rows: DataFrame, identity: Sequence[str], most: int) -> DataFrame:
     """At most ``most`` rows, chosen and ordered by a hash of their ``identity``. Those out of reach are not sorted."""
     draw = uniform("sample", *identity)

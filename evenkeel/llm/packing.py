@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.llm.batches import over_texts, prefer_small_batches
-from evenkeel.llm.grouping import document_key, join_to_documents, once, with_rank
+from evenkeel.llm.grouping import document_key, join_by_rank, join_to_documents, once, with_rank
 from evenkeel.llm.inputs import share_tokenizer
 from evenkeel.llm.packing_plan import Pattern, plan_packing, release_wasteful
 from evenkeel.llm.tokenizing import Encoder
-from evenkeel.operators.joins import join_records
 from evenkeel.sources.workspace import materialize
 
 WINDOW = 2048
@@ -134,13 +133,12 @@ def _place(pieces: DataFrame, window: int, most_padding: float) -> tuple[DataFra
         histogram[units] = count
     plan, loose = release_wasteful(plan_packing(histogram), width, most_padding)
 
-    seats = join_records(
+    seats = join_by_rank(
         with_rank(sized, "units", ["document", "start"], "rank"),
         _seats(plan, loose, width),
         "units long, first_rank long, end_rank long, first_place long, together long, stride long",
     )
-    place = "first_place + (rank - first_rank) DIV together * stride"
-    seated = seats.where("rank >= first_rank AND rank < end_rank").withColumn("place", F.expr(place))
+    seated = seats.withColumn("place", F.expr("first_place + (rank - first_rank) DIV together * stride"))
     fitting = f"int(if(place % {width} + units > {width}, ({width} - place % {width}) * {unit}, length))"
     parts = seated.withColumn("fitting", F.expr(fitting)).selectExpr(
         "* EXCEPT (start, length)",

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.best_fit import best_fit_decreasing, fit_into
-from evenkeel.llm.grouping import BROADCAST_LIMIT, with_rank
-from evenkeel.operators.joins import join, join_records
+from evenkeel.llm.grouping import BROADCAST_LIMIT, join_by_rank, with_rank
+from evenkeel.operators.joins import join
 from evenkeel.plans.sizes import stage
 from evenkeel.sources.workspace import materialize
 
@@ -44,10 +44,10 @@ def assign_shards(
     histogram = dict(groups.groupBy("size").count().collect())
     runs = best_fit_decreasing(histogram, capacity) if capacity else fit_into(histogram, shards)
 
-    planned = join_records(
+    planned = join_by_rank(
         with_rank(groups, "size", ["group"], "rank"), runs, "size long, first_rank long, end_rank long, shard int"
     )
-    homes = stage(planned.where("rank >= first_rank AND rank < end_rank").select("group", "shard"))
+    homes = stage(planned.select("group", "shard"))
     housed = join(members, homes.rows, ["group"], "inner", right_size=homes.size, broadcast_limit=BROADCAST_LIMIT)
     placed = materialize(housed.select("row", "shard", F.xxhash64(F.to_json("row")).alias("identity")))
     return with_rank(placed, "shard", ["identity"], "slot").select("row", "shard", "slot")

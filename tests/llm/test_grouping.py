@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.llm.grouping import bounded_sample, with_group_values, with_rank
+from evenkeel.llm.grouping import bounded_sample, join_by_rank, with_group_values, with_rank
 from evenkeel.plans.tuning import tuned, untuned
 from tests.support import rows_of, rows_per_task
 
@@ -31,3 +31,13 @@ def test_ranks_are_gapless_within_a_hot_group(rows):
 def test_a_sample_is_bounded_and_ignores_the_partitioning(rows):
     sample = rows_of(bounded_sample(rows, ["id"], 40))
     assert len(sample) == 40 and sample == rows_of(bounded_sample(rows.repartition(3), ["id"], 40))
+
+
+def test_rows_find_their_run_among_very_many_of_one_key(spark):
+    # Pairing each row with every run of its key would take sixty billion comparisons here.
+    runs = [(0, 30 * number, 30 * (number + 1), number) for number in range(30_000)]
+    runs += [(0, 900_000, 2_000_000, 30_000), (1, 0, 1, -1)]
+    ranked = spark.range(-1, 2_000_000).selectExpr("bigint(id < 0) AS key", "greatest(id, 0) AS rank")
+    found = join_by_rank(ranked, runs, "key long, first_rank long, end_rank long, run int")
+    right = "count_if(run = if(key = 1, -1, least(rank DIV 30, 30000)))"
+    assert tuple(found.selectExpr("count(*)", right).first()) == (2_000_001, 2_000_001)
