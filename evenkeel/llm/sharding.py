@@ -53,6 +53,17 @@ def assign_shards(
     return with_rank(placed, "shard", ["identity"], "slot").select("row", "shard", "slot")
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Store the rows of ``assign_shards`` as Parquet in a new folder, with one ``shard=N`` folder for each shard.
+
+    A large shard is written by several tasks, and its files, read in the order of their names, give its slots in
+    order. Input columns named ``shard`` or ``slot`` are replaced. Without rows the folder holds no shard.
+    """
+    rows = placed.select(F.col("row").withField("slot", F.col("slot")).withField("shard", F.col("shard")).alias("row"))
+    ordered = rows.select("row.*").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
+
+
 def _rounded_up(size: Column) -> Column:
     size = F.greatest(size, F.lit(1))
     spare_bits = F.greatest(F.length(F.bin(size)) - _SIZE_BITS, F.lit(0))

@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.best_fit import best_fit_decreasing, fit_into
 from evenkeel.llm.jobs import document_sharding
-from evenkeel.llm.sharding import assign_shards
+from evenkeel.llm.sharding import assign_shards, write_shards
+from evenkeel.plans.tuning import tuned
 from tests.support import bag, rows_of
 
 
@@ -51,6 +53,22 @@ def test_a_capacity_holds_except_for_a_group_above_it(spark, without_broadcasts)
     assert bag(again.selectExpr("row.id", "shard", "slot")) == bag(placed)
 
 
+def test_shard_files_hold_every_row_in_slot_order(spark, docs_of, tmp_path):
+    texts = [(number, "a hot text" if number % 3 == 0 else f"text {number}") for number in range(900)]
+    texts += [(None, None), (1, ""), (1, "")]
+    placed = assign_shards(docs_of(texts), F.col("text"), F.octet_length("text"), shards=4)
+    with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(placed, str(tmp_path / "shards"))
+    files = [sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet")) for shard in range(4)]
+    shards = [[row for file in own for row in pq.ParquetFile(file).read().to_pylist()] for own in files]
+    assert len(files[0]) > 1 and all([row["slot"] for row in rows] == list(range(len(rows))) for rows in shards)
+    stored = [(row["doc_id"], row["text"], row["row"], row["odd.name"]) for rows in shards for row in rows]
+    assert bag(stored) == bag((*row, "extra", 1) for row in texts)
+
+    write_shards(placed.limit(0), str(tmp_path / "empty"))
+    assert not list(tmp_path.glob("empty/shard=*"))
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(1, 25), max_size=60), st.integers(1, 40))
 def test_packing_a_histogram_equals_packing_item_by_item(sizes, capacity):
