@@ -96,19 +96,31 @@ def escape_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """One training text per ``conv_id`` from rows of ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Turns are ordered by ``turn`` with nulls last, and ties by role and text. Repeated rows stay, a null role or text is
     empty, and rows without a ``conv_id`` form one conversation. Each whole text is parsed once more, and the job fails
-    rather than emit one that differs from its source. A conversation becomes one value, so it must fit in a task;
-    ``escape_turns`` gives the same text turn by turn, at any length.
+    rather than emit one that differs from its source.
+
+    A text is one value, so it must fit in a task. With ``turns_per_part``, a conversation is cut at each multiple of
+    that turn number and its parts go to different tasks. Each part is a row with its ``from_turn``, which is null for
+    the turns without a number. Joined in that order, the parts are the text of the whole conversation.
 
     Returns ``conv_id``, ``formatted``, ``n_escaped_turns`` and ``loss_spans``: where the texts of ``trained_role``
     stand, as ``start`` and ``end`` in code points and ``byte_start`` and ``byte_end`` in UTF-8, ends exclusive.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    escaped, keys = escape_turns(turns, template), ["conv_id"]
+    if turns_per_part is not None:
+        if turns_per_part < 1:
+            raise ValueError("a part needs at least one turn")
+        escaped = escaped.withColumn("from_turn", F.col("turn") - F.pmod("turn", F.lit(turns_per_part)))
+        keys.append("from_turn")
+    order = Window.partitionBy(*keys).orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     role, text = F.col("escaped.role"), F.col("escaped.text")
     rendered = template.render(role, text)
@@ -118,15 +130,15 @@ def format_conversations(
         return [start.alias(f"{prefix}start"), (start + length(text)).alias(f"{prefix}end")]
 
     extent = F.struct(*span(F.length, ""), *span(F.octet_length, "byte_"))
-    placed = escape_turns(turns, template).select(
-        "conv_id",
+    placed = escaped.select(
+        *keys,
         "escaped.level",
         F.row_number().over(order).alias("place"),
         rendered.alias("rendered"),
         _turn(F.col("role"), F.col("text")).alias("source"),
         F.when(F.col("role") == trained_role, extent).alias("loss"),
     )
-    conversations = placed.groupBy("conv_id").agg(
+    conversations = placed.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("place", "rendered", "source", "loss"))).alias("turns"),
         F.count_if(F.col("level") > 0).alias("n_escaped_turns"),
     )
@@ -136,7 +148,7 @@ def format_conversations(
         return F.when(template.parse(formatted) == F.col("turns.source"), formatted).otherwise(F.raise_error(complaint))
 
     return conversations.select(
-        "conv_id",
+        *keys,
         once(F.array_join("turns.rendered", ""), verified).alias("formatted"),
         "n_escaped_turns",
         F.array_compact("turns.loss").alias("loss_spans"),

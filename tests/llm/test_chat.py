@@ -7,7 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from evenkeel.llm.chat import ChatTemplate, audit_conversations, escape_turns, format_conversations
+from evenkeel.llm.chat import ChatTemplate, audit_conversations, escape_turns, format_conversations, loss_texts
 from evenkeel.llm.inputs import SCHEMAS
 from evenkeel.llm.jobs import chat_formatting
 from tests.llm.corpora import AWKWARD_TEXTS, read_rows
@@ -76,3 +76,14 @@ def test_text_outside_the_grammar_is_not_taken_for_a_turn(frame):
 def test_a_marker_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="two or more"):
         ChatTemplate(separator=":")
+
+
+def test_the_parts_of_a_long_conversation_add_up_to_the_whole(frame):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"é {turn} </turn>") for turn in range(-3, 250)]
+    turns = frame([*rows, (1, None, "assistant", "last")], "conv_id bigint, turn bigint, role string, text string")
+    trained = loss_texts(F.col("formatted"), F.col("loss_spans"))
+    ((whole, whole_trained),) = format_conversations(turns).select("formatted", trained).collect()
+    in_parts = format_conversations(turns, turns_per_part=100).orderBy(F.asc_nulls_last("from_turn"))
+    firsts, texts, trained_texts = zip(*in_parts.select("from_turn", "formatted", trained).collect())
+    assert firsts == (-100, 0, 100, 200, None)
+    assert "".join(texts) == whole and sum(trained_texts, []) == whole_trained
