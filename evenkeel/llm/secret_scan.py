@@ -87,9 +87,12 @@ def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
 
 
 def base_spans(text: str) -> list[Span]:
-    """The leftmost matches of each pattern that do not overlap one another, less those that are too short."""
+    """The leftmost matches of each pattern that do not overlap one another, less those whose secret is too short.
+
+    A span is the whole match, so that of an assignment begins with the name that is assigned to.
+    """
     return [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span())
         for kind, (pattern, shortest) in BASE_PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= shortest

@@ -22,7 +22,7 @@ KINDS = ["assign", "access", "hex"]
 
 
 def base(text):
-    spans = [(*match.span(2), 0) for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
+    spans = [(*match.span(), 0) for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
     spans += [(*match.span(), 1) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [(*match.span(), 2) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return [(KINDS[kind], start, end) for start, end, kind in sorted(spans, key=lambda span: span[::2])]
@@ -55,6 +55,17 @@ def test_edge_cases_of_the_base_patterns(docs_of, tagger):
         assert [tuple(span) for span in spans if span.kind != "learned"] == base(texts[doc_id])
 
 
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark, docs_of, tmp_path):
+    # These credentials are made up for the test.
+    texts = ['é🧾 Token = "12345678"', f"{'0' * 31}api_key={'f' * 32}", "password = 1234567", None]
+    docs_of(list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, 1, 0, 0, "assign:3:20"), (1, 1, 0, 2, "hex:0:32,assign:31:71,hex:39:71")]
+    expected += [(2, 0, 0, 0, ""), (3, 0, 0, 0, "")]
+    scanned = sorted(rows_of(secret_scan(spark, str(tmp_path))))
+    assert [row[:5] for row in scanned] == [(*row[:4], sha256(row[4].encode()).hexdigest()) for row in expected]
+    assert scanned[0][5] == "assign:3:20"
+
+
 def test_secrets_that_no_pattern_knows_are_found_whole(docs_of, tagger):
     draw = random.Random(5)
     noise = ["".join(draw.choices(string.ascii_letters + string.digits, k=36)) for _ in range(3)]
