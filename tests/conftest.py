@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from evenkeel.plans.shuffle import SORTED_ROWS_SETTING
 from evenkeel.session import build_session
 from evenkeel.sources.inputs import SCHEMAS
 from evenkeel.sources.literals import literal_frame
@@ -69,6 +70,15 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def small_sorts(spark):
+    """The session's sorts spill beyond 10,000 rows."""
+    live_settings = spark.sparkContext._conf._jconf
+    live_settings.set(SORTED_ROWS_SETTING, "10000")
+    yield
+    live_settings.remove(SORTED_ROWS_SETTING)
+
+
 @pytest.fixture
 def frame(spark):
     return lambda rows, schema: literal_frame(spark, rows, schema)

@@ -19,6 +19,7 @@ from evenkeel.plans.shuffle import (
     SORTED_ROWS_SETTING,
     ShufflePlan,
     Workload,
+    needs_hash_join,
     plan_shuffle,
     plan_workloads,
     shuffle_width,
@@ -206,6 +207,24 @@ def test_a_dimension_too_large_to_broadcast_still_gives_every_variant(spark):
     assert all(row["join_operator"].startswith("SortMergeJoin") for row in report.values())
 
 
+@pytest.mark.parametrize(("limit", "last_three"), [(100 * MB, "BroadcastHashJoin"), (1000, "ShuffledHashJoin")])
+def test_no_variant_sorts_a_hot_key_that_is_too_large_for_a_task(spark, small_sorts, limit, last_three):
+    sales = synthetic.even_sales(spark, 20_000).union(synthetic.hot_sales(spark, 100_000))
+    profiles = synthetic.customer_profiles(spark)
+    report = by_variant(compare_skew_remedies(sales, profiles, ["customer_id"], repeats=1, broadcast_limit=limit))
+    assert [row["spilled_bytes"] for row in report.values()] == [0] * 7
+    assert report["untuned"]["largest_task_rows"] > 100_000 > 2 * report["salted"]["largest_task_rows"]
+    assert report["untuned"]["checksum"] == fingerprint(sales.join(profiles, "customer_id", "left")).first()["checksum"]
+    assert report["skew_split"]["join_operator"] == "ShuffledHashJoin(skew=true)"
+    assert [row["join_operator"] for row in report.values()][4:] == [last_three] * 3
+
+
+def test_a_side_too_large_for_a_hash_table_is_still_sorted(spark, small_sorts):
+    hot, few, many = (spark.range(rows).selectExpr("1L AS key", "id") for rows in (20_000, 10, 3_000_000))
+    assert needs_hash_join(hot, few, ["key"])
+    assert not needs_hash_join(hot, many, ["key"]) and not needs_hash_join(few, few, ["key"])
+
+
 def test_timings_leave_out_the_first_run_and_take_turns():
     calls = []
 
