@@ -98,6 +98,11 @@ class FilePlan:
         """Rows after which a task starts its next file; 0, for no limit, if each task writes only one."""
         return self.rows_per_file if self.files_per_task > 1 else 0
 
+    def within(self, most_rows: int) -> FilePlan:
+        """This plan, or one with more files if its own would get over ``most_rows`` each."""
+        files = math.ceil(self.row_count / most_rows)
+        return self if files <= self.files else FilePlan(self.row_count, self.row_count // files)
+
 
 def arrange(rows: DataFrame, layout: Layout, plan: FilePlan) -> DataFrame:
     """Partition and sort rows so that writing them with the plan's ``row_limit`` gives the files of the layout."""

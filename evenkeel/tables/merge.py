@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators.dedup import keep_greatest
 from evenkeel.operators.layout import OVERSIZED, TARGET_FILE_SIZE, arrange
 from evenkeel.operators.upsert import INSERTED, UPDATED, matching_rows, new_rows, overlay, refuse_conflicts
+from evenkeel.plans.shuffle import sortable_rows
 from evenkeel.plans.sizes import UPSERT_BROADCAST_LIMIT, Size, Sized, can_broadcast, stage
 from evenkeel.plans.tuning import Settings, file_tasks
 from evenkeel.tables.file_sets import FileSet
@@ -138,6 +139,9 @@ class _Merge:
 
     def _arranged(self, rows: DataFrame, size: Size) -> DataFrame:
         plan = plan_files(rows, self.base, size)
+        if self.base.layout.cluster_by:
+            # One task sorts each file, and rows that compress well take many times its size in memory.
+            plan = plan.within(sortable_rows(Sized(rows, size)))
         self.row_limit = self.row_limit or plan.row_limit
         return arrange(rows, self.base.layout, plan)
 

@@ -1,5 +1,7 @@
 """Streams end with the same table however their input is divided and wherever they are stopped."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -73,6 +75,18 @@ def test_an_increment_rewrites_only_the_totals_near_its_keys(spark, tmp_path):
     assert last.change.updated_rows == 25 and last.change.files_replaced <= 2 and last.file_count >= 10
 
 
+def test_daily_counts_that_fit_one_file_are_still_sorted_by_several_tasks(spark, tmp_path, small_sorts):
+    inputs, outputs, days = tmp_path / "in", tmp_path / "out", [datetime(2025, 3, day) for day in (3, 4)]
+    for delivery, customers in (("first", [*range(20_000), *[7] * 1500]), ("late", [*range(30_000), *[None] * 4000])):
+        sales = [(1, customer, 1, 1.0, day, day.date(), None) for day in days for customer in customers]
+        write_input(inputs, "retail_sales", sales, delivery)
+        flags = streams.stream_daily_hot_keys(spark, inputs, outputs)
+        assert_matches_sql(flags, streams_sql.STREAM_DAILY_HOT_KEYS, inputs)
+        assert flags.count() == 2
+        # The bounds between tasks come from a sample, so their shares are not quite even.
+        assert Table(spark, outputs / "daily_counts").files().agg(F.max("row_count")).first()[0] < 14_000
+
+
 def test_a_stream_that_stays_up_takes_files_as_they_come(spark, tmp_path, table):
     sales = odd_tables()["retail_sales"]
     write_input(tmp_path, "retail_sales", sales[:50], "first")
